@@ -28,7 +28,7 @@ _TERMS = "array<struct<term_id bigint, domain_l1 string, term string, weight big
 
 def title_keywords(title: Column | str) -> Column:
     """Every keyword of a title, in order. ``c++`` and ``node.js`` stay whole; numbers and stop words go."""
-    return F.regexp_extract_all(F.lower(title), F.lit(_TITLE_KEYWORD), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_TITLE_KEYWORD), 0)
 
 
 def _between(term: str, word_before: bool | None, word_after: bool | None) -> str:
