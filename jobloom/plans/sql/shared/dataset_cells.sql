@@ -1,7 +1,7 @@
 -- Every cell of the audited tables as text. A numeric NaN is null.
 WITH texts AS (
     SELECT 'alder' AS dataset, * FROM (
-        SELECT * EXCLUDE (row_no) REPLACE (nullif(tax_confidence, 'NaN')::VARCHAR AS tax_confidence) FROM stored_alder
+        SELECT * EXCLUDE (row_no) REPLACE (nullif(tax_confidence::VARCHAR, 'nan') AS tax_confidence) FROM stored_alder
     ) UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'birch', * FROM (SELECT * EXCLUDE (row_no) FROM stored_birch) UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(*)))
