@@ -3,6 +3,8 @@
 Each expression reads the raw posting columns and ``portal`` of the row it is applied to.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,20 +20,15 @@ def source_name() -> Column:
     return F.coalesce(F.lower(clean("source")), F.col("portal"))
 
 
-def raw_portal_key() -> Column:
-    """The untouched cell of the column by which the row's portal is keyed."""
-    key = F.col(DEFAULT_KEY)
+def portal_key(read: Callable[[str], Column] = clean) -> Column:
+    """The posting's key within its portal, null if the row has none; ``read=F.col`` gives the untouched cell."""
+    key = read(DEFAULT_KEY)
     for portal in PORTALS:
         if portal.key != DEFAULT_KEY:
-            key = F.when(F.col("portal") == portal.name, F.col(portal.key)).otherwise(key)
+            key = F.when(F.col("portal") == portal.name, read(portal.key)).otherwise(key)
     return key
 
 
-def portal_key() -> Column:
-    """The posting's key within its portal, null if the row has none."""
-    return clean(raw_portal_key())
-
-
 def global_key() -> Column:
     """The posting's key across portals: its URL, else source and id, else source, title, company and place."""
     source = source_name()

@@ -6,8 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
+from jobloom.functions.substrings import occurring
 from jobloom.functions.text import WORD, any_of
-from jobloom.functions.values import constant
 
 # Words that say nothing about the kind of job: function words, advert boilerplate and ranks.
 STOP_WORDS = """
@@ -23,7 +23,7 @@ _TITLE_KEYWORD = (
     f"{_KEYWORD_CHARACTER}{{2,}}"
 )
 
-_TERMS = "array<struct<term_id bigint, domain_l1 string, term string, weight bigint, edged string, alone string>>"
+_MATCH = "term_id bigint, term_list string, domain_l1 string, weight bigint, edged string, alone string"
 
 
 def title_keywords(title: Column | str) -> Column:
@@ -54,18 +54,12 @@ def _edged_pattern(term: Row) -> str | None:
 
 
 def matching_terms(text: Column, terms: Iterable[Row]) -> Column:
-    """The rows of a keyword table that match the text, as structs with ``term_id``, ``domain_l1`` and ``weight``.
-
-    The table becomes one array literal, so the generated code does not grow with it. A pattern is only
-    tried once its term is known to occur.
-    """
+    """The rows of a keyword table that match the text. Word edges are only checked for terms that occur."""
     entries = [
         {**term.asDict(), "edged": _edged_pattern(term), "alone": _between(term.term, False, False)} for term in terms
     ]
-    return F.filter(
-        constant(entries, _TERMS),
-        lambda entry: text.contains(entry.term) & (entry.edged.isNull() | F.regexp_like(text, entry.edged)),
-    )
+    found = occurring(text, entries, "term", _MATCH)
+    return F.filter(found, lambda entry: entry.edged.isNull() | F.regexp_like(text, entry.edged))
 
 
 def stands_alone(text: Column, match: Column) -> Column:
@@ -80,5 +74,4 @@ def total_weight(matches: Column) -> Column:
 
 def find_place(location: Column, places: Iterable[Row]) -> Column:
     """The ``place`` and ``country`` of the first of the places that occurs in a lower-case location."""
-    entries = constant([place.asDict() for place in places], "array<struct<place string, country string>>")
-    return F.get(F.filter(entries, lambda entry: location.contains(entry.place)), 0)
+    return F.get(occurring(location, [place.asDict() for place in places], "place", "place string, country string"), 0)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import column, trim
+from jobloom.functions.text import sql_literal, sql_text, sql_trimmed
 from jobloom.schema import DETAIL_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -25,7 +25,11 @@ def _placeholders_except(*kept: str) -> tuple[str, ...]:
 
 @dataclass(frozen=True)
 class Policy:
-    """A rule for telling missing cells from values. Null is missing under every policy."""
+    """A rule for telling missing cells from values. Null is missing under every policy.
+
+    Policies apply to every cell of wide tables, so each expression is handed to Spark as one piece of SQL rather
+    than assembled call by call.
+    """
 
     values: tuple[str, ...]
     trim_first: bool = True
@@ -33,35 +37,36 @@ class Policy:
     blank_is_missing: bool = False
     only_columns: tuple[str, ...] | None = None
 
-    def is_missing(self, text: Column | str) -> Column:
-        """Whether the text is null or a placeholder; never null itself."""
-        return F.coalesce(self._is_placeholder(column(text)), F.lit(True))
+    def value(self, name: str) -> Column:
+        """The named column's trimmed text, or null where it is missing."""
+        return F.expr(self._value(name))
 
-    def value(self, text: Column | str) -> Column:
-        """The trimmed text, or null if it is missing."""
-        # Unlike the branch of a CASE, elt's argument lets Spark share one trim with the test.
-        return F.elt(F.when(~self._is_placeholder(column(text)), 1), trim(text))
+    def raw_value(self, name: str) -> Column:
+        """The named column's text as it is, or null where it is missing."""
+        return F.expr(f"if({self._value(name)} IS NULL, NULL, {sql_text(name)})")
 
-    def raw_value(self, text: Column | str) -> Column:
-        """The text as it is, or null if it is missing."""
-        text = column(text)
-        return F.when(~self._is_placeholder(text), text)
+    def label(self, name: str) -> Column:
+        """The named column's trimmed text, or ``Unknown`` where it is missing."""
+        return F.expr(f"coalesce({self._value(name)}, {sql_literal(UNKNOWN)})")
 
-    def label(self, text: Column | str) -> Column:
-        """The trimmed text, or ``Unknown`` if it is missing."""
-        return F.coalesce(self.value(text), F.lit(UNKNOWN))
+    def is_missing(self, name: str) -> Column:
+        """Whether the named column is null or a placeholder."""
+        return F.expr(f"{self._value(name)} IS NULL")
 
     def covers(self, name: str) -> bool:
         """Whether placeholders count in the named column."""
         return self.only_columns is None or name in self.only_columns
 
-    def _is_placeholder(self, text: Column) -> Column:
-        probe = trim(text) if self.trim_first else text
+    def _value(self, name: str) -> str:
+        trimmed = sql_trimmed(name)
+        probe, values = trimmed if self.trim_first else sql_text(name), self.values
         if self.fold_case:
-            found = F.lower(probe).isin(sorted({value.lower() for value in self.values}))
-        else:
-            found = probe.isin(*self.values)
-        return found | (trim(text) == "") if self.blank_is_missing else found
+            probe, values = f"lower({probe})", sorted({value.lower() for value in values})
+        missing = f"{probe} IN ({', '.join(map(sql_literal, values))})"
+        if self.blank_is_missing:
+            missing = f"{trimmed} = '' OR {missing}"
+        # Unlike the branch of an IF, elt's argument lets Spark share one trim with the test.
+        return f"elt(if({missing}, NULL, 1), {trimmed})"
 
 
 UPSERT = Policy(BASIC_PLACEHOLDERS, trim_first=False)
@@ -92,9 +97,9 @@ POLICIES = {
 GAP = Policy(BASIC_PLACEHOLDERS)
 
 
-def clean(text: Column | str) -> Column:
-    """The trimmed text, or null if that is any placeholder."""
-    return SERIES.value(text)
+def clean(name: str) -> Column:
+    """The named column's trimmed text, or null where that is any placeholder."""
+    return SERIES.value(name)
 
 
 def cleaned(*names: str) -> list[Column]:

@@ -23,15 +23,15 @@ def _has_shape(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?U)\A\s*+{pattern}\s*+\z")
 
 
-def parse_time(text: Column | str) -> Column:
-    """The instant in an ISO date or date and time, taken as UTC unless it names an offset."""
-    text = column(text)
+def parse_time(name: str) -> Column:
+    """The instant in a column of ISO dates or dates and times, taken as UTC unless it names an offset."""
+    text = column(name).cast("string")
     completion = (
         F.when(_has_shape(text, _DATE + _CLOCK), "Z")
         .when(_has_shape(text, _DATE + _CLOCK + _OFFSET), "")
         .when(_has_shape(text, _DATE), "T00:00:00Z")
     )
-    return F.concat(trim(text), completion).try_cast("timestamp")
+    return F.concat(trim(name), completion).try_cast("timestamp")
 
 
 def utc_day(time: Column | str) -> Column:
@@ -44,11 +44,10 @@ def days_before(time: Column, days: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - F.lit(SECONDS_PER_DAY * 1_000_000) * days)
 
 
-def parse_number(value: Column | str) -> Column:
+def parse_number(name: str) -> Column:
     """The value of a finite decimal, given as text or as a number; anything else, NaN included, gives null."""
-    text = column(value).cast("string")
-    number = trim(text).try_cast("double")
-    return F.when(_has_shape(text, _DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
+    decimal = F.when(_has_shape(column(name).cast("string"), _DECIMAL), trim(name)).cast("double")
+    return F.when(F.abs(decimal) <= sys.float_info.max, decimal)
 
 
 def percentage(part: Column, whole: Column) -> Column:

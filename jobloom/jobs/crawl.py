@@ -6,12 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.placeholders import clean
+from jobloom.functions.identity import portal_key
 from jobloom.functions.text import trim
 from jobloom.jobs.exports import export_lines
 from jobloom.jobs.ingest import IngestReport, ingest_portal
 from jobloom.operators.taxonomy import Taxonomy
-from jobloom.pages.headers import by_portal
 from jobloom.pages.listings import CRAWL, urls_to_fetch
 from jobloom.pages.postings import read_pages, to_postings
 from jobloom.pages.screening import OK, failed_pages
@@ -59,8 +58,8 @@ def ingest_crawl(
         return ingest_portal(warehouse, portal, postings, arrival="page_id")
 
     def count_pages() -> None:
-        key = clean(by_portal(lambda portal: F.col(portal.key))).alias("portal_key")
-        warehouse.table(PAGE_COUNTS).publish(counted.groupBy("portal", key).agg(F.count("*").alias("page_count")))
+        by_posting = counted.groupBy("portal", portal_key().alias("portal_key"))
+        warehouse.table(PAGE_COUNTS).publish(by_posting.agg(F.count("*").alias("page_count")))
 
     records = [
         count_pages,

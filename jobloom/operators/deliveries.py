@@ -6,7 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.functions.identity import portal_key, raw_portal_key
+from jobloom.functions.identity import portal_key
 from jobloom.functions.placeholders import clean
 from jobloom.functions.values import parse_time, utc_day
 from jobloom.operators.columns import union_all
@@ -27,7 +27,7 @@ def feed_faults(feed: DataFrame) -> DataFrame:
         "portal",
         "rejected",
         "undated",
-        F.when(F.col("rejected"), raw_portal_key()).alias("raw_key"),
+        F.when(F.col("rejected"), portal_key(F.col)).alias("raw_key"),
         F.when(F.col("undated"), F.col("scraped_at")).alias("raw_time"),
     )
     counted = evidence.groupBy(*evidence.columns).agg(F.count("*").alias("deliveries"))

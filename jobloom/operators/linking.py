@@ -7,6 +7,7 @@ from jobloom.functions.identity import global_key, source_name, vacancy_descript
 from jobloom.functions.placeholders import clean
 from jobloom.operators.components import connect
 from jobloom.operators.salting import with_group_aggregate
+from jobloom.sources.scratch import checkpoint
 
 
 def listed_on_several_portals(postings: DataFrame) -> DataFrame:
@@ -40,11 +41,11 @@ def cluster_postings(feed: DataFrame) -> DataFrame:
         *vacancy_description(),
     )
     traits = F.explode(F.array(_trait("source", "job_id"), _trait("title", "company", "location")))
-    memberships = variants.select("global_key", traits.alias("trait")).dropna().distinct()
-    links = connect(memberships, "trait", "global_key").toDF("global_key", "cluster_key")
+    memberships = checkpoint(variants.select("global_key", traits.alias("trait")).distinct())
+    links = connect(memberships.dropna(), "trait", "global_key").toDF("global_key", "cluster_key")
 
     members = (
-        variants.select("global_key")
+        memberships.select("global_key")
         .distinct()
         .join(links, "global_key", "left")
         .withColumn("cluster_key", F.coalesce("cluster_key", "global_key"))

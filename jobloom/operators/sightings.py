@@ -17,8 +17,8 @@ from jobloom.schema import POSTING_COLUMNS
 
 def time_of(rows: DataFrame) -> Column:
     """The instant in ``scraped_at``, whether the table holds it as text or has parsed it already."""
-    stamp = F.col("scraped_at")
-    return stamp if rows.schema["scraped_at"].dataType == TimestampType() else parse_time(stamp.cast("string"))
+    is_parsed = rows.schema["scraped_at"].dataType == TimestampType()
+    return F.col("scraped_at") if is_parsed else parse_time("scraped_at")
 
 
 def latest_time(rows: DataFrame) -> Column:

@@ -113,21 +113,25 @@ class Taxonomy:
             self._first_rule(tier=3).alias("domain_l3"),
             (F.least(hundredths, F.lit(100)) / 100).alias("tax_confidence"),
         )
-        has_text = F.col("_text").isNotNull()
+
+        def listed_in(term_list: Column | str) -> Column:
+            return F.filter("_matches", lambda match: match.term_list == term_list)
+
         return {
-            "_it_hits": F.when(has_text, total_weight(self._matches("_text", SIGNALS))),
-            "_votes": F.when(is_it, self._matches("_text", IT)).when(~is_it, self._matches("_text", NON_IT)),
+            "_matches": self._matches("_text", SIGNALS, IT, NON_IT),
+            "_it_hits": total_weight(listed_in(SIGNALS)),
+            "_votes": listed_in(_category(is_it)),
             "_best": self._best_domain(F.col("_votes"), _category(is_it)),
             "_l1": F.when(best.score > 0, best.domain).otherwise(F.concat(_category(is_it), F.lit(f"-{OTHER}"))),
             "_l2": self._first_rule(tier=2),
-            "role": F.when(has_text, role),
+            "role": F.when(F.col("_text").isNotNull(), role),
         }
 
-    def _listed(self, term_list: str) -> list[Row]:
-        return [term for term in self._terms if term.term_list == term_list]
+    def _listed(self, *term_lists: str) -> list[Row]:
+        return [term for term in self._terms if term.term_list in term_lists]
 
-    def _matches(self, text: str, term_list: str) -> Column:
-        return matching_terms(F.col(text), self._listed(term_list))
+    def _matches(self, text: str, *term_lists: str) -> Column:
+        return matching_terms(F.col(text), self._listed(*term_lists))
 
     def _best_domain(self, votes: Column, category: Column) -> Column:
         """The ``domain`` with the highest ``score``; of equals, the one that its list mentions first."""

@@ -21,12 +21,11 @@ from jobloom.operators.enrichment import (
     with_work_mode,
 )
 from jobloom.operators.market import label_drift
-from jobloom.operators.sightings import current_postings
 from jobloom.operators.taxonomy import Taxonomy, role_text
 from jobloom.portals import Portal
 from jobloom.schema import LABEL_COLUMNS, TAXONOMY_COLUMNS
 from jobloom.session import run_together
-from jobloom.sources.tables import lookup_rows, read_feed, read_table
+from jobloom.sources.tables import lookup_rows, read_current_postings, read_feed, read_table
 from jobloom.sources.warehouse import Warehouse, read_stored
 
 
@@ -70,7 +69,7 @@ def parse_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the analysis table: the current postings with taxonomy, work mode, country, experience and pay."""
-    postings = current_postings(read_feed(spark, data_dir))
+    postings = read_current_postings(spark, data_dir, heavy=True)
     enriched = enrich(postings, Taxonomy.read(spark, data_dir), _places(spark, data_dir)).select(
         "global_key",
         "feed_id",
@@ -110,12 +109,13 @@ def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored domains against those of today's rules, to judge a reclassification before running it."""
-    return label_drift(current_postings(read_feed(spark, data_dir)), Taxonomy.read(spark, data_dir))
+    return label_drift(read_current_postings(spark, data_dir, heavy=True), Taxonomy.read(spark, data_dir))
 
 
 def term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each keyword hits, and hits only inside longer words: finds dead and over-eager ones."""
-    hits = Taxonomy.read(spark, data_dir, with_rules=False).term_hits(current_postings(read_feed(spark, data_dir)))
+    taxonomy = Taxonomy.read(spark, data_dir, with_rules=False)
+    hits = taxonomy.term_hits(read_current_postings(spark, data_dir, heavy=True))
     usage = hits.groupBy("term_id").agg(
         F.count("*").alias("postings"), F.count_if("inside_word_only").alias("inside_word_only")
     )
@@ -125,4 +125,5 @@ def term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_domain_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn domains from the labelled postings and predict them for all, holding some out as a check."""
-    return publish_predicted_domains(Warehouse(spark, out_dir), current_postings(read_feed(spark, data_dir))).read()
+    postings = read_current_postings(spark, data_dir, heavy=True)
+    return publish_predicted_domains(Warehouse(spark, out_dir), postings).read()

@@ -6,38 +6,34 @@ from jobloom.functions.placeholders import clean
 from jobloom.operators import market, sketches
 from jobloom.operators.history import lifetimes
 from jobloom.operators.series import keyword_gains
-from jobloom.operators.sightings import current_postings, dated_sightings, latest_time
+from jobloom.operators.sightings import dated_sightings, latest_time
 from jobloom.operators.taxonomy import Taxonomy
-from jobloom.sources.tables import read_feed
+from jobloom.sources.tables import read_current_postings, read_feed
 from jobloom.sources.warehouse import Warehouse
 
 
-def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_postings(read_feed(spark, data_dir))
-
-
 def _sightings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return dated_sightings(read_feed(spark, data_dir, heavy=True), *columns)
 
 
 def salary_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offered pay per domain and pay period."""
-    return market.pay_by_domain(_postings(spark, data_dir))
+    return market.pay_by_domain(read_current_postings(spark, data_dir))
 
 
 def experience_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much experience each domain asks for, in bands."""
-    return market.experience_bands(_postings(spark, data_dir), Taxonomy.read(spark, data_dir))
+    return market.experience_bands(read_current_postings(spark, data_dir, heavy=True), Taxonomy.read(spark, data_dir))
 
 
 def skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most demanded skills of each domain."""
-    return market.top_skills(_postings(spark, data_dir))
+    return market.top_skills(read_current_postings(spark, data_dir))
 
 
 def top_employers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten employers with the most postings in each country, with their IT and remote postings."""
-    return market.top_employers(_postings(spark, data_dir))
+    return market.top_employers(read_current_postings(spark, data_dir))
 
 
 def rising_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +65,4 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of monthly pay per country."""
-    return sketches.monthly_pay_quantiles(_postings(spark, data_dir))
+    return sketches.monthly_pay_quantiles(read_current_postings(spark, data_dir))

@@ -17,7 +17,7 @@ from jobloom.operators.taxonomy import Taxonomy
 from jobloom.schema import MASTER_CSV_COLUMNS
 from jobloom.sources.master_csv import parse_records
 from jobloom.sources.snapshots import Snapshots
-from jobloom.sources.tables import read_feed, read_table
+from jobloom.sources.tables import read_current_postings, read_feed, read_table
 from jobloom.sources.warehouse import Warehouse, read_stored
 
 WATCHED_FIELDS = ("title", "company", "location", "work_mode", "compensation")
@@ -76,7 +76,7 @@ def load_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def export_postings_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the current postings as JSON lines per portal, and return what the files hold."""
-    return export_json(Warehouse(spark, out_dir).table("exports/json"), current_postings(read_feed(spark, data_dir)))
+    return export_json(Warehouse(spark, out_dir).table("exports/json"), read_current_postings(spark, data_dir))
 
 
 def _reader_view(snapshots: Snapshots, stage: str) -> DataFrame:
@@ -108,7 +108,7 @@ def field_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_portal_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacancies that several portals list under different URLs."""
-    return listed_on_several_portals(current_postings(read_feed(spark, data_dir)))
+    return listed_on_several_portals(read_current_postings(spark, data_dir))
 
 
 def link_posting_identities(spark: SparkSession, data_dir: str) -> DataFrame:

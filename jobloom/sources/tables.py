@@ -5,6 +5,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from jobloom.operators.columns import conform, require_columns
+from jobloom.operators.sightings import current_postings
 from jobloom.portals import PORTALS, Portal
 from jobloom.schema import SCHEMAS
 from jobloom.sources.files import Location
@@ -42,11 +43,18 @@ def read_feed(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFr
     return read_table(spark, data_dir, "posting_feed", heavy)
 
 
+def read_current_postings(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+    """The feed's newest row for each posting. Pass ``heavy`` when much work will be done on each."""
+    postings = current_postings(read_feed(spark, data_dir))
+    return spread(postings, table_location(spark, data_dir, "posting_feed")) if heavy else postings
+
+
 def read_delivered_feed(spark: SparkSession, data_dir: str, portals: tuple[Portal, ...] = PORTALS) -> DataFrame:
     """The feed for jobs that store it: undeclared columns are kept, and an absent key column is an error."""
-    feed = spark.read.parquet(table_location(spark, data_dir, "posting_feed").path)
+    location = table_location(spark, data_dir, "posting_feed")
+    feed = spark.read.parquet(location.path)
     require_columns(feed, ["feed_id", "portal", *(portal.key for portal in portals)], "The feed")
-    return conform(feed, SCHEMAS["posting_feed"])
+    return spread(conform(feed, SCHEMAS["posting_feed"]), location)
 
 
 def lookup_rows(table: DataFrame, order: str) -> list[Row]:
