@@ -43,6 +43,9 @@ def occurring(text: Column, entries: Sequence[dict], field: str, entry_type: str
     The pattern yields the longest word that starts at each position. Every other word that starts there is one of
     its prefixes, and those are known beforehand. All tables are literals, so generated code does not grow with them.
     """
+    table = constant(list(entries), f"array<struct<{entry_type}>>")
+    if not entries:
+        return table
     places = defaultdict(list)
     for place, entry in enumerate(entries):
         places[entry[field]].append(place)
@@ -52,7 +55,6 @@ def occurring(text: Column, entries: Sequence[dict], field: str, entry_type: str
         implied_by_length[len(word)][word] = [place for prefix in prefixes for place in places.get(prefix, ())]
 
     implied = constant(implied_by_length, "array<map<string, array<int>>>")
-    table = constant(list(entries), f"array<struct<{entry_type}>>")
-    longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(places) or [''])}))"))
+    longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(places))}))"))
     found = F.flatten(F.transform(longest, lambda word: implied[F.length(word)][word]))
     return F.transform(F.sort_array(F.array_distinct(found)), lambda place: table[place])

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import clean, cleaned
 from jobloom.functions.text import single_line, split_list

@@ -108,7 +108,7 @@ def backfill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored domains against those of today's rules, to judge a reclassification before running it."""
+    """Stored domains against those of today's rules, to weigh a reclassification before running it."""
     return label_drift(read_current_postings(spark, data_dir, heavy=True), Taxonomy.read(spark, data_dir))
 
 

@@ -1,5 +1,5 @@
 -- Every column but master_built_at, which is the time of the run.
-WITH judged AS (
+WITH flagged AS (
     SELECT *, list_has_any([lower(coalesce(category_primary, 'null')), lower(coalesce(domain_l1, 'null'))],
                            ['non', 'none', 'na', 'n/a', 'null', 'nan', '<na>']) AS relabel
     FROM master_cells JOIN roles USING (role_text)
@@ -10,4 +10,4 @@ SELECT global_key, source_name AS source, job_id, job_url, title, company, compa
        if(relabel, l2, domain_l2) AS domain_l2, if(relabel, l3, domain_l3) AS domain_l3,
        if(relabel, certainty, confidence) AS tax_confidence, seen_at AS scraped_at,
        description, industry, it_non_it, designation
-FROM judged
+FROM flagged

@@ -1,4 +1,4 @@
--- Each occurrence of a term is judged by the characters next to it.
+-- Each occurrence of a term is classed by the characters next to it.
 WITH texts AS (
     SELECT global_key, lower(coalesce(raw.title, '')) AS title,
            lower(trim(regexp_replace(role_text, '[\t-\r\x85\pZ]+', ' ', 'g'))) AS text

@@ -7,24 +7,28 @@ Every publication goes to a folder of its own, and counts only once its manifest
     master/v000007-3fa9c2d1/_MANIFEST
 
 No data file is ever moved or overwritten, so publishing costs the same on an object store as on HDFS and never
-disturbs a reader of an earlier version.
+disturbs a reader of an earlier version. A small change to a large table can be published as a patch: a version
+that holds only the new rows and the keys that they replace in an earlier, whole version.
 """
 
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from jobloom.operators.columns import union_all
+from jobloom.operators.joins import measure, sift
 from jobloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 TABLE = "table"
+PATCH, REPLACED = "patch", "replaced"
 MANIFEST = "_MANIFEST"
 SET_ASIDE = "_SET_ASIDE"
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -42,20 +46,32 @@ class Version:
     number: int
     parts: dict[str, dict]
     notes: dict
+    base: "Version | None" = None
 
     def location(self, part: str = TABLE) -> Location:
         return self.folder / part
 
     def read(self, part: str = TABLE) -> DataFrame:
         """One part, with the schema and options it was written with."""
+        if part == TABLE and self.base:
+            return union_all([self._sift_replaced(self.base.read(), "left_anti"), self.read(PATCH)])
         entry = self.parts[part]
         reader = self.folder.spark.read.schema(StructType.fromJson(entry["schema"])).options(**entry["options"])
         return reader.load(self.location(part).path, entry["format"])
 
+    def changes_since(self, earlier: "Version") -> DataFrame | None:
+        """The rows that may differ from an earlier version, in their old and new form; ``None`` if any may."""
+        if self.base is None or self.base.folder.name != (earlier.base or earlier).folder.name:
+            return None
+        return union_all([self._sift_replaced(earlier.read(), "left_semi"), self.read(PATCH)])
+
     def is_intact(self) -> bool:
         """Whether no file has been lost or cut short since the commit."""
         return all(self.location(part).size() == entry["bytes"] for part, entry in self.parts.items())
 
+    def _sift_replaced(self, rows: DataFrame, how: str) -> DataFrame:
+        return sift(rows, self.read(REPLACED), how, self.notes["replaced_bytes"])
+
 
 class Draft:
     """A version being written. Readers see none of its parts before ``commit``."""
@@ -65,6 +81,8 @@ class Draft:
         self._owner = owner
         self._number = number
         self._parts: dict[str, dict] = {}
+        self._notes: dict = {}
+        self._base: Version | None = None
         self.folder.make_folder()
 
     def write(
@@ -80,13 +98,26 @@ class Draft:
             "bytes": target.size(),
         }
 
+    def write_patch(self, previous: Version, rows: DataFrame, replaced: DataFrame) -> None:
+        """Make the table that of ``previous`` with ``rows`` in place of those that have the ``replaced`` keys.
+
+        An earlier patch is taken over, so that readers never have more than one to apply.
+        """
+        if previous.base:
+            rows = union_all([sift(previous.read(PATCH), replaced, "left_anti"), rows])
+            replaced = previous.read(REPLACED).unionByName(replaced).distinct()
+        self.write(rows, PATCH)
+        self.write(replaced, REPLACED)
+        self._base = previous.base or previous
+        self._notes = {"depends_on": [self._base.folder.name], "replaced_bytes": measure(replaced)}
+
     def commit(self, **notes) -> Version:
         """Make all parts current at once."""
         if (self.folder / SET_ASIDE).exists():
             raise SupersededError(f"{self.folder} was set aside by a later writer")
-        manifest = {"number": self._number, "parts": self._parts, "notes": notes}
+        manifest = {"number": self._number, "parts": self._parts, "notes": self._notes | notes}
         (self.folder / MANIFEST).write_json(manifest)
-        version = Version(self.folder, **manifest)
+        version = Version(self.folder, **manifest, base=self._base)
         self._owner.committed(version)
         return version
 
@@ -138,7 +169,12 @@ class Snapshots:
             if "ChecksumException" not in str(error):
                 raise
             return None
-        return version if version.is_intact() else None
+        if not version.is_intact():
+            return None
+        if PATCH not in version.parts:
+            return version
+        base = self.open(*version.notes["depends_on"])
+        return base and replace(version, base=base)
 
     def draft(self) -> Draft:
         """Start the next version, setting aside whatever is broken after the last good one."""

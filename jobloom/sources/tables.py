@@ -15,8 +15,18 @@ MAX_LOOKUP_ROWS = 20_000
 
 _SMALL_INPUT_BYTES_PER_CORE = 32 << 20
 
-# Spark's error conditions for files that are there but cannot be decoded as a table.
-_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", "COLUMN_ALREADY_EXISTS")
+# What Spark, Parquet and Hadoop report about files that are there but cannot be decoded. A failure to reach the
+# storage is none of these, so an outage never gets a good table set aside.
+_SIGNS_OF_DAMAGE = (
+    "CANNOT_READ_FILE_FOOTER",
+    "UNABLE_TO_INFER_SCHEMA",
+    "COLUMN_ALREADY_EXISTS",
+    "is not a Parquet file",
+    "ParquetDecodingException",
+    "can not read class org.apache.parquet",
+    "FAILED_TO_UNCOMPRESS",
+    "ChecksumException",
+)
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -65,9 +75,10 @@ def lookup_rows(table: DataFrame, order: str) -> list[Row]:
     return rows
 
 
-def is_read_error(error: Exception) -> bool:
-    """Whether Spark failed because of the files it was given."""
-    return any(condition in str(error) for condition in _UNREADABLE)
+def is_damage(error: Exception) -> bool:
+    """Whether Spark failed because a file that it was given cannot be decoded."""
+    report = str(error)
+    return any(sign in report for sign in _SIGNS_OF_DAMAGE)
 
 
 def scan(frame: DataFrame) -> None:

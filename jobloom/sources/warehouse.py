@@ -14,7 +14,7 @@ from jobloom.session import run_together
 from jobloom.sources.files import Location
 from jobloom.sources.scratch import new_folder
 from jobloom.sources.snapshots import Snapshots
-from jobloom.sources.tables import is_read_error, scan, table_location
+from jobloom.sources.tables import is_damage, scan, table_location
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,7 @@ def retry_verified(job: Callable[[bool], Result]) -> Result:
     try:
         return job(False)
     except Exception as error:
-        if not is_read_error(error):
+        if not is_damage(error):
             raise
         log.warning("An input file could not be read; verifying the stored tables and trying again")
         return job(True)
@@ -105,7 +105,7 @@ def _try_reading(read: Callable[[], DataFrame], verify: bool, set_aside: Callabl
             scan(table)
         return table
     except Exception as error:
-        if not is_read_error(error):
+        if not is_damage(error):
             raise
         set_aside(str(error).split("\n\tat ")[0])
         return None

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jobloom.functions.identity import portal_key
 from jobloom.functions.placeholders import clean
 from jobloom.operators.columns import literal_rows, union_all
+from jobloom.operators.joins import unseen
 from jobloom.operators.ranking import running_total, top_per_group
 from jobloom.operators.sightings import time_of
 from jobloom.portals import PORTAL_NAMES
@@ -23,9 +24,6 @@ from jobloom.sources.warehouse import Warehouse
 from jobloom.streaming.inbox import DEFAULT_INTERVAL, start_stream
 from jobloom.streaming.layers import LayeredTable
 
-MAX_BROADCAST_BYTES = 128 << 20
-_BYTES_PER_HASHED_ROW = 64
-
 _AUDIT_COUNTS = ("rows_in", "rows_rejected", "rows_saved", "new_keys")
 
 
@@ -34,19 +32,6 @@ def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return top_per_group(rows.dropna(subset=list(keys)), keys, ["feed_id"], 1).drop("rank")
 
 
-def unseen(candidates: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
-    """The candidates, which should be cached, whose key is not in the much larger table ``known``.
-
-    If the candidates' keys are measured to be small, they are broadcast to sift ``known`` while it is scanned.
-    Otherwise both sides are shuffled.
-    """
-    size = candidates.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_HASHED_ROW)).first()[0] or 0
-    known = known.select(keys)
-    if size <= MAX_BROADCAST_BYTES:
-        known = known.join(F.broadcast(candidates.select(keys)), keys, "left_semi")
-    return candidates.join(known.distinct(), keys, "left_anti")
-
-
 def passed_rows(warehouse: Warehouse) -> LayeredTable:
     """The first sighting of each posting in each collection cycle."""
     return LayeredTable(warehouse.table("live/first_sightings"))

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import functions as F
 
 
 def rows_of(frame) -> list[dict]:
@@ -18,9 +17,9 @@ def column_of(frame, name: str) -> list:
 
 
 def evaluate(spark, function, *inputs: list) -> list:
-    """Apply a column function to parallel lists of strings."""
+    """Apply a function of column names to columns that hold these lists of strings."""
     table = pa.table({f"input_{place}": pa.array(values, pa.string()) for place, values in enumerate(inputs)})
-    return column_of(spark.createDataFrame(table).select(function(*map(F.col, table.column_names)).alias("out")), "out")
+    return column_of(spark.createDataFrame(table).select(function(*table.column_names).alias("out")), "out")
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
