@@ -1,13 +1,13 @@
 """Finding keywords in text: the words of a title, and the entries of a keyword table."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from jobloom.functions.substrings import occurring
-from jobloom.functions.text import WORD, any_of
+from jobloom.functions.substrings import Needle, is_word_character, occurring
+from jobloom.functions.text import any_of
+from jobloom.functions.values import constant
 
 # Words that say nothing about the kind of job: function words, advert boilerplate and ranks.
 STOP_WORDS = """
@@ -23,7 +23,8 @@ _TITLE_KEYWORD = (
     f"{_KEYWORD_CHARACTER}{{2,}}"
 )
 
-_MATCH = "term_id bigint, term_list string, domain_l1 string, weight bigint, edged string, alone string"
+_TERMS = "array<struct<term_id bigint, term_list string, domain_l1 string, weight bigint>>"
+_PLACES = "array<struct<place string, country string>>"
 
 
 def title_keywords(title: Column | str) -> Column:
@@ -31,40 +32,28 @@ def title_keywords(title: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(title, F.lit(""))), F.lit(_TITLE_KEYWORD), 0)
 
 
-def _between(term: str, word_before: bool | None, word_after: bool | None) -> str:
-    """A pattern for the term with (true), without (false) or regardless of (None) a word character on each side.
-
-    The literal comes first, so that the neighbours are only looked at where it occurs.
-    """
-    literal = re.escape(term)
-    before = {True: f"(?<={WORD}{literal})", False: f"(?<!{WORD}{literal})", None: ""}[word_before]
-    after = {True: f"(?={WORD})", False: f"(?!{WORD})", None: ""}[word_after]
-    return literal + before + after
-
-
-def _edged_pattern(term: Row) -> str | None:
-    """The pattern of a term that asks for word edges: a word character on exactly one side of each."""
-    if not (term.edge_before or term.edge_after):
-        return None
-    return _between(
+def _needle(term: Row) -> Needle:
+    """A word edge has a word character on exactly one side, so the neighbour must be unlike the term's own end."""
+    return Needle(
         term.term,
-        word_before=not re.match(r"\w", term.term[:1]) if term.edge_before else None,
-        word_after=not re.match(r"\w", term.term[-1:]) if term.edge_after else None,
+        word_before=not is_word_character(term.term[:1]) if term.edge_before else None,
+        word_after=not is_word_character(term.term[-1:]) if term.edge_after else None,
     )
 
 
-def matching_terms(text: Column, terms: Iterable[Row]) -> Column:
-    """The rows of a keyword table that match the text. Word edges are only checked for terms that occur."""
-    entries = [
-        {**term.asDict(), "edged": _edged_pattern(term), "alone": _between(term.term, False, False)} for term in terms
-    ]
-    found = occurring(text, entries, "term", _MATCH)
-    return F.filter(found, lambda entry: entry.edged.isNull() | F.regexp_like(text, entry.edged))
+def _terms_at(indexes: Column, terms: Sequence[Row]) -> Column:
+    table = constant([term.asDict() for term in terms], _TERMS)
+    return F.transform(indexes, lambda index: table[index])
 
 
-def stands_alone(text: Column, match: Column) -> Column:
-    """Whether one of the ``matching_terms`` occurs anywhere without a word character on either side."""
-    return F.regexp_like(text, match.alone)
+def matching_terms(text: Column, terms: Sequence[Row]) -> Column:
+    """The rows of a keyword table whose term occurs in the text, at word edges where the row asks for them."""
+    return _terms_at(occurring(text, [_needle(term) for term in terms]), terms)
+
+
+def standalone_terms(text: Column, terms: Sequence[Row]) -> Column:
+    """The rows of a keyword table whose term occurs in the text without a word character on either side."""
+    return _terms_at(occurring(text, [Needle(term.term, False, False) for term in terms]), terms)
 
 
 def total_weight(matches: Column) -> Column:
@@ -72,6 +61,10 @@ def total_weight(matches: Column) -> Column:
     return F.aggregate(matches.weight, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
 
 
-def find_place(location: Column, places: Iterable[Row]) -> Column:
-    """The ``place`` and ``country`` of the first of the places that occurs in a lower-case location."""
-    return F.get(occurring(location, [place.asDict() for place in places], "place", "place string, country string"), 0)
+def find_place(location: Column, places: Sequence[Row]) -> Column:
+    """The ``place`` and ``country`` of the first of the places that occurs in a lower-case location.
+
+    Locations are a few words long, so testing each place in the JVM is cheaper than a trip to Python.
+    """
+    table = constant([place.asDict() for place in places], _PLACES)
+    return F.when(location.isNotNull(), F.get(F.filter(table, lambda entry: location.contains(entry.place)), 0))

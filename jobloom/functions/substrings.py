@@ -1,60 +1,71 @@
-"""Finding which of many fixed strings occur in a text, in one pass over the text."""
+"""Finding which of many fixed strings occur in a text.
 
-import re
+Spark has no multi-pattern search, and a regular expression of a few hundred keywords takes about ten times as long
+as an Aho-Corasick automaton. So this one step runs in Python, on Arrow batches; what a match means is left to
+column expressions.
+"""
+
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import groupby
-from os.path import commonprefix
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+import ahocorasick
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.values import constant
-
-# The regex engine tries alternatives one by one, so they are bundled, and a bundle is only entered if the next
-# few characters could start one of its words.
-_BUNDLE_SIZE = 4
-_LOOK_AHEAD = 3
-
-
-def _could_start(words: Sequence[str]) -> str:
-    places = list(zip(*words))[:_LOOK_AHEAD]
-    return "(?=" + "".join(f"[{re.escape(''.join(sorted(set(characters))))}]" for characters in places) + ")"
-
-
-def _longest_of(words: Sequence[str]) -> str:
-    """A pattern for the longest of these sorted, distinct words, shaped like their prefix tree."""
-    stem = commonprefix(words)
-    if len(words) == 1:
-        return re.escape(stem)
-    rests = [word[len(stem) :] for word in words]
-    branches = [list(branch) for _, branch in groupby(filter(None, rests), key=lambda rest: rest[0])]
-    options = []
-    for start in range(0, len(branches), _BUNDLE_SIZE):
-        bundle = branches[start : start + _BUNDLE_SIZE]
-        choice = "|".join(map(_longest_of, bundle))
-        options.append(choice if len(branches) == len(bundle) else f"{_could_start(sum(bundle, []))}(?:{choice})")
-    return re.escape(stem) + "(?:" + "|".join(options + [""] * ("" in rests)) + ")"
-
-
-def occurring(text: Column, entries: Sequence[dict], field: str, entry_type: str) -> Column:
-    """The entries whose ``field`` is a substring of the text, in their order, as structs of ``entry_type``.
-
-    The pattern yields the longest word that starts at each position. Every other word that starts there is one of
-    its prefixes, and those are known beforehand. All tables are literals, so generated code does not grow with them.
-    """
-    table = constant(list(entries), f"array<struct<{entry_type}>>")
-    if not entries:
-        return table
-    places = defaultdict(list)
-    for place, entry in enumerate(entries):
-        places[entry[field]].append(place)
-    implied_by_length = [{} for _ in range(max(map(len, places), default=0) + 1)]
-    for word in places:
-        prefixes = (word[:length] for length in range(len(word) + 1))
-        implied_by_length[len(word)][word] = [place for prefix in prefixes for place in places.get(prefix, ())]
-
-    implied = constant(implied_by_length, "array<map<string, array<int>>>")
-    longest = F.regexp_extract_all(text, F.lit(f"(?=({_longest_of(sorted(places))}))"))
-    found = F.flatten(F.transform(longest, lambda word: implied[F.length(word)][word]))
-    return F.transform(F.sort_array(F.array_distinct(found)), lambda place: table[place])
+# Executors get this module with the job, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class Needle(NamedTuple):
+    """A string to find with (true), without (false) or regardless of (None) a word character on each side."""
+
+    text: str
+    word_before: bool | None = None
+    word_after: bool | None = None
+
+
+def is_word_character(character: str) -> bool:
+    """Whether this is a Unicode letter, digit or underscore; the empty string beyond a text's end is not."""
+    return character.isalnum() or character == "_"
+
+
+def _searcher(needles: Sequence[Needle]) -> Callable[[str], list[int]]:
+    by_text = defaultdict(list)
+    for index, needle in enumerate(needles):
+        by_text[needle.text].append((index, len(needle.text), needle.word_before, needle.word_after))
+    everywhere = by_text.pop("", None)
+    automaton = ahocorasick.Automaton()
+    for word, entries in by_text.items():
+        automaton.add_word(word, entries)
+    automaton.make_automaton()
+
+    def search(text: str) -> list[int]:
+        occurrences = automaton.iter(text) if by_text else ()
+        if everywhere:
+            occurrences = [*occurrences, *((last, everywhere) for last in range(-1, len(text)))]
+        found = {
+            index
+            for last, entries in occurrences
+            for index, length, before, after in entries
+            if before is None or before == is_word_character(text[last - length : last - length + 1])
+            if after is None or after == is_word_character(text[last + 1 : last + 2])
+        }
+        return sorted(found)
+
+    return search
+
+
+def occurring(text: Column, needles: Sequence[Needle]) -> Column:
+    """The ascending indexes of the needles that occur anywhere in the text; null for a null text."""
+
+    @F.arrow_udf("array<int>")
+    def find_needles(texts: pa.Array) -> pa.Array:
+        search = _searcher(needles)
+        found = [None if one is None else search(one) for one in texts.to_numpy(zero_copy_only=False)]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return find_needles(F.make_valid_utf8(text))

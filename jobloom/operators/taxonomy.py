@@ -4,13 +4,13 @@ Both tables are small and hand-kept. They travel as literals in the plan, so cla
 needs no join and no shuffle, and runs in a stream as it does in a batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.keywords import matching_terms, stands_alone, total_weight
+from jobloom.functions.keywords import matching_terms, standalone_terms, total_weight
 from jobloom.functions.text import contains_any, normalize
 from jobloom.functions.values import constant
 from jobloom.sources.tables import lookup_rows, read_table
@@ -80,18 +80,21 @@ class Taxonomy:
             }
         ).drop("_text", "_title", "_signals")
 
-    def term_hits(self, rows: DataFrame) -> DataFrame:
-        """One row per posting and matching keyword: its ``term_id``, and whether it is ``inside_word_only``."""
+    def count_hits(self, postings: DataFrame) -> DataFrame:
+        """Per ``term_id`` that matches anything, the ``postings`` it matches, and those ``inside_word_only``."""
+        title = F.lower(F.coalesce("title", F.lit("")))
+        text_terms = [term for term in self._terms if term.term_list != TITLE_WORDS]
 
-        def hits(text: Column, terms: list[Row]) -> Column:
-            return F.transform(
-                matching_terms(text, terms),
-                lambda match: F.struct(match.term_id, (~stands_alone(text, match)).alias("inside_word_only")),
-            )
+        def ids(find: Callable[[Column, Sequence[Row]], Column]) -> Column:
+            return F.concat(find(role_text(), text_terms), find(title, self._listed(TITLE_WORDS))).term_id
 
-        texts = rows.select(role_text().alias("text"), F.lower(F.coalesce("title", F.lit(""))).alias("title"))
-        in_text = hits(F.col("text"), [term for term in self._terms if term.term_list != TITLE_WORDS])
-        return texts.select(F.inline(F.concat(in_text, hits(F.col("title"), self._listed(TITLE_WORDS)))))
+        found = postings.select(ids(matching_terms).alias("matching"), ids(standalone_terms).alias("standalone"))
+        # A plain explode would make Spark add a filter on the array, and search each text again for it.
+        hits = found.withColumn("term_id", F.explode_outer("matching")).dropna(subset="term_id")
+        inside_word = ~F.array_contains("standalone", F.col("term_id"))
+        return hits.groupBy("term_id").agg(
+            F.count("*").alias("postings"), F.count_if(inside_word).alias("inside_word_only")
+        )
 
     @cached_property
     def _steps(self) -> dict[str, Column]:

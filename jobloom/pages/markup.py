@@ -8,7 +8,7 @@ sent to the executors with the job.
 import html
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from typing import NamedTuple
 
 INLINE_TAGS = frozenset("a b i em span strong".split())
@@ -64,16 +64,6 @@ def every(selector: str, **options) -> Pick:
     return Pick((selector,), False, **options)
 
 
-def _attributes(source: str) -> dict[str, str]:
-    found = {}
-    for name, *quoted in _ATTRIBUTE.findall(source):
-        value = "".join(quoted)
-        if "&" in value:
-            value = _COMPLETE_ENTITY.sub(lambda entity: html.unescape(entity[0]), value)
-        found.setdefault(name.lower(), value)
-    return found
-
-
 class Page:
     """A page cut at its tags. An element is the number of its start tag, and ``ends`` has that of its end."""
 
@@ -95,58 +85,73 @@ class Page:
             self.attribute_sources.append("")
 
     def _nest(self, tags: list[str | None], slashes: list[str | None]) -> None:
-        stack, open_tags = [], Counter()
-
-        def close(place: int) -> str:
-            start = stack.pop()
-            self.ends[start] = place
-            open_tags[tags[start]] -= 1
-            return tags[start]
-
+        """Pair start and end tags. A stray end tag is ignored; any other also ends what is still open inside."""
+        stack, open_count, ends = [], defaultdict(int), self.ends
         for place, (tag, is_end) in enumerate(zip(tags, slashes)):
             if is_end:
-                while open_tags[tag] and close(place) != tag:
-                    pass
+                closed = None
+                while closed != tag and open_count[tag]:
+                    closed, start = stack.pop()
+                    ends[start] = place
+                    open_count[closed] -= 1
             elif tag:
-                while tag in IMPLIED_ENDS and stack and tags[stack[-1]] in IMPLIED_ENDS[tag]:
-                    close(place)
+                while tag in IMPLIED_ENDS and stack and stack[-1][0] in IMPLIED_ENDS[tag]:
+                    closed, start = stack.pop()
+                    ends[start] = place
+                    open_count[closed] -= 1
                 self.by_tag[tag].append(place)
-                self.ends[place] = place if tag in VOID_TAGS else len(tags)
-                if tag not in VOID_TAGS:
-                    stack.append(place)
-                    open_tags[tag] += 1
+                if tag in VOID_TAGS:
+                    ends[place] = place
+                else:
+                    ends[place] = len(tags)
+                    stack.append((tag, place))
+                    open_count[tag] += 1
 
     def attribute(self, element: int, name: str) -> str | None:
-        source = self.attribute_sources[element]
-        return _attributes(source).get(name) if name in source.lower() else None
+        """The value of the element's first attribute of that name, with its entities decoded."""
+        for found, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(self.attribute_sources[element]):
+            if found.lower() == name:
+                value = double_quoted or single_quoted or bare
+                return _COMPLETE_ENTITY.sub(lambda entity: html.unescape(entity[0]), value) if "&" in value else value
+        return None
 
     def lines(self, element: int) -> str | None:
         """The element's non-empty lines, each squashed, joined by line breaks."""
         lines = "".join(self.texts[element : self.ends[element]]).split(_BREAK)
-        return "\n".join(" ".join(words) for words in map(str.split, lines) if words) or None
+        return "\n".join([" ".join(words) for words in map(str.split, lines) if words]) or None
 
     def select(self, selector: str) -> list[int]:
+        """The selector's elements in document order."""
         if selector not in self.selections:
             ancestors, _, step = selector.rpartition(" ")
             found = self._matching(*_SELECTOR_STEP.fullmatch(step).groups())
-            if ancestors:
-                within = (_between(found, outer, self.ends[outer]) for outer in self.select(ancestors))
-                found = sorted(set().union(*within))
-            self.selections[selector] = found
+            self.selections[selector] = self._within(self.select(ancestors), found) if ancestors else found
         return self.selections[selector]
 
+    def _within(self, ancestors: list[int], elements: list[int]) -> list[int]:
+        inside, covered = [], 0
+        for ancestor in ancestors:
+            if ancestor >= covered:
+                covered = self.ends[ancestor]
+                inside += _between(elements, ancestor, covered)
+        return inside
+
     def _matching(self, tag, class_name, element_id, name, partly, expected) -> list[int]:
         candidates = self.by_tag[tag] if tag else list(self.ends)
-        name, expected = "class" if class_name else "id" if element_id else name, element_id or expected
+        name = "class" if class_name else "id" if element_id else name
         if not name:
             return candidates
+        expected = class_name or element_id or expected
 
-        def fits(value: str) -> bool:
-            if class_name:
-                return class_name in value.split()
-            return expected is None or (expected in value if partly else expected == value)
+        def fits(value: str | None) -> bool:
+            if value is None or expected is None:
+                return value is not None
+            return expected in (value.split() if class_name else value if partly else [value])
 
-        return [found for found in candidates if (value := self.attribute(found, name)) is not None and fits(value)]
+        # Attributes are only parsed where the wanted value occurs in the tag, or an entity could hide it.
+        sources, clue = self.attribute_sources, expected or ""
+        likely = [element for element in candidates if clue in sources[element] or "&" in sources[element]]
+        return [element for element in likely if fits(self.attribute(element, name))]
 
     def take(self, pick: Pick, scope: int | None = None) -> list[dict]:
         """The picked elements of the page, or those within the element ``scope``."""

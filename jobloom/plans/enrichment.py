@@ -115,10 +115,7 @@ def taxonomy_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings that each keyword hits, and hits only inside longer words: finds dead and over-eager ones."""
     taxonomy = Taxonomy.read(spark, data_dir, with_rules=False)
-    hits = taxonomy.term_hits(read_current_postings(spark, data_dir, heavy=True))
-    usage = hits.groupBy("term_id").agg(
-        F.count("*").alias("postings"), F.count_if("inside_word_only").alias("inside_word_only")
-    )
+    usage = taxonomy.count_hits(read_current_postings(spark, data_dir, heavy=True))
     terms = read_table(spark, data_dir, "role_terms").select("term_id", "term_list", "domain_l1", "term")
     return terms.join(usage, "term_id", "left").fillna(0, ["postings", "inside_word_only"])
 

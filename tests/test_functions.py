@@ -14,7 +14,7 @@ from jobloom.functions import placeholders
 from jobloom.functions.conditions import infer_work_mode, parse_experience, parse_salary
 from jobloom.functions.identity import global_key
 from jobloom.functions.keywords import matching_terms, title_keywords
-from jobloom.functions.substrings import occurring
+from jobloom.functions.substrings import Needle, occurring
 from jobloom.functions.text import WHITE_SPACE, single_line, split_list, squash, trim
 from jobloom.functions.urls import form_encode, resolve_url
 from jobloom.functions.values import parse_number, parse_time, percentage, utc_day
@@ -140,14 +140,14 @@ def test_occurring_finds_overlapping_nested_and_repeated_words(spark, seed):
     def random_text(longest):
         return "".join(rng.choices("aabbc +.^]&-\\é🚀", k=rng.randrange(longest)))
 
-    entries = [{"word": random_text(5), "place": place} for place in range(150)]
+    needles = [Needle(random_text(5)) for _ in range(150)]
     texts = [random_text(30) for _ in range(200)]
-    found = evaluate(spark, lambda name: occurring(F.col(name), entries, "word", "place int").place, [*texts, None])
-    assert found == [[entry["place"] for entry in entries if entry["word"] in text] for text in texts] + [None]
+    found = evaluate(spark, lambda name: occurring(F.col(name), needles), [*texts, None])
+    assert found == [[place for place, needle in enumerate(needles) if needle.text in text] for text in texts] + [None]
 
 
-def test_occurring_without_entries(spark):
-    check(spark, lambda name: occurring(F.col(name), [], "word", "place int"), {"text": []})
+def test_occurring_without_needles(spark):
+    check(spark, lambda name: occurring(F.col(name), []), {"text": []})
 
 
 def test_word_edges_equal_those_of_unicode_regular_expressions(spark):
