@@ -11,10 +11,12 @@ from jobloom.functions.text import trim
 from jobloom.jobs.exports import export_lines
 from jobloom.jobs.ingest import IngestReport, ingest_portal
 from jobloom.operators.taxonomy import Taxonomy
+from jobloom.pages.layout import Layout
 from jobloom.pages.listings import CRAWL, urls_to_fetch
 from jobloom.pages.postings import read_pages, to_postings
+from jobloom.pages.registry import LAYOUTS
 from jobloom.pages.screening import OK, failed_pages
-from jobloom.portals import PORTALS, Portal
+from jobloom.portals import Portal
 from jobloom.session import run_together
 from jobloom.sources.scratch import checkpoint
 from jobloom.sources.snapshots import Version
@@ -25,13 +27,13 @@ PAGE_COUNTS = "reports/page_counts"
 
 
 def publish_parsed(
-    warehouse: Warehouse, pages: DataFrame, portal: Portal, taxonomy: Taxonomy, countries: Mapping[int, str]
+    warehouse: Warehouse, pages: DataFrame, layout: Layout, taxonomy: Taxonomy, countries: Mapping[int, str]
 ) -> Version:
     """Publish one portal's pages as postings, with the pages that gave none in the part ``skipped``."""
-    read = checkpoint(read_pages(pages, [portal]))
-    draft = warehouse.table(f"parsed/{portal.name}").draft()
+    read = checkpoint(read_pages(pages, [layout]))
+    draft = warehouse.table(f"parsed/{layout.name}").draft()
     writes = [
-        lambda: draft.write(to_postings(read, portal, taxonomy, countries)),
+        lambda: draft.write(to_postings(read, layout, taxonomy, countries)),
         lambda: draft.write(failed_pages(read), "skipped"),
     ]
     run_together(warehouse.spark, writes)
@@ -48,14 +50,14 @@ def ingest_crawl(
     """
     urls, read = run_together(
         warehouse.spark,
-        [lambda: checkpoint(urls_to_fetch(listings)), lambda: checkpoint(read_pages(pages, PORTALS))],
+        [lambda: checkpoint(urls_to_fetch(listings)), lambda: checkpoint(read_pages(pages, LAYOUTS))],
     )
     usable = read.where(F.col("status") == OK).withColumn("job_url", trim("url"))
     counted = usable.join(urls, [*CRAWL, "job_url"], "left_semi")
 
-    def upsert(portal: Portal) -> IngestReport:
-        postings = checkpoint(to_postings(counted, portal, taxonomy, countries))
-        return ingest_portal(warehouse, portal, postings, arrival="page_id")
+    def upsert(layout: Layout) -> IngestReport:
+        postings = checkpoint(to_postings(counted, layout, taxonomy, countries))
+        return ingest_portal(warehouse, layout.portal, postings, arrival="page_id")
 
     def count_pages() -> None:
         by_posting = counted.groupBy("portal", portal_key().alias("portal_key"))
@@ -66,5 +68,5 @@ def ingest_crawl(
         partial(export_lines, warehouse.table(COLLECTED_URLS), urls, "job_url", ["crawl_id", "url_rank"]),
         partial(warehouse.quarantine("pages").publish, failed_pages(read)),
     ]
-    results = run_together(warehouse.spark, [*(partial(upsert, portal) for portal in PORTALS), *records])
-    return dict(zip(PORTALS, results))
+    results = run_together(warehouse.spark, [*(partial(upsert, layout) for layout in LAYOUTS), *records])
+    return {layout.portal: report for layout, report in zip(LAYOUTS, results)}

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.conditions import infer_work_mode
-from jobloom.functions.text import WORD_END, WORD_START, any_of, capture, join_list
+from jobloom.functions.text import WORD_END, WORD_START, any_of, capture, contains_any, join_list
 from jobloom.pages.elements import as_text, first_lines, first_text
+from jobloom.pages.layout import Layout, SearchResult
 from jobloom.pages.markup import first
-from jobloom.portals import HOME_COUNTRY
+from jobloom.portals import ALDER
 
-PICKS = {"body": first("body"), "places": first(".job-header span", "span.muted")}
+RESULTS_PER_PAGE = 30
+
+# Links in the result headings that lead elsewhere than to a posting.
+OTHER_LINKS = ("/employer/", "/search")
 
 # The portal's spellings, in order of precedence.
 EMPLOYMENT_TYPES = ("Full Time", "Part Time", "Contract", "Internship", "Freelance")
@@ -61,15 +65,35 @@ def listed_skills() -> Column:
     return F.slice(F.array_distinct(F.regexp_extract_all(block, F.lit(skill_line))), 1, MAX_SKILLS)
 
 
-def with_fields(elements: DataFrame) -> DataFrame:
-    """Add the posting fields besides the headers, and the ``description`` to classify by."""
+def _with_fields(elements: DataFrame) -> DataFrame:
     text = first_text("body")
-    return elements.withColumns(
-        labelled_fields()
-        | {
-            "country": F.lit(HOME_COUNTRY),
-            "work_mode": infer_work_mode(text),
-            "skills": join_list(listed_skills()),
-            "description": text,
-        }
-    )
+    derived = {"work_mode": infer_work_mode(text), "skills": join_list(listed_skills()), "description": text}
+    return elements.withColumns(labelled_fields() | derived)
+
+
+def _search_path(page_no: Column, geo_id: Column, country: Column) -> Column:
+    return F.format_string(f"/search?limit={RESULTS_PER_PAGE}&offset=%d", page_no)
+
+
+def _result_url(result: SearchResult) -> Column:
+    href = result.attribute
+    return F.when(href.startswith("/") & ~contains_any(href, OTHER_LINKS), F.concat(F.lit(ALDER.base_url), href))
+
+
+def _job_id(url: Column) -> Column:
+    return capture(url, r"/([^/]*+)\z")
+
+
+LAYOUT = Layout(
+    portal=ALDER,
+    search_path=_search_path,
+    results="h3 a",
+    result_url=_result_url,
+    job_id=_job_id,
+    titles=("h1",),
+    companies=("a[href*='/employer/']",),
+    company_links=("a[href*='/employer/']",),
+    field_picks={"body": first("body"), "places": first(".job-header span", "span.muted")},
+    with_fields=_with_fields,
+    landmark="h1",
+)

@@ -14,19 +14,14 @@ from jobloom.functions.text import (
     split_list,
     squash,
 )
+from jobloom.functions.urls import resolve_url, url_path, without_fragment
 from jobloom.pages.elements import all_texts, as_text, first_attribute, first_text
+from jobloom.pages.layout import Layout, SearchResult
 from jobloom.pages.markup import every, first
-from jobloom.portals import HOME_COUNTRY
+from jobloom.portals import BIRCH
 
-# How this portal's tables write a gap.
-GAP_TEXT = "Non"
-
-_CELLS = every("td", inside={"tags": every("span.tag"), "locality": first("[itemprop=addressLocality]")})
-PICKS = {
-    "overview_rows": every("div.overview tr", text=False, inside={"cells": _CELLS}),
-    "descriptions": first("#job-body", ".employer-text", "[itemprop=description]"),
-    "dates_posted": first("meta[itemprop=datePosted]", attribute="content", text=False),
-}
+# The shape of a posting's URL, which tells it from the other links of a listing.
+JOB_URL = r"(?is)\Ahttps://(?:www\.)?birch\.example/.+-[0-9]+\z"
 
 # A text of up to this length is a stub, not a description.
 STUB_LENGTH = 30
@@ -131,14 +126,12 @@ def described_skills() -> Column:
     return F.get(F.filter(F.array(*results), lambda result: result.skills.isNotNull()), 0)
 
 
-def with_fields(elements: DataFrame) -> DataFrame:
-    """Add the posting fields besides the headers, and the ``industry`` and ``description`` to classify by."""
+def _with_fields(elements: DataFrame) -> DataFrame:
     overview, text = F.col("overview"), as_text(F.col("description_lines"))
     return with_content(elements).withColumns(
         stated_terms()
         | {
             "location": overview["city"],
-            "country": F.lit(HOME_COUNTRY),
             "posted_date": F.coalesce(null_if_empty(squash(first_attribute("dates_posted"))), overview["posted date"]),
             "work_mode": infer_work_mode(text, overview["city"]),
             "employment_type": overview["position type"],
@@ -150,3 +143,36 @@ def with_fields(elements: DataFrame) -> DataFrame:
             "description": text,
         }
     )
+
+
+def _search_path(page_no: Column, geo_id: Column, country: Column) -> Column:
+    return F.format_string("/jobs?page=%d", page_no)
+
+
+def _result_url(result: SearchResult) -> Column:
+    return capture(without_fragment(resolve_url(result.page_url, result.attribute)), JOB_URL, 0)
+
+
+def _job_id(url: Column) -> Column:
+    return capture(url_path(url), r"-([0-9]++)/*+\z")
+
+
+_CELLS = every("td", inside={"tags": every("span.tag"), "locality": first("[itemprop=addressLocality]")})
+
+LAYOUT = Layout(
+    portal=BIRCH,
+    search_path=_search_path,
+    results="a",
+    result_url=_result_url,
+    job_id=_job_id,
+    titles=("h1.job-title", "h1"),
+    companies=(".company-title", "h3.job-company a"),
+    company_links=("h3.job-company a", "a[href*='employer/']"),
+    field_picks={
+        "overview_rows": every("div.overview tr", text=False, inside={"cells": _CELLS}),
+        "descriptions": first("#job-body", ".employer-text", "[itemprop=description]"),
+        "dates_posted": first("meta[itemprop=datePosted]", attribute="content", text=False),
+    },
+    with_fields=_with_fields,
+    gap_text="Non",
+)

@@ -5,19 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.placeholders import UNKNOWN
 from jobloom.functions.text import any_of, capture, contains_any, split_list
+from jobloom.functions.urls import form_encode
 from jobloom.functions.values import constant
 from jobloom.pages.elements import all_texts, first_text
-from jobloom.pages.headers import cedar_job_url
+from jobloom.pages.layout import Layout, SearchResult
 from jobloom.pages.markup import every, first
+from jobloom.portals import CEDAR
 
-PICKS = {
-    "facts": first("div.facts"),
-    "badges": every("div.prefs strong"),
-    "about": first("div.about"),
-    "skills_paragraph": first("p", after="h3.skills-head"),
-}
+RESULTS_PER_PAGE = 25
 
 # Lower-case fragments that mark a fact as the posting's age.
 AGE_WORDS = ("ago", "today", "yesterday")
@@ -64,9 +60,48 @@ def inline_fields() -> dict[str, Column]:
     return labelled | {"skills": first_text("skills_paragraph")}
 
 
-def with_fields(elements: DataFrame, countries: Mapping[int, str]) -> DataFrame:
-    """Add the posting fields besides the headers. The country is that of the search that found the page."""
-    searched = constant(dict(countries), "map<string, string>")[F.col("target_id").cast("string")]
-    origin = {"country": F.coalesce(searched, F.lit(UNKNOWN)), "job_url": cedar_job_url(F.col("job_id"))}
-    fields = elements.withColumns(card_facts() | inline_fields() | origin)
+def _job_id(url: Column) -> Column:
+    return capture(url, "/jobs/view/([0-9]+)")
+
+
+def _job_url(job_id: Column) -> Column:
+    """The one URL under which a posting is stored, whichever link led to it."""
+    return F.concat(F.lit(f"{CEDAR.base_url}/jobs/view/"), job_id, F.lit("/"))
+
+
+def _with_fields(elements: DataFrame) -> DataFrame:
+    fields = elements.withColumns(card_facts() | inline_fields() | {"job_url": _job_url(F.col("job_id"))})
     return fields.withColumn("description", F.coalesce(first_text("about"), F.col("skills")))
+
+
+def _search_path(page_no: Column, geo_id: Column, country: Column) -> Column:
+    start = (page_no - 1) * RESULTS_PER_PAGE
+    return F.format_string("/jobs/search/?geoId=%s&location=%s&sortBy=R&start=%d", geo_id, form_encode(country), start)
+
+
+def _result_url(card: SearchResult) -> Column:
+    linked_id = F.get(F.array_compact(F.transform(card.links, _job_id)), 0)
+    return _job_url(F.when(card.attribute.rlike(r"\A[0-9]+\z"), card.attribute).otherwise(linked_id))
+
+
+LAYOUT = Layout(
+    portal=CEDAR,
+    search_path=_search_path,
+    searches_by_country=True,
+    results="div.job-card",
+    result_attribute="data-job-id",
+    result_url=_result_url,
+    job_id=_job_id,
+    titles=("h1 a",),
+    companies=("div.org a", "a[href*='/company/']"),
+    company_links=("div.org a", "a[href*='/company/']"),
+    field_picks={
+        "facts": first("div.facts"),
+        "badges": every("div.prefs strong"),
+        "about": first("div.about"),
+        "skills_paragraph": first("p", after="h3.skills-head"),
+    },
+    with_fields=_with_fields,
+    landmark="div.job-pane",
+    login_form=("input#username", "input#password", "button[type=submit]"),
+)

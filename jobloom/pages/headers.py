@@ -1,73 +1,41 @@
 """The head of a posting page: job id, title, company and company link."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import capture, trim
-from jobloom.functions.urls import resolve_url, url_path
-from jobloom.pages.elements import Picks, first_attribute, first_text, read_elements
+from jobloom.functions.text import trim
+from jobloom.functions.urls import resolve_url
+from jobloom.pages.elements import first_attribute, first_text, read_elements
 from jobloom.pages.markup import first
-from jobloom.portals import ALDER, BIRCH, CEDAR, PORTAL_NAMES, PORTALS, Portal
-
-CEDAR_JOB_ID = "/jobs/view/([0-9]+)"
-
-
-def _picks(title: Sequence[str], company: Sequence[str], link: Sequence[str] | None = None) -> Picks:
-    return {
-        "titles": first(*title),
-        "companies": first(*company),
-        "company_links": first(*(link or company), attribute="href", text=False),
-    }
-
+from jobloom.pages.registry import LAYOUTS, by_layout
 
-# Where each portal puts these fields; later selectors are fallbacks.
 HEADER_PICKS = {
-    ALDER.name: _picks(title=["h1"], company=["a[href*='/employer/']"]),
-    BIRCH.name: _picks(
-        title=["h1.job-title", "h1"],
-        company=[".company-title", "h3.job-company a"],
-        link=["h3.job-company a", "a[href*='employer/']"],
-    ),
-    CEDAR.name: _picks(title=["h1 a"], company=["div.org a", "a[href*='/company/']"]),
-}
-
-
-def by_portal(value: Callable[[Portal], Column | str]) -> Column:
-    """The value for the row's portal; null for a portal that is not known."""
-    return F.coalesce(*(F.when(F.col("portal") == portal.name, value(portal)) for portal in PORTALS))
-
-
-def job_id_from_url(url: Column) -> Column:
-    """The id in a posting's URL, by the scheme of the row's portal."""
-    url = F.rtrim(trim(url), F.lit("/"))
-    ids = {
-        ALDER: capture(url, r"/([^/]*+)\z"),
-        BIRCH: capture(url_path(url), r"-([0-9]++)/*+\z"),
-        CEDAR: capture(url, CEDAR_JOB_ID),
+    layout.name: {
+        "titles": first(*layout.titles),
+        "companies": first(*layout.companies),
+        "company_links": first(*layout.company_links, attribute="href", text=False),
     }
-    return by_portal(ids.get)
-
-
-def cedar_job_url(job_id: Column) -> Column:
-    """The one URL under which a cedar posting is stored, whichever link led to it."""
-    return F.concat(F.lit(f"{CEDAR.base_url}/jobs/view/"), job_id, F.lit("/"))
+    for layout in LAYOUTS
+}
 
 
 def with_headers(elements: DataFrame) -> DataFrame:
     """Add the four header fields to pages read with ``HEADER_PICKS``."""
-    link = {"_base": by_portal(lambda portal: portal.base_url), "_href": trim(first_attribute("company_links"))}
+    urls = {
+        "_own": F.rtrim(trim("url"), F.lit("/")),
+        "_base": by_layout(lambda layout: layout.portal.base_url),
+        "_href": trim(first_attribute("company_links")),
+    }
     fields = {
-        "job_id": job_id_from_url(F.col("url")),
+        "job_id": by_layout(lambda layout: layout.job_id(F.col("_own"))),
         "title": first_text("titles"),
         "company": first_text("companies"),
         "company_link": resolve_url(F.col("_base"), F.col("_href")),
     }
-    return elements.withColumns(link).withColumns(fields).drop(*link, "titles", "companies", "company_links")
+    return elements.withColumns(urls).withColumns(fields).drop(*urls, "titles", "companies", "company_links")
 
 
 def read_headers(pages: DataFrame) -> DataFrame:
     """The header fields of every page of a known portal, usable or not."""
-    known = pages.where(F.col("portal").isin(*PORTAL_NAMES)).select("page_id", "portal", "url", "html")
+    known = pages.where(F.col("portal").isin(*HEADER_PICKS)).select("page_id", "portal", "url", "html")
     return with_headers(read_elements(known, HEADER_PICKS)).drop("url")

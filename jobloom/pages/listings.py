@@ -4,38 +4,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import UNKNOWN
-from jobloom.functions.text import capture, contains_any, non_blank, trim
-from jobloom.functions.urls import form_encode, resolve_url, without_fragment
+from jobloom.functions.text import non_blank, trim
+from jobloom.functions.urls import resolve_url, without_fragment
 from jobloom.operators.columns import evaluate_once, literal_rows, union_all
 from jobloom.operators.ranking import number_rows, top_per_group
 from jobloom.pages.elements import as_text, read_elements
-from jobloom.pages.headers import CEDAR_JOB_ID, by_portal, cedar_job_url
-from jobloom.pages.markup import every, first
+from jobloom.pages.layout import Layout, SearchResult
+from jobloom.pages.markup import every
+from jobloom.pages.registry import LAYOUTS, by_layout
 from jobloom.pages.screening import BLOCKED, OK
-from jobloom.portals import ALDER, BIRCH, CEDAR, HOME_COUNTRY
+from jobloom.portals import HOME_COUNTRY
 from jobloom.sources.tables import lookup_rows
 
 PAGES_PER_SEARCH = 4
-ALDER_PAGE_SIZE = 30
-CEDAR_PAGE_SIZE = 25
 
 # How many of the URLs that a crawl collects on a portal it goes on to fetch.
 FETCH_LIMIT = 300
 
-# Links in alder's result headings that lead elsewhere than to a posting, and the shape of birch's posting URLs.
-ALDER_OTHER_LINKS = ("/employer/", "/search")
-BIRCH_JOB_URL = r"(?is)\Ahttps://(?:www\.)?birch\.example/.+-[0-9]+\z"
-
-# What stands for one search result on each portal. Only cedar's results hold their links inside.
-_NO_LINKS = {"links": first()}
-_RESULTS = {
-    ALDER.name: every("h3 a", attribute="href", text=False, inside=_NO_LINKS),
-    BIRCH.name: every("a", attribute="href", text=False, inside=_NO_LINKS),
-    CEDAR.name: every(
-        "div.job-card", attribute="data-job-id", text=False, inside={"links": every("a", attribute="href", text=False)}
-    ),
-}
-
 CRAWL = ["crawl_id", "portal"]
 
 
@@ -48,28 +33,30 @@ def target_countries(targets: DataFrame) -> dict[int, str]:
     return dict(lookup_rows(targets.select("target_id", _target_country()), "target_id"))
 
 
+def _searches(targets: DataFrame, layout: Layout) -> DataFrame:
+    """A portal's searches: one per target that has a country code, or else one at home."""
+    if layout.searches_by_country:
+        searches = targets.select("target_id", _target_country(), non_blank("geo_id").alias("geo_id")).dropna()
+    else:
+        home = [(None, HOME_COUNTRY, None)]
+        searches = literal_rows(targets.sparkSession, home, "target_id bigint, country string, geo_id string")
+    return searches.withColumn("portal", F.lit(layout.name))
+
+
 def frontier(targets: DataFrame, listings: DataFrame, pages: int = PAGES_PER_SEARCH) -> DataFrame:
     """Every result page of every search, with how often and when it was last fetched."""
-    home = [(ALDER.name, HOME_COUNTRY), (BIRCH.name, HOME_COUNTRY)]
-    abroad = targets.select(F.lit(CEDAR.name).alias("portal"), "target_id", _target_country(), non_blank("geo_id").alias("geo"))
-    searches = union_all([abroad.dropna(subset="geo"), literal_rows(targets.sparkSession, home, "portal string, country string")])
-
-    page = F.col("page_no")
-    paths = {
-        ALDER: F.format_string(f"/search?limit={ALDER_PAGE_SIZE}&offset=%d", page),
-        BIRCH: F.format_string("/jobs?page=%d", page),
-        CEDAR: F.format_string(
-            "/jobs/search/?geoId=%s&location=%s&sortBy=R&start=%d",
-            "geo",
-            form_encode(F.col("country")),
-            (page - 1) * CEDAR_PAGE_SIZE,
-        ),
-    }
-    wanted = searches.withColumn("page_no", F.explode(F.lit(list(range(1, pages + 1))))).withColumn(
-        "url", by_portal(lambda portal: F.concat(F.lit(portal.base_url), paths[portal]))
-    )
 
-    search_page = F.struct("portal", F.when(F.col("portal") == CEDAR.name, F.col("target_id")).alias("target"), page)
+    def url(layout: Layout) -> Column:
+        path = layout.search_path(F.col("page_no"), F.col("geo_id"), F.col("country"))
+        return F.concat(F.lit(layout.portal.base_url), path)
+
+    wanted = (
+        union_all(_searches(targets, layout) for layout in LAYOUTS)
+        .withColumn("page_no", F.explode(F.lit(list(range(1, pages + 1)))))
+        .withColumn("url", by_layout(url))
+    )
+    target = F.when(by_layout(lambda layout: layout.searches_by_country), F.col("target_id"))
+    search_page = F.struct("portal", target.alias("target"), "page_no")
     fetched = listings.groupBy(search_page.alias("search_page")).agg(
         F.count("*").alias("fetches"), F.max("fetched_at").alias("last_fetched_at")
     )
@@ -81,10 +68,6 @@ def frontier(targets: DataFrame, listings: DataFrame, pages: int = PAGES_PER_SEA
     )
 
 
-def _link_url() -> Column:
-    return without_fragment(resolve_url(F.col("url"), F.col("href")))
-
-
 def extract_links(listings: DataFrame) -> DataFrame:
     """Every link of every listing page in document order, as an absolute URL without its fragment."""
     pages = listings.select("listing_id", "portal", trim("url").alias("url"), "html")
@@ -95,7 +78,7 @@ def extract_links(listings: DataFrame) -> DataFrame:
         .select(
             "listing_id",
             (F.col("place") + 1).alias("link_no"),
-            _link_url().alias("link_url"),
+            without_fragment(resolve_url(F.col("url"), F.col("href"))).alias("link_url"),
             as_text(F.col("link.lines")).alias("link_text"),
         )
     )
@@ -103,22 +86,18 @@ def extract_links(listings: DataFrame) -> DataFrame:
 
 def _job_links(listings: DataFrame) -> DataFrame:
     """Each search result's ``job_url``, null if it is no posting. A page without results gives one null."""
-    pages = listings.select(*CRAWL, "listing_id", trim("url").alias("url"), "html")
+    links = {"links": every("a", attribute="href", text=False)}
+    picks = {
+        layout.name: {"results": every(layout.results, attribute=layout.result_attribute, text=False, inside=links)}
+        for layout in LAYOUTS
+    }
     results = (
-        read_elements(pages, {portal: {"results": pick} for portal, pick in _RESULTS.items()})
+        read_elements(listings.select(*CRAWL, "listing_id", trim("url").alias("url"), "html"), picks)
         .select(*CRAWL, "listing_id", "url", F.posexplode_outer("results").alias("place", "result"))
-        .withColumn("href", trim(F.col("result.attribute")))
+        .withColumn("attribute", trim(F.col("result.attribute")))
     )
-    href = F.col("href")
-    linked_ids = F.array_compact(F.transform("result.links.attribute", lambda link: capture(link, CEDAR_JOB_ID)))
-    urls = {
-        ALDER: F.when(
-            href.startswith("/") & ~contains_any(href, ALDER_OTHER_LINKS), F.concat(F.lit(ALDER.base_url), href)
-        ),
-        BIRCH: capture(_link_url(), BIRCH_JOB_URL, 0),
-        CEDAR: cedar_job_url(F.when(href.rlike(r"\A[0-9]+\z"), href).otherwise(F.get(linked_ids, 0))),
-    }
-    return evaluate_once(results, "job_url", by_portal(urls.get))
+    result = SearchResult(F.col("url"), F.col("attribute"), F.col("result.links.attribute"))
+    return evaluate_once(results, "job_url", by_layout(lambda layout: layout.result_url(result)))
 
 
 def _first_occurrences(listings: DataFrame) -> DataFrame:

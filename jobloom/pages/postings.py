@@ -2,50 +2,57 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.placeholders import UNKNOWN
 from jobloom.functions.text import trim
+from jobloom.functions.values import constant
 from jobloom.operators.columns import ensure_columns
 from jobloom.operators.taxonomy import ROLE_TEXT_COLUMNS, Taxonomy, role_text
-from jobloom.pages import alder, birch, cedar
 from jobloom.pages.elements import read_elements
 from jobloom.pages.headers import HEADER_PICKS, with_headers
+from jobloom.pages.layout import Layout
 from jobloom.pages.screening import OK, screen
-from jobloom.portals import ALDER, BIRCH, CEDAR, Portal
+from jobloom.portals import HOME_COUNTRY
 from jobloom.schema import DETAIL_COLUMNS, POSTING_COLUMNS
 
-_FIELD_PICKS = {ALDER.name: alder.PICKS, BIRCH.name: birch.PICKS, CEDAR.name: cedar.PICKS}
 
-
-def read_field_elements(pages: DataFrame, portal: Portal) -> DataFrame:
+def read_field_elements(pages: DataFrame, layout: Layout) -> DataFrame:
     """The elements that hold the fields of one portal's pages, usable or not."""
-    own = pages.where(F.col("portal") == portal.name).select("page_id", "portal", "html")
-    return read_elements(own, {portal.name: _FIELD_PICKS[portal.name]})
+    own = pages.where(F.col("portal") == layout.name).select("page_id", "portal", "html")
+    return read_elements(own, {layout.name: layout.field_picks})
 
 
-def read_pages(pages: DataFrame, portals: Sequence[Portal]) -> DataFrame:
+def read_pages(pages: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """These portals' pages with their status, headers and field elements, from one reading of each page.
 
     A page that is usable but lacks the id by which its portal is keyed gets the status ``no_job_id``.
     """
-    picks = {portal.name: HEADER_PICKS[portal.name] | _FIELD_PICKS[portal.name] for portal in portals}
+    picks = {layout.name: HEADER_PICKS[layout.name] | layout.field_picks for layout in layouts}
     read = with_headers(screen(pages.where(F.col("portal").isin(*picks)), picks))
-    needs_id = F.col("portal").isin([portal.name for portal in portals if portal.key == "job_id"])
+    needs_id = F.col("portal").isin([layout.name for layout in layouts if layout.portal.key == "job_id"])
     keyless = (F.col("status") == OK) & needs_id & F.col("job_id").isNull()
     return read.withColumn("status", F.when(keyless, "no_job_id").otherwise(F.col("status")))
 
 
-def to_postings(read: DataFrame, portal: Portal, taxonomy: Taxonomy, countries: Mapping[int, str]) -> DataFrame:
+def _country(layout: Layout, countries: Mapping[int, str]) -> Column:
+    """The country of the search that found the page."""
+    if not layout.searches_by_country:
+        return F.lit(HOME_COUNTRY)
+    searched = constant(dict(countries), "map<string, string>")[F.col("target_id").cast("string")]
+    return F.coalesce(searched, F.lit(UNKNOWN))
+
+
+def to_postings(read: DataFrame, layout: Layout, taxonomy: Taxonomy, countries: Mapping[int, str]) -> DataFrame:
     """``page_id`` and the posting columns of one portal's usable pages among ``read_pages``."""
-    usable = read.where((F.col("portal") == portal.name) & (F.col("status") == OK)).withColumns(
-        {"job_url": trim("url"), "source": F.col("portal"), "scraped_at": F.col("fetched_at")}
-    )
-    with_fields = {
-        ALDER.name: alder.with_fields,
-        BIRCH.name: birch.with_fields,
-        CEDAR.name: lambda elements: cedar.with_fields(elements, countries),
+    origin = {
+        "country": _country(layout, countries),
+        "job_url": trim("url"),
+        "source": F.col("portal"),
+        "scraped_at": F.col("fetched_at"),
     }
-    fields = ensure_columns(with_fields[portal.name](usable), (*DETAIL_COLUMNS, *ROLE_TEXT_COLUMNS))
+    usable = read.where((F.col("portal") == layout.name) & (F.col("status") == OK)).withColumns(origin)
+    fields = ensure_columns(layout.with_fields(usable), (*DETAIL_COLUMNS, *ROLE_TEXT_COLUMNS))
     postings = taxonomy.classify(fields, role_text()).select("*", "role.*").select("page_id", *POSTING_COLUMNS)
-    return postings.fillna(birch.GAP_TEXT) if portal.name == BIRCH.name else postings
+    return postings.fillna(layout.gap_text) if layout.gap_text else postings

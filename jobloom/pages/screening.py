@@ -1,6 +1,6 @@
 """Telling usable posting pages from empty fetches, bot challenges, login walls and incomplete pages."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import contains_any
 from jobloom.pages.elements import Picks, first_text, is_present, read_elements
 from jobloom.pages.markup import first
-from jobloom.portals import ALDER, CEDAR, PORTAL_NAMES
+from jobloom.pages.registry import LAYOUTS, by_layout
 
 OK = "ok"
 BLOCKED = ("challenge", "login")
@@ -18,31 +18,24 @@ CHALLENGE_TITLES = ("attention required", "cloudflare")
 CHALLENGE_TEXTS = ("verify you are human",)
 LOGIN_URLS = ("authwall", "/login", "checkpoint")
 
-# The portals that have a login wall, with the elements of its form.
-LOGIN_FORMS = {CEDAR.name: ("input#username", "input#password", "button[type=submit]")}
 
-# The element without which a portal's page is incomplete.
-LANDMARKS = {ALDER.name: "h1", CEDAR.name: "div.job-pane"}
-
-
-def _picks(portal: str | None) -> Picks:
+def _picks(landmark: str = "html", login_form: Sequence[str] = ()) -> Picks:
     return {
         "page_title": first("title"),
-        "body": first("body"),
-        "login_form": first(*LOGIN_FORMS.get(portal, ()), text=False),
-        "landmark": first(LANDMARKS.get(portal, "html"), text=False),
+        "page_body": first("body"),
+        "login_form": first(*login_form, text=False),
+        "landmark": first(landmark, text=False),
     }
 
 
 def _status() -> Column:
-    challenge = contains_any(F.lower(first_text("page_title")), CHALLENGE_TITLES) | contains_any(
-        F.lower(first_text("body")), CHALLENGE_TEXTS
-    )
-    login_wall = contains_any(F.lower("final_url"), LOGIN_URLS) | is_present("login_form")
+    title, body = F.lower(first_text("page_title")), F.lower(first_text("page_body"))
+    has_login_wall = by_layout(lambda layout: bool(layout.login_form))
+    asks_for_login = contains_any(F.lower("final_url"), LOGIN_URLS) | is_present("login_form")
     return (
         F.when(F.col("is_empty"), "empty")
-        .when(challenge, "challenge")
-        .when(F.col("portal").isin(*LOGIN_FORMS) & login_wall, "login")
+        .when(contains_any(title, CHALLENGE_TITLES) | contains_any(body, CHALLENGE_TEXTS), "challenge")
+        .when(has_login_wall & asks_for_login, "login")
         .when(~is_present("landmark"), "incomplete")
         .otherwise(OK)
     )
@@ -50,10 +43,11 @@ def _status() -> Column:
 
 def screen(pages: DataFrame, also: Mapping[str, Picks] | None = None) -> DataFrame:
     """Replace each detail page's ``html`` by its ``status``, reading each portal's picks in ``also`` on the way."""
-    picks = {portal: _picks(portal) | (also or {}).get(portal, {}) for portal in PORTAL_NAMES}
+    also = also or {}
+    picks = {layout.name: _picks(layout.landmark, layout.login_form) | also.get(layout.name, {}) for layout in LAYOUTS}
     is_empty = ~F.coalesce(F.col("html").rlike(r"(?U)\S"), F.lit(False))
-    elements = read_elements(pages.withColumn("is_empty", is_empty), picks, others=_picks(None))
-    return elements.withColumn("status", _status()).drop("is_empty", "page_title", "login_form", "landmark")
+    elements = read_elements(pages.withColumn("is_empty", is_empty), picks, others=_picks())
+    return elements.withColumn("status", _status()).drop("is_empty", *_picks())
 
 
 def failed_pages(screened: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from jobloom.jobs.ingest import read_ingested
 from jobloom.operators.taxonomy import Taxonomy
 from jobloom.pages import alder, birch, cedar, listings
 from jobloom.pages.headers import read_headers
+from jobloom.pages.layout import Layout
 from jobloom.pages.postings import read_field_elements
 from jobloom.pages.screening import failed_pages, screen
-from jobloom.portals import ALDER, BIRCH, CEDAR, Portal
 from jobloom.sources.scratch import checkpoint
 from jobloom.sources.tables import read_table
 from jobloom.sources.warehouse import Warehouse
@@ -35,12 +35,13 @@ def _per_page(elements: DataFrame, fields: dict[str, Column]) -> DataFrame:
 
 
 def _birch_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    return birch.with_content(read_field_elements(_pages(spark, data_dir), BIRCH))
+    return birch.with_content(read_field_elements(_pages(spark, data_dir), birch.LAYOUT))
 
 
 def listing_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search result URLs to fetch for every portal and country, with how often and when each was fetched."""
-    return listings.frontier(read_table(spark, data_dir, "search_targets"), read_table(spark, data_dir, "listing_pages"))
+    targets = read_table(spark, data_dir, "search_targets")
+    return listings.frontier(targets, read_table(spark, data_dir, "listing_pages"))
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def collect_job_urls(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def screen_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each fetched page's status; the pages that are not usable go to a quarantine."""
-    screened = checkpoint(screen(_pages(spark, data_dir)).drop("body"))
+    screened = checkpoint(screen(_pages(spark, data_dir)))
     Warehouse(spark, out_dir).quarantine("pages").publish(failed_pages(screened))
     return screened.select("page_id", "portal", "status")
 
@@ -75,12 +76,12 @@ def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def labelled_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location, date, employment type, level, pay and experience from the labelled text of alder's pages."""
-    return _per_page(read_field_elements(_pages(spark, data_dir), ALDER), alder.labelled_fields())
+    return _per_page(read_field_elements(_pages(spark, data_dir), alder.LAYOUT), alder.labelled_fields())
 
 
 def skills_block(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills listed under the heading of alder's pages."""
-    listed = read_field_elements(_pages(spark, data_dir), ALDER).withColumn("listed", alder.listed_skills())
+    listed = read_field_elements(_pages(spark, data_dir), alder.LAYOUT).withColumn("listed", alder.listed_skills())
     return _per_page(listed, {"skills": join_list(F.col("listed")), "skill_count": F.size("listed")})
 
 
@@ -101,32 +102,33 @@ def description_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place, age, applicants, work mode and employment type from the card of cedar's pages."""
-    return _per_page(read_field_elements(_pages(spark, data_dir), CEDAR), cedar.card_facts())
+    return _per_page(read_field_elements(_pages(spark, data_dir), cedar.LAYOUT), cedar.card_facts())
 
 
 def inline_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled values inside the description of cedar's pages, and their skills paragraph."""
-    return _per_page(read_field_elements(_pages(spark, data_dir), CEDAR), cedar.inline_fields())
+    return _per_page(read_field_elements(_pages(spark, data_dir), cedar.LAYOUT), cedar.inline_fields())
 
 
-def _parsed(spark: SparkSession, data_dir: str, out_dir: str | None, portal: Portal, countries: dict) -> DataFrame:
+def _parsed(spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout) -> DataFrame:
     taxonomy = Taxonomy.read(spark, data_dir)
-    return publish_parsed(Warehouse(spark, out_dir), _pages(spark, data_dir), portal, taxonomy, countries).read()
+    countries = _countries(spark, data_dir) if layout.searches_by_country else {}
+    return publish_parsed(Warehouse(spark, out_dir), _pages(spark, data_dir), layout, taxonomy, countries).read()
 
 
 def parse_alder_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish alder's usable pages as classified postings."""
-    return _parsed(spark, data_dir, out_dir, ALDER, {})
+    return _parsed(spark, data_dir, out_dir, alder.LAYOUT)
 
 
 def parse_birch_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish birch's usable pages as classified postings, with gaps written as that portal writes them."""
-    return _parsed(spark, data_dir, out_dir, BIRCH, {})
+    return _parsed(spark, data_dir, out_dir, birch.LAYOUT)
 
 
 def parse_cedar_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish cedar's usable pages as classified postings, in the country of the search that found them."""
-    return _parsed(spark, data_dir, out_dir, CEDAR, _countries(spark, data_dir))
+    return _parsed(spark, data_dir, out_dir, cedar.LAYOUT)
 
 
 def ingest_crawled_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from jobloom.functions.text import trim
 from jobloom.pages.headers import HEADER_PICKS, with_headers
 from jobloom.pages.screening import OK, failed_pages, screen
-from jobloom.portals import PORTAL_NAMES
 from jobloom.session import run_together
 from jobloom.sources.scratch import cached
 from jobloom.sources.warehouse import Warehouse
@@ -57,5 +56,5 @@ def read_arriving_pages(
             ]
             run_together(warehouse.spark, saves)
 
-    known = pages.where(F.col("portal").isin(*PORTAL_NAMES))
-    return start_stream(with_headers(screen(known, HEADER_PICKS)).drop("body"), warehouse, "pages", save, interval)
+    known = pages.where(F.col("portal").isin(*HEADER_PICKS))
+    return start_stream(with_headers(screen(known, HEADER_PICKS)), warehouse, "pages", save, interval)
