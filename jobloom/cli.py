@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,12 @@ from jobloom.operators.taxonomy import Taxonomy
 from jobloom.plans.catalog import named_queries
 from jobloom.portals import PORTAL_NAMES, select_portals
 from jobloom.session import create_session
+from jobloom.sources.master_csv import read_master_files, well_formed
 from jobloom.sources.tables import read_delivered_feed
 from jobloom.sources.warehouse import Warehouse
 from jobloom.streaming import arrivals, live, pages
 from jobloom.streaming.inbox import DEFAULT_INTERVAL, MIN_INTERVAL, read_inbox
+from jobloom.streaming.replay import StreamingJob
 from jobloom.streaming.watch import watch
 
 # Each streaming job besides watch mode, and the table whose files it reads.
@@ -58,26 +61,34 @@ def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if report.notes["failures"] else 0
 
 
-def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+def _follow(spark: SparkSession, options: argparse.Namespace, job: StreamingJob, table: str) -> int:
     warehouse = Warehouse(spark, options.warehouse, options.data, options.keep)
-    if options.command == "watch":
-        job, table = watch, "posting_feed"
-        settings = {"taxonomy": Taxonomy.read(spark, options.data), "portals": select_portals(options.portal)}
-    else:
-        (job, table), settings = STREAMS[options.job], {}
     rows = read_inbox(spark, options.inbox, table, options.max_batch_bytes)
-    job(warehouse, rows, None if options.once else options.interval, **settings).awaitTermination()
+    job(warehouse, rows, None if options.once else options.interval).awaitTermination()
     return 0
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    taxonomy, portals = Taxonomy.read(spark, options.data), select_portals(options.portal)
+    job = partial(watch, taxonomy=taxonomy, portals=portals, full_cycle=options.full_cycle)
+    return _follow(spark, options, job, "posting_feed")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _follow(spark, options, *STREAMS[options.job])
+
+
 def _board(spark: SparkSession, options: argparse.Namespace) -> int:
-    master = Warehouse(spark, options.warehouse).table(MASTER).read()
+    if options.csv:
+        master = well_formed(read_master_files(spark, options.csv))
+    else:
+        master = Warehouse(spark, options.warehouse).table(MASTER).read()
     if options.board == "highlights":
         range_days = None if options.range == "all" else int(options.range)
         return _deliver(boards.highlights(master, range_days, options.counting), options)
-    selections = {name: values for name, *values in options.where}
+    filters = Filters({name: values for name, *values in options.where}, options.keyword, options.pattern)
     board = boards.timeseries if options.board == "timeseries" else boards.overview
-    return _deliver(board(master, Filters(selections, options.keyword), options.compare_by, options.values), options)
+    return _deliver(board(master, filters, options.compare_by, options.values), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -86,10 +97,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(query(spark, options.data, **({"out_dir": options.warehouse} if publishes else {})), options)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The commands and their options."""
-    parser = argparse.ArgumentParser(prog="jobloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """The groups of options that several commands take."""
     data, warehouse, portal, inbox, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="the folder of the input tables")
     warehouse.add_argument("--warehouse", required=True, help="the folder of the published tables")
@@ -100,30 +109,49 @@ def build_parser() -> argparse.ArgumentParser:
     inbox.add_argument("--max-batch-bytes", type=int, help="split a backlog into batches of about this size")
     inbox.add_argument("--keep", type=int, default=10, help="how many of its own versions of a table the run keeps")
     output.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
-    output.add_argument("--show", type=int, default=40, metavar="ROWS")
+    output.add_argument("--show", type=int, default=40, metavar="ROWS", help="how many rows to show")
+    return {"data": data, "warehouse": warehouse, "portal": portal, "inbox": inbox, "output": output}
 
-    def command(name: str, run, parents: list, summary: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
-        added.set_defaults(run=run)
-        return added
-
-    command("list", None, [], "list the named queries")
-    command("cycle", _cycle, [data, warehouse, portal], "upsert the feed, build the master, backfill and audit")
-    command("watch", _stream, [data, warehouse, portal, inbox], "keep the portal tables and the master current")
-    command("stream", _stream, [data, warehouse, inbox], "keep a live table current").add_argument("job", choices=STREAMS)
-
-    query = command("query", _query, [data, output], "run a named query")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--warehouse", help="where the query publishes, if it does")
 
-    board = command("board", _board, [warehouse, output], "compute a dashboard from the published master")
+def _add_board_options(board: argparse.ArgumentParser) -> None:
     board.add_argument("board", choices=("highlights", "timeseries", "overview"))
+    master = board.add_mutually_exclusive_group(required=True)
+    master.add_argument("--warehouse", help="read the master that is published in this folder")
+    master.add_argument("--csv", metavar="PATH", help="read the master from a CSV file or a folder of them")
     board.add_argument("--range", default="30", choices=("7", "30", "90", "all"), help="highlights: days")
     board.add_argument("--counting", default="unique", choices=boards.COUNTING_MODES, help="highlights: what to count")
     board.add_argument("--where", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))
     board.add_argument("--keyword", default="", help="text that the title must contain")
-    board.add_argument("--compare-by", metavar="COLUMN")
+    board.add_argument("--pattern", default="", help="a regular expression that the title must match")
+    board.add_argument("--compare-by", metavar="COLUMN", help="draw one series per value of this column")
     board.add_argument("--values", nargs="*", default=[], help="the values to compare")
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options."""
+    parser = argparse.ArgumentParser(prog="jobloom", description=__doc__)
+    commands, shared = parser.add_subparsers(dest="command", required=True), _shared_options()
+
+    def add(name: str, run: Callable | None, summary: str, *groups: str) -> argparse.ArgumentParser:
+        parents = [shared[group] for group in groups]
+        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
+        command.set_defaults(run=run)
+        return command
+
+    add("list", None, "list the named queries")
+    add("cycle", _cycle, "upsert the feed, build the master, backfill and audit", "data", "warehouse", "portal")
+
+    watcher = add("watch", _watch, "keep portal tables and master current", "data", "warehouse", "portal", "inbox")
+    watcher.add_argument("--full-cycle", action="store_true", help="also backfill and audit after each batch")
+
+    stream = add("stream", _stream, "keep a live table current", "data", "warehouse", "inbox")
+    stream.add_argument("job", choices=STREAMS)
+
+    query = add("query", _query, "run a named query", "data", "output")
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("--warehouse", help="where the query publishes, if it does")
+
+    _add_board_options(add("board", _board, "compute a dashboard from the master", "output"))
     return parser
 
 

@@ -14,6 +14,10 @@ from jobloom.portals import PORTALS
 
 DEFAULT_KEY = "job_url"
 
+# The columns that each kind of key is made of.
+PORTAL_KEY_COLUMNS = ("portal", *sorted({DEFAULT_KEY, *(portal.key for portal in PORTALS)}))
+GLOBAL_KEY_COLUMNS = ("portal", "source", "job_url", "job_id", "title", "company", "location")
+
 
 def source_name() -> Column:
     """The lower-cased source, or the portal that delivered the row if it names none."""

@@ -56,9 +56,17 @@ def trim(text: Column | str) -> Column:
 
 
 def squash(text: Column | str) -> Column:
-    """Trim, and turn each inner run of white space into one space."""
+    """Trim, and turn each inner run of white space into one space.
+
+    A named column is first tested for being plain ASCII without double spaces, as most cells are; that is faster
+    than searching it for white space.
+    """
     anything_but_a_lone_space = r"(?U)\s(?:\s+|(?<! ))"
-    return F.trim(F.regexp_replace(column(text), anything_but_a_lone_space, " "))
+    value = column(text)
+    spaced = F.regexp_replace(value, anything_but_a_lone_space, " ")
+    if isinstance(text, str):
+        spaced = F.when(value.rlike(r"\A[ -~]*\z") & ~value.contains("  "), value).otherwise(spaced)
+    return F.trim(spaced)
 
 
 def normalize(text: Column | str) -> Column:

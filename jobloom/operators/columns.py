@@ -53,6 +53,8 @@ def drop_duplicate_columns(frame: DataFrame) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Unite tables by column name. Absent columns are null, and columns whose types differ become strings."""
     frames = [drop_duplicate_columns(frame) for frame in frames]
+    if not frames:
+        raise FileNotFoundError("No table could be loaded")
     types: dict[str, set[str]] = {}
     for frame in frames:
         for name, data_type in frame.dtypes:

@@ -13,7 +13,7 @@ from jobloom.sources.scratch import checkpoint
 
 
 def _with_minimum(pairs: DataFrame, group: str, member: str) -> DataFrame:
-    return with_group_aggregate(pairs, group, member, F.min, F.min, "minimum")
+    return with_group_aggregate(pairs, group, member, F.min, "minimum")
 
 
 def _edges(frame: DataFrame, node: str, parent: str) -> DataFrame:

@@ -50,5 +50,5 @@ def cluster_postings(feed: DataFrame) -> DataFrame:
         .join(links, "global_key", "left")
         .withColumn("cluster_key", F.coalesce("cluster_key", "global_key"))
     )
-    sized = with_group_aggregate(members, "cluster_key", "global_key", F.count, F.sum, "cluster_size")
+    sized = with_group_aggregate(members, "cluster_key", "global_key", F.count, "cluster_size")
     return sized.select("global_key", "cluster_key", "cluster_size")

@@ -5,25 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The number of shares into which the rows of one group are split.
-SALTS = 4096
-
-Aggregate = Callable[[str], Column]
+# A group is hot from this many rows on. Only so many of the largest are treated as hot, which bounds the
+# broadcast; any other group then holds at most one over that number of all rows.
+HOT_GROUP_ROWS = 5_000
+MAX_HOT_GROUPS = 50_000
 
 
 def with_group_aggregate(
-    rows: DataFrame, group: str, member: str, of_members: Aggregate, of_shares: Aggregate, name: str
+    rows: DataFrame, group: str, member: str, aggregate: Callable[[str], Column], name: str
 ) -> DataFrame:
-    """Add an aggregate over the distinct ``member`` values of each row's ``group``.
+    """Add the aggregate of ``member`` over each row's ``group``; a member should occur once in a group.
 
-    A window or a plain join would send a whole group to one task. Here each group is split into shares by a hash
-    of the member: ``of_members`` reduces a share, ``of_shares`` combines at most ``SALTS`` such results, and the
-    join is on the share. Only shares that occur get a row, so small groups cost no more than without salt.
+    A window would send a hot group to one task. So the hot groups are aggregated beforehand, map side first, and
+    their results broadcast. Their rows are then salted with the member, and only the others gather in the window.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member), F.lit(SALTS)))
-    shares = (
-        salted.groupBy(group, "_salt")
-        .agg(of_members(member).alias(name))
-        .withColumn(name, of_shares(name).over(Window.partitionBy(group)))
+    hot_groups = (
+        rows.groupBy(group)
+        .agg(F.count("*").alias("_rows"), aggregate(member).alias("_known"))
+        .where(F.col("_rows") >= HOT_GROUP_ROWS)
+        .orderBy(F.desc("_rows"), group)
+        .limit(MAX_HOT_GROUPS)
     )
-    return salted.join(shares, [group, "_salt"]).drop("_salt")
+    is_hot = F.col("_rows").isNotNull()
+    window = Window.partitionBy(group, F.when(is_hot, F.col(member)))
+    value = F.when(is_hot, F.col("_known")).otherwise(aggregate(member).over(window))
+    return rows.join(F.broadcast(hot_groups), group, "left").select(*rows.columns, value.alias(name))

@@ -14,6 +14,9 @@ from jobloom.operators.ranking import top_per_group
 from jobloom.portals import PORTAL_NAMES, Portal
 from jobloom.schema import POSTING_COLUMNS
 
+# Columns of older table layouts, and the names they have today.
+LEGACY_NAMES = {"it_non_it": "category_primary"}
+
 
 def time_of(rows: DataFrame) -> Column:
     """The instant in ``scraped_at``, whether the table holds it as text or has parsed it already."""
@@ -67,13 +70,18 @@ def portal_precedence() -> Column:
     return F.array_position(F.lit(list(PORTAL_NAMES)), F.col("portal"))
 
 
+def with_current_names(table: DataFrame) -> DataFrame:
+    """Let each legacy column also serve under its current name, unless the table has that one too."""
+    names = table.columns
+    aliases = {new: F.col(old) for old, new in LEGACY_NAMES.items() if old in names and new not in names}
+    return table.withColumns(aliases) if aliases else table
+
+
 def unite_portals(tables: Mapping[Portal, DataFrame]) -> DataFrame:
     """All rows of the portals' stored tables, identified, with ``portal`` naming the table each came from."""
-    if not tables:
-        raise FileNotFoundError("No portal table could be loaded")
 
     def labelled(portal: Portal, table: DataFrame) -> DataFrame:
-        table = ensure_columns(drop_duplicate_columns(table), POSTING_COLUMNS)
+        table = ensure_columns(with_current_names(drop_duplicate_columns(table)), POSTING_COLUMNS)
         return table.withColumns({"portal": F.lit(portal.name), "scraped_at": time_of(table)})
 
     return identified(union_all(labelled(portal, table) for portal, table in tables.items()))

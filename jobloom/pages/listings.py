@@ -119,6 +119,17 @@ def urls_to_fetch(listings: DataFrame, limit: int = FETCH_LIMIT) -> DataFrame:
     return ranked.select(*CRAWL, "job_url", "url_rank")
 
 
+def still_to_fetch(listings: DataFrame, screened: DataFrame) -> DataFrame:
+    """The ``urls_to_fetch`` for which their crawl got no usable page, with its ``attempts`` and ``last_status``."""
+    fetches = screened.groupBy(*CRAWL, trim("url").alias("job_url")).agg(
+        F.count("*").alias("attempts"),
+        F.max_by("status", F.struct("fetched_at", "page_id")).alias("last_status"),
+        F.bool_or(F.col("status") == OK).alias("usable"),
+    )
+    urls = urls_to_fetch(listings).join(fetches, [*CRAWL, "job_url"], "left").fillna({"attempts": 0, "usable": False})
+    return urls.where(~F.col("usable")).drop("usable")
+
+
 def coverage(listings: DataFrame, screened: DataFrame) -> DataFrame:
     """Per crawl and portal, how many collected URLs were fetched and usable, and what else was fetched."""
     status = F.col("status")

@@ -69,6 +69,11 @@ def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.coverage(_listings(spark, data_dir), screen(_pages(spark, data_dir)))
 
 
+def refetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that each crawl should have fetched but got no usable page for: the collectors' list of retries."""
+    return listings.still_to_fetch(_listings(spark, data_dir), screen(_pages(spark, data_dir)))
+
+
 def page_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job id, title, company and company link of every portal's pages."""
     return read_headers(_pages(spark, data_dir))
@@ -137,4 +142,5 @@ def ingest_crawled_pages(spark: SparkSession, data_dir: str, out_dir: str | None
     taxonomy, countries = Taxonomy.read(spark, data_dir), _countries(spark, data_dir)
     reports = ingest_crawl(warehouse, _listings(spark, data_dir), _pages(spark, data_dir), taxonomy, countries)
     postings = read_ingested(warehouse, {portal: report.first_new_row for portal, report in reports.items()})
-    return postings.join(warehouse.table(PAGE_COUNTS).read(), ["portal", "portal_key"], "left").fillna({"page_count": 0})
+    page_counts = warehouse.table(PAGE_COUNTS).read()
+    return postings.join(page_counts, ["portal", "portal_key"], "left").fillna({"page_count": 0})

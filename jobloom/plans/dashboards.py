@@ -50,7 +50,11 @@ SAVED_FILTERS = {
     "combined": Filters(_IT | _FLEXIBLE, pattern=_DATA_TITLES),
 }
 CASCADE_FILTERS = Filters({"source": ["alder", "cedar"]})
-CASCADE_SELECTIONS = {"domain_l1": ["Backend"], "domain_l2": ["Python", "Java", "Audit"], "domain_l3": ["Django", "Nuxt"]}
+CASCADE_SELECTIONS = {
+    "domain_l1": ["Backend"],
+    "domain_l2": ["Python", "Java", "Audit"],
+    "domain_l3": ["Django", "Nuxt"],
+}
 SCENARIOS = {"remote": Filters({"work_mode": ["Remote"]}), "nowhere": Filters({"country": ["Nowhere"]})}
 
 

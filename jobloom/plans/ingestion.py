@@ -66,7 +66,7 @@ def upsert_overwrite(
 
 def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the feed as a typed, tidy table without repeated deliveries."""
-    tidy = tidy_feed(read_feed(spark, data_dir, heavy=True))
+    tidy = tidy_feed(read_feed(spark, data_dir))
     return Warehouse(spark, out_dir).table("clean_feed").publish(tidy).read()
 
 

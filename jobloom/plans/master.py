@@ -1,5 +1,6 @@
 """Queries that give postings their identity, reduce them to a master, and publish and read that master."""
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,8 @@ from jobloom.operators.linking import cluster_postings, listed_on_several_portal
 from jobloom.operators.master import as_master_rows, duplicate_report
 from jobloom.operators.sightings import current_postings, newest_stored, unite_portals
 from jobloom.operators.taxonomy import Taxonomy
-from jobloom.schema import MASTER_CSV_COLUMNS
-from jobloom.sources.master_csv import parse_records
+from jobloom.schema import MASTER_COLUMNS, MASTER_CSV_COLUMNS
+from jobloom.sources.master_csv import MALFORMED, parse_records, read_master_files
 from jobloom.sources.snapshots import Snapshots
 from jobloom.sources.tables import read_current_postings, read_feed, read_table
 from jobloom.sources.warehouse import Warehouse, read_stored
@@ -41,6 +42,12 @@ def dedupe_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     return postings.select("global_key", "feed_id", *clean_posting_columns(postings), "sightings")
 
 
+def stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of every portal's table in one layout, cleaned and keyed but not de-duplicated."""
+    united = unite_portals(read_stored(spark, data_dir))
+    return united.select("portal", "row_no", "global_key", *clean_posting_columns(united))
+
+
 def dedupe_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What building the master keeps and removes of each portal's stored rows."""
     return duplicate_report(read_stored(spark, data_dir))
@@ -55,7 +62,8 @@ def refresh_master(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Merge the feed into the published master, first made of the stored tables if there is none."""
     warehouse = Warehouse(spark, out_dir, data_dir)
     if not warehouse.table(MASTER).latest():
-        warehouse.table(MASTER).publish(as_master_rows(newest_stored(unite_portals(warehouse.read_portals()))))
+        stored = newest_stored(unite_portals(warehouse.read_portals()))
+        warehouse.table(MASTER).publish(as_master_rows(stored).select(*MASTER_COLUMNS))
     merged = merge_into_master(warehouse, read_feed(spark, data_dir)).read()
     return merged.select(
         "global_key", "action", "title", "company", "location", "compensation", "scraped_at", "previous_scraped_at"
@@ -68,12 +76,19 @@ def load_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     The folder ``ok`` is the dashboards' table; ``malformed`` is the quarantine, and keeps each record's text.
     """
     records = type_master_records(parse_records(read_table(spark, data_dir, "master_records", heavy=True)))
-    evidence = F.when(F.col("status") == "malformed", F.col("record"))
+    evidence = F.when(F.col("status") == MALFORMED, F.col("record"))
     draft = Warehouse(spark, out_dir).table("loaded_master").draft()
     draft.write(records.withColumn("record", evidence), folders=["status"])
     return draft.commit().read().select("record_no", "status", *MASTER_CSV_COLUMNS, "day")
 
 
+def reload_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the master, and read its CSV files back as a dashboard outside the warehouse gets them."""
+    master = publish_master(Warehouse(spark, out_dir, data_dir), Taxonomy.read(spark, data_dir))
+    records = type_master_records(read_master_files(spark, master.location("csv").path))
+    return records.select("status", *MASTER_COLUMNS, "day")
+
+
 def export_postings_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the current postings as JSON lines per portal, and return what the files hold."""
     return export_json(Warehouse(spark, out_dir).table("exports/json"), read_current_postings(spark, data_dir))
@@ -81,23 +96,29 @@ def export_postings_json(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def _reader_view(snapshots: Snapshots, stage: str) -> DataFrame:
     version = snapshots.latest()
-    portals = version.read().groupBy("portal").agg(F.count("*").alias("postings"), F.max("scraped_at").alias("newest_time"))
+    figures = [F.count("*").alias("postings"), F.max("scraped_at").alias("newest_time")]
+    portals = version.read().groupBy("portal").agg(*figures)
     return portals.select(
         F.lit(stage).alias("stage"), "portal", F.lit(version.number).alias("version"), "postings", "newest_time"
     )
 
 
-def recover_last_good_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A recovery drill: what readers get after a publication stops half written, and after it is repeated."""
+def recover_last_good_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoffs: Sequence[datetime] = DRILL_CUTOFFS
+) -> DataFrame:
+    """A recovery drill: what readers get after a publication stops half written, and after it is repeated.
+
+    Run it against a new storage system before trusting a warehouse to it. The current postings are published as of
+    each of the ``cutoffs``; the publication of all of them is then abandoned once, before its commit.
+    """
     feed = read_feed(spark, data_dir)
     snapshots = Warehouse(spark, out_dir).table("recovery_drill")
-    for cutoff in DRILL_CUTOFFS:
+    for cutoff in cutoffs:
         snapshots.publish(current_postings(feed.where(F.col("landed_at") < cutoff)))
 
-    postings = current_postings(feed)
-    snapshots.draft().write(postings.where(F.col("landed_at") >= DRILL_CUTOFFS[-1]))
+    snapshots.draft().write(current_postings(feed.where(F.col("landed_at") >= cutoffs[-1])))
     after_stop = _reader_view(snapshots, "after_stop")
-    snapshots.publish(postings)
+    snapshots.publish(current_postings(feed))
     return after_stop.unionByName(_reader_view(snapshots, "after_restart"))
 
 

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -33,12 +34,26 @@ class Location:
         system, path = self._resolve()
         return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
-    def file_sizes(self) -> Iterator[int]:
-        """The size of each file below this path, listed lazily."""
+    def data_files(self) -> Iterator["Location"]:
+        """The files at or below this path that Spark would read, listed lazily."""
         system, path = self._resolve()
         files = system.listFiles(path, True)
         while files.hasNext():
-            yield files.next().getLen()
+            file = Location(self.spark, files.next().getPath().toString())
+            if not file.name.startswith(("_", ".")):
+                yield file
+
+    def row_groups(self) -> int:
+        """The row groups of this Parquet file; none if its footer is unreadable, which a scan will then report."""
+        reader_class = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        try:
+            reader = reader_class.open(self.spark._jsc.hadoopConfiguration(), self._resolve()[1])
+        except Py4JJavaError:
+            return 0
+        try:
+            return reader.getRowGroups().size()
+        finally:
+            reader.close()
 
     def size(self) -> int:
         """The total bytes below this path; 0 if it does not exist."""

@@ -1,9 +1,10 @@
-"""The master as CSV: the dialect it is published in, and a reader that isolates broken records."""
+"""The master as CSV: the dialect it is published in, and readers that isolate broken records."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.columns import evaluate_once
+from jobloom.functions.text import column
+from jobloom.operators.columns import ensure_columns, evaluate_once
 from jobloom.schema import MASTER_CSV_COLUMNS, string_fields
 from jobloom.sources.tables import read_table
 
@@ -11,6 +12,9 @@ ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone"
 RFC_4180 = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_FILES = {"header": "true", "multiLine": "true", **RFC_4180, **ISO_INSTANTS}
 
+# The shapes of a record.
+HEADER, MALFORMED, DATA = "header", "malformed", "data"
+
 # Spark's parser forgives an unclosed quote, so a record's shape is checked before it is parsed.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(MASTER_CSV_COLUMNS) - 1}}}\z"
@@ -20,13 +24,30 @@ _HEADER = r'\A(?:global_key|"global_key")(?:,|\z)'
 def parse_records(records: DataFrame) -> DataFrame:
     """Add each ``record``'s ``shape`` (header, malformed or data) and, for data, its fields as raw strings."""
     record = F.col("record")
-    shape = F.when(record.rlike(_HEADER), "header").when(record.rlike(_WELL_FORMED), "data").otherwise("malformed")
-    fields = F.from_csv(F.when(F.col("shape") == "data", record), string_fields(*MASTER_CSV_COLUMNS), RFC_4180)
+    shape = F.when(record.rlike(_HEADER), HEADER).when(record.rlike(_WELL_FORMED), DATA).otherwise(MALFORMED)
+    fields = F.from_csv(F.when(F.col("shape") == DATA, record), string_fields(*MASTER_CSV_COLUMNS), RFC_4180)
     parsed = evaluate_once(evaluate_once(records, "shape", shape), "fields", fields)
     return parsed.select(*records.columns, "shape", "fields.*")
 
 
+def read_master_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file, or of a folder of them, with their ``shape`` and their fields as raw strings.
+
+    The header names the fields, so their order is free, extra ones are kept and absent ones are null. A record with
+    too few or too many fields is malformed, and has its text in ``record``.
+    """
+    reader = spark.read.options(**CSV_FILES)
+    names = reader.csv(path).columns
+    rows = reader.csv(path, string_fields(*names, "record"), columnNameOfCorruptRecord="record", enforceSchema=False)
+    shape = F.when(column(names[0]) == names[0], HEADER).when(F.col("record").isNull(), DATA).otherwise(MALFORMED)
+    return ensure_columns(evaluate_once(rows, "shape", shape), MASTER_CSV_COLUMNS)
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    """The fields of the records that are neither headers nor malformed."""
+    return records.where(F.col("shape") == DATA).drop("record_no", "record", "shape")
+
+
 def read_master_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields of the well-formed records of a published master CSV."""
-    records = parse_records(read_table(spark, data_dir, "master_records", heavy=True))
-    return records.where(F.col("shape") == "data").select(*MASTER_CSV_COLUMNS)
+    """The well-formed records of a master CSV that was delivered as a table with one record per row."""
+    return well_formed(parse_records(read_table(spark, data_dir, "master_records", heavy=True)))

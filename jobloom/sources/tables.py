@@ -1,7 +1,5 @@
 """Reading the input tables from a folder that holds each as ``<name>.parquet``."""
 
-from itertools import islice
-
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from jobloom.operators.columns import conform, require_columns
@@ -9,12 +7,11 @@ from jobloom.operators.sightings import current_postings
 from jobloom.portals import PORTALS, Portal
 from jobloom.schema import SCHEMAS
 from jobloom.sources.files import Location
+from jobloom.sources.splits import spread
 
 # Lookup tables are shipped inside the query plan, so their size is checked on the way.
 MAX_LOOKUP_ROWS = 20_000
 
-_SMALL_INPUT_BYTES_PER_CORE = 32 << 20
-
 # What Spark, Parquet and Hadoop report about files that are there but cannot be decoded. A failure to reach the
 # storage is none of these, so an outage never gets a good table set aside.
 _SIGNS_OF_DAMAGE = (
@@ -33,14 +30,6 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, data_dir) / f"{name}.parquet"
 
 
-def spread(frame: DataFrame, location: Location) -> DataFrame:
-    """Deal the rows of a few small files out to all cores. A large table's own splits need no such shuffle."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    sizes = list(islice(filter(None, location.file_sizes()), cores))
-    is_small = len(sizes) < cores and sum(sizes) < cores * _SMALL_INPUT_BYTES_PER_CORE
-    return frame.repartition(cores, frame[0]) if is_small else frame
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
     """An input table by its declared schema. Pass ``heavy`` when much work will be done on each row."""
     location = table_location(spark, data_dir, name)
@@ -56,7 +45,7 @@ def read_feed(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFr
 def read_current_postings(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
     """The feed's newest row for each posting. Pass ``heavy`` when much work will be done on each."""
     postings = current_postings(read_feed(spark, data_dir))
-    return spread(postings, table_location(spark, data_dir, "posting_feed")) if heavy else postings
+    return spread(postings, table_location(spark, data_dir, "posting_feed"), "feed_id") if heavy else postings
 
 
 def read_delivered_feed(spark: SparkSession, data_dir: str, portals: tuple[Portal, ...] = PORTALS) -> DataFrame:
@@ -64,7 +53,7 @@ def read_delivered_feed(spark: SparkSession, data_dir: str, portals: tuple[Porta
     location = table_location(spark, data_dir, "posting_feed")
     feed = spark.read.parquet(location.path)
     require_columns(feed, ["feed_id", "portal", *(portal.key for portal in portals)], "The feed")
-    return spread(conform(feed, SCHEMAS["posting_feed"]), location)
+    return conform(spread(feed, location), SCHEMAS["posting_feed"])
 
 
 def lookup_rows(table: DataFrame, order: str) -> list[Row]:

@@ -8,13 +8,14 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.columns import literal_rows
+from jobloom.operators.columns import conform, literal_rows
 from jobloom.portals import PORTALS, Portal
 from jobloom.session import run_together
 from jobloom.sources.files import Location
+from jobloom.sources.master_csv import CSV_FILES
 from jobloom.sources.scratch import new_folder
 from jobloom.sources.snapshots import Snapshots
-from jobloom.sources.tables import is_damage, scan, table_location
+from jobloom.sources.tables import is_damage, scan
 
 log = logging.getLogger(__name__)
 
@@ -24,9 +25,9 @@ Result = TypeVar("Result")
 class Warehouse:
     """Named, versioned tables under one root.
 
-    Until a portal's table has been published here, it is read from ``stored_<portal>.parquet`` in ``seed_dir``,
-    which is never written to. Without a ``root``, a new one is made in the session's shared folder. ``keep``
-    limits how many versions of each table a long run leaves behind; quarantines are always kept in full.
+    Until a portal's table has been published here, it is read from ``stored_<portal>.parquet`` or ``.csv`` in
+    ``seed_dir``, which is never written to. Without a ``root``, a new one is made in the session's shared folder.
+    ``keep`` limits how many versions of each table a long run leaves behind; quarantines are always kept in full.
     """
 
     def __init__(
@@ -39,9 +40,11 @@ class Warehouse:
         self._tables: dict[str, Snapshots] = {}
 
     def table(self, name: str) -> Snapshots:
+        """The versions of the named table; a name may hold slashes."""
         return self._tables.setdefault(name, Snapshots(self.root / name, self._keep))
 
     def portal(self, portal: Portal) -> Snapshots:
+        """The published versions of a portal's table."""
         return self.table(f"portals/{portal.name}")
 
     def quarantine(self, name: str) -> Snapshots:
@@ -59,8 +62,8 @@ class Warehouse:
             table = _try_reading(version.read, verify, partial(snapshots.set_aside, version.folder.name))
             if table is not None:
                 return table
-        seed = self.seed_dir and table_location(self.spark, self.seed_dir, f"stored_{portal.name}")
-        if not seed or not seed.exists():
+        seed = self._find_seed(portal)
+        if seed is None:
             return None
         return _try_reading(partial(self._read_seed, seed), verify, partial(self._set_seed_aside, seed))
 
@@ -72,9 +75,21 @@ class Warehouse:
                 log.warning("Skipping %s: it has no readable table", portal.name)
         return {portal: table for portal, table in zip(PORTALS, tables) if table is not None}
 
+    def _find_seed(self, portal: Portal) -> Location | None:
+        if self.seed_dir is None:
+            return None
+        seeds = [Location(self.spark, self.seed_dir) / f"stored_{portal.name}.{kind}" for kind in ("parquet", "csv")]
+        return next((seed for seed in seeds if seed.exists()), None)
+
     def _read_seed(self, seed: Location) -> DataFrame:
-        table = self.spark.read.parquet(seed.path)
-        return table if "row_no" in table.columns else table.select(F.monotonically_increasing_id().alias("row_no"), "*")
+        """A seed table. One that does not number its rows is numbered in file order."""
+        if seed.name.endswith(".csv"):
+            table = self.spark.read.options(**CSV_FILES).csv(seed.path)
+        else:
+            table = self.spark.read.parquet(seed.path)
+        if "row_no" in table.columns:
+            return conform(table, "row_no bigint")
+        return table.select(F.monotonically_increasing_id().alias("row_no"), "*")
 
     def _set_seed_aside(self, seed: Location, reason: str) -> None:
         log.warning("Setting aside %s: %s", seed, reason)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobloom.functions.placeholders import SERIES
-from jobloom.functions.values import SECONDS_PER_DAY
+from jobloom.functions.values import SECONDS_PER_DAY, utc_day
 from jobloom.operators.boards import TOP_LISTS, top_labels
 from jobloom.operators.cleaning import clean_posting_columns
 from jobloom.operators.columns import stacked
@@ -54,17 +54,29 @@ def maintain_daily_counts(
     """
     ids = stacked({"sightings": F.col("feed_id").cast("string"), "postings": F.col("global_key")}, "kind", "id")
     day_start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * SECONDS_PER_DAY).alias("day_start")
-    seen = dated_sightings(feed).select("day", day_start, "source", ids)
+    seen = dated_sightings(feed).select(day_start, "source", ids)
     if open_days is not None:
         seen = seen.withWatermark("day_start", f"{open_days} days")
+    new_ids = _first_seen(seen).select(utc_day("day_start").alias("day"), "source", "kind")
 
-    def add(first_seen: DataFrame, batch_id: int) -> None:
+    def add(ids_of_batch: DataFrame, batch_id: int) -> None:
         tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sightings", "postings")]
-        with cached(first_seen.groupBy("day", "source").agg(*tallies)) as counts:
+        with cached(ids_of_batch.groupBy("day", "source").agg(*tallies)) as counts:
             counts.count()  # The state store only commits a batch that has been read, even if it is a replay.
             live_daily_counts(warehouse).add(counts, batch_id)
 
-    return start_stream(seen.dropDuplicates().select("day", "source", "kind"), warehouse, "daily_counts", add, interval)
+    return start_stream(new_ids, warehouse, "daily_counts", add, interval, mode="update")
+
+
+def _first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row, in the batch in which it first arrives; for the output mode ``update``.
+
+    ``dropDuplicates`` would shuffle every copy of a hot row to one task, whereas an aggregation merges the copies
+    inside each task first. In a stream the current timestamp is that of the batch, and so tells batches apart.
+    """
+    is_new = F.min("_batch") == F.max("_batch")
+    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns).agg(is_new.alias("_is_new"))
+    return batches.where("_is_new").drop("_is_new")
 
 
 def maintain_highlights(

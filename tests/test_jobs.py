@@ -133,6 +133,15 @@ def test_merging_the_same_feed_again_replaces_nothing(seeded):
     assert set(column_of(second, "action")) == {"kept", "untouched"} and second.count() == first.count()
 
 
+def test_a_merge_keeps_the_extra_columns_of_a_built_master(seeded, taxonomy):
+    built = publish_master(seeded, taxonomy).read()
+    run(master.refresh_master, seeded)
+    merged = seeded.table(MASTER).read()
+    assert merged.columns == [*built.columns, "action", "previous_scraped_at"]
+    assert merged.where("action IN ('kept', 'untouched')").select(built.columns).exceptAll(built).isEmpty()
+    assert any(column_of(merged.where("action = 'added'"), "description"))
+
+
 def test_accepted_and_quarantined_rows_add_up_to_the_feed(seeded):
     faults = run(ingestion.validate_feed, seeded)
     written = seeded.table("validated_feed").read()
@@ -183,7 +192,8 @@ def test_held_out_labels_do_not_reach_the_model(spark, warehouse):
         title, domain = [("Staff Nurse", "Healthcare"), ("Audit Clerk", "Finance")][feed_id % 2]
         return sighting(feed_id, job_id=str(feed_id), title=title, domain_l1=domain if feed_id % 5 else "Held out")
 
-    version = publish_predicted_domains(warehouse, identified(frame(spark, "posting_feed", list(map(posting, range(20))))))
+    feed = frame(spark, "posting_feed", [posting(feed_id) for feed_id in range(20)])
+    version = publish_predicted_domains(warehouse, identified(feed))
     predicted = {row["global_key"]: (row["predicted_domain"], row["confidence"]) for row in rows_of(version.read())}
     assert predicted["alder:0"] == predicted["alder:2"] and predicted["alder:5"][0] == "Finance"
     assert version.notes["accuracy"] == 0

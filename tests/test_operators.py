@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import deliveries, joins
+from jobloom.operators import deliveries, joins, salting
 from jobloom.operators.columns import conform, drop_duplicate_columns, lead_with, literal_rows, union_all
 from jobloom.operators.components import connect
 from jobloom.operators.history import changed_fields
@@ -61,6 +61,17 @@ def test_running_totals_carry_across_slices(spark, many_partitions):
     assert_same_rows(running_total(table, ["group"], ["place"], F.col("value"), "sum", "all"), expected)
 
 
+@pytest.mark.parametrize(("hot_rows", "most_hot"), [(1000, 5), (3, 5), (3, 1)])
+def test_group_aggregates_are_the_same_whichever_groups_count_as_hot(spark, monkeypatch, hot_rows, most_hot):
+    monkeypatch.setattr(salting, "HOT_GROUP_ROWS", hot_rows)
+    monkeypatch.setattr(salting, "MAX_HOT_GROUPS", most_hot)
+    sizes = {"hot": 90, "warm": 8, "pair": 2, "single": 1}
+    members = [(group, member) for group, size in sizes.items() for member in range(size)]
+    table = literal_rows(spark, members, "group string, member int")
+    expected = [{"group": group, "member": member, "size": sizes[group]} for group, member in members]
+    assert_same_rows(salting.with_group_aggregate(table, "group", "member", F.count, "size"), expected)
+
+
 def test_components_follow_long_chains_and_large_groups(spark, many_partitions):
     rng = random.Random(2)
     chain = rng.sample(range(700), 700)
@@ -84,7 +95,7 @@ def test_changes_are_counted_across_blocks_of_any_spacing(spark, spacing):
 def test_the_median_is_exact_when_a_domain_spans_slices(spark, many_partitions):
     rng = random.Random(3)
     pay = {domain: [rng.randrange(300) for _ in range(size)] for domain, size in zip("abcd", (1, 2, 401, 400))}
-    rows = [sighting(0, domain_l1=domain, compensation=f"Rs {n} a day") for domain, amounts in pay.items() for n in amounts]
+    rows = [sighting(0, domain_l1=domain, compensation=f"Rs {n} a day") for domain in pay for n in pay[domain]]
     medians = {row["domain"]: row["median_pay"] for row in rows_of(pay_by_domain(frame(spark, "posting_feed", rows)))}
     assert medians == {domain: median(amounts) for domain, amounts in pay.items()}
 

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 from jobloom.plans import enrichment, ingestion, market, master, sql
+from jobloom.schema import MASTER_COLUMNS
 from jobloom.sources.warehouse import Warehouse
 from tests.support import brute_rows
 from tests.support.brute_rows import clean, feed_rows, source_name, squash
@@ -31,6 +32,15 @@ def test_link_posting_identities(spark, data_dir):
     assert_same_rows(master.link_posting_identities(spark, data_dir), expected)
 
 
+def test_reload_master_csv(spark, data_dir, tmp_path):
+    reloaded = master.reload_master_csv(spark, data_dir, str(tmp_path))
+    expected = []
+    for row in rows_of(Warehouse(spark, str(tmp_path)).table("master").read().select(*MASTER_COLUMNS)):
+        values, time = {name: clean(cell) for name, cell in row.items() if isinstance(cell, str)}, row["scraped_at"]
+        expected.append(row | values | {"status": "ok" if time else "undated", "day": time and time.date()})
+    assert_same_rows(reloaded, expected)
+
+
 def test_approx_daily_postings(spark, data_dir):
     groups = defaultdict(list)
     for row in feed_rows(data_dir):
@@ -90,7 +100,7 @@ def test_approx_salary_quantiles(spark, data_dir):
         values = sorted(pay[estimate["country"]])
         target, slack = len(values) * estimate["percentile"] / 100, 0.01 * len(values) + 1
         assert estimate["postings"] == len(values)
-        assert estimate["approx_pay"] in [value for place, value in enumerate(values, 1) if abs(place - target) <= slack]
+        assert estimate["approx_pay"] in [pay for place, pay in enumerate(values, 1) if abs(place - target) <= slack]
 
 
 def test_learned_domain_backfill(spark, data_dir, tmp_path):

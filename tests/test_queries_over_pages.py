@@ -1,6 +1,6 @@
 """The queries over fetched pages return what a page-by-page reading of the same tables does."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -42,8 +42,8 @@ def fetch_of(page):
 
 @pytest.mark.parametrize("name", FIELD_QUERIES)
 def test_fields_of_one_portal(spark, data_dir, pages, name):
-    read = getattr(brute_pages, name)
-    expected = [{"page_id": page["page_id"]} | read(root) for page, root in pages if page["portal"] == FIELD_QUERIES[name]]
+    read, portal = getattr(brute_pages, name), FIELD_QUERIES[name]
+    expected = [{"page_id": page["page_id"]} | read(root) for page, root in pages if page["portal"] == portal]
     assert_same_rows(getattr(crawling, name)(spark, data_dir), expected)
 
 
@@ -112,6 +112,19 @@ def test_crawl_coverage(spark, data_dir, pages, listings):
     assert_same_rows(crawling.crawl_coverage(spark, data_dir), expected)
 
 
+def test_refetch_queue(spark, data_dir, pages, listings):
+    statuses = defaultdict(list)
+    for page, root in sorted(pages, key=lambda fetched: fetched[0]["fetched_at"]):
+        statuses[fetch_of(page)].append(brute_pages.status(page, root))
+    expected = []
+    for url in brute_pages.collected_urls(listings):
+        attempts = statuses[url["crawl_id"], url["portal"], url["job_url"]]
+        if url["within_limit"] and "ok" not in attempts:
+            place = {name: url[name] for name in ("crawl_id", "portal", "job_url", "url_rank")}
+            expected.append(place | {"attempts": len(attempts), "last_status": attempts[-1] if attempts else None})
+    assert_same_rows(crawling.refetch_queue(spark, data_dir), expected)
+
+
 def test_ingest_crawled_pages(spark, data_dir, pages, listings):
     urls = brute_pages.collected_urls(listings)
     wanted = {(row["crawl_id"], row["portal"], row["job_url"]) for row in urls if row["within_limit"]}
