@@ -12,9 +12,7 @@ DEFAULT_TABLES = ["sf0.01", "awkward"]
 
 
 def pytest_addoption(parser):
-    parser.addoption(
-        "--tables", action="append", help="compare whole queries on this folder of TEST_DATA_DIR, or on 'awkward[:seed]'"
-    )
+    parser.addoption("--tables", action="append", help="a folder of TEST_DATA_DIR, or 'awkward[:seed]', to run on")
 
 
 def pytest_generate_tests(metafunc):
@@ -33,7 +31,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = create_session("local[*]", settings)
+    # As on a cluster, a task that fails is given another attempt.
+    session = create_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

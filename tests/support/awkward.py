@@ -241,7 +241,8 @@ def _record(rng: random.Random) -> str | None:
     row = _posting(rng, "alder")
     row |= {"global_key": row["job_url"], "master_built_at": _dirty(rng, _time(rng))}
     text = io.StringIO()
-    csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row[c] for c in MASTER_CSV_COLUMNS)
+    writer = csv.writer(text, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    writer.writerow(row[name] for name in MASTER_CSV_COLUMNS)
     record = text.getvalue().removesuffix("\r\n")
     damaged = [None, "", ",".join(MASTER_CSV_COLUMNS), '"global_key",x', record[:60], record + ",x", "," * 24 + '"open']
     return rng.choice(damaged + ["," * 24]) if rng.random() < 0.1 else record
@@ -278,7 +279,8 @@ def _listing_page(rng: random.Random, listing_id: int) -> dict:
     length, numbers = (1500, 2000) if listing_id % 10 == 0 else (10, 12)
     links = [rng.choice(LISTING_MARKUP).format(n=rng.randrange(numbers)) for _ in range(length)]
     url = rng.choice(["https://www.birch.example/jobs?page=1", "https://www.birch.example", "https://x.example/a/b/#c"])
-    page = {"listing_id": listing_id, "page_no": rng.randrange(6), "url": url, "html": _html(rng, SHARED_MARKUP + links)}
+    page = {"listing_id": listing_id, "page_no": rng.randrange(6), "url": url}
+    page["html"] = _html(rng, SHARED_MARKUP + links)
     return _fetch(rng) | page
 
 

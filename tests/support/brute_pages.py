@@ -7,7 +7,11 @@ from urllib.parse import urljoin, urlsplit
 from jobloom.schema import POSTING_COLUMNS
 from tests.support.brute_rows import classify, squash, work_mode
 
-BASE_URLS = {"alder": "https://alder.example", "birch": "https://www.birch.example", "cedar": "https://www.cedar.example"}
+BASE_URLS = {
+    "alder": "https://alder.example",
+    "birch": "https://www.birch.example",
+    "cedar": "https://www.cedar.example",
+}
 
 
 class Node:
@@ -191,7 +195,11 @@ def description_terms(root):
     text, pairs = "\n".join(description(root)), overview(root)
     count = found(r"\b(\d{1,6})\s+applicants?\b", text)
     stated = map(pairs.get, ["contract duration", "duration", "working hours", "work hours", "shift"])
-    patterns = [r"\bduration\s*[:-]\s*(.+)", r"\bfor\s+(\d+)\s*(months?|years?)\b", r"\bwork(?:ing)? hours?\s*[:-]\s*(.+)"]
+    patterns = [
+        r"\bduration\s*[:-]\s*(.+)",
+        r"\bfor\s+(\d+)\s*(months?|years?)\b",
+        r"\bwork(?:ing)? hours?\s*[:-]\s*(.+)",
+    ]
     return {
         "num_applicants": count and f"{count} applicants",
         "commitment": first_value([*stated, *(found(pattern, text) for pattern in patterns)]),
@@ -276,7 +284,8 @@ def posting(page, root, lookups):
         text = root.first("div.about").text or row["skills"]
     texts = [row["title"], row["skills"], row["position"], row["employment_type"], industry, text]
     row |= classify(lookups["role_terms"], lookups["role_rules"], *texts)
-    return {name: "Non" if value is None else value for name, value in row.items()} if page["portal"] == "birch" else row
+    gap = "Non" if page["portal"] == "birch" else None
+    return {name: gap if value is None else value for name, value in row.items()}
 
 
 def links(listing, root):

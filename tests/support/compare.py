@@ -1,6 +1,8 @@
 """Comparing results as bags of rows."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +18,13 @@ def column_of(frame, name: str) -> list:
     return [row[name] for row in rows_of(frame)]
 
 
+def plan_of(frame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def evaluate(spark, function, *inputs: list) -> list:
     """Apply a function of column names to columns that hold these lists of strings."""
     table = pa.table({f"input_{place}": pa.array(values, pa.string()) for place, values in enumerate(inputs)})

@@ -53,7 +53,8 @@ def test_policies_differ_in_spellings_and_in_trimming(spark, policy, missing):
 
 
 def test_a_policy_may_hold_quotes_and_backslashes(spark):
-    check(spark, placeholders.Policy(("don't know", "\\N")).label, {"don't know": "Unknown", " \\N": "Unknown", "N": "N"})
+    policy = placeholders.Policy(("don't know", "\\N"))
+    check(spark, policy.label, {"don't know": "Unknown", " \\N": "Unknown", "N": "N"})
 
 
 def test_times_are_read_one_by_one_as_utc(spark):
@@ -64,8 +65,8 @@ def test_times_are_read_one_by_one_as_utc(spark):
         "2026-01-05T01:00:00+05:45": utc(2026, 1, 4, 19, 15),
         "2026-03-08T02:30:00": utc(2026, 3, 8, 2, 30),
     }
-    unreadable = [None, "", "2026-02-30", "0000-01-01", "2026-01-05Z", "2026-01-05T24:00:00", "2026-01-05 10:00", "2026"]
-    check(spark, parse_time, cases | dict.fromkeys(unreadable))
+    unreadable = ["", "2026-02-30", "0000-01-01", "2026-01-05Z", "2026-01-05T24:00:00", "2026-01-05 10:00", "2026"]
+    check(spark, parse_time, cases | dict.fromkeys([None, *unreadable]))
 
 
 def test_days_are_utc_dates(spark):
@@ -124,7 +125,10 @@ def test_salary(spark):
 
 
 def test_title_keywords(spark):
-    cases = {"Senior C++ job 2024 a": ["c++"], "Sr. Node.js/node.js café the.": ["sr.", "node.js", "node.js", "caf", "the."]}
+    cases = {
+        "Senior C++ job 2024 a": ["c++"],
+        "Sr. Node.js/node.js café the.": ["sr.", "node.js", "node.js", "caf", "the."],
+    }
     check(spark, title_keywords, cases | {None: []})
 
 

@@ -11,7 +11,7 @@ from jobloom.jobs.ingest import ingest_portal
 from jobloom.portals import CEDAR
 from jobloom.sources.master_csv import read_master_files, well_formed
 from jobloom.sources.tables import read_table
-from tests.support.compare import column_of, rows_of
+from tests.support.compare import column_of, plan_of, rows_of
 from tests.support.tables import arrow_table, frame, sighting
 
 MASTER_CSV = '''global_key,scraped_at,title,note
@@ -66,5 +66,5 @@ def test_only_a_table_that_cannot_be_split_is_shuffled_to_spread_it(spark, tmp_p
         pq.write_table(arrow_table("master_records", rows), folder / f"part-{part}.parquet")
     table = read_table(spark, str(tmp_path), "master_records", heavy=True)
     assert table.columns == ["record_no", "record"]
-    assert ("Exchange" in table._jdf.queryExecution().simpleString()) == is_shuffled
+    assert ("Exchange" in plan_of(table)) == is_shuffled
     assert max(column_of(table.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")) < 500
