@@ -97,6 +97,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return _deliver(query(spark, options.data, **({"out_dir": options.warehouse} if publishes else {})), options)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     """The groups of options that several commands take."""
     data, warehouse, portal, inbox, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
@@ -130,6 +135,7 @@ def _add_board_options(board: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="jobloom", description=__doc__)
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="for Spark")
     commands, shared = parser.add_subparsers(dest="command", required=True), _shared_options()
 
     def add(name: str, run: Callable | None, summary: str, *groups: str) -> argparse.ArgumentParser:
@@ -164,4 +170,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobloom").setLevel(logging.INFO)
-    return options.run(SparkSession.getActiveSession() or create_session(settings=_STATE_ON_DISK), options)
+    spark = SparkSession.getActiveSession() or create_session(settings=_STATE_ON_DISK | dict(options.conf))
+    return options.run(spark, options)

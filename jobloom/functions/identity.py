@@ -8,8 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.placeholders import clean
-from jobloom.functions.text import normalize
+from jobloom.functions.placeholders import SERIES, clean
+from jobloom.functions.text import normalize, trim
 from jobloom.portals import PORTALS
 
 DEFAULT_KEY = "job_url"
@@ -19,9 +19,17 @@ PORTAL_KEY_COLUMNS = ("portal", *sorted({DEFAULT_KEY, *(portal.key for portal in
 GLOBAL_KEY_COLUMNS = ("portal", "source", "job_url", "job_id", "title", "company", "location")
 
 
-def source_name() -> Column:
+def _seldom_clean(name: str) -> Column:
+    """The same as ``clean``, but slower and with less generated code: for fallbacks that few rows reach.
+
+    With ``clean`` throughout, the global key alone makes a scan's method too long for the JVM to compile.
+    """
+    return trim(SERIES.raw_value(name))
+
+
+def source_name(read: Callable[[str], Column] = clean) -> Column:
     """The lower-cased source, or the portal that delivered the row if it names none."""
-    return F.coalesce(F.lower(clean("source")), F.col("portal"))
+    return F.coalesce(F.lower(read("source")), F.col("portal"))
 
 
 def portal_key(read: Callable[[str], Column] = clean) -> Column:
@@ -35,10 +43,11 @@ def portal_key(read: Callable[[str], Column] = clean) -> Column:
 
 def global_key() -> Column:
     """The posting's key across portals: its URL, else source and id, else source, title, company and place."""
-    source = source_name()
-    parts = [source, clean("title"), clean("company"), clean("location")]
-    described = F.concat_ws(":", *(F.coalesce(F.lower(part), F.lit("")) for part in parts))
-    return F.coalesce(clean("job_url"), F.concat(source, F.lit(":"), clean("job_id")), F.btrim(described, F.lit(":")))
+    source = source_name(_seldom_clean)
+    by_id = F.concat(source, F.lit(":"), _seldom_clean("job_id"))
+    parts = [source, *map(_seldom_clean, ("title", "company", "location"))]
+    by_text = F.btrim(F.concat_ws(":", *(F.coalesce(F.lower(part), F.lit("")) for part in parts)), F.lit(":"))
+    return F.coalesce(clean("job_url"), by_id, by_text)
 
 
 def global_key_kind() -> Column:

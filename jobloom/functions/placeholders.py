@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import sql_literal, sql_text, sql_trimmed
+from jobloom.functions.text import any_of, sql_literal, sql_text, sql_trimmed
 from jobloom.schema import DETAIL_COLUMNS
 
 UNKNOWN = "Unknown"
@@ -43,7 +43,7 @@ class Policy:
 
     def raw_value(self, name: str) -> Column:
         """The named column's text as it is, or null where it is missing."""
-        return F.expr(f"if({self._value(name)} IS NULL, NULL, {sql_text(name)})")
+        return F.expr(f"if({self._is_placeholder(name)}, NULL, {sql_text(name)})")
 
     def label(self, name: str) -> Column:
         """The named column's trimmed text, or ``Unknown`` where it is missing."""
@@ -51,18 +51,30 @@ class Policy:
 
     def is_missing(self, name: str) -> Column:
         """Whether the named column is null or a placeholder."""
-        return F.expr(f"{self._value(name)} IS NULL")
+        return F.expr(f"coalesce({self._is_placeholder(name)}, true)")
 
     def covers(self, name: str) -> bool:
         """Whether placeholders count in the named column."""
         return self.only_columns is None or name in self.only_columns
 
+    def _is_listed(self, text: str) -> str:
+        if self.fold_case:
+            return f"lower({text}) IN ({', '.join(sql_literal(value.lower()) for value in self.values)})"
+        return f"{text} IN ({', '.join(map(sql_literal, self.values))})"
+
+    def _is_placeholder(self, name: str) -> str:
+        """Where the trimmed text is not needed, a pattern makes less code than trimming, and so runs faster."""
+        if not (self.trim_first or self.blank_is_missing):
+            return self._is_listed(sql_text(name))
+        padding = r"\s*+" if self.trim_first else ""
+        or_blank = r"|\s*+" if self.blank_is_missing else ""
+        flags = "Ui" if self.fold_case else "U"
+        pattern = rf"(?{flags})\A(?:{padding}{any_of(self.values)}{padding}{or_blank})\z"
+        return f"{sql_text(name)} RLIKE {sql_literal(pattern)}"
+
     def _value(self, name: str) -> str:
         trimmed = sql_trimmed(name)
-        probe, values = trimmed if self.trim_first else sql_text(name), self.values
-        if self.fold_case:
-            probe, values = f"lower({probe})", sorted({value.lower() for value in values})
-        missing = f"{probe} IN ({', '.join(map(sql_literal, values))})"
+        missing = self._is_listed(trimmed if self.trim_first else sql_text(name))
         if self.blank_is_missing:
             missing = f"{trimmed} = '' OR {missing}"
         # Unlike the branch of an IF, elt's argument lets Spark share one trim with the test.

@@ -44,10 +44,14 @@ def days_before(time: Column, days: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) - F.lit(SECONDS_PER_DAY * 1_000_000) * days)
 
 
+def finite(number: Column) -> Column:
+    """The number, or null in place of NaN and the infinities."""
+    return F.when(F.abs(number) <= sys.float_info.max, number)
+
+
 def parse_number(name: str) -> Column:
     """The value of a finite decimal, given as text or as a number; anything else, NaN included, gives null."""
-    decimal = F.when(_has_shape(column(name).cast("string"), _DECIMAL), trim(name)).cast("double")
-    return F.when(F.abs(decimal) <= sys.float_info.max, decimal)
+    return finite(F.when(_has_shape(column(name).cast("string"), _DECIMAL), trim(name)).cast("double"))
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -56,22 +56,19 @@ def _highlight_counts(master: DataFrame, range_days: int | None, unique: bool) -
     )
 
 
-def highlights(master: DataFrame, range_days: int | None = 30, counting: str = "unique") -> DataFrame:
-    """Daily trend, top lists, title keywords and status for the last ``range_days`` of data (``None``: all).
-
-    The trend counts ``rows``, or ``unique`` keys as long as any row in range has one.
-    """
-    if counting not in COUNTING_MODES:
-        raise ValueError(f"Unknown counting mode {counting!r}: expected one of {', '.join(COUNTING_MODES)}")
-    counts = checkpoint(_highlight_counts(master, range_days, counting == "unique"))
-
+def _trend_panel(counts: DataFrame) -> DataFrame:
+    """Each day's keys, or its rows if no day has a key. The window holds one row per calendar day."""
     calendar = Window.partitionBy("panel")
-    trend = counts.where(F.col("panel") == "daily").select(
+    return counts.where(F.col("panel") == "daily").select(
         "panel",
         "label",
         F.row_number().over(calendar.orderBy("label")).alias("rank"),
         F.when(F.max("keys").over(calendar) > 0, F.col("keys")).otherwise(F.col("jobs")).alias("jobs"),
     )
+
+
+def _status_panel(counts: DataFrame) -> DataFrame:
+    """The rows loaded and those in range; both lines are there even if they count nothing."""
     totals = [
         F.struct(
             F.lit(label).alias("label"),
@@ -80,12 +77,20 @@ def highlights(master: DataFrame, range_days: int | None = 30, counting: str = "
         )
         for rank, label in enumerate(("loaded", "in_range"), start=1)
     ]
-    status = (
-        counts.where(F.col("panel") == "status")
-        .agg(F.array(*totals).alias("totals"))
-        .select(F.lit("status").alias("panel"), F.inline("totals"))
-    )
-    return trend.unionByName(top_labels(counts, TOP_LISTS | {"keyword": TOP_KEYWORDS})).unionByName(status)
+    status = counts.where(F.col("panel") == "status").agg(F.array(*totals).alias("totals"))
+    return status.select(F.lit("status").alias("panel"), F.inline("totals"))
+
+
+def highlights(master: DataFrame, range_days: int | None = 30, counting: str = "unique") -> DataFrame:
+    """Daily trend, top lists, title keywords and status for the last ``range_days`` of data (``None``: all).
+
+    The trend counts ``rows``, or ``unique`` keys as long as any row in range has one.
+    """
+    if counting not in COUNTING_MODES:
+        raise ValueError(f"Unknown counting mode {counting!r}: expected one of {', '.join(COUNTING_MODES)}")
+    counts = checkpoint(_highlight_counts(master, range_days, counting == "unique"))
+    top_lists = top_labels(counts, TOP_LISTS | {"keyword": TOP_KEYWORDS})
+    return _trend_panel(counts).unionByName(top_lists).unionByName(_status_panel(counts))
 
 
 def _text_columns(rows: DataFrame, names: Sequence[str | None]) -> list[str]:

@@ -16,9 +16,13 @@ from jobloom.sources.scratch import checkpoint
 PRESELECTED = 8
 
 
+def _cells(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
+    return rows.select(stacked({name: column(name) for name in facets}, "facet", "value"))
+
+
 def list_options(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     """The clean values of each facet with their row counts, numbered in case-insensitive order."""
-    cells = rows.select(stacked({name: clean(name) for name in facets}, "facet", "value")).dropna()
+    cells = _cells(rows, facets).withColumn("value", clean("value")).dropna()
     counts = cells.groupBy("facet", "value").agg(F.count("*").alias("row_count"))
     numbered = number_rows(counts, ["facet"], [F.lower("value"), "value"], "option_no")
     return numbered.select("facet", "value", "option_no", "row_count")
@@ -26,7 +30,7 @@ def list_options(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
 
 def list_options_with_unknown(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     """The values of each facet in code point order, with gaps offered last as ``Unknown``."""
-    values = rows.select(stacked({name: OVERVIEW.label(name) for name in facets}, "facet", "value")).distinct()
+    values = _cells(rows, facets).withColumn("value", OVERVIEW.label("value")).distinct()
     return number_rows(values, ["facet"], [F.col("value") == UNKNOWN, "value"], "option_no")
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.identity import global_key
-from jobloom.functions.placeholders import clean
-from jobloom.functions.text import squash
+from jobloom.functions.placeholders import SERIES
+from jobloom.functions.text import column, squash
 from jobloom.functions.values import days_before
 from jobloom.operators.columns import stacked
 
@@ -71,16 +71,15 @@ def changed_fields(feed: DataFrame, names: Sequence[str]) -> DataFrame:
     cells = (
         feed.select(global_key().alias("global_key"), "feed_id", *names)
         .distinct()
-        .select("global_key", "feed_id", stacked({name: squash(clean(name)) for name in names}, "column_name", "value"))
-        .dropna(subset="value")
+        .select("global_key", "feed_id", stacked({name: column(name) for name in names}, "column_name", "value"))
+        .where(~SERIES.is_missing("value"))
+        .withColumn("value", squash("value"))
     )
-    versions = cells.groupBy(field).agg(F.count_distinct(F.lower("value")).alias("versions"))
+    value = F.col("value")
+    versions = cells.groupBy(field).agg(F.count_distinct(F.lower(value)).alias("versions"))
 
-    runs = cells.withColumns({"first_seen_value": F.col("value"), "last_seen_value": F.col("value"), "changes": F.lit(0)})
+    runs = cells.withColumns({"first_seen_value": value, "last_seen_value": value, "changes": F.lit(0)})
     for bits in BLOCK_BITS:
         runs = _join_runs(runs.withColumn("block", F.shiftright("feed_id", bits)), [*field, "block"])
-    return (
-        _join_runs(runs, field)
-        .join(versions.where(F.col("versions") > 1), field)
-        .select(*field, "versions", "changes", "first_seen_value", "last_seen_value")
-    )
+    changed = _join_runs(runs, field).where(F.col("changes") > 0).join(versions.where(F.col("versions") > 1), field)
+    return changed.select(*field, "versions", "changes", "first_seen_value", "last_seen_value")

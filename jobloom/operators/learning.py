@@ -56,9 +56,11 @@ class DomainModel:
 
     @classmethod
     def load(cls, folder: Location) -> "DomainModel":
+        """The model that ``save`` left in the folder."""
         return cls(NaiveBayesModel.load((folder / "classifier").path), (folder / "labels.json").read_json()["labels"])
 
     def save(self, folder: Location) -> None:
+        """Write the classifier and its labels into a new folder."""
         self.classifier.save((folder / "classifier").path)
         (folder / "labels.json").write_json({"labels": self.labels})
 

@@ -4,11 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import DoubleType, TimestampType
 
 from jobloom.functions.identity import global_key, source_name
 from jobloom.functions.placeholders import cleaned
-from jobloom.functions.values import parse_time, utc_day
+from jobloom.functions.values import finite, parse_number, parse_time, utc_day
 from jobloom.operators.columns import drop_duplicate_columns, ensure_columns, evaluate_once, union_all
 from jobloom.operators.ranking import top_per_group
 from jobloom.portals import PORTAL_NAMES, Portal
@@ -24,6 +24,12 @@ def time_of(rows: DataFrame) -> Column:
     return F.col("scraped_at") if is_parsed else parse_time("scraped_at")
 
 
+def confidence_of(rows: DataFrame) -> Column:
+    """The finite number in ``tax_confidence``, whether the table holds it as text or has parsed it already."""
+    is_parsed = rows.schema["tax_confidence"].dataType == DoubleType()
+    return finite(F.col("tax_confidence")) if is_parsed else parse_number("tax_confidence")
+
+
 def latest_time(rows: DataFrame) -> Column:
     """The table's greatest time, as a scalar subquery that reads only that column."""
     return rows.agg(F.max(time_of(rows))).scalar()
@@ -82,7 +88,8 @@ def unite_portals(tables: Mapping[Portal, DataFrame]) -> DataFrame:
 
     def labelled(portal: Portal, table: DataFrame) -> DataFrame:
         table = ensure_columns(with_current_names(drop_duplicate_columns(table)), POSTING_COLUMNS)
-        return table.withColumns({"portal": F.lit(portal.name), "scraped_at": time_of(table)})
+        typed = {"scraped_at": time_of(table), "tax_confidence": confidence_of(table)}
+        return table.withColumns(typed | {"portal": F.lit(portal.name)})
 
     return identified(union_all(labelled(portal, table) for portal, table in tables.items()))
 

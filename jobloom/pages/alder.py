@@ -77,7 +77,7 @@ def _search_path(page_no: Column, geo_id: Column, country: Column) -> Column:
 
 def _result_url(result: SearchResult) -> Column:
     href = result.attribute
-    return F.when(href.startswith("/") & ~contains_any(href, OTHER_LINKS), F.concat(F.lit(ALDER.base_url), href))
+    return F.when(~contains_any(href, OTHER_LINKS), F.concat(F.lit(ALDER.base_url), href))
 
 
 def _job_id(url: Column) -> Column:
@@ -87,7 +87,7 @@ def _job_id(url: Column) -> Column:
 LAYOUT = Layout(
     portal=ALDER,
     search_path=_search_path,
-    results="h3 a",
+    results="h3 a[href^='/']",
     result_url=_result_url,
     job_id=_job_id,
     titles=("h1",),

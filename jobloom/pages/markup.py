@@ -34,7 +34,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _COMPLETE_ENTITY = re.compile(r"&#?\w+;")
-_SELECTOR_STEP = re.compile(r"(\w*)(?:\.([\w-]+)|#([\w-]+)|\[([\w-]+)(?:(\*?)='?(.*?)'?)?\])?")
+_SELECTOR_STEP = re.compile(r"(\w*)(?:\.([\w-]+)|#([\w-]+)|\[([\w-]+)(?:([*^]?)='?(.*?)'?)?\])?")
 _BREAK = "\ud800"  # A lone surrogate: no decoded text contains it.
 
 
@@ -53,8 +53,10 @@ def first(*selectors: str, **options) -> Pick:
     """The first element of each selector that finds one, in the order of the selectors.
 
     A selector is a chain of descendants, each a tag with at most one of ``.class``, ``#id``, ``[name]``,
-    ``[name=value]`` and ``[name*=part]``. Options: ``attribute`` to return, ``text=False`` to skip the text,
-    ``after`` a selector whose first element must have ended, and ``inside`` for picks within each element.
+    ``[name=value]``, ``[name^=start]`` and ``[name*=part]``.
+
+    Options: ``attribute`` to return, ``text=False`` to skip the text, ``after`` a selector whose first element
+    must have ended, and ``inside`` for picks within each element.
     """
     return Pick(selectors, True, **options)
 
@@ -136,7 +138,7 @@ class Page:
                 inside += _between(elements, ancestor, covered)
         return inside
 
-    def _matching(self, tag, class_name, element_id, name, partly, expected) -> list[int]:
+    def _matching(self, tag, class_name, element_id, name, operator, expected) -> list[int]:
         candidates = self.by_tag[tag] if tag else list(self.ends)
         name = "class" if class_name else "id" if element_id else name
         if not name:
@@ -146,7 +148,11 @@ class Page:
         def fits(value: str | None) -> bool:
             if value is None or expected is None:
                 return value is not None
-            return expected in (value.split() if class_name else value if partly else [value])
+            if class_name:
+                return class_name in value.split()
+            if operator == "^":
+                return value.startswith(expected)
+            return expected in value if operator == "*" else expected == value
 
         # Attributes are only parsed where the wanted value occurs in the tag, or an entity could hide it.
         sources, clue = self.attribute_sources, expected or ""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import cleaned
-from jobloom.functions.values import parse_number
 from jobloom.jobs.backfill import backfill_portal
 from jobloom.jobs.learning import publish_predicted_domains
 from jobloom.operators.backfill import needs_backfill, preview_backfill, with_taxonomy_columns
@@ -21,6 +20,7 @@ from jobloom.operators.enrichment import (
     with_work_mode,
 )
 from jobloom.operators.market import label_drift
+from jobloom.operators.sightings import confidence_of
 from jobloom.operators.taxonomy import Taxonomy, role_text
 from jobloom.portals import Portal
 from jobloom.schema import LABEL_COLUMNS, TAXONOMY_COLUMNS
@@ -88,11 +88,12 @@ def backfill_taxonomy(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Fill the missing taxonomy cells of every portal table; returns each row's cells and whether it was updated."""
     warehouse, taxonomy = Warehouse(spark, out_dir, data_dir), Taxonomy.read(spark, data_dir)
 
-    def backfill(portal: Portal, before: DataFrame) -> DataFrame:
+    def backfill(portal: Portal, stored: DataFrame) -> DataFrame:
         backfill_portal(warehouse, portal, taxonomy)
-        flags = with_taxonomy_columns(before).select("row_no", needs_backfill().alias("updated"))
+        before = with_taxonomy_columns(stored)
+        flags = before.select("row_no", needs_backfill(before).alias("updated"))
         after = with_taxonomy_columns(warehouse.read_portal(portal)).join(flags, "row_no")
-        confidence = parse_number("tax_confidence").alias("tax_confidence")
+        confidence = confidence_of(after).alias("tax_confidence")
         return after.select(F.lit(portal.name).alias("portal"), "row_no", *LABEL_COLUMNS, confidence, "updated")
 
     return union_all(run_together(spark, [partial(backfill, *stored) for stored in warehouse.read_portals().items()]))

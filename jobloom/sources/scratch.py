@@ -33,10 +33,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed."""
+def cached(frame: DataFrame, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed.
+
+    ``eager`` fills the cache first. Actions that run side by side need that, or each would compute the frame.
+    """
     frame.persist()
     try:
+        if eager:
+            frame.count()
         yield frame
     finally:
         frame.unpersist()

@@ -49,6 +49,7 @@ class Version:
     base: "Version | None" = None
 
     def location(self, part: str = TABLE) -> Location:
+        """The folder of one part's files."""
         return self.folder / part
 
     def read(self, part: str = TABLE) -> DataFrame:

@@ -27,6 +27,7 @@ _SIGNS_OF_DAMAGE = (
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where the named input table is."""
     return Location(spark, data_dir) / f"{name}.parquet"
 
 

@@ -85,7 +85,7 @@ def audit_ingest(warehouse: Warehouse, feed: DataFrame, interval: int | None = D
         earlier = [layer.read().where(F.col("batch_id") < batch_id).select(keys) for layer in new_keys.layers()]
         with (
             cached(first_arrivals(rows, keys)) as firsts,
-            cached(unseen(firsts, union_all([stored_keys, *earlier]), keys)) as fresh,
+            cached(unseen(firsts, union_all([stored_keys, *earlier]), keys), eager=True) as fresh,
         ):
             received = rows.groupBy(cycle).agg(
                 F.count("*").alias("rows_in"),

@@ -61,8 +61,8 @@ def maintain_daily_counts(
 
     def add(ids_of_batch: DataFrame, batch_id: int) -> None:
         tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sightings", "postings")]
-        with cached(ids_of_batch.groupBy("day", "source").agg(*tallies)) as counts:
-            counts.count()  # The state store only commits a batch that has been read, even if it is a replay.
+        # Eager, as the state store only commits a batch that has been read, and a replayed one is not added.
+        with cached(ids_of_batch.groupBy("day", "source").agg(*tallies), eager=True) as counts:
             live_daily_counts(warehouse).add(counts, batch_id)
 
     return start_stream(new_ids, warehouse, "daily_counts", add, interval, mode="update")

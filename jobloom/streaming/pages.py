@@ -42,7 +42,7 @@ def read_arriving_pages(
     is_ok = F.col("status") == OK
 
     def save(screened: DataFrame, batch_id: int) -> None:
-        with cached(screened):
+        with cached(screened, eager=True):
             fetches = screened.select(
                 "portal",
                 trim("url").alias("url"),

@@ -295,7 +295,7 @@ def links(listing, root):
 
 def job_urls(listing, root):
     if listing["portal"] == "alder":
-        hrefs = [anchor.attributes.get("href", "").strip() for anchor in root.all("h3 a")]
+        hrefs = [anchor.attributes.get("href", "").rstrip() for anchor in root.all("h3 a")]
         return [BASE_URLS["alder"] + h for h in hrefs if h[:1] == "/" and "/employer/" not in h and "/search" not in h]
     if listing["portal"] == "birch":
         return [url for url, _ in links(listing, root) if found(r"^(https://(?:www\.)?birch\.example/.+-\d+)$", url)]

@@ -48,13 +48,18 @@ def test_trim_and_squash_treat_all_unicode_white_space_alike(spark, texts):
 )
 def test_policies_differ_in_spellings_and_in_trimming(spark, policy, missing):
     cells = [None, "", " ", "N/A", " N/A ", "n/a", "Non", "—", "NULL", "<NA>", "Nurse"]
-    verdicts = evaluate(spark, placeholders.POLICIES[policy].is_missing, cells)
-    assert [cell for cell, verdict in zip(cells, verdicts) if verdict] == missing
+    rule = placeholders.POLICIES[policy]
+
+    def verdicts(name):
+        return F.array(rule.is_missing(name), rule.value(name).isNull(), rule.raw_value(name).isNull())
+
+    assert evaluate(spark, verdicts, cells) == [[cell in missing] * 3 for cell in cells]
 
 
 def test_a_policy_may_hold_quotes_and_backslashes(spark):
     policy = placeholders.Policy(("don't know", "\\N"))
     check(spark, policy.label, {"don't know": "Unknown", " \\N": "Unknown", "N": "N"})
+    check(spark, policy.is_missing, {"don't know": True, " \\N": True, "N": False})
 
 
 def test_times_are_read_one_by_one_as_utc(spark):

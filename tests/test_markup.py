@@ -29,6 +29,12 @@ def test_attributes_in_any_order_and_quoting(attributes):
     assert take(f"<A {attributes}>x</A>", every("a[href]", attribute="href"), "attribute") == ["/a?b&c&copy=1"]
 
 
+@pytest.mark.parametrize(("test", "texts"), [("", "123"), ("='/x'", "1"), ("^='/x'", "12"), ("*='/x'", "123")])
+def test_attribute_selectors_see_decoded_and_untrimmed_values(test, texts):
+    html = "<a href='&#47;x'>1</a><a href='/xy'>2</a><a href=' /x'>3</a><a title='/x'>4</a>"
+    assert take(html, every(f"a[href{test}]")) == list(texts)
+
+
 def test_each_selector_contributes_its_first_element():
     assert take("<h1>b</h1><h1 class=t> </h1><h1 class=t>c</h1>", first("h1.t", "h2", "h1")) == [None, "b"]
 

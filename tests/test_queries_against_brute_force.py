@@ -1,6 +1,7 @@
 """The queries that SQL cannot state, checked against row-by-row versions, error bounds or held-out accuracy."""
 
 from collections import Counter, defaultdict
+from statistics import mode
 
 from jobloom.plans import enrichment, ingestion, market, master, sql
 from jobloom.schema import MASTER_COLUMNS
@@ -124,3 +125,11 @@ def test_learned_domain_backfill(spark, data_dir, tmp_path):
     assert Warehouse(spark, str(tmp_path)).table("predicted_domains").latest().notes["accuracy"] == accuracy
     if trained.total() >= 1000:
         assert accuracy >= 0.75
+
+
+def test_a_few_hundred_examples_beat_the_commonest_label(spark, sample_dir):
+    rows = rows_of(enrichment.learned_domain_backfill(spark, sample_dir))
+    commonest = mode(row["stored_domain"] for row in rows if row["split"] == "train")
+    held_out = [row for row in rows if row["split"] == "test"]
+    right = sum(row["predicted_domain"] == row["stored_domain"] for row in held_out)
+    assert right > sum(row["stored_domain"] == commonest for row in held_out)

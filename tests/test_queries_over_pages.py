@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from jobloom.plans import crawling
+from jobloom.plans import crawling, streams
 from tests.support import brute_pages, brute_rows
 from tests.support.compare import assert_same_rows
 from tests.support.tables import read_rows
@@ -125,6 +125,22 @@ def test_refetch_queue(spark, data_dir, pages, listings):
     assert_same_rows(crawling.refetch_queue(spark, data_dir), expected)
 
 
+def test_stream_page_postings(spark, data_dir, pages):
+    fetches = defaultdict(list)
+    for page, root in sorted(pages, key=lambda fetched: fetched[0]["fetched_at"]):
+        if page["portal"] in brute_rows.KEYS:
+            reading = {name: page[name] for name in ("page_id", "fetched_at")} | brute_pages.page_headers(page, root)
+            is_usable = brute_pages.status(page, root) == "ok"
+            fetches[page["portal"], page["url"].strip()].append(reading if is_usable else None)
+    nothing = dict.fromkeys(["page_id", "fetched_at", "job_id", "title", "company"])
+    expected = [
+        {"portal": portal, "url": url, "fetches": len(readings), "failed_fetches": readings.count(None)}
+        | next(filter(None, reversed(readings)), nothing)
+        for (portal, url), readings in fetches.items()
+    ]
+    assert_same_rows(streams.stream_page_postings(spark, data_dir), expected)
+
+
 def test_ingest_crawled_pages(spark, data_dir, pages, listings):
     urls = brute_pages.collected_urls(listings)
     wanted = {(row["crawl_id"], row["portal"], row["job_url"]) for row in urls if row["within_limit"]}
