@@ -173,7 +173,8 @@ OBSTACLES = ["<p>Verify <b>you</b><br>are HUMAN</p>", "<input id=password>", '<b
 LISTING_MARKUP = [
     '<h3><a href="/clerk-{n}/">Clerk</a><a href="/employer/{n}/">Oak</a></h3>',
     "<h3><span><a href='/chef-{n}'>Chef <b>{n}</b></a></span></h3>",
-    '<h3><a href="/search?x={n}"></a><a name="top">No link</a><a href=" /p-{n}"></a><a href="/q-{n} "></a></h3>',
+    '<h3><a href="/search?x={n}"></a><a name="top">No link</a></h3>',
+    '<h3><a href=" /padded-{n}"></a><a href="/trailing-{n} "></a></h3>',
     '<a href="../a/./b/../dev-{n}#apply">Dev</a>',
     '<a href=" HTTPS://Birch.example/x-{n} ">X</a><a href="//birch.example/-{n}">Y</a>',
     '<a href="">Self</a><a href="#top">Top</a><a href="?page={n}">Next</a><a href="mailto:a@b.example#x">Mail</a>',

@@ -126,16 +126,15 @@ def test_refetch_queue(spark, data_dir, pages, listings):
 
 
 def test_stream_page_postings(spark, data_dir, pages):
-    fetches = defaultdict(list)
+    shown, fetches = ("page_id", "fetched_at", "job_id", "title", "company"), defaultdict(list)
     for page, root in sorted(pages, key=lambda fetched: fetched[0]["fetched_at"]):
         if page["portal"] in brute_rows.KEYS:
-            reading = {name: page[name] for name in ("page_id", "fetched_at")} | brute_pages.page_headers(page, root)
-            is_usable = brute_pages.status(page, root) == "ok"
-            fetches[page["portal"], page["url"].strip()].append(reading if is_usable else None)
-    nothing = dict.fromkeys(["page_id", "fetched_at", "job_id", "title", "company"])
+            fields = page | brute_pages.page_headers(page, root)
+            reading = {name: fields[name] for name in shown} if brute_pages.status(page, root) == "ok" else None
+            fetches[page["portal"], page["url"].strip()].append(reading)
     expected = [
         {"portal": portal, "url": url, "fetches": len(readings), "failed_fetches": readings.count(None)}
-        | next(filter(None, reversed(readings)), nothing)
+        | next(filter(None, reversed(readings)), dict.fromkeys(shown))
         for (portal, url), readings in fetches.items()
     ]
     assert_same_rows(streams.stream_page_postings(spark, data_dir), expected)
