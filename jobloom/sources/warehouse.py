@@ -48,7 +48,7 @@ class Warehouse:
         return self.table(f"portals/{portal.name}")
 
     def quarantine(self, name: str) -> Snapshots:
-        """Rows set aside, one version for each delivery that had any."""
+        """Rows set aside, one version for each delivery."""
         return Snapshots(self.root / "quarantine" / name)
 
     def read_portal(self, portal: Portal, verify: bool = False) -> DataFrame | None:

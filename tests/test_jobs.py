@@ -58,6 +58,7 @@ def test_a_failed_step_is_reported_and_later_steps_run(seeded, monkeypatch):
     report = {row["dataset"]: row for row in rows_of(run(ingestion.collection_cycle, seeded, portal=" Birch "))}
     assert seeded.table(cycle.CYCLE_REPORTS).latest().notes["failures"] == {"master": "disk full"}
     assert set(report) == {"birch", "master"} and report["master"]["rows_after"] is None
+    assert column_of(seeded.quarantine("keyless").read(), "portal") == ["birch"] * report["birch"]["rows_rejected"]
     assert report["birch"]["rows_backfilled"] > 0 and report["birch"]["core_sparsity"] > 0
 
 
