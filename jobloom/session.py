@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Without this, a small cached batch keeps every shuffle partition, and is written as that many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, which cleaning a wide table would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
