@@ -5,40 +5,49 @@ never grows, and the number of passes grows with the logarithm of a component's
 of its chains. An edge is a ``node`` and a smaller ``parent``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.salting import with_group_aggregate
+from jobloom.operators import salting
 from jobloom.sources.scratch import checkpoint
 
 
-def _with_minimum(pairs: DataFrame, group: str, member: str) -> DataFrame:
-    return with_group_aggregate(pairs, group, member, F.min, "minimum")
+def _with_minimum(pairs: DataFrame, group: str, member: str, skewed: bool) -> DataFrame:
+    if skewed:
+        return salting.with_group_aggregate(pairs, group, member, F.min, "minimum")
+    return pairs.withColumn("minimum", F.min(member).over(Window.partitionBy(group)))
 
 
 def _edges(frame: DataFrame, node: str, parent: str) -> DataFrame:
     return frame.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to the least of itself and its neighbours."""
+def _large_star(edges: DataFrame, skewed: bool) -> DataFrame:
+    """Each node hands its larger neighbours to the least of itself and its neighbours.
+
+    A node may be handed to the same parent once per neighbour. That only matters if it has very many.
+    """
     both_ways = edges.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("hub", "neighbour"))
-    larger = _with_minimum(both_ways, "hub", "neighbour").where(F.col("neighbour") > F.col("hub"))
-    return _edges(larger.withColumn("minimum", F.least("hub", "minimum")), "neighbour", "minimum").distinct()
+    larger = _with_minimum(both_ways, "hub", "neighbour", skewed).where(F.col("neighbour") > F.col("hub"))
+    handed = _edges(larger.withColumn("minimum", F.least("hub", "minimum")), "neighbour", "minimum")
+    return handed.distinct() if skewed else handed
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, skewed: bool) -> DataFrame:
     """Each node joins itself and its smaller neighbours to the least of them."""
-    linked = _with_minimum(edges, "node", "parent")
+    linked = _with_minimum(edges, "node", "parent", skewed)
     moved = F.when(F.col("parent") == F.col("minimum"), F.col("node")).otherwise(F.col("parent"))
     return _edges(linked.withColumn("moved", moved), "moved", "minimum").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
+def _shape(edges: DataFrame) -> Row:
+    """Whether the graph is ``unfinished``, as a node has a parent and another edge, and ``skewed`` by a hot node."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
     degrees = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("edges"))
-    return degrees.where((F.col("has_parent") == 1) & (F.col("edges") > 1)).isEmpty()
+    return degrees.agg(
+        F.bool_or((F.col("has_parent") == 1) & (F.col("edges") > 1)).alias("unfinished"),
+        F.bool_or(F.col("edges") >= salting.HOT_GROUP_ROWS).alias("skewed"),
+    ).first()
 
 
 def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
@@ -47,8 +56,8 @@ def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
     Returns each linked member as ``node`` with its component's least member as ``parent``; that least member
     has no row of its own. A group of n members makes n - 1 edges, never all pairs.
     """
-    stars = _with_minimum(memberships, group, member).where(F.col(member) != F.col("minimum"))
+    stars = _with_minimum(memberships, group, member, skewed=True).where(F.col(member) != F.col("minimum"))
     edges = checkpoint(_edges(stars, member, "minimum").distinct())
-    while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+    while (shape := _shape(edges)).unfinished:
+        edges = checkpoint(_small_star(_large_star(edges, shape.skewed), shape.skewed))
     return edges

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import column
-from jobloom.operators.columns import ensure_columns, evaluate_once
+from jobloom.operators.columns import drop_duplicate_columns, ensure_columns, evaluate_once
 from jobloom.schema import MASTER_CSV_COLUMNS, string_fields
 from jobloom.sources.tables import read_table
 
@@ -30,6 +30,14 @@ def parse_records(records: DataFrame) -> DataFrame:
     return parsed.select(*records.columns, "shape", "fields.*")
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """Any CSV file in this dialect, with every column as text. Of equally named columns the first is kept."""
+    table = spark.read.options(**CSV_FILES).csv(path)
+    # Spark numbers repeated names, so the header is read as it was written.
+    header = spark.read.options(**CSV_FILES).csv(path, header=False).first() or ()
+    return drop_duplicate_columns(table.toDF(*(written or given for written, given in zip(header, table.columns))))
+
+
 def read_master_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of a CSV file, or of a folder of them, with their ``shape`` and their fields as raw strings.
 

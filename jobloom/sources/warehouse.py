@@ -12,7 +12,7 @@ from jobloom.operators.columns import conform, literal_rows
 from jobloom.portals import PORTALS, Portal
 from jobloom.session import run_together
 from jobloom.sources.files import Location
-from jobloom.sources.master_csv import CSV_FILES
+from jobloom.sources.master_csv import read_csv_table
 from jobloom.sources.scratch import new_folder
 from jobloom.sources.snapshots import Snapshots
 from jobloom.sources.tables import is_damage, scan
@@ -84,7 +84,7 @@ class Warehouse:
     def _read_seed(self, seed: Location) -> DataFrame:
         """A seed table. One that does not number its rows is numbered in file order."""
         if seed.name.endswith(".csv"):
-            table = self.spark.read.options(**CSV_FILES).csv(seed.path)
+            table = read_csv_table(self.spark, seed.path)
         else:
             table = self.spark.read.parquet(seed.path)
         if "row_no" in table.columns:

@@ -72,7 +72,9 @@ def test_group_aggregates_are_the_same_whichever_groups_count_as_hot(spark, monk
     assert_same_rows(salting.with_group_aggregate(table, "group", "member", F.count, "size"), expected)
 
 
-def test_components_follow_long_chains_and_large_groups(spark, many_partitions):
+@pytest.mark.parametrize("hot_rows", [20, 5000])
+def test_components_follow_long_chains_and_large_groups(spark, many_partitions, monkeypatch, hot_rows):
+    monkeypatch.setattr(salting, "HOT_GROUP_ROWS", hot_rows)
     rng = random.Random(2)
     chain = rng.sample(range(700), 700)
     memberships = [(member, link) for link in range(699) for member in chain[link : link + 2]]

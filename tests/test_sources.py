@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from jobloom.cli import main
+from jobloom.jobs.backfill import backfill_portal
 from jobloom.jobs.ingest import ingest_portal
+from jobloom.operators.taxonomy import Taxonomy
 from jobloom.portals import CEDAR
+from jobloom.schema import TAXONOMY_COLUMNS
 from jobloom.sources.master_csv import read_master_files, well_formed
 from jobloom.sources.tables import read_table
 from tests.support.compare import column_of, plan_of, rows_of
@@ -55,6 +58,14 @@ def test_a_portal_table_can_start_from_a_csv_export(spark, warehouse):
     assert (report.keys_inserted, row["job_id"], row["title"], row["company"]) == (0, "007", "Chef", "Oak")
 
 
+def test_a_backfill_keeps_the_first_of_equally_named_columns(warehouse):
+    Path(warehouse.seed_dir).mkdir()
+    (Path(warehouse.seed_dir) / "stored_cedar.csv").write_text("domain_l1,job_id,domain_l1\nHR,7,Finance\n")
+    assert backfill_portal(warehouse, CEDAR, Taxonomy([])).rows_updated == 1
+    (row,) = rows_of(warehouse.read_portal(CEDAR))
+    assert set(row) == {"row_no", "job_id", *TAXONOMY_COLUMNS} and row["domain_l1"] == "HR"
+
+
 @pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (5, False)])
 def test_only_a_table_that_cannot_be_split_is_shuffled_to_spread_it(spark, tmp_path, files, is_shuffled):
     if spark.sparkContext.defaultParallelism < 3:
