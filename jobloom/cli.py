@@ -34,14 +34,6 @@ STREAMS = {
     "pages": (pages.read_arriving_pages, "detail_pages"),
 }
 
-# A long-running stream's state outgrows the executors' heaps, so it is kept on their disks.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
@@ -170,5 +162,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobloom").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or create_session(settings=_STATE_ON_DISK | dict(options.conf))
+    spark = SparkSession.getActiveSession() or create_session(settings=dict(options.conf))
     return options.run(spark, options)

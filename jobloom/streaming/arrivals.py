@@ -24,6 +24,7 @@ from jobloom.sources.warehouse import Warehouse
 from jobloom.streaming.inbox import DEFAULT_INTERVAL, start_stream
 from jobloom.streaming.layers import LayeredTable
 
+_CYCLE = ["portal", "cycle_id"]
 _AUDIT_COUNTS = ("rows_in", "rows_rejected", "rows_saved", "new_keys")
 
 
@@ -48,10 +49,11 @@ def dedupe_cycles(warehouse: Warehouse, feed: DataFrame, interval: int | None =
         output = passed_rows(warehouse)
         with cached(first_arrivals(rows, keys)) as firsts:
             if not output.layers():
-                return output.add(firsts, batch_id)
+                output.add(firsts, batch_id)
+                return
             cycles = F.col("cycle_id").between(*firsts.agg(F.min("cycle_id"), F.max("cycle_id")).first())
             with cached(unseen(firsts, output.read().where(cycles), keys)) as passed:
-                return output.add(passed, batch_id)
+                output.add(passed, batch_id)
 
     rows = feed.select(
         "cycle_id", "portal", portal_key().alias("portal_key"), "feed_id", "title", time_of(feed).alias("scraped_at")
@@ -72,34 +74,40 @@ def read_ingest_audit(warehouse: Warehouse) -> DataFrame:
     return running_total(counts, ["portal"], ["cycle_id"], F.col("new_keys"), "new_keys_total")
 
 
+def _count_batch(rows: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A batch's audit counts, from its rows and those of them that bring a new key."""
+    received = rows.groupBy(_CYCLE).agg(
+        F.count("*").alias("rows_in"),
+        F.count_if(F.col("portal_key").isNull()).alias("rows_rejected"),
+        F.count("portal_key").alias("rows_saved"),
+    )
+    return union_all([received, fresh.groupBy(_CYCLE).agg(F.count("*").alias("new_keys"))]).fillna(0)
+
+
 def audit_ingest(warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
     """Write audit rows for every batch. A key is new in the cycle of its first arrival, unless it was stored.
 
     The stored keys are those at the audit's first start, so it can run beside a job that upserts the same feed.
     """
-    keys, cycle = ["portal", "portal_key"], ["portal", "cycle_id"]
+    keys = ["portal", "portal_key"]
     stored_keys = _keys_at_first_start(warehouse)
     new_keys = LayeredTable(warehouse.table("live/new_keys"))
 
     def audit(rows: DataFrame, batch_id: int) -> None:
+        # A replayed batch must not take the keys that its first attempt saved for known ones.
         earlier = [layer.read().where(F.col("batch_id") < batch_id).select(keys) for layer in new_keys.layers()]
         with (
             cached(first_arrivals(rows, keys)) as firsts,
             cached(unseen(firsts, union_all([stored_keys, *earlier]), keys), eager=True) as fresh,
+            cached(_count_batch(rows, fresh)) as counts,
         ):
-            received = rows.groupBy(cycle).agg(
-                F.count("*").alias("rows_in"),
-                F.count_if(F.col("portal_key").isNull()).alias("rows_rejected"),
-                F.count("portal_key").alias("rows_saved"),
-            )
-            counts = union_all([received, fresh.groupBy(cycle).agg(F.count("*").alias("new_keys"))]).fillna(0)
             saves = [
                 partial(_audit_counts(warehouse).add, counts, batch_id),
                 partial(new_keys.add, fresh.select(*keys, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id),
             ]
             run_together(warehouse.spark, saves)
 
-    rows = feed.where(F.col("portal").isin(*PORTAL_NAMES)).select(*cycle, "feed_id", portal_key().alias("portal_key"))
+    rows = feed.where(F.col("portal").isin(*PORTAL_NAMES)).select(*_CYCLE, "feed_id", portal_key().alias("portal_key"))
     return start_stream(rows, warehouse, "ingest_audit", audit, interval)
 
 
