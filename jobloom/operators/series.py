@@ -29,12 +29,11 @@ def count_daily(rows: DataFrame, key: Column) -> DataFrame:
 def count_daily_by(sightings: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Distinct postings and rows per day, for every non-null value of every dimension."""
     cells = stacked({name: column(name) for name in dimensions}, "dimension", "value")
-    alike = sightings.groupBy("day", "global_key", *dimensions).agg(F.count("*").alias("rows"))
     return (
-        alike.select("day", "global_key", "rows", cells)
+        sightings.select("day", "global_key", cells)
         .dropna(subset="value")
         .groupBy("dimension", "value", "day")
-        .agg(F.count_distinct("global_key").alias("jobs"), F.sum("rows").alias("row_count"))
+        .agg(F.count_distinct("global_key").alias("jobs"), F.count("*").alias("row_count"))
     )
 
 

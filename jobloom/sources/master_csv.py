@@ -45,7 +45,7 @@ def read_master_files(spark: SparkSession, path: str) -> DataFrame:
     too few or too many fields is malformed, and has its text in ``record``.
     """
     reader = spark.read.options(**CSV_FILES)
-    names = reader.csv(path).columns
+    names = reader.csv(path).columns or MASTER_CSV_COLUMNS
     rows = reader.csv(path, string_fields(*names, "record"), columnNameOfCorruptRecord="record", enforceSchema=False)
     shape = F.when(column(names[0]) == names[0], HEADER).when(F.col("record").isNull(), DATA).otherwise(MALFORMED)
     return ensure_columns(evaluate_once(rows, "shape", shape), MASTER_CSV_COLUMNS)

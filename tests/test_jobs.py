@@ -127,6 +127,11 @@ def test_the_quality_report_has_its_three_parts_and_skips_what_is_unreadable(see
     assert (meta["generated_at"], meta["seed_dir"]) == (summary[0]["generated_at"], seeded.seed_dir)
 
 
+def test_the_audit_skips_a_master_that_is_no_table(seeded):
+    (Path(seeded.seed_dir) / "master_records.parquet").write_bytes(b"not a table" * 50_000)
+    assert sorted(column_of(run(quality.quality_report, seeded), "dataset")) == ["alder", "birch", "cedar"]
+
+
 def test_merging_the_same_feed_again_replaces_nothing(seeded):
     first = run(master.refresh_master, seeded)
     assert set(column_of(first, "action")) == {"added", "replaced", "kept", "untouched"}

@@ -13,7 +13,7 @@ from jobloom.operators.taxonomy import Taxonomy
 from jobloom.portals import CEDAR
 from jobloom.schema import TAXONOMY_COLUMNS
 from jobloom.sources.master_csv import read_master_files, well_formed
-from jobloom.sources.tables import read_table
+from jobloom.sources.tables import read_delivered_feed, read_feed, read_table
 from tests.support.compare import column_of, plan_of, rows_of
 from tests.support.tables import arrow_table, frame, sighting
 
@@ -45,6 +45,11 @@ def test_broken_records_of_a_file_keep_their_text_and_spoil_no_others(spark, mas
     ]
 
 
+def test_an_empty_file_has_no_records(spark, tmp_path):
+    (tmp_path / "master.csv").touch()
+    assert rows_of(well_formed(read_master_files(spark, str(tmp_path)))) == []
+
+
 def test_a_board_can_read_a_csv_file(spark, master_csv, tmp_path):
     assert main(["board", "overview", "--csv", master_csv, "--pattern", "^chef", "--save", f"{tmp_path}/board"]) == 0
     assert column_of(spark.read.parquet(f"{tmp_path}/board"), "jobs") == [1]
@@ -66,6 +71,14 @@ def test_a_backfill_keeps_the_first_of_equally_named_columns(warehouse):
     assert set(row) == {"row_no", "job_id", *TAXONOMY_COLUMNS} and row["domain_l1"] == "HR"
 
 
+def test_a_feed_stored_by_portal_is_read_one_portal_at_a_time(spark, tmp_path):
+    feed = frame(spark, "posting_feed", [sighting(1, "alder"), sighting(2, "cedar")])
+    feed.write.partitionBy("portal").parquet(f"{tmp_path}/posting_feed.parquet")
+    for read in (read_feed, read_delivered_feed):
+        own = read(spark, str(tmp_path)).where("portal = 'cedar'")
+        assert column_of(own, "feed_id") == [2] and "PartitionFilters: [isnotnull(portal" in plan_of(own)
+
+
 @pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (5, False)])
 def test_only_a_table_that_cannot_be_split_is_shuffled_to_spread_it(spark, tmp_path, files, is_shuffled):
     if spark.sparkContext.defaultParallelism < 3:
