@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.identity import global_key
-from jobloom.functions.placeholders import SERIES
-from jobloom.functions.text import column, squash
+from jobloom.functions.text import column
 from jobloom.functions.values import days_before
+from jobloom.operators.cleaning import squash_texts
 from jobloom.operators.columns import stacked
+from jobloom.operators.salting import mark_hot_groups
+from jobloom.sources.scratch import checkpoint
 
 # A posting is still listed if it was seen within this many days of the newest sighting of all.
 STILL_LISTED_DAYS = 7
 
-# Low bits dropped from feed_id at each level of blocks. No level, the last included, joins more than 2**22 runs.
-BLOCK_BITS = (20, 42)
+# The low bits of feed_id that vary within a small and within a large block of a hot posting's sightings. However the
+# ids are spaced, no task then has more than 2**24 sightings or runs of one posting to put in order.
+SMALL_BLOCK_BITS = 16
+LARGE_BLOCK_BITS = 40
+
+_FIELD = ["global_key", "column_name"]
 
 
 def lifetimes(sightings: DataFrame, latest: Column) -> DataFrame:
@@ -45,41 +51,71 @@ def lifetimes(sightings: DataFrame, latest: Column) -> DataFrame:
     ).drop("days")
 
 
-def _join_runs(runs: DataFrame, groups: list[str]) -> DataFrame:
-    """Join each group's runs of sightings into one, counting a change at every seam between two versions."""
-    previous = F.lag("last_seen_value").over(Window.partitionBy(*groups).orderBy("feed_id"))
-    at_seam = F.when(F.lower(previous) != F.lower("first_seen_value"), 1).otherwise(0)
-    return (
-        runs.withColumn("changes", F.col("changes") + at_seam)
-        .groupBy(*groups)
-        .agg(
-            F.min("feed_id").alias("feed_id"),
-            F.min_by("first_seen_value", "feed_id").alias("first_seen_value"),
-            F.max_by("last_seen_value", "feed_id").alias("last_seen_value"),
-            F.sum("changes").alias("changes"),
+def _turning_points(sightings: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The cells whose version differs from the one before in their block, and the first of a hot posting's blocks.
+
+    Each comes with the first and the last value of its block.
+    """
+    in_order = Window.partitionBy("global_key", "block").orderBy("feed_id")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def in_context(value: Column) -> Column:
+        return F.struct(
+            value.alias("value"),
+            F.last(value, ignorenulls=True).over(earlier).alias("previous"),
+            F.first(value, ignorenulls=True).over(whole).alias("first_seen_value"),
+            F.last(value, ignorenulls=True).over(whole).alias("last_seen_value"),
         )
+
+    rows = sightings.withColumns({name: in_context(column(name)) for name in names})
+    cells = rows.select("*", stacked({name: column(name) for name in names}, "column_name", "cell"))
+    value, previous = F.col("cell.value"), F.col("cell.previous")
+    opens_block = F.col("is_hot") & value.isNotNull() & previous.isNull()
+    return cells.where((F.lower(value) != F.lower(previous)) | opens_block).select(
+        *_FIELD,
+        "block",
+        "feed_id",
+        F.lower(value).alias("version"),
+        "cell.first_seen_value",
+        "cell.last_seen_value",
+        previous.isNotNull().cast("int").alias("changes"),
     )
 
 
+def _as_one_run(runs: DataFrame, groups: list[str]) -> DataFrame:
+    """Sum up each group as a run of sightings: where it starts, its first and last value, and its changes."""
+    return runs.groupBy(*groups).agg(
+        F.min("feed_id").alias("feed_id"),
+        F.min_by("first_seen_value", "feed_id").alias("first_seen_value"),
+        F.max_by("last_seen_value", "feed_id").alias("last_seen_value"),
+        F.sum("changes").alias("changes"),
+    )
+
+
+def _join_blocks(runs: DataFrame, groups: list[str]) -> DataFrame:
+    """Join the runs of each group's blocks into one, counting a change at every seam between two versions."""
+    previous = F.lag("last_seen_value").over(Window.partitionBy(*groups).orderBy("feed_id"))
+    at_seam = F.when(F.lower(previous) != F.lower("first_seen_value"), 1).otherwise(0)
+    return _as_one_run(runs.withColumn("changes", F.col("changes") + at_seam), groups)
+
+
 def changed_fields(feed: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per posting, the named columns that took several versions, ignoring gaps, case and spacing.
 
-    Counting changes needs the sightings in order, and one posting may have most of them. So neighbouring
-    sightings are joined into runs within blocks of ``feed_id``, and the runs within ever larger blocks.
+    Counting changes needs a posting's sightings in order. An ordinary posting takes one window, and only its changes
+    go on from there. A hot one is cut into blocks of ``feed_id``, which are joined into larger blocks and then whole.
     """
-    field = ["global_key", "column_name"]
-    cells = (
-        feed.select(global_key().alias("global_key"), "feed_id", *names)
-        .distinct()
-        .select("global_key", "feed_id", stacked({name: column(name) for name in names}, "column_name", "value"))
-        .where(~SERIES.is_missing("value"))
-        .withColumn("value", squash("value"))
-    )
-    value = F.col("value")
-    versions = cells.groupBy(field).agg(F.count_distinct(F.lower(value)).alias("versions"))
-
-    runs = cells.withColumns({"first_seen_value": value, "last_seen_value": value, "changes": F.lit(0)})
-    for bits in BLOCK_BITS:
-        runs = _join_runs(runs.withColumn("block", F.shiftright("feed_id", bits)), [*field, "block"])
-    changed = _join_runs(runs, field).where(F.col("changes") > 0).join(versions.where(F.col("versions") > 1), field)
-    return changed.select(*field, "versions", "changes", "first_seen_value", "last_seen_value")
+    keyed = feed.select(global_key().alias("global_key"), "feed_id", *names)
+    sightings = mark_hot_groups(squash_texts(keyed.distinct(), names), "global_key", counted=keyed)
+    small_block = F.when(F.col("is_hot"), F.shiftright("feed_id", SMALL_BLOCK_BITS))
+    points = _turning_points(sightings.withColumn("block", small_block), names)
+    by_version = checkpoint(_as_one_run(points, [*_FIELD, "block", "version"]))
+
+    met = by_version.withColumn("version", F.explode(F.array("version", F.lower("first_seen_value"))))
+    versions = met.groupBy(_FIELD).agg(F.count_distinct("version").alias("versions"))
+
+    runs = _as_one_run(by_version, [*_FIELD, "block"])
+    runs = _join_blocks(runs.withColumn("block", F.shiftright("feed_id", LARGE_BLOCK_BITS)), [*_FIELD, "block"])
+    changed = _join_blocks(runs, _FIELD).where(F.col("changes") > 0).join(versions, _FIELD)
+    return changed.select(*_FIELD, "versions", "changes", "first_seen_value", "last_seen_value")

@@ -1,4 +1,4 @@
-"""Giving each row an aggregate of its group when one group may hold most of the rows."""
+"""Working on groups of rows when one group may hold most of them."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,23 @@ HOT_GROUP_ROWS = 5_000
 MAX_HOT_GROUPS = 50_000
 
 
+def mark_hot_groups(rows: DataFrame, group: str, *aggregates: Column, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``is_hot`` and, to the rows of hot groups, these aggregates of their group.
+
+    Groups are sized by the rows of ``counted``, if that is given because it is cheaper to compute than ``rows``.
+    """
+    hot_groups = (
+        (rows if counted is None else counted)
+        .groupBy(group)
+        .agg(F.count("*").alias("_rows"), *aggregates)
+        .where(F.col("_rows") >= HOT_GROUP_ROWS)
+        .orderBy(F.desc("_rows"), group)
+        .limit(MAX_HOT_GROUPS)
+    )
+    marked = rows.join(F.broadcast(hot_groups), group, "left")
+    return marked.withColumn("is_hot", F.col("_rows").isNotNull()).drop("_rows")
+
+
 def with_group_aggregate(
     rows: DataFrame, group: str, member: str, aggregate: Callable[[str], Column], name: str
 ) -> DataFrame:
@@ -19,14 +36,7 @@ def with_group_aggregate(
     A window would send a hot group to one task. So the hot groups are aggregated beforehand, map side first, and
     their results broadcast. Their rows are then salted with the member, and only the others gather in the window.
     """
-    hot_groups = (
-        rows.groupBy(group)
-        .agg(F.count("*").alias("_rows"), aggregate(member).alias("_known"))
-        .where(F.col("_rows") >= HOT_GROUP_ROWS)
-        .orderBy(F.desc("_rows"), group)
-        .limit(MAX_HOT_GROUPS)
-    )
-    is_hot = F.col("_rows").isNotNull()
+    is_hot = F.col("is_hot")
     window = Window.partitionBy(group, F.when(is_hot, F.col(member)))
     value = F.when(is_hot, F.col("_known")).otherwise(aggregate(member).over(window))
-    return rows.join(F.broadcast(hot_groups), group, "left").select(*rows.columns, value.alias(name))
+    return mark_hot_groups(rows, group, aggregate(member).alias("_known")).select(*rows.columns, value.alias(name))

@@ -85,13 +85,16 @@ def test_components_follow_long_chains_and_large_groups(spark, many_partitions,
     assert_same_rows(connect(literal_rows(spark, memberships, "member int, link int"), "link", "member"), expected)
 
 
-@pytest.mark.parametrize("spacing", [1, 1 << 18, 1 << 40, 1 << 54])
-def test_changes_are_counted_across_blocks_of_any_spacing(spark, spacing):
+@pytest.mark.parametrize("hot_rows", [10, 5000])
+@pytest.mark.parametrize("spacing", [1, 1 << 13, 1 << 18, 1 << 40, 1 << 54])
+def test_changes_are_counted_across_blocks_of_any_spacing(spark, monkeypatch, spacing, hot_rows):
+    monkeypatch.setattr(salting, "HOT_GROUP_ROWS", hot_rows)
     titles = random.Random(spacing).choices(["Chef", " CHEF ", "Head  Chef", "N/A"], k=200)
-    rows = [sighting((place - 100) * spacing, job_url="u", title=title) for place, title in enumerate(titles)]
-    runs = list(groupby(title.strip().lower() for title in titles if title != "N/A"))
-    (conflict,) = rows_of(changed_fields(frame(spark, "posting_feed", rows + rows[:50]), ["title"]))
-    assert (conflict["versions"], conflict["changes"]) == (2, len(runs) - 1)
+    rows = [sighting((n - 100) * spacing, job_url="u", title=title, company="Oak") for n, title in enumerate(titles)]
+    values = [" ".join(title.split()) for title in titles if title != "N/A"]
+    (conflict,) = rows_of(changed_fields(frame(spark, "posting_feed", rows + rows[:50]), ["title", "company"]))
+    assert (conflict["versions"], conflict["changes"]) == (2, len(list(groupby(values, str.lower))) - 1)
+    assert (conflict["first_seen_value"], conflict["last_seen_value"]) == (values[0], values[-1])
 
 
 def test_the_median_is_exact_when_a_domain_spans_slices(spark, many_partitions):
