@@ -97,6 +97,15 @@ def _text_columns(rows: DataFrame, names: Sequence[str | None]) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string" and name in names]
 
 
+def _shown_series(points: DataFrame, chosen: Sequence[str], preselect: int) -> DataFrame:
+    """The points of the chosen series, or else of the largest, with each series' rank by its summed jobs."""
+    points = points.where(F.col("series").isin(*chosen) if chosen else F.col("series").isNotNull())
+    order = [F.desc("total"), "series"]
+    shown = points.groupBy("series").agg(F.sum("jobs").alias("total")).orderBy(*order).limit(len(chosen) or preselect)
+    ranks = shown.select("series", F.row_number().over(Window.orderBy(*order)).alias("series_rank"))
+    return points.join(F.broadcast(ranks), "series")
+
+
 def timeseries(
     master: DataFrame,
     filters: Filters = Filters(),
@@ -125,13 +134,10 @@ def timeseries(
 
     points = daily.where(passed).withColumn("jobs", F.col("keys" if most_keys else "rows"))
     if series_points:
-        points = points.where(F.col("series").isin(*chosen) if chosen else F.col("series").isNotNull())
+        shown = _shown_series(points, chosen, preselect)
     else:
-        points = points.withColumn("series", F.lit(OVERALL))
-    order = [F.desc("total"), "series"]
-    shown = points.groupBy("series").agg(F.sum("jobs").alias("total")).orderBy(*order).limit(len(chosen) or preselect)
-    ranks = shown.select("series", F.row_number().over(Window.orderBy(*order)).alias("series_rank"))
-    return points.join(F.broadcast(ranks), "series").select(
+        shown = points.withColumns({"series": F.lit(OVERALL), "series_rank": F.lit(1)})
+    return shown.select(
         "series",
         "day",
         "series_rank",
