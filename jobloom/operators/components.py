@@ -57,7 +57,12 @@ def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
     has no row of its own. A group of n members makes n - 1 edges, never all pairs.
     """
     stars = _with_minimum(memberships, group, member, skewed=True).where(F.col(member) != F.col("minimum"))
-    edges = checkpoint(_edges(stars, member, "minimum").distinct())
+    return flatten(_edges(stars, member, "minimum"))
+
+
+def flatten(edges: DataFrame) -> DataFrame:
+    """Turn edges, each of a ``node`` and a smaller ``parent``, into one from every node to its component's least."""
+    edges = checkpoint(edges.distinct())
     while (shape := _shape(edges)).unfinished:
         edges = checkpoint(_small_star(_large_star(edges, shape.skewed), shape.skewed))
     return edges

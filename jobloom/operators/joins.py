@@ -1,11 +1,12 @@
-"""Sifting a large table by a set of keys, without shuffling the table when the keys are measured to be small."""
+"""Joins of a large table that hold up when the other side grows, or when one key is hot."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import column
+from jobloom.sources.scratch import checkpoint
 
-MAX_BROADCAST_BYTES = 512 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 _OVERHEAD_BYTES_PER_KEY = 48
 
 
@@ -28,3 +29,12 @@ def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi", key_bytes: in
 def unseen(candidates: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """The candidates, which should be cached, whose key is not in the much larger table ``known``."""
     return candidates.join(sift(known.select(keys), candidates.select(keys)).distinct(), keys, "left_anti")
+
+
+def with_summary(members: DataFrame, summary: DataFrame, group: list[str] | str) -> DataFrame:
+    """Join members to their group's row of ``summary``; groups without one are left out.
+
+    The summary is stored first. Adaptive execution can then split a hot group's side of the join, which it does
+    not do against an aggregation in the same plan.
+    """
+    return members.join(checkpoint(summary), group)
