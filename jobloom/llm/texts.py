@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,10 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def text_bytes() -> Column:
+def text_bytes(text: Column | str = "text") -> Column:
     """A document's text as UTF-8 bytes; null is empty."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
+    text = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(text.cast("string"), F.lit("")).cast("binary").alias("text")
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -35,6 +36,16 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[p
             yield batch.slice(start, rows)
 
 
+def map_texts(work: Callable[[list[bytes]], pa.Array], data_type: str, text: Column | str = "text") -> Column:
+    """A column with the value that ``work`` gives each text; it is handed about a megabyte of them at a time."""
+
+    @F.arrow_udf(data_type)
+    def each_slice(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([work(part["text"].to_pylist()) for part in slices([pa.record_batch({"text": texts})])])
+
+    return each_slice(text_bytes(text))
+
+
 def fold(text: bytes) -> bytes:
     """The text in compatibility form and without case, with a space for all but letters and digits."""
     if not text.isascii():
