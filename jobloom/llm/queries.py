@@ -1,18 +1,39 @@
 """Each corpus operator applied to its whole table in a folder of input tables, with digests in place of texts."""
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.llm.decontamination import flag_contamination
+from jobloom.llm.embedding_dedup import group_similar_embeddings
+from jobloom.llm.language_id import train_language_identifier
+from jobloom.llm.near_dedup import Similarity, group_near_duplicates
+from jobloom.llm.packing import pack_documents
 from jobloom.llm.substring_dedup import remove_repeated_words
 from jobloom.llm.suffix_dedup import remove_repeated_bytes
+from jobloom.llm.toxicity import train_toxicity_model
 from jobloom.sources.tables import table_location
 
+TOXIC_FROM = 0.3
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named input table, with all its columns."""
     return spark.read.parquet(table_location(spark, data_dir, name).path)
 
 
+def tokenizer_file(tokenizer_dir: str | None = None) -> Path:
+    """The byte-level BPE vocabulary in this folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model may learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+
+
 def _removed() -> Column:
     return F.aggregate("repeats", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
@@ -33,3 +54,40 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, by a Jaccard similarity of 0.8 over shingles of four words."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, by a cosine of 0.9."""
+    return group_similar_embeddings(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out documents' labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out(), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language and whether even that is rejected, learned without the held-out ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    verdict = train_language_identifier(docs.where(~held_out())).identify().alias("verdict")
+    judged = docs.select("doc_id", held_out(), verdict).select("doc_id", "held_out", "verdict.*")
+    return judged.withColumnRenamed("lang", "lang_pred").drop("surprise")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and the closest of them."""
+    return flag_contamination(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2,048 tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return pack_documents(docs, tokenizer_file(tokenizer_dir), capacity=2048, end_id=0, with_ids=False)
