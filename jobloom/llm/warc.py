@@ -84,7 +84,8 @@ def _describe(records: DataFrame) -> DataFrame:
 
 def _revisits(records: DataFrame, precedence: Column) -> DataFrame:
     """The responses whose payload one of higher precedence has too, with that one's id, URL and date."""
-    capture = F.struct(precedence.isNull(), precedence, "record_id", "url", "warc_date").alias("capture")
+    order = [precedence.isNull().alias("unranked"), precedence.alias("precedence")]
+    capture = F.struct(*order, "record_id", "url", "warc_date").alias("capture")
     content = F.struct("digest", F.xxhash64("payload")).alias("content")
     responses = checkpoint(records.where("type = 'response' AND problem IS NULL").select(content, capture))
     firsts = responses.groupBy("content").agg(F.min("capture").alias("first"), F.count("*").alias("captures"))
