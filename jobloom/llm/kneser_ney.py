@@ -81,16 +81,19 @@ class CharacterModel(NamedTuple):
     alphabet: int
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """From the counts of distinct n-grams. Lower orders count the characters that precede them instead."""
+    def estimate(cls, grams: np.ndarray, counts: np.ndarray, coverage: float = 1.0) -> "CharacterModel":
+        """From the counts of distinct n-grams. Lower orders count the characters that precede them instead.
+
+        If rare n-grams were pruned, ``coverage`` is the share of the text that is left; each order hands the rest down.
+        """
         discounted, leftover = [], []
         for order in range(ORDER, 0, -1):
             once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
             discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
             contexts, context, followers = np.unique(grams >> 16, return_inverse=True, return_counts=True)
             totals = np.bincount(context, counts)
-            discounted.append((grams, (counts - discount) / totals[context]))
-            leftover.append((contexts, discount * followers / totals))
+            discounted.append((grams, coverage * (counts - discount) / totals[context]))
+            leftover.append((contexts, 1 - coverage + coverage * discount * followers / totals))
             grams, counts = np.unique(_last(grams, order - 1), return_counts=True)
         return cls(HashArray.of(discounted), HashArray.of(leftover), alphabet=int(counts[0]))
 
