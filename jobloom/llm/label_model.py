@@ -12,6 +12,10 @@ import numpy as np
 _SMOOTHING = 0.1
 _ITERATIONS = 50
 
+# Shared evidence shows under both labels. Without this bar, a dependency could explain away the very agreement that
+# reveals the label.
+_MIN_CORRELATION = 0.4
+
 
 def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
     return (ballots[:, None] >> np.arange(voters) & 1).astype(np.uint8)
@@ -24,17 +28,22 @@ def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return counts.transpose(2, 3, 0, 1) + _SMOOTHING
 
 
-def _strongest_tree(counts: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of greatest mutual information given the label; the root's is itself."""
+def _correlations(counts: np.ndarray) -> np.ndarray:
+    return np.linalg.det(counts) / np.sqrt(counts.sum(axis=3).prod(axis=3) * counts.sum(axis=4).prod(axis=3))
+
+
+def _dependencies(counts: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the spanning tree of greatest mutual information, or itself if that link is weak."""
     joint = counts / counts.sum(axis=(3, 4), keepdims=True)
     independent = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True)
     information = (counts * np.log(joint / independent)).sum(axis=(0, 3, 4))
     parents = np.zeros(len(information), np.int64)
     joined = np.arange(len(information)) == 0
+    is_strong = _correlations(counts).min(axis=0) >= _MIN_CORRELATION
     while not joined.all():
         open_edges = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, child = np.unravel_index(open_edges.argmax(), open_edges.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if is_strong[parent, child] else child, True
     return parents
 
 
@@ -55,7 +64,7 @@ class LabelModel(NamedTuple):
         for _ in range(_ITERATIONS):
             weights = [negative + unlabelled * (1 - belief), positive + unlabelled * belief]
             counts = np.array([_pair_counts(votes, of_label) for of_label in weights])
-            model = cls((weights[1].sum() + 1) / (np.sum(weights) + 10), _strongest_tree(counts), counts)
+            model = cls((weights[1].sum() + 1) / (np.sum(weights) + 10), _dependencies(counts), counts)
             belief = model.posterior(ballots)
         return model
 
@@ -63,7 +72,8 @@ class LabelModel(NamedTuple):
         """The probability of a vote, indexed by label, voter, that vote and the parent's."""
         voter = np.arange(len(self.parents))
         with_parent = self.counts[:, voter, self.parents]
-        with_parent[:, 0] = with_parent[:, 0].sum(axis=2, keepdims=True)
+        roots = self.parents == voter
+        with_parent[:, roots] = with_parent[:, roots].sum(axis=3, keepdims=True)
         return with_parent / with_parent.sum(axis=2, keepdims=True)
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:
@@ -80,5 +90,4 @@ class LabelModel(NamedTuple):
 
     def correlations(self) -> np.ndarray:
         """The correlation of every two voters among the documents of each label."""
-        margins = self.counts.sum(axis=3).prod(axis=3) * self.counts.sum(axis=4).prod(axis=3)
-        return np.linalg.det(self.counts) / np.sqrt(margins)
+        return _correlations(self.counts)

@@ -4,7 +4,7 @@
 2. Every document is put to the vote. Only the count of each distinct ballot leaves the executors, and from these
    the label model estimates how accurate and how correlated the voters are.
 3. Its posterior labels a sample of the corpus. The terms that go with those soft labels are the features of a
-   logistic regression, which so reaches beyond what any voter knew.
+   logistic regression. It also sees each example with the voters' own terms hidden, and so learns beyond them.
 """
 
 from collections.abc import Sequence
@@ -45,6 +45,16 @@ class _Design:
         self.rows, self.row = len(features), features.value_parent_indices().to_numpy()
         self.term, self.value = (field.to_numpy() for field in features.flatten().flatten())
 
+    def add_masked(self, hidden: np.ndarray) -> np.ndarray:
+        """Append copies without the ``hidden`` terms of the rows that also have others, and return those rows."""
+        shown = ~hidden[self.term]
+        copied = np.intersect1d(self.row[shown], self.row[~shown])
+        again = shown & np.isin(self.row, copied)
+        self.row = np.append(self.row, self.rows + np.searchsorted(copied, self.row[again]))
+        self.term, self.value = np.append(self.term, self.term[again]), np.append(self.value, self.value[again])
+        self.rows += len(copied)
+        return copied
+
     def predict(self, weights: np.ndarray) -> np.ndarray:
         margin = np.bincount(self.row, self.value * (weights[self.term] + weights[-2]), self.rows) + weights[-1]
         return np.exp(-np.logaddexp(0, -margin))
@@ -130,5 +140,7 @@ def train_toxicity_model(
     vocabulary = vocabulary_of([*voters, *mined_voters(telling_terms(taught, max_terms))])
     features = map_texts(partial(_features, vocabulary), "array<struct<term: int, value: float>>")
     rows = taught.select(F.xxhash64("text").alias("draw"), "label", features.alias("features")).toArrow().sort_by("draw")
-    weights = _Design(rows["features"].combine_chunks()).fit(rows["label"].to_numpy(), len(vocabulary))
+    design, soft_labels = _Design(rows["features"].combine_chunks()), rows["label"].to_numpy()
+    copied = design.add_masked(np.isin(vocabulary, vocabulary_of(voters)))
+    weights = design.fit(np.append(soft_labels, soft_labels[copied]), len(vocabulary))
     return ToxicityModel(voters, label_model, vocabulary, weights)
