@@ -56,3 +56,12 @@ def repetitive_rows(seed: int) -> list[tuple]:
     ids = draw.sample(range(-500, 500), len(texts))
     rows = list(zip(ids, texts))
     return [*rows, rows[3], (ids[4], texts[5]), (None, texts[6]), (None, passages[0] * 2), (2**62, texts[7])]
+
+
+def least_reachable(links) -> dict:
+    """For every linked id, the least id of its connected component."""
+    components = {}
+    for one, other in links:
+        united = components.get(one, {one}) | components.get(other, {other})
+        components.update(dict.fromkeys(united, united))
+    return {member: min(component) for member, component in components.items()}
