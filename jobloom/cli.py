@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobloom.jobs.board import refresh_board_master
 from jobloom.jobs.cycle import run_cycle
 from jobloom.jobs.master import MASTER
 from jobloom.operators import boards
@@ -16,7 +17,6 @@ from jobloom.operators.taxonomy import Taxonomy
 from jobloom.plans.catalog import named_queries
 from jobloom.portals import PORTAL_NAMES, select_portals
 from jobloom.session import create_session
-from jobloom.sources.master_csv import read_master_files, well_formed
 from jobloom.sources.tables import read_delivered_feed
 from jobloom.sources.warehouse import Warehouse
 from jobloom.streaming import arrivals, live, pages
@@ -44,10 +44,13 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _cycle(spark: SparkSession, options: argparse.Namespace) -> int:
-    feed = read_delivered_feed(spark, options.data, select_portals(options.portal))
+    portals = select_portals(options.portal)
+    feed = read_delivered_feed(spark, options.data, portals)
     warehouse = Warehouse(spark, options.warehouse, options.data)
-    report = run_cycle(warehouse, feed, Taxonomy.read(spark, options.data), options.portal)
+    report = run_cycle(warehouse, feed, Taxonomy.read(spark, options.data), portals)
     report.read().show()
+    for table, reason in report.notes["passed_over"].items():
+        print(f"Passed over: {table}: {reason}")
     for step, reason in report.notes["failures"].items():
         print(f"Failed: {step}: {reason}")
     return 1 if report.notes["failures"] else 0
@@ -71,10 +74,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _board(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.csv:
-        master = well_formed(read_master_files(spark, options.csv))
-    else:
-        master = Warehouse(spark, options.warehouse).table(MASTER).read()
+    if not (options.csv or options.warehouse):
+        raise SystemExit("A board needs --warehouse, --csv or both")
+    warehouse = Warehouse(spark, options.warehouse)
+    master = refresh_board_master(warehouse, options.csv).rows if options.csv else warehouse.table(MASTER).read()
+    if options.board == "sources":
+        return _deliver(boards.jobs_by_source(master), options)
     if options.board == "highlights":
         range_days = None if options.range == "all" else int(options.range)
         return _deliver(boards.highlights(master, range_days, options.counting), options)
@@ -111,10 +116,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
 
 
 def _add_board_options(board: argparse.ArgumentParser) -> None:
-    board.add_argument("board", choices=("highlights", "timeseries", "overview"))
-    master = board.add_mutually_exclusive_group(required=True)
-    master.add_argument("--warehouse", help="read the master that is published in this folder")
-    master.add_argument("--csv", metavar="PATH", help="read the master from a CSV file or a folder of them")
+    board.add_argument("board", choices=("highlights", "timeseries", "overview", "sources"))
+    board.add_argument("--warehouse", help="where the master is published or, with --csv, the last good file is kept")
+    board.add_argument("--csv", metavar="PATH", help="read the master from a CSV file or a folder of its parts")
     board.add_argument("--range", default="30", choices=("7", "30", "90", "all"), help="highlights: days")
     board.add_argument("--counting", default="unique", choices=boards.COUNTING_MODES, help="highlights: what to count")
     board.add_argument("--where", nargs="+", action="append", default=[], metavar=("COLUMN", "VALUE"))

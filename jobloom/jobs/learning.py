@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import clean
-from jobloom.operators.columns import conform
-from jobloom.operators.learning import DomainModel
+from jobloom.operators.learning import MAX_EXAMPLES, predict_domains, train_domain_model
 from jobloom.sources.scratch import checkpoint
 from jobloom.sources.snapshots import Version
 from jobloom.sources.warehouse import Warehouse
@@ -18,10 +17,11 @@ log = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def publish_predicted_domains(warehouse: Warehouse, postings: DataFrame) -> Version:
+def publish_predicted_domains(warehouse: Warehouse, postings: DataFrame, max_examples: int = MAX_EXAMPLES) -> Version:
     """Publish a model of the stored domains with its prediction for every posting.
 
-    Predictions come from the saved model, reloaded. The version's ``accuracy`` note is that on the test rows.
+    The model learns from at most ``max_examples`` of the training rows. Predictions come from the saved model,
+    reloaded. The version's ``accuracy`` note is that on the test rows.
     """
     stored, split = F.col("stored_domain"), F.col("split")
     assignment = (
@@ -34,11 +34,8 @@ def publish_predicted_domains(warehouse: Warehouse, postings: DataFrame) -> Vers
     )
 
     draft = warehouse.table("predicted_domains").draft()
-    if model := DomainModel.train(examples.where(split == "train"), "stored_domain"):
-        model.save(draft.folder / "model")
-        predictions = DomainModel.load(draft.folder / "model").predict(examples)
-    else:
-        predictions = conform(examples, "predicted_domain string, confidence double")
+    draft.write(train_domain_model(examples.where(split == "train"), "stored_domain", max_examples), "model")
+    predictions = predict_domains(examples, warehouse.spark.read.parquet((draft.folder / "model").path))
 
     scored = Observation()
     is_right = (F.col("predicted_domain") == stored).cast("int")

@@ -160,3 +160,12 @@ def overview(
     views = {OVERALL: F.lit(OVERALL), "compare": F.when(compared.isin(list(chosen)), compared)}
     points = rows.select(stacked(views, "view", "series"), "day").dropna(subset="series")
     return points.groupBy("view", "series", "day").agg(F.count("*").alias("jobs"))
+
+
+def jobs_by_source(master: DataFrame) -> DataFrame:
+    """Postings per day and source beside the ``total_rows`` that are dated; rows are counted if none has a key."""
+    days = dated(master).groupBy("day", clean("source").alias("source"))
+    counts = checkpoint(days.agg(F.count("*").alias("rows"), F.count_distinct(clean("global_key")).alias("keys")))
+    total_rows, most_keys = counts.agg(F.sum("rows"), F.max("keys")).first()
+    figures = [F.col("keys" if most_keys else "rows").alias("jobs"), F.lit(total_rows).cast("long").alias("total_rows")]
+    return counts.dropna(subset="source").select("day", "source", *figures)

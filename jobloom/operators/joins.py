@@ -31,6 +31,17 @@ def unseen(candidates: DataFrame, known: DataFrame, keys: list[str]) -> DataFram
     return candidates.join(sift(known.select(keys), candidates.select(keys)).distinct(), keys, "left_anti")
 
 
+def without_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once, where rows with equal keys are copies and most have none.
+
+    A narrow scan finds the repeated keys. If they can be broadcast, only their rows are shuffled.
+    """
+    repeated = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
+    if (size := measure(repeated)) > MAX_BROADCAST_BYTES:
+        return rows.distinct()
+    return sift(rows, repeated, "left_anti", size).union(sift(rows, repeated, "left_semi", size).distinct())
+
+
 def with_summary(members: DataFrame, summary: DataFrame, group: list[str] | str) -> DataFrame:
     """Join members to their group's row of ``summary``; groups without one are left out.
 

@@ -1,74 +1,78 @@
 """Learning the first domain level from labelled postings, with multinomial naive Bayes on hashed words.
 
-Training is one aggregation over the data, and predicting is a projection.
+Training is one aggregation, and predicting is a projection. The model is a sparse table of counts: it grows with the
+words of its examples, not with their labels, so a label column full of junk changes neither its form nor its bound.
 """
 
-from dataclasses import dataclass
-
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import clean
-from jobloom.functions.values import constant
-from jobloom.sources.files import Location
-from jobloom.sources.tables import lookup_rows
 
-# The model has a weight per label and feature. Features shrink if there are many labels, so that it stays
-# within 32 MiB and can be sent to every task.
-MAX_FEATURES = 1 << 14
-MAX_WEIGHTS = 1 << 22
+# Words are hashed to this many features.
+FEATURES = 1 << 14
+
+# The model travels with the job, and is bounded by learning from at most this many labelled postings.
+MAX_EXAMPLES = 50_000
 
 # A word counts once per field. The title says most about the domain, so its words count this many times.
 TITLE_WEIGHT = 3
 SMOOTHING = 0.1
 
+# Every example also counts once for this feature, which gives the labels' prior.
+_EXAMPLE = FEATURES
+_SCORES_AT_ONCE = 1 << 14
+
 
 def _words(name: str) -> Column:
     text = F.lower(F.coalesce(clean(name), F.lit("")))
     return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}+#]+"), 0))
 
 
-def _with_features(postings: DataFrame, size: int) -> DataFrame:
+def _features() -> Column:
     title = F.flatten(F.array_repeat(_words("title"), TITLE_WEIGHT))
-    words = postings.withColumn("words", F.concat(title, *map(_words, ("skills", "industry", "description"))))
-    return HashingTF(inputCol="words", outputCol="features", numFeatures=size).transform(words)
-
-
-@dataclass(frozen=True)
-class DomainModel:
-    """A trained classifier and the label of each of its classes."""
-
-    classifier: NaiveBayesModel
-    labels: list[str]
-
-    @classmethod
-    def train(cls, examples: DataFrame, label: str) -> "DomainModel | None":
-        """Learn the ``label`` column from title, skills, industry and description; ``None`` without examples."""
-        labels = [row[label] for row in lookup_rows(examples.select(label).distinct(), label)]
-        if not labels:
-            return None
-        index = F.array_position(constant(labels, "array<string>"), F.col(label)) - 1
-        features = _with_features(examples, min(MAX_FEATURES, MAX_WEIGHTS // len(labels)))
-        return cls(NaiveBayes(smoothing=SMOOTHING).fit(features.select("features", index.alias("label"))), labels)
-
-    @classmethod
-    def load(cls, folder: Location) -> "DomainModel":
-        """The model that ``save`` left in the folder."""
-        return cls(NaiveBayesModel.load((folder / "classifier").path), (folder / "labels.json").read_json()["labels"])
-
-    def save(self, folder: Location) -> None:
-        """Write the classifier and its labels into a new folder."""
-        self.classifier.save((folder / "classifier").path)
-        (folder / "labels.json").write_json({"labels": self.labels})
-
-    def predict(self, postings: DataFrame) -> DataFrame:
-        """Add ``predicted_domain`` and the model's ``confidence`` in it."""
-        scored = self.classifier.transform(_with_features(postings, self.classifier.numFeatures))
-        return scored.select(
-            *postings.columns,
-            constant(self.labels, "array<string>")[F.col("prediction").cast("int")].alias("predicted_domain"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+    words = F.concat(title, *map(_words, ("skills", "industry", "description")))
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(FEATURES)))
+
+
+def train_domain_model(examples: DataFrame, label: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
+    """Count each ``feature`` of title, skills, industry and description per ``label``.
+
+    Of more than ``max_examples`` postings, that many are chosen by the hash of their ``global_key``.
+    """
+    draw = F.xxhash64("global_key")
+    last_draw = examples.select(draw.alias("draw")).orderBy("draw").limit(max_examples).agg(F.max("draw")).scalar()
+    features = F.explode(F.array_append(_features(), _EXAMPLE)).alias("feature")
+    chosen = examples.where(draw <= last_draw).select(F.col(label).alias("label"), features)
+    return chosen.groupBy("label", "feature").count()
+
+
+def predict_domains(postings: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``predicted_domain`` and the model's ``confidence`` in it; both are null if it had no examples."""
+    counts = model.toArrow().sort_by([("feature", "descending"), ("label", "ascending")])
+    if not len(counts):
+        return postings.withColumns({"predicted_domain": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+    encoded = counts["label"].combine_chunks().dictionary_encode()
+    names, labels = encoded.dictionary, len(encoded.dictionary)
+    priors = np.log(counts["count"].to_numpy()[:labels])
+    label, feature, count = (one.to_numpy()[labels:][::-1] for one in (encoded.indices, counts["feature"], counts["count"]))
+    unseen = np.log(SMOOTHING / (np.bincount(label, count, labels) + SMOOTHING * FEATURES))
+    gain, first = np.log1p(count / SMOOTHING), np.searchsorted(feature, np.arange(FEATURES + 1))
+
+    def judge(rows):
+        words, row = rows.flatten().to_numpy(), rows.value_parent_indices().to_numpy()
+        sizes = first[words + 1] - first[words]
+        entry = np.repeat(first[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        gains = np.bincount(np.repeat(row, sizes) * labels + label[entry], gain[entry], len(rows) * labels)
+        scores = gains.reshape(-1, labels) + np.outer(rows.value_lengths(), unseen) + priors
+        confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        return pa.StructArray.from_arrays([names.take(scores.argmax(axis=1)), confidence], ["predicted_domain", "confidence"])
+
+    @F.arrow_udf("struct<predicted_domain: string, confidence: double>")
+    def predict(batch: pa.Array) -> pa.Array:
+        step = max(_SCORES_AT_ONCE // labels, 1)
+        return pa.concat_arrays([judge(batch.slice(start, step)) for start in range(0, len(batch), step)])
+
+    return postings.withColumn("_verdict", predict(_features())).select(*postings.columns, "_verdict.*")

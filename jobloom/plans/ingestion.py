@@ -10,6 +10,7 @@ from jobloom.functions.identity import portal_key
 from jobloom.jobs.cycle import run_cycle
 from jobloom.jobs.exports import export_lines
 from jobloom.jobs.ingest import ingest_feed, read_ingested
+from jobloom.jobs.master import MASTER
 from jobloom.operators.cleaning import tidy_feed
 from jobloom.operators.columns import union_all
 from jobloom.operators.deliveries import compare_keys, feed_faults, latest_keys
@@ -26,8 +27,12 @@ CHANGING_COLUMNS = ("title", "posted_date", "num_applicants", "work_mode", "comp
 
 def collection_cycle(spark: SparkSession, data_dir: str, out_dir: str | None = None, portal: str = "all") -> DataFrame:
     """Run one full cycle over the feed, and report what it did to each portal's table and to the master."""
-    feed = read_delivered_feed(spark, data_dir, select_portals(portal))
-    return run_cycle(Warehouse(spark, out_dir, data_dir), feed, Taxonomy.read(spark, data_dir), portal).read()
+    portals = select_portals(portal)
+    feed = read_delivered_feed(spark, data_dir, portals)
+    report = run_cycle(Warehouse(spark, out_dir, data_dir), feed, Taxonomy.read(spark, data_dir), portals).read()
+    counts = ("rows_before", "rows_in", "rows_rejected", "keys_inserted", "rows_after", "rows_backfilled")
+    of_portals = F.when(F.col("dataset") != MASTER, F.col("core_sparsity"))
+    return report.select("dataset", *counts, of_portals.alias("core_sparsity"))
 
 
 def _upserted(warehouse: Warehouse, portals: Sequence[Portal]) -> DataFrame:
@@ -66,7 +71,7 @@ def upsert_overwrite(
 
 def clean_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the feed as a typed, tidy table without repeated deliveries."""
-    tidy = tidy_feed(read_feed(spark, data_dir))
+    tidy = tidy_feed(read_feed(spark, data_dir, heavy=True))
     return Warehouse(spark, out_dir).table("clean_feed").publish(tidy).read()
 
 

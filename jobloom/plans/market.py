@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.functions.placeholders import clean
-from jobloom.operators import market, sketches
+from jobloom.operators import market, sketches, vacancies
 from jobloom.operators.history import lifetimes
 from jobloom.operators.series import keyword_gains
 from jobloom.operators.sightings import dated_sightings, latest_time
@@ -46,6 +46,16 @@ def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifetimes(_sightings(spark, data_dir), latest_time(read_feed(spark, data_dir)))
 
 
+def open_postings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock of vacancies per day and domain: how many are open, how many came and went, and their mean age."""
+    return vacancies.open_stock(_sightings(spark, data_dir, "domain_l1"))
+
+
+def publication_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each posting was published, by the portals' dates and ages, and how late the collectors found it."""
+    return vacancies.publication_lags(_sightings(spark, data_dir, "posted_date"))
+
+
 def approx_daily_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated postings and employers per day and source, for dashboards that refresh often."""
     return sketches.estimate_daily(_sightings(spark, data_dir, "company"))

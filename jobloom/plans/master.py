@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.identity import global_key, global_key_kind, source_name
+from jobloom.functions.placeholders import cleaned
 from jobloom.jobs.exports import export_json
-from jobloom.jobs.master import MASTER, merge_into_master, publish_master
+from jobloom.jobs.master import ACTIONS, merge_into_master, publish_master
 from jobloom.operators.cleaning import clean_posting_columns, type_master_records
 from jobloom.operators.history import changed_fields
 from jobloom.operators.linking import cluster_postings, listed_on_several_portals
-from jobloom.operators.master import as_master_rows, duplicate_report
-from jobloom.operators.sightings import current_postings, newest_stored, unite_portals
+from jobloom.operators.master import duplicate_report
+from jobloom.operators.sightings import current_postings, unite_portals
 from jobloom.operators.taxonomy import Taxonomy
 from jobloom.schema import MASTER_COLUMNS, MASTER_CSV_COLUMNS
 from jobloom.sources.master_csv import MALFORMED, parse_records, read_master_files
 from jobloom.sources.snapshots import Snapshots
-from jobloom.sources.tables import read_current_postings, read_feed, read_table
+from jobloom.sources.tables import read_current_postings, read_feed, read_table, table_location
 from jobloom.sources.warehouse import Warehouse, read_stored
 
 WATCHED_FIELDS = ("title", "company", "location", "work_mode", "compensation")
@@ -59,15 +60,15 @@ def build_master(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def refresh_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed into the published master, first made of the stored tables if there is none."""
-    warehouse = Warehouse(spark, out_dir, data_dir)
-    if not warehouse.table(MASTER).latest():
-        stored = newest_stored(unite_portals(warehouse.read_portals()))
-        warehouse.table(MASTER).publish(as_master_rows(stored).select(*MASTER_COLUMNS))
-    merged = merge_into_master(warehouse, read_feed(spark, data_dir)).read()
-    return merged.select(
-        "global_key", "action", "title", "company", "location", "compensation", "scraped_at", "previous_scraped_at"
-    )
+    """Merge the feed into the published master, first made of the stored tables if there is none.
+
+    Returns what happened to each key. Without the keyword tables, unlabelled rows get the taxonomy's defaults.
+    """
+    has_taxonomy = table_location(spark, data_dir, "role_terms").exists()
+    taxonomy = Taxonomy.read(spark, data_dir) if has_taxonomy else Taxonomy([])
+    merged = merge_into_master(Warehouse(spark, out_dir, data_dir), read_feed(spark, data_dir), taxonomy)
+    shown = ["action", *cleaned("title", "company", "location", "compensation"), "scraped_at", "previous_scraped_at"]
+    return merged.read().join(merged.read(ACTIONS), "global_key").select("global_key", *shown)
 
 
 def load_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,7 +83,7 @@ def load_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return draft.commit().read().select("record_no", "status", *MASTER_CSV_COLUMNS, "day")
 
 
-def reload_master_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def reload_published_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the master, and read its CSV files back as a dashboard outside the warehouse gets them."""
     master = publish_master(Warehouse(spark, out_dir, data_dir), Taxonomy.read(spark, data_dir))
     records = type_master_records(read_master_files(spark, master.location("csv").path))

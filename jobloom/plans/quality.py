@@ -19,7 +19,7 @@ def _master_if_present(spark: SparkSession, data_dir: str) -> DataFrame | None:
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the completeness report on the portal tables and the master CSV, and return its summary."""
     report = publish_quality_report(Warehouse(spark, out_dir, data_dir), _master_if_present(spark, data_dir))
-    return report.read("summary")
+    return report.read("summary").drop("it_rows")
 
 
 def missing_by_column(spark: SparkSession, data_dir: str) -> DataFrame:

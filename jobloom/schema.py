@@ -25,6 +25,9 @@ POSTING_COLUMNS = ("job_id", *DETAIL_COLUMNS, *TAXONOMY_COLUMNS, "job_url", "sou
 MASTER_COLUMNS = ("global_key", "source", "job_id", "job_url", *DETAIL_COLUMNS, *TAXONOMY_COLUMNS, "scraped_at")
 MASTER_CSV_COLUMNS = (*MASTER_COLUMNS, "master_built_at")
 
+# What the feed says about a row's delivery rather than about the posting.
+DELIVERY_COLUMNS = ("feed_id", "cycle_id", "portal", "landed_at")
+
 # Posting columns that stay plain text: source, confidence and time each have a rule of their own.
 TEXT_COLUMNS = ("job_id", *DETAIL_COLUMNS, *LABEL_COLUMNS, "job_url")
 

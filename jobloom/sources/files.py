@@ -34,14 +34,31 @@ class Location:
         system, path = self._resolve()
         return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
-    def data_files(self) -> Iterator["Location"]:
-        """The files at or below this path that Spark would read, listed lazily."""
+    def uri(self) -> str:
+        """The path in full, with its scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
+    def file_sizes(self) -> Iterator[tuple[str, int]]:
+        """The files at or below this path that Spark would read, by relative name, a folder at a time."""
         system, path = self._resolve()
-        files = system.listFiles(path, True)
-        while files.hasNext():
-            file = Location(self.spark, files.next().getPath().toString())
-            if not file.name.startswith(("_", ".")):
-                yield file
+        if not system.exists(path):
+            return
+        if (own := system.getFileStatus(path)).isFile():
+            yield "", own.getLen()
+            return
+        for status in system.listStatus(path):
+            name = status.getPath().getName()
+            if name.startswith(("_", ".")):
+                continue
+            if status.isFile():
+                yield name, status.getLen()
+            else:
+                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).file_sizes())
+
+    def data_files(self) -> Iterator["Location"]:
+        """The files at or below this path that Spark would read."""
+        return (self / name for name, _ in self.file_sizes())
 
     def row_groups(self) -> int:
         """The row groups of this Parquet file; none if its footer is unreadable, which a scan will then report."""
@@ -55,11 +72,6 @@ class Location:
         finally:
             reader.close()
 
-    def size(self) -> int:
-        """The total bytes below this path; 0 if it does not exist."""
-        system, path = self._resolve()
-        return system.getContentSummary(path).getLength() if system.exists(path) else 0
-
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

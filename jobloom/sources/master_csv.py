@@ -1,11 +1,16 @@
 """The master as CSV: the dialect it is published in, and readers that isolate broken records."""
 
+import csv
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import column
-from jobloom.operators.columns import drop_duplicate_columns, ensure_columns, evaluate_once
+from jobloom.operators.columns import ensure_columns, evaluate_once
 from jobloom.schema import MASTER_CSV_COLUMNS, string_fields
+from jobloom.sources.csv_records import QUOTED_FIELD, STRICT_FIELD, cut_records, first_line
+from jobloom.sources.files import Location
 from jobloom.sources.tables import read_table
 
 ISO_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -15,40 +20,46 @@ CSV_FILES = {"header": "true", "multiLine": "true", **RFC_4180, **ISO_INSTANTS}
 # The shapes of a record.
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
 
-# Spark's parser forgives an unclosed quote, so a record's shape is checked before it is parsed.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
-_WELL_FORMED = rf"\A{_FIELD}(?:,{_FIELD}){{{len(MASTER_CSV_COLUMNS) - 1}}}\z"
-_HEADER = r'\A(?:global_key|"global_key")(?:,|\z)'
+# Where records come one by one, a quote inside an unquoted field does no harm.
+_TOLERANT_FIELD = rf'(?:{QUOTED_FIELD}|(?!")[^,]*+)'
+
 
+def parse_records(records: DataFrame, names: Sequence[str] = MASTER_CSV_COLUMNS, strict: bool = False) -> DataFrame:
+    """Add each ``record``'s ``shape`` (header, malformed or data) and, for data, its fields as raw strings.
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """Add each ``record``'s ``shape`` (header, malformed or data) and, for data, its fields as raw strings."""
-    record = F.col("record")
-    shape = F.when(record.rlike(_HEADER), HEADER).when(record.rlike(_WELL_FORMED), DATA).otherwise(MALFORMED)
-    fields = F.from_csv(F.when(F.col("shape") == DATA, record), string_fields(*MASTER_CSV_COLUMNS), RFC_4180)
-    parsed = evaluate_once(evaluate_once(records, "shape", shape), "fields", fields)
-    return parsed.select(*records.columns, "shape", "fields.*")
+    Spark's parser forgives an unclosed quote, so the shape is checked first. Of equally named fields the first counts.
+    """
+    record, field = F.col("record"), STRICT_FIELD if strict else _TOLERANT_FIELD
+    is_header = record.rlike(rf'\A("?){re.escape(names[0])}\1(?:,|\z)')
+    is_data = record.rlike(rf"\A{field}(?:,{field}){{{len(names) - 1}}}\z")
+    shape = F.when(is_header, HEADER).when(is_data, DATA).otherwise(MALFORMED)
+    places = [f"_c{place}" for place in range(len(names))]
+    fields = F.from_csv(F.when(F.col("shape") == DATA, record), string_fields(*places), RFC_4180)
+    columns = {name: F.col(name) for name in (*records.columns, "shape")}
+    for name, place in zip(names, places):
+        columns.setdefault(name.lower() or place, F.col("fields")[place].alias(name or place))
+    return evaluate_once(evaluate_once(records, "shape", shape), "fields", fields).select(*columns.values())
 
 
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """Any CSV file in this dialect, with every column as text. Of equally named columns the first is kept."""
-    table = spark.read.options(**CSV_FILES).csv(path)
-    # Spark numbers repeated names, so the header is read as it was written.
-    header = spark.read.options(**CSV_FILES).csv(path, header=False).first() or ()
-    return drop_duplicate_columns(table.toDF(*(written or given for written, given in zip(header, table.columns))))
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of a CSV file, or of a folder of them; none if that line is empty or absent."""
+    return next(csv.reader([first_line(Location(spark, path))]))
 
 
-def read_master_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file, or of a folder of them, with their ``shape`` and their fields as raw strings.
+def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file, or of a folder of its parts, as ``parse_records`` gives them by the header's names.
 
-    The header names the fields, so their order is free, extra ones are kept and absent ones are null. A record with
-    too few or too many fields is malformed, and has its text in ``record``.
+    ``record_no`` is the line on which a record starts, and only a malformed one keeps its text in ``record``. An
+    unclosed quote costs one line, quoted line breaks survive, and a large file is read by many tasks.
     """
-    reader = spark.read.options(**CSV_FILES)
-    names = reader.csv(path).columns or MASTER_CSV_COLUMNS
-    rows = reader.csv(path, string_fields(*names, "record"), columnNameOfCorruptRecord="record", enforceSchema=False)
-    shape = F.when(column(names[0]) == names[0], HEADER).when(F.col("record").isNull(), DATA).otherwise(MALFORMED)
-    return ensure_columns(evaluate_once(rows, "shape", shape), MASTER_CSV_COLUMNS)
+    names = read_header(spark, path) or MASTER_CSV_COLUMNS
+    records = parse_records(cut_records(spark, path, len(names)), names, strict=True)
+    return records.withColumn("record", F.when(F.col("shape") == MALFORMED, F.col("record")))
+
+
+def read_master_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a master CSV. Its fields may come in any order; extra ones are kept and absent ones are null."""
+    return ensure_columns(read_csv_records(spark, path), MASTER_CSV_COLUMNS)
 
 
 def well_formed(records: DataFrame) -> DataFrame:

@@ -7,28 +7,26 @@ Every publication goes to a folder of its own, and counts only once its manifest
     master/v000007-3fa9c2d1/_MANIFEST
 
 No data file is ever moved or overwritten, so publishing costs the same on an object store as on HDFS and never
-disturbs a reader of an earlier version. A small change to a large table can be published as a patch: a version
-that holds only the new rows and the keys that they replace in an earlier, whole version.
+disturbs a reader of an earlier version. The manifest lists the data files, and no other file in the folder counts.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.types import StructType
 
 from jobloom.operators.columns import union_all
-from jobloom.operators.joins import measure, sift
 from jobloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 TABLE = "table"
-PATCH, REPLACED = "patch", "replaced"
 MANIFEST = "_MANIFEST"
 SET_ASIDE = "_SET_ASIDE"
 _VERSION_FOLDER = re.compile(r"v([0-9]+)-[0-9a-f]+")
@@ -46,32 +44,33 @@ class Version:
     number: int
     parts: dict[str, dict]
     notes: dict
-    base: "Version | None" = None
 
     def location(self, part: str = TABLE) -> Location:
         """The folder of one part's files."""
         return self.folder / part
 
-    def read(self, part: str = TABLE) -> DataFrame:
-        """One part, with the schema and options it was written with."""
-        if part == TABLE and self.base:
-            return union_all([self._sift_replaced(self.base.read(), "left_anti"), self.read(PATCH)])
-        entry = self.parts[part]
-        reader = self.folder.spark.read.schema(StructType.fromJson(entry["schema"])).options(**entry["options"])
-        return reader.load(self.location(part).path, entry["format"])
+    def files(self, part: str = TABLE) -> list[str]:
+        """The paths of one part's data files."""
+        return [f"{self.location(part)}/{name}" for name in self.parts[part]["files"]]
 
-    def changes_since(self, earlier: "Version") -> DataFrame | None:
-        """The rows that may differ from an earlier version, in their old and new form; ``None`` if any may."""
-        if self.base is None or self.base.folder.name != (earlier.base or earlier).folder.name:
-            return None
-        return union_all([self._sift_replaced(earlier.read(), "left_semi"), self.read(PATCH)])
+    def reader(self, part: str = TABLE) -> DataFrameReader:
+        """A reader with the format, schema and options that a part was written with."""
+        entry = self.parts[part]
+        reader = self.folder.spark.read.format(entry["format"]).options(**entry["options"])
+        return reader.schema(StructType.fromJson(entry["schema"]))
 
-    def is_intact(self) -> bool:
-        """Whether no file has been lost or cut short since the commit."""
-        return all(self.location(part).size() == entry["bytes"] for part, entry in self.parts.items())
+    def read(self, part: str = TABLE) -> DataFrame:
+        """One part."""
+        return self.reader(part).load(self.files(part), basePath=self.location(part).path)
 
-    def _sift_replaced(self, rows: DataFrame, how: str) -> DataFrame:
-        return sift(rows, self.read(REPLACED), how, self.notes["replaced_bytes"])
+    def damage(self) -> str | None:
+        """What is wrong, if a data file has been lost or cut short since the commit. This lists the files."""
+        for part, entry in self.parts.items():
+            present = dict(self.location(part).file_sizes())
+            for name, size in entry["files"].items():
+                if present.get(name) != size:
+                    return f"{part}/{name} " + ("has changed its size" if name in present else "is lost")
+        return None
 
 
 class Draft:
@@ -82,8 +81,6 @@ class Draft:
         self._owner = owner
         self._number = number
         self._parts: dict[str, dict] = {}
-        self._notes: dict = {}
-        self._base: Version | None = None
         self.folder.make_folder()
 
     def write(
@@ -96,29 +93,16 @@ class Draft:
             "format": file_format,
             "options": options,
             "schema": frame.schema.jsonValue(),
-            "bytes": target.size(),
+            "files": dict(sorted(target.file_sizes())),
         }
 
-    def write_patch(self, previous: Version, rows: DataFrame, replaced: DataFrame) -> None:
-        """Make the table that of ``previous`` with ``rows`` in place of those that have the ``replaced`` keys.
-
-        An earlier patch is taken over, so that readers never have more than one to apply.
-        """
-        if previous.base:
-            rows = union_all([sift(previous.read(PATCH), replaced, "left_anti"), rows])
-            replaced = previous.read(REPLACED).unionByName(replaced).distinct()
-        self.write(rows, PATCH)
-        self.write(replaced, REPLACED)
-        self._base = previous.base or previous
-        self._notes = {"depends_on": [self._base.folder.name], "replaced_bytes": measure(replaced)}
-
     def commit(self, **notes) -> Version:
         """Make all parts current at once."""
         if (self.folder / SET_ASIDE).exists():
             raise SupersededError(f"{self.folder} was set aside by a later writer")
-        manifest = {"number": self._number, "parts": self._parts, "notes": self._notes | notes}
+        manifest = {"number": self._number, "parts": self._parts, "notes": notes}
         (self.folder / MANIFEST).write_json(manifest)
-        version = Version(self.folder, **manifest, base=self._base)
+        version = Version(self.folder, **manifest)
         self._owner.committed(version)
         return version
 
@@ -127,62 +111,83 @@ class Snapshots:
     """The successive versions of one table, for one writer at a time and any number of readers.
 
     With ``keep``, only that many of the versions committed through this object stay on disk, along with those
-    that they name in a ``depends_on`` note. Versions of other runs are never removed.
+    that they name in a ``depends_on`` note. Versions of other runs are never removed. ``passed_over`` gathers the
+    committed versions that were found damaged, each with the reason, for the jobs to report.
     """
 
-    def __init__(self, folder: Location, keep: int | None = None):
+    def __init__(self, folder: Location, keep: int | None = None, passed_over: dict[str, str] | None = None):
         if keep is not None and keep < 2:
             raise ValueError("Keep at least two versions: readers may still be on the previous one")
         self.folder = folder
+        self.passed_over = {} if passed_over is None else passed_over
         self._keep = keep
         self._own: list[Version] = []
 
     def versions(self) -> Iterator[Version]:
-        """The complete and undamaged versions, newest first."""
+        """The committed versions, newest first. Only their manifests are read."""
         return filter(None, map(self.open, self._folder_names()))
 
     def latest(self) -> Version | None:
-        """The last good version, passing over newer ones that are unfinished or unreadable."""
+        """The newest committed version, without a look at its data files."""
         return next(self.versions(), None)
 
+    def last_good(self) -> Version | None:
+        """The newest version whose data files are all there, in their full size."""
+        for version in self.versions():
+            if not (damage := version.damage()):
+                return version
+            self.pass_over(version.folder, damage)
+        return None
+
+    def of_batch(self, batch: str | None) -> Version | None:
+        """The newest version if it is intact and came from this batch, so that a replay of it can be skipped."""
+        latest = self.latest() if batch else None
+        return latest if latest and latest.notes.get("batch") == batch and not latest.damage() else None
+
     def read(self, part: str = TABLE) -> DataFrame:
         """A part of the last good version."""
-        version = self.latest()
+        version = self.last_good()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}")
         return version.read(part)
 
-    def has_batch(self, batch: str | None) -> bool:
-        """Whether the last good version came from this batch, so that a replay of it can be skipped."""
-        latest = self.latest() if batch else None
-        return latest is not None and latest.notes.get("batch") == batch
+    def read_all(self, part: str = TABLE) -> DataFrame:
+        """A part of all versions together, for tables that get one for each delivery. Equal layouts share a scan."""
+        by_layout: dict[str, list[Version]] = {}
+        for version in self.versions():
+            by_layout.setdefault(json.dumps(version.parts[part] | {"files": None}), []).append(version)
+        return union_all(
+            alike[0].reader(part).load([path for version in alike for path in version.files(part)])
+            for alike in by_layout.values()
+        )
 
     def open(self, folder_name: str) -> Version | None:
-        """The version in the named folder, if it is good. A storage outage raises instead of hiding it."""
+        """The version in the named folder, if it is committed. A storage outage raises instead of hiding it."""
         folder = self.folder / folder_name
-        if not (folder / MANIFEST).exists() or (folder / SET_ASIDE).exists():
+        if folder.path in self.passed_over or not (folder / MANIFEST).exists() or (folder / SET_ASIDE).exists():
             return None
         try:
-            version = Version(folder, **(folder / MANIFEST).read_json())
-        except (ValueError, TypeError):
-            return None
-        except Py4JJavaError as error:
-            if "ChecksumException" not in str(error):
+            return Version(folder, **(folder / MANIFEST).read_json())
+        except (ValueError, TypeError, Py4JJavaError) as error:
+            if isinstance(error, Py4JJavaError) and "ChecksumException" not in str(error):
                 raise
+            self.pass_over(folder, "its manifest is unreadable")
             return None
-        if not version.is_intact():
-            return None
-        if PATCH not in version.parts:
-            return version
-        base = self.open(*version.notes["depends_on"])
-        return base and replace(version, base=base)
+
+    def pass_over(self, folder: Location, reason: str) -> None:
+        """Stop using a damaged version. The next writer sets it aside; a reader changes nothing."""
+        log.warning("Falling back from %s: %s", folder, reason)
+        self.passed_over[folder.path] = reason
 
     def draft(self) -> Draft:
-        """Start the next version, setting aside whatever is broken after the last good one."""
+        """Start the next version. Newer ones than the last in use are set aside, their files left for inspection."""
         for name in self._folder_names():
-            if last_good := self.open(name):
-                return Draft(self, last_good.number + 1)
-            self.set_aside(name, "unfinished or damaged")
+            if in_use := self.open(name):
+                return Draft(self, in_use.number + 1)
+            folder = self.folder / name
+            if not (folder / SET_ASIDE).exists():
+                log.warning("Setting aside %s", folder)
+                (folder / SET_ASIDE).write_json({"reason": self.passed_over.get(folder.path, "unfinished")})
         return Draft(self, 1)
 
     def publish(self, frame: DataFrame, file_format: str = "parquet", **notes) -> Version:
@@ -191,13 +196,6 @@ class Snapshots:
         draft.write(frame, file_format=file_format)
         return draft.commit(**notes)
 
-    def set_aside(self, folder_name: str, reason: str) -> None:
-        """Take a version out of use for good. Its files stay where they are for inspection."""
-        marker = self.folder / folder_name / SET_ASIDE
-        if not marker.exists():
-            log.warning("Setting aside %s: %s", self.folder / folder_name, reason)
-            marker.write_json({"reason": reason})
-
     def committed(self, version: Version) -> None:
         """Note a version that a draft of this object has committed, and expire those it outdates."""
         if self._keep is None:
@@ -212,3 +210,11 @@ class Snapshots:
     def _folder_names(self) -> list[str]:
         found = filter(None, map(_VERSION_FOLDER.fullmatch, self.folder.children()))
         return [match[0] for match in sorted(found, key=lambda match: int(match[1]), reverse=True)]
+
+
+class Quarantine(Snapshots):
+    """Rows set aside, in a version for each delivery."""
+
+    def read(self, part: str = TABLE) -> DataFrame:
+        """The rows of all deliveries."""
+        return self.read_all(part)

@@ -25,12 +25,11 @@ def spread(rows: DataFrame, table: Location, unique: Column | str | None = None)
     Rows are dealt by a ``unique`` column, or else by their place in the file. Neither can be skewed, and both give
     the same result when a task is run again.
     """
-    files = list(islice(table.data_files(), FEW_FILES + 1))
-    if len(files) > FEW_FILES:
+    sizes = dict(islice(table.file_sizes(), FEW_FILES + 1))
+    if len(sizes) > FEW_FILES:
         return rows
-    sizes = [file.size() for file in files]
-    scan_tasks = sum(min(file.row_groups(), math.ceil(size / MIN_SPLIT_BYTES)) for file, size in zip(files, sizes))
-    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes) // MIN_TASK_BYTES)
+    scan_tasks = sum(min((table / name).row_groups(), math.ceil(sizes[name] / MIN_SPLIT_BYTES)) for name in sizes)
+    wanted = min(rows.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // MIN_TASK_BYTES)
     if wanted <= 2 * scan_tasks:
         return rows
     return rows.repartition(wanted, rows.metadataColumn("_metadata").row_index if unique is None else unique)

@@ -17,7 +17,6 @@ MAX_LOOKUP_ROWS = 20_000
 _SIGNS_OF_DAMAGE = (
     "CANNOT_READ_FILE_FOOTER",
     "UNABLE_TO_INFER_SCHEMA",
-    "COLUMN_ALREADY_EXISTS",
     "is not a Parquet file",
     "ParquetDecodingException",
     "can not read class org.apache.parquet",
@@ -71,6 +70,11 @@ def is_damage(error: Exception) -> bool:
     return any(sign in report for sign in _SIGNS_OF_DAMAGE)
 
 
+def first_lines(error: Exception) -> str:
+    """What an error says, without its Java stack."""
+    return str(error).split("\n\tat ")[0]
+
+
 def scan(frame: DataFrame) -> None:
     """Decode every cell of a table, to bring out damage that its footers do not show."""
     frame.write.format("noop").mode("overwrite").save()

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,22 +12,35 @@ from jobloom.operators.columns import conform, literal_rows
 from jobloom.portals import PORTALS, Portal
 from jobloom.session import run_together
 from jobloom.sources.files import Location
-from jobloom.sources.master_csv import read_csv_table
-from jobloom.sources.scratch import new_folder
-from jobloom.sources.snapshots import Snapshots
-from jobloom.sources.tables import is_damage, scan
+from jobloom.sources.master_csv import DATA, MALFORMED, read_csv_records
+from jobloom.sources.parquet import read_parquet
+from jobloom.sources.scratch import checkpoint, new_folder
+from jobloom.sources.snapshots import Quarantine, Snapshots
+from jobloom.sources.tables import first_lines, is_damage, scan
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
+class PortalTable(NamedTuple):
+    """A portal's rows, and the notes that they were published with; a seed has none."""
+
+    rows: DataFrame
+    notes: dict
+
+    def row_count(self) -> int:
+        """The number of rows, counted only if the notes do not have it."""
+        return self.notes["rows"] if "rows" in self.notes else self.rows.count()
+
+
 class Warehouse:
     """Named, versioned tables under one root.
 
     Until a portal's table has been published here, it is read from ``stored_<portal>.parquet`` or ``.csv`` in
     ``seed_dir``, which is never written to. Without a ``root``, a new one is made in the session's shared folder.
     ``keep`` limits how many versions of each table a long run leaves behind; quarantines are always kept in full.
+    ``passed_over`` gathers the damaged versions and seeds that were met, each with the reason.
     """
 
     def __init__(
@@ -36,45 +49,58 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root or new_folder(spark, "warehouse"))
         self.seed_dir = seed_dir
+        self.passed_over: dict[str, str] = {}
         self._keep = keep
         self._tables: dict[str, Snapshots] = {}
 
     def table(self, name: str) -> Snapshots:
         """The versions of the named table; a name may hold slashes."""
-        return self._tables.setdefault(name, Snapshots(self.root / name, self._keep))
+        return self._tables.setdefault(name, Snapshots(self.root / name, self._keep, self.passed_over))
 
     def portal(self, portal: Portal) -> Snapshots:
         """The published versions of a portal's table."""
         return self.table(f"portals/{portal.name}")
 
-    def quarantine(self, name: str) -> Snapshots:
-        """Rows set aside, one version for each delivery."""
-        return Snapshots(self.root / "quarantine" / name)
+    def quarantine(self, name: str) -> Quarantine:
+        """The rows set aside under this name."""
+        return Quarantine(self.root / "quarantine" / name)
 
-    def read_portal(self, portal: Portal, verify: bool = False) -> DataFrame | None:
+    def open_portal(self, portal: Portal, verify: bool = False) -> PortalTable | None:
         """The portal's last readable table, or ``None`` if it has none.
 
-        Unreadable tables are set aside on the way. File sizes and footers are always checked; ``verify``
-        decodes every cell as well.
+        Unreadable tables are passed over. File sizes are always checked; ``verify`` decodes every cell as well.
         """
         snapshots = self.portal(portal)
-        for version in snapshots.versions():
-            table = _try_reading(version.read, verify, partial(snapshots.set_aside, version.folder.name))
-            if table is not None:
-                return table
+        while version := snapshots.last_good():
+            rows = _try_reading(version.read, verify, partial(snapshots.pass_over, version.folder))
+            if rows is not None:
+                return PortalTable(rows, version.notes)
         seed = self._find_seed(portal)
-        if seed is None:
-            return None
-        return _try_reading(partial(self._read_seed, seed), verify, partial(self._set_seed_aside, seed))
+        rows = seed and _try_reading(partial(self._read_seed, seed), verify, partial(self._set_seed_aside, seed))
+        return None if rows is None else PortalTable(rows, {})
 
-    def read_portals(self, verify: bool = False) -> dict[Portal, DataFrame]:
+    def open_portals(self, verify: bool = False) -> dict[Portal, PortalTable]:
         """The table of every portal that has a readable one."""
-        tables = run_together(self.spark, [partial(self.read_portal, portal, verify) for portal in PORTALS])
+        tables = run_together(self.spark, [partial(self.open_portal, portal, verify) for portal in PORTALS])
         for portal, table in zip(PORTALS, tables):
             if table is None:
                 log.warning("Skipping %s: it has no readable table", portal.name)
         return {portal: table for portal, table in zip(PORTALS, tables) if table is not None}
 
+    def read_portal(self, portal: Portal) -> DataFrame | None:
+        """The rows of ``open_portal``."""
+        table = self.open_portal(portal)
+        return table and table.rows
+
+    def read_portals(self) -> dict[Portal, DataFrame]:
+        """The rows of ``open_portals``."""
+        return {portal: table.rows for portal, table in self.open_portals().items()}
+
+    def passed_over_for(self, portal: Portal) -> dict[str, str]:
+        """The entries of ``passed_over`` that concern one portal."""
+        marks = (f"/portals/{portal.name}/", f"/stored_{portal.name}.")
+        return {path: reason for path, reason in dict(self.passed_over).items() if any(mark in path for mark in marks)}
+
     def _find_seed(self, portal: Portal) -> Location | None:
         if self.seed_dir is None:
             return None
@@ -83,15 +109,23 @@ class Warehouse:
 
     def _read_seed(self, seed: Location) -> DataFrame:
         """A seed table. One that does not number its rows is numbered in file order."""
-        if seed.name.endswith(".csv"):
-            table = read_csv_table(self.spark, seed.path)
-        else:
-            table = self.spark.read.parquet(seed.path)
+        table = self._read_csv_seed(seed) if seed.name.endswith(".csv") else read_parquet(seed)
         if "row_no" in table.columns:
             return conform(table, "row_no bigint")
         return table.select(F.monotonically_increasing_id().alias("row_no"), "*")
 
+    def _read_csv_seed(self, seed: Location) -> DataFrame:
+        """The well-formed records, numbered by their line. The others are quarantined once."""
+        records = checkpoint(read_csv_records(self.spark, seed.path))
+        malformed = records.where(F.col("shape") == MALFORMED).select("record_no", "record")
+        quarantine = self.quarantine(f"malformed/{seed.name}")
+        if not quarantine.latest() and not malformed.isEmpty():
+            log.warning("%s has malformed records; see %s", seed, quarantine.publish(malformed).folder)
+        rows = records.where(F.col("shape") == DATA).drop("record", "shape")
+        return rows.drop("record_no") if "row_no" in rows.columns else rows.withColumnRenamed("record_no", "row_no")
+
     def _set_seed_aside(self, seed: Location, reason: str) -> None:
+        self.passed_over[seed.path] = reason
         log.warning("Setting aside %s: %s", seed, reason)
         entry = literal_rows(self.spark, [(seed.path, reason)], "path string, reason string")
         self.quarantine(f"unreadable/{seed.name}").publish(entry)
@@ -122,5 +156,5 @@ def _try_reading(read: Callable[[], DataFrame], verify: bool, set_aside: Callabl
     except Exception as error:
         if not is_damage(error):
             raise
-        set_aside(str(error).split("\n\tat ")[0])
+        set_aside(first_lines(error))
         return None

@@ -1,11 +1,6 @@
-"""Streams that recognise a key's first arrival: de-duplication within a cycle, and the audit of new keys.
-
-What has been seen is kept in tables rather than in a state store, so it may grow to any size and is never
-forgotten.
-"""
+"""Streams that recognise a key's first arrival: de-duplication within a cycle, and the audit of new keys."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +13,14 @@ from jobloom.operators.joins import unseen
 from jobloom.operators.ranking import running_total, top_per_group
 from jobloom.operators.sightings import time_of
 from jobloom.portals import PORTAL_NAMES
-from jobloom.session import run_together
 from jobloom.sources.scratch import cached
 from jobloom.sources.warehouse import Warehouse
-from jobloom.streaming.inbox import DEFAULT_INTERVAL, start_stream
+from jobloom.streaming.inbox import DEFAULT_INTERVAL, Interval, start_stream
 from jobloom.streaming.layers import LayeredTable
+from jobloom.streaming.state import thin_out
 
 _CYCLE = ["portal", "cycle_id"]
+_KEY = ["portal", "portal_key"]
 _AUDIT_COUNTS = ("rows_in", "rows_rejected", "rows_saved", "new_keys")
 
 
@@ -38,7 +34,7 @@ def passed_rows(warehouse: Warehouse) -> LayeredTable:
     return LayeredTable(warehouse.table("live/first_sightings"))
 
 
-def dedupe_cycles(warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def dedupe_cycles(warehouse: Warehouse, feed: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Append to ``passed_rows`` each keyed row that is its posting's first in its cycle, exactly once.
 
     A batch is only compared with the output of the cycles that it spans.
@@ -74,50 +70,45 @@ def read_ingest_audit(warehouse: Warehouse) -> DataFrame:
     return running_total(counts, ["portal"], ["cycle_id"], F.col("new_keys"), "new_keys_total")
 
 
-def _count_batch(rows: DataFrame, fresh: DataFrame) -> DataFrame:
-    """A batch's audit counts, from its rows and those of them that bring a new key."""
-    received = rows.groupBy(_CYCLE).agg(
+def _count_batch(entries: DataFrame) -> DataFrame:
+    """A batch's audit counts, from entries of three kinds: its rows, the keys new to the state, and the stored keys."""
+    kind = F.col("kind")
+    received = entries.where(kind == "row").groupBy(_CYCLE).agg(
         F.count("*").alias("rows_in"),
         F.count_if(F.col("portal_key").isNull()).alias("rows_rejected"),
         F.count("portal_key").alias("rows_saved"),
     )
-    return union_all([received, fresh.groupBy(_CYCLE).agg(F.count("*").alias("new_keys"))]).fillna(0)
+    is_new = F.bool_or(kind == "unknown") & ~F.bool_or(kind == "stored")
+    keys = entries.groupBy(_KEY).agg(is_new.alias("is_new"), F.min_by("cycle_id", "feed_id").alias("cycle_id"))
+    return union_all([received, keys.where("is_new").groupBy(_CYCLE).agg(F.count("*").alias("new_keys"))]).fillna(0)
 
 
-def audit_ingest(warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def audit_ingest(warehouse: Warehouse, feed: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Write audit rows for every batch. A key is new in the cycle of its first arrival, unless it was stored.
 
-    The stored keys are those at the audit's first start, so it can run beside a job that upserts the same feed.
+    The state store knows every key, so a batch looks up only its own. The stored keys enter it with the first batch.
+    They are those at the audit's first start, so it can run beside a job that upserts the same feed.
     """
-    keys = ["portal", "portal_key"]
-    stored_keys = _keys_at_first_start(warehouse)
-    new_keys = LayeredTable(warehouse.table("live/new_keys"))
-
-    def audit(rows: DataFrame, batch_id: int) -> None:
-        # A replayed batch must not take the keys that its first attempt saved for known ones.
-        earlier = [layer.read().where(F.col("batch_id") < batch_id).select(keys) for layer in new_keys.layers()]
-        with (
-            cached(first_arrivals(rows, keys)) as firsts,
-            cached(unseen(firsts, union_all([stored_keys, *earlier]), keys), eager=True) as fresh,
-            cached(_count_batch(rows, fresh)) as counts,
-        ):
-            saves = [
-                partial(_audit_counts(warehouse).add, counts, batch_id),
-                partial(new_keys.add, fresh.select(*keys, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id),
-            ]
-            run_together(warehouse.spark, saves)
-
     rows = feed.where(F.col("portal").isin(*PORTAL_NAMES)).select(*_CYCLE, "feed_id", portal_key().alias("portal_key"))
-    return start_stream(rows, warehouse, "ingest_audit", audit, interval)
+    stored = _keys_at_first_start(warehouse)
+    unknown = thin_out(rows.select(_KEY).dropna().union(stored), _KEY).dropDuplicates()
+    kinds = {"row": rows, "stored": stored, "unknown": unknown}
+
+    def audit(entries: DataFrame, batch_id: int) -> None:
+        with cached(entries, eager=True), cached(_count_batch(entries)) as counts:
+            _audit_counts(warehouse).add(counts, batch_id)
+
+    entries = union_all(some.withColumn("kind", F.lit(kind)) for kind, some in kinds.items())
+    return start_stream(entries, warehouse, "ingest_audit", audit, interval)
 
 
 def _keys_at_first_start(warehouse: Warehouse) -> DataFrame:
-    baseline = warehouse.table("live/stored_keys")
+    """A stream that delivers the stored keys once."""
+    baseline, schema = warehouse.table("live/stored_keys"), "portal string, portal_key string"
     if not baseline.latest():
-        none = literal_rows(warehouse.spark, [], "portal string, portal_key string")
         stored = [
             table.select(F.lit(portal.name).alias("portal"), clean(portal.key).alias("portal_key"))
             for portal, table in warehouse.read_portals().items()
         ]
-        baseline.publish(union_all([none, *stored]).dropna())
-    return baseline.read()
+        baseline.publish(union_all([literal_rows(warehouse.spark, [], schema), *stored]).dropna())
+    return warehouse.spark.readStream.schema(schema).parquet(baseline.latest().location().path)

@@ -12,8 +12,9 @@ from jobloom.operators.columns import stacked
 from jobloom.operators.sightings import dated, dated_sightings, identified, newest_sightings
 from jobloom.sources.scratch import cached
 from jobloom.sources.warehouse import Warehouse
-from jobloom.streaming.inbox import DEFAULT_INTERVAL, start_stream
+from jobloom.streaming.inbox import DEFAULT_INTERVAL, Interval, start_stream
 from jobloom.streaming.layers import LayeredTable
+from jobloom.streaming.state import replacements, thin_out
 
 LIVE_PANELS = "live/highlights"
 _PANEL_LENGTHS = {name: TOP_LISTS[name] for name in ("location", "company", "category_primary", "country")}
@@ -24,7 +25,7 @@ def live_master(warehouse: Warehouse) -> LayeredTable:
     return LayeredTable(warehouse.table("live/master"), newest_sightings)
 
 
-def maintain_master(warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def maintain_master(warehouse: Warehouse, feed: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Keep ``live_master`` current. Newest-wins needs no order of arrival, so late rows need no watermark."""
 
     def merge(sightings: DataFrame, batch_id: int) -> None:
@@ -45,54 +46,52 @@ def live_daily_counts(warehouse: Warehouse) -> LayeredTable:
 
 
 def maintain_daily_counts(
-    warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL, *, open_days: int | None = None
+    warehouse: Warehouse, feed: DataFrame, interval: Interval = DEFAULT_INTERVAL, *, open_days: int | None = None
 ) -> StreamingQuery:
     """Keep ``live_daily_counts`` current and exact: the state store lets each id count once, and batches add up.
 
     By default a row counts however late it is. ``open_days`` bounds the state instead: a day is closed, and its
     ids forgotten, once a day that much later has been seen.
     """
-    ids = stacked({"sightings": F.col("feed_id").cast("string"), "postings": F.col("global_key")}, "kind", "id")
     day_start = F.timestamp_seconds(F.unix_date("day").cast("bigint") * SECONDS_PER_DAY).alias("day_start")
-    seen = dated_sightings(feed).select(day_start, "source", ids)
+    either_id = F.expr("stack(2, feed_id, NULL, NULL, global_key) AS (sighting, posting)")
+    ids = dated_sightings(feed).select(day_start, "source", either_id)
+    ids = thin_out(ids, ids.columns)
     if open_days is not None:
-        seen = seen.withWatermark("day_start", f"{open_days} days")
-    new_ids = _first_seen(seen).select(utc_day("day_start").alias("day"), "source", "kind")
+        ids = ids.withWatermark("day_start", f"{open_days} days")
 
-    def add(ids_of_batch: DataFrame, batch_id: int) -> None:
-        tallies = [F.count_if(F.col("kind") == kind).alias(kind) for kind in ("sightings", "postings")]
+    def add(new_ids: DataFrame, batch_id: int) -> None:
+        days = new_ids.groupBy(utc_day("day_start").alias("day"), "source")
+        tallies = [F.count("sighting").alias("sightings"), F.count("posting").alias("postings")]
         # Eager, as the state store only commits a batch that has been read, and a replayed one is not added.
-        with cached(ids_of_batch.groupBy("day", "source").agg(*tallies), eager=True) as counts:
+        with cached(days.agg(*tallies), eager=True) as counts:
             live_daily_counts(warehouse).add(counts, batch_id)
 
-    return start_stream(new_ids, warehouse, "daily_counts", add, interval, mode="update")
+    return start_stream(ids.dropDuplicates(), warehouse, "daily_counts", add, interval)
 
 
-def _first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives; for the output mode ``update``.
+def _label_counts(warehouse: Warehouse) -> LayeredTable:
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("panel", "label").agg(F.sum("jobs").alias("jobs")).where("jobs != 0")
 
-    ``dropDuplicates`` would shuffle every copy of a hot row to one task, whereas an aggregation merges the copies
-    inside each task first. In a stream the current timestamp is that of the batch, and so tells batches apart.
-    """
-    is_new = F.min("_batch") == F.max("_batch")
-    batches = stream.withColumn("_batch", F.current_timestamp()).groupBy(stream.columns).agg(is_new.alias("_is_new"))
-    return batches.where("_is_new").drop("_is_new")
+    return LayeredTable(warehouse.table("live/label_counts"), add_up)
 
 
-def maintain_highlights(
-    warehouse: Warehouse, feed: DataFrame, interval: int | None = DEFAULT_INTERVAL
-) -> StreamingQuery:
+def maintain_highlights(warehouse: Warehouse, feed: DataFrame, interval: Interval = DEFAULT_INTERVAL) -> StreamingQuery:
     """Publish the top lists of the dated current postings after every batch.
 
-    The state store holds each posting's newest labels, so a batch shuffles only its own rows, and a changed label
-    leaves its old list by itself. The labels are counted where they are stored.
+    The state store holds each posting's newest labels. Where a batch changes them, the old ones count minus one and
+    the new ones plus one; these are added to the stored counts, which are then ranked.
     """
-    newest = F.max(F.struct("scraped_at", "feed_id", *(SERIES.label(name).alias(name) for name in _PANEL_LENGTHS)))
-    postings = identified(dated(feed)).groupBy("global_key").agg(newest.alias("newest"))
-    labels = postings.select(stacked({name: F.col("newest")[name] for name in _PANEL_LENGTHS}, "panel", "label"))
-
-    def publish(current: DataFrame, batch_id: int) -> None:
-        counts = current.groupBy("panel", "label").agg(F.count("*").alias("jobs"))
-        warehouse.table(LIVE_PANELS).publish(top_labels(counts, _PANEL_LENGTHS), batch_id=batch_id)
-
-    return start_stream(labels, warehouse, "highlights", publish, interval, mode="complete")
+    labels = F.to_json(F.struct(*(SERIES.label(name).alias(name) for name in _PANEL_LENGTHS)))
+    changes = replacements(identified(dated(feed)).withColumn("value", labels))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        signed = changed.selectExpr("stack(2, old, -1L, new, 1L) AS (labels, jobs)")
+        by_label = signed.select(F.explode(F.from_json("labels", "map<string, string>")).alias("panel", "label"), "jobs")
+        totals = _label_counts(warehouse)
+        with cached(by_label.groupBy("panel", "label").agg(F.sum("jobs").alias("jobs")), eager=True) as counts:
+            totals.add(counts, batch_id)
+        warehouse.table(LIVE_PANELS).publish(top_labels(totals.read(), _PANEL_LENGTHS), batch_id=batch_id)
+
+    return start_stream(changes, warehouse, "highlights", publish, interval)

@@ -12,7 +12,7 @@ from jobloom.pages.screening import OK, failed_pages, screen
 from jobloom.session import run_together
 from jobloom.sources.scratch import cached
 from jobloom.sources.warehouse import Warehouse
-from jobloom.streaming.inbox import DEFAULT_INTERVAL, start_stream
+from jobloom.streaming.inbox import DEFAULT_INTERVAL, Interval, start_stream
 from jobloom.streaming.layers import LayeredTable
 
 # Time and page id come first, so that the greatest reading is the latest.
@@ -36,7 +36,7 @@ def failed_page_log(warehouse: Warehouse) -> LayeredTable:
 
 
 def read_arriving_pages(
-    warehouse: Warehouse, pages: DataFrame, interval: int | None = DEFAULT_INTERVAL
+    warehouse: Warehouse, pages: DataFrame, interval: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep ``page_readings`` and ``failed_page_log`` current; a failed fetch never replaces a good reading."""
     is_ok = F.col("status") == OK

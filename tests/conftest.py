@@ -37,9 +37,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _given_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _given_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_dir():
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -47,7 +58,7 @@ def data_dir(request, tmp_path_factory):
     kind, _, seed = request.param.partition(":")
     if kind == "awkward":
         return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables(int(seed or 0)))
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    return _given_tables(request.param)
 
 
 @pytest.fixture

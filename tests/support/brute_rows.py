@@ -11,6 +11,8 @@ from tests.support.tables import read_rows
 BASIC = {"", "Non", "non", "N/A", "na", "NA", "-", "—", "None", "NONE", "nan", "<NA>"}
 PLACEHOLDERS = BASIC | {"<na>", "NaN", "NULL", "null"}
 KEYS = {"alder": "job_url", "birch": "job_url", "cedar": "job_id"}
+UNFILLED = {"", "non", "none", "na", "n/a", "-", "—", "<na>", "nan"}
+EXTRAS = ("description", "industry", "it_non_it", "designation")
 
 
 def squash(text):
@@ -89,13 +91,13 @@ def classify(terms, rules, *parts):
     return dict(zip(TAXONOMY_COLUMNS, (category, l1, labels.get(2), labels.get(3), min(1.0, confidence))))
 
 
-def upsert(portal, stored, arrivals):
+def upsert(portal, stored, arrivals, columns=POSTING_COLUMNS):
     """Apply stored rows, then arrivals, one by one. Returns the rows by key, and the stored rows without a key."""
     key_column = KEYS[portal]
-    updatable = POSTING_COLUMNS if portal == "cedar" else TAXONOMY_COLUMNS
+    updatable = columns if portal == "cedar" else TAXONOMY_COLUMNS
     table, keyless = {}, []
     for raw in [*sorted(stored, key=lambda row: row["row_no"]), *arrivals]:
-        row = {name: None if str(raw.get(name)).strip() in BASIC else raw[name] for name in POSTING_COLUMNS}
+        row = {name: None if str(raw.get(name)).strip() in BASIC else raw[name] for name in columns}
         row |= {"scraped_at": time_of(raw["scraped_at"]), "tax_confidence": number_of(raw.get("tax_confidence"))}
         key = row[key_column] = clean(raw[key_column])
         if key is None:
@@ -109,7 +111,6 @@ def upsert(portal, stored, arrivals):
 
 def cycle_report(data_dir):
     feed, report, keys = feed_rows(data_dir), [], set()
-    unfilled = {"", "non", "none", "na", "n/a", "-", "—", "<na>", "nan"}
     for portal, key_column in KEYS.items():
         stored, arrivals = read_rows(data_dir, f"stored_{portal}"), [row for row in feed if row["portal"] == portal]
         table, keyless = upsert(portal, stored, arrivals)
@@ -126,7 +127,7 @@ def cycle_report(data_dir):
                 "keys_inserted": sum(row["inserted"] for row in table.values()),
                 "rows_after": len(rows),
                 "rows_backfilled": sum(
-                    any(str(row[name]).strip().lower() in unfilled for name in TAXONOMY_COLUMNS) for row in rows
+                    any(str(row[name]).strip().lower() in UNFILLED for name in TAXONOMY_COLUMNS) for row in rows
                 ),
                 "core_sparsity": math.floor(10_000 * missing / len(core) + 0.5) / 100,
             }
@@ -135,6 +136,78 @@ def cycle_report(data_dir):
     return [*report, dict.fromkeys(report[0]) | master]
 
 
+def build_master(tables, terms, rules):
+    """From each portal's upserted rows, oldest first."""
+
+    def age(entry):
+        return -entry[1]["scraped_at"].timestamp() if entry[1]["scraped_at"] else math.inf
+
+    master = {}
+    for portal, raw in sorted(((portal, row) for portal, rows in tables.items() for row in rows), key=age):
+        if (key := global_key(raw, portal)) in master:
+            continue
+        row = master[key] = {name: raw[name] for name in (*POSTING_COLUMNS, *EXTRAS)}
+        texts = {name: cell for name, cell in row.items() if isinstance(cell, str)}
+        row |= {name: None if cell in PLACEHOLDERS else cell.strip() or None for name, cell in texts.items()}
+        row |= {"global_key": key, "source": source_name(raw, portal)}
+        if {str(row[name]).lower() for name in TAXONOMY_COLUMNS[:2]} & (UNFILLED - {"-", "—"} | {"null"}):
+            parts = "title skills position employment_type industry description".split()
+            row |= classify(terms, rules, *map(row.get, parts))
+    return list(master.values())
+
+
+def backfill(rows, terms, rules):
+    """Fill the rows in place, and count those that needed it."""
+    updated = 0
+    for row in rows:
+        if gaps := [name for name in TAXONOMY_COLUMNS if str(row[name]).strip().lower() in UNFILLED]:
+            stand_ins = {"industry": "category_primary", "description": "skills"}
+            last = [row[name if (row[name] or "").strip() else other] for name, other in stand_ins.items()]
+            role = classify(terms, rules, *map(row.get, ("title", "skills", "position", "employment_type")), *last)
+            row |= {name: role[name] or "Other" for name in gaps}
+            updated += 1
+    return updated
+
+
+def audit(rows, columns):
+    missing = {name: sum(str(row[name]) in PLACEHOLDERS or not str(row[name]).strip() for row in rows) for name in columns}
+
+    def sparsity(names):
+        return math.floor(10_000 * sum(map(missing.get, names)) / (len(names) * len(rows)) + 0.5) / 100
+
+    return {
+        "row_count": len(rows),
+        "it_rows": sum(clean(row["category_primary"]) == "IT" for row in rows),
+        "overall_sparsity": sparsity(columns),
+        "core_sparsity": sparsity(CORE_COLUMNS),
+        "optional_sparsity": sparsity(set(columns) - set(CORE_COLUMNS)),
+        "sparse_columns": sum(10 * count > 7 * len(rows) for count in missing.values()),
+    }
+
+
+def watch_cycles(data_dir, batches):
+    """The master and the reports after a whole cycle for each batch of feed rows."""
+    terms, rules = (read_rows(data_dir, name) for name in ("role_terms", "role_rules"))
+    tables, reports = {portal: read_rows(data_dir, f"stored_{portal}") for portal in KEYS}, []
+    for number, batch in enumerate(batches, 1):
+        inserted = {}
+        for portal, stored in tables.items():
+            stored = [{"origin": (0, row["row_no"])} | row for row in stored]
+            arrivals = [row | {"origin": (number, row["feed_id"])} for row in batch if row["portal"] == portal]
+            table, keyless = upsert(portal, stored, arrivals, (*POSTING_COLUMNS, *EXTRAS, "origin"))
+            inserted[portal] = sum(row["inserted"] for row in table.values())
+            in_order = sorted([*table.values(), *keyless], key=lambda row: row["origin"])
+            tables[portal] = [row | {"row_no": place} for place, row in enumerate(in_order)]
+        master = build_master(tables, terms, rules)
+        for portal, rows in tables.items():
+            figures = {"keys_inserted": inserted[portal], "rows_backfilled": backfill(rows, terms, rules)}
+            columns = (*POSTING_COLUMNS, *EXTRAS[: 4 if portal == "cedar" else 2])
+            reports.append({"batch": number, "dataset": portal} | figures | audit(rows, columns))
+        stamped = [row | {"master_built_at": number} for row in master]
+        reports.append({"batch": number, "dataset": "master"} | dict.fromkeys(figures) | audit(stamped, list(stamped[0])))
+    return master, reports
+
+
 def clusters(memberships):
     """The cluster of each member, given pairs of a member and a group that it is in."""
     cluster_of, first_member = {}, {}

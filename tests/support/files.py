@@ -1,5 +1,6 @@
 """Looking at published files as a reader outside Spark would, and damaging files on purpose."""
 
+import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,6 +18,30 @@ def rows_in_file_order(folder) -> list[dict]:
     return [row for part in _parts(folder) for row in pq.ParquetFile(part).read().to_pylist()]
 
 
+def csv_in_file_order(folder) -> list[dict]:
+    records = []
+    for part in _parts(folder):
+        with part.open(newline="", encoding="utf-8") as text:
+            records += csv.DictReader(text)
+    return records
+
+
+def assert_newest_first(rows: list[dict]) -> None:
+    times = [row["scraped_at"] for row in rows]
+    assert times == sorted(filter(None, times), reverse=True) + [None] * times.count(None)
+
+
+def assert_whole_master(version) -> list[dict]:
+    """The version has a table and a CSV with the same rows, newest first, and a true report. Returns the rows."""
+    rows, records = rows_in_file_order(version.location()), csv_in_file_order(version.location("csv"))
+    assert_newest_first(rows)
+    for name in ("global_key", "title", "company", "description"):
+        assert [record[name] for record in records] == [row[name] or "" for row in rows]
+    assert version.notes["rows"] == len(rows)
+    assert version.notes["duplicates_removed"] == sum(version.notes["rows_loaded"].values()) - len(rows)
+    return rows
+
+
 def damage_pages(path: Path) -> None:
     """Overwrite the start of a Parquet file's second column, leaving its size and footer as they were."""
     column = pq.ParquetFile(path).metadata.row_group(0).column(1)

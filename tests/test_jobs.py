@@ -3,7 +3,6 @@
 The damage to files and the failures of steps are made up for the tests.
 """
 
-import csv
 import json
 from pathlib import Path
 
@@ -22,8 +21,8 @@ from jobloom.schema import MASTER_COLUMNS, TAXONOMY_COLUMNS
 from jobloom.sources.warehouse import Warehouse
 from tests.support import awkward
 from tests.support.compare import assert_same_rows, column_of, rows_of
-from tests.support.files import damage_pages, lines_in, rows_in_file_order
-from tests.support.tables import frame, read_rows, sighting, write_table, write_tables
+from tests.support.files import assert_whole_master, damage_pages, lines_in, rows_in_file_order
+from tests.support.tables import frame, read_rows, sighting, utc, write_table, write_tables
 
 
 @pytest.fixture
@@ -64,31 +63,40 @@ def test_a_failed_step_is_reported_and_later_steps_run(seeded, monkeypatch):
 
 def test_a_rerun_after_a_stop_ends_with_the_same_tables(spark, seeded, monkeypatch, tmp_path):
     undisturbed = Warehouse(spark, tmp_path / "undisturbed", seeded.seed_dir)
-    run(ingestion.collection_cycle, undisturbed)
+    report = rows_of(run(ingestion.collection_cycle, undisturbed))
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(cycle, "publish_quality_report", fail_with(KeyboardInterrupt()))
         run(ingestion.collection_cycle, seeded)
 
-    assert set(column_of(run(ingestion.collection_cycle, seeded), "keys_inserted")) == {0, None}
+    assert_same_rows(run(ingestion.collection_cycle, seeded), report)
     for name in (MASTER, *(f"portals/{portal.name}" for portal in PORTALS)):
         rerun, expected = (warehouse.table(name).read().drop("master_built_at") for warehouse in (seeded, undisturbed))
         assert_same_rows(rerun, rows_of(expected))
+    assert set(column_of(run(ingestion.collection_cycle, seeded), "keys_inserted")) == {0, None}
+
+
+def test_a_stop_followed_by_another_feed_of_equal_size_gives_a_current_master(spark, warehouse, monkeypatch):
+    def run_over(scraped_at):
+        feed = frame(spark, "posting_feed", [sighting(1, job_url="a", scraped_at=scraped_at)])
+        cycle.run_cycle(warehouse, feed, Taxonomy([]), [ALDER])
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(cycle, "publish_quality_report", fail_with(KeyboardInterrupt()))
+        run_over("2026-01-02")
+    run_over("2026-02-09")
+    assert column_of(warehouse.table(MASTER).read(), "scraped_at") == [utc(2026, 2, 9)]
+
+
+def test_the_rows_of_a_failed_upsert_are_kept(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(cycle, "ingest_delivery", fail_with(OSError("disk full")))
+    report = cycle.run_cycle(warehouse, frame(spark, "posting_feed", [sighting(1, job_url="a")]), Taxonomy([]), [ALDER])
+    assert report.notes["failures"]["upsert alder"] == "disk full"
+    assert column_of(warehouse.quarantine("unsaved/alder").read(), "job_url") == ["a"]
 
 
 def test_the_master_is_published_newest_first_as_a_table_and_as_csv(seeded, taxonomy):
-    version = publish_master(seeded, taxonomy)
-    rows = rows_in_file_order(version.location())
-    times = [row["scraped_at"] for row in rows]
-    assert times == sorted(filter(None, times), reverse=True) + [None] * times.count(None)
+    rows = assert_whole_master(publish_master(seeded, taxonomy))
     assert tuple(rows[0])[: len(MASTER_COLUMNS)] == MASTER_COLUMNS
-    assert version.notes["duplicates_removed"] == sum(version.notes["rows_loaded"].values()) - len(rows)
-
-    records = []
-    for part in sorted(Path(version.location("csv").path).glob("part-*")):
-        with part.open(newline="", encoding="utf-8") as text:
-            records += csv.DictReader(text)
-    for name in ("global_key", "title", "company", "description"):
-        assert [record[name] for record in records] == [row[name] or "" for row in rows]
 
 
 def test_the_master_skips_unreadable_tables(seeded, taxonomy):
@@ -139,12 +147,13 @@ def test_merging_the_same_feed_again_replaces_nothing(seeded):
     assert set(column_of(second, "action")) == {"kept", "untouched"} and second.count() == first.count()
 
 
-def test_a_merge_keeps_the_extra_columns_of_a_built_master(seeded, taxonomy):
+def test_a_merged_master_looks_like_a_built_one(seeded, taxonomy):
     built = publish_master(seeded, taxonomy).read()
-    run(master.refresh_master, seeded)
-    merged = seeded.table(MASTER).read()
-    assert merged.columns == [*built.columns, "action", "previous_scraped_at"]
-    assert merged.where("action IN ('kept', 'untouched')").select(built.columns).exceptAll(built).isEmpty()
+    actions = run(master.refresh_master, seeded).select("global_key", "action")
+    rows = assert_whole_master(seeded.table(MASTER).latest())
+    assert list(rows[0]) == built.columns and all(row["category_primary"] and row["domain_l1"] for row in rows)
+    merged, before = seeded.table(MASTER).read().join(actions, "global_key"), built.drop("master_built_at")
+    assert merged.where("action IN ('kept', 'untouched')").select(before.columns).exceptAll(before).isEmpty()
     assert any(column_of(merged.where("action = 'added'"), "description"))
 
 
@@ -203,3 +212,15 @@ def test_held_out_labels_do_not_reach_the_model(spark, warehouse):
     predicted = {row["global_key"]: (row["predicted_domain"], row["confidence"]) for row in rows_of(version.read())}
     assert predicted["alder:0"] == predicted["alder:2"] and predicted["alder:5"][0] == "Finance"
     assert version.notes["accuracy"] == 0
+
+
+def test_a_mass_of_junk_labels_neither_stops_the_model_nor_outgrows_its_bound(spark, warehouse):
+    def posting(feed_id):
+        title, domain = [("Staff Nurse", "Healthcare"), (f"Junk {feed_id}", f"junk {feed_id}")][feed_id % 100 > 1]
+        return sighting(feed_id, job_id=str(feed_id), title=title, domain_l1=domain)
+
+    feed = frame(spark, "posting_feed", [posting(feed_id) for feed_id in range(27_000)]).repartition(8)
+    version = publish_predicted_domains(warehouse, identified(feed), max_examples=21_000)
+    assert 20_000 < version.read("model").select("label").distinct().count() <= 21_000
+    assert version.read().dropna().count() == 27_000
+    assert set(column_of(version.read().where("stored_domain = 'Healthcare'"), "predicted_domain")) == {"Healthcare"}

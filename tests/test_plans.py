@@ -4,11 +4,9 @@ import re
 
 import pytest
 
-from jobloom.jobs.ingest import rows_of
 from jobloom.operators.sightings import current_postings
 from jobloom.operators.upsert import upsert
 from jobloom.plans.catalog import named_queries
-from jobloom.portals import CEDAR
 from jobloom.sources.tables import read_feed
 from tests.support.compare import plan_of
 
@@ -52,7 +50,7 @@ def test_only_the_columns_in_use_are_read(spark, sample_dir, name, columns):
 
 
 def test_a_portal_is_selected_in_the_scan(spark, sample_dir):
-    assert "EqualTo(portal,cedar)" in plan_of(rows_of(read_feed(spark, sample_dir), CEDAR))
+    assert "EqualTo(portal,cedar)" in plan_of(read_feed(spark, sample_dir).where("portal = 'cedar'"))
     assert "EqualTo(portal,cedar)" in plan_of(named_queries()["card_facts"](spark, sample_dir))
 
 

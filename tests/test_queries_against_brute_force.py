@@ -1,11 +1,13 @@
 """The queries that SQL cannot state, checked against row-by-row versions, error bounds or held-out accuracy."""
 
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import mode
 
-from jobloom.plans import enrichment, ingestion, market, master, sql
+from jobloom.plans import enrichment, ingestion, market, master, sql, streams
 from jobloom.schema import MASTER_COLUMNS
 from jobloom.sources.warehouse import Warehouse
+from jobloom.streaming.watch import BATCH_REPORTS
 from tests.support import brute_rows
 from tests.support.brute_rows import clean, feed_rows, source_name, squash
 from tests.support.compare import assert_same_rows, rows_of, run_sql
@@ -19,6 +21,24 @@ def test_collection_cycle(spark, data_dir):
     assert_same_rows(ingestion.collection_cycle(spark, data_dir), brute_rows.cycle_report(data_dir))
 
 
+def test_watch_full_cycle(spark, data_dir):
+    batches = [[], [], []]
+    for row in feed_rows(data_dir):
+        landed = row["landed_at"].date()
+        batches[(landed >= date(2025, 12, 1)) + (landed >= date(2026, 2, 1))].append(row)
+    assert_same_rows(streams.watch_full_cycle(spark, data_dir), brute_rows.watch_cycles(data_dir, batches)[1])
+
+
+def test_watch_small_batches(spark, sample_dir, tmp_path):
+    result, feed = streams.watch_small_batches(spark, sample_dir, str(tmp_path)), feed_rows(sample_dir)
+    assert result.columns == [*MASTER_COLUMNS, *brute_rows.EXTRAS, "master_built_at"]
+    assert_same_rows(result.drop("master_built_at"), brute_rows.watch_cycles(sample_dir, [feed])[0])
+    sizes = Counter()
+    for report in rows_of(Warehouse(spark, str(tmp_path)).table(BATCH_REPORTS).read_all()):
+        sizes[report["batch"]] += report["rows_saved"] + report["rows_rejected"]
+    assert sizes[1] >= 0.95 * len(feed) and sorted(+sizes) == list(range(1, 10))
+
+
 def test_link_posting_identities(spark, data_dir):
     memberships = []
     for row in feed_rows(data_dir):
@@ -33,8 +53,8 @@ def test_link_posting_identities(spark, data_dir):
     assert_same_rows(master.link_posting_identities(spark, data_dir), expected)
 
 
-def test_reload_master_csv(spark, data_dir, tmp_path):
-    reloaded = master.reload_master_csv(spark, data_dir, str(tmp_path))
+def test_reload_published_csv(spark, data_dir, tmp_path):
+    reloaded = master.reload_published_csv(spark, data_dir, str(tmp_path))
     expected = []
     for row in rows_of(Warehouse(spark, str(tmp_path)).table("master").read().select(*MASTER_COLUMNS)):
         values, time = {name: clean(cell) for name, cell in row.items() if isinstance(cell, str)}, row["scraped_at"]

@@ -43,12 +43,32 @@ def test_a_reader_keeps_its_version_while_others_are_published(spark, snapshots)
     assert (ids(reader), ids(snapshots.read())) == ([0, 1], [10, 11])
 
 
-@pytest.mark.parametrize("victim", ["table/*.parquet", MANIFEST])
-def test_readers_fall_back_from_a_damaged_version(spark, snapshots, victim):
+@pytest.mark.parametrize(
+    ("victim", "damage", "reason"),
+    [
+        ("table/*.parquet", lambda path: path.write_bytes(b"torn"), "has changed its size"),
+        ("table/*.parquet", Path.unlink, "is lost"),
+        (MANIFEST, lambda path: path.write_bytes(b"torn"), "unreadable"),
+    ],
+)
+def test_readers_fall_back_from_a_damaged_version_and_say_so(spark, snapshots, victim, damage, reason):
     snapshots.publish(spark.range(1))
     newest = snapshots.publish(spark.range(5))
-    next(Path(newest.folder.path).glob(victim)).write_bytes(b"torn")
-    assert ids(snapshots.read()) == [0]
+    damage(next(Path(newest.folder.path).glob(victim)))
+    assert ids(snapshots.read()) == [0] and reason in snapshots.passed_over[newest.folder.path]
+
+
+def test_stray_files_change_nothing(spark, snapshots):
+    version = snapshots.publish(spark.range(5))
+    for name in ("_note", "note.txt", "part-copy.parquet"):
+        Path(version.location().path, name).write_bytes(Path(version.files()[-1]).read_bytes())
+    assert ids(snapshots.read()) == list(range(5)) and snapshots.publish(spark.range(1)).number == 2
+
+
+def test_finding_the_latest_version_lists_no_data_files(spark, snapshots, monkeypatch):
+    snapshots.publish(spark.range(5))
+    monkeypatch.delattr(Location, "file_sizes")
+    assert snapshots.latest().number == 1
 
 
 def test_the_later_of_two_writers_wins(spark, snapshots):
@@ -68,17 +88,10 @@ def test_only_versions_of_the_same_run_expire(spark, snapshots):
     assert [version.number for version in snapshots.versions()] == [5, 4, 1]
 
 
-def test_patches_replace_add_and_remove_rows_and_keep_their_base(spark, snapshots):
-    def rows(start, end, label):
-        return spark.range(start, end).select(F.lit(label).alias("label"), "id")
-
-    snapshots = Snapshots(snapshots.folder, keep=2)
-    version = snapshots.publish(rows(0, 4, "base"))
-    for changed, replaced in [(rows(2, 5, "a"), (2, 5)), (rows(3, 4, "b"), (3, 5)), (rows(0, 0, "c"), (0, 1))]:
-        draft = snapshots.draft()
-        draft.write_patch(version, changed, spark.range(*replaced))
-        version = draft.commit()
-    assert sorted(map(tuple, snapshots.read().collect())) == [("a", 2), ("b", 3), ("base", 1)]
+def test_all_versions_can_be_read_together_whatever_their_columns(spark, snapshots):
+    for rows in (spark.range(1), spark.range(1, 2).withColumn("note", F.lit("new")), spark.range(0), spark.range(2, 3)):
+        snapshots.publish(rows)
+    assert sorted(map(tuple, snapshots.read_all().collect())) == [(0, None), (1, "new"), (2, None)]
 
 
 def test_small_batches_leave_a_large_layer_untouched(spark, snapshots):

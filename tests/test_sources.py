@@ -1,21 +1,27 @@
 """Reading CSV files and unsplittable tables. The broken records and files are made up for the tests."""
 
 import random
+import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from jobloom.cli import main
 from jobloom.jobs.backfill import backfill_portal
+from jobloom.jobs.board import FALLBACKS, refresh_board_master
 from jobloom.jobs.ingest import ingest_portal
 from jobloom.operators.taxonomy import Taxonomy
+from jobloom.plans import enrichment, ingestion
 from jobloom.portals import CEDAR
 from jobloom.schema import TAXONOMY_COLUMNS
+from jobloom.session import defaults
+from jobloom.sources.csv_records import cut_records
 from jobloom.sources.master_csv import read_master_files, well_formed
 from jobloom.sources.tables import read_delivered_feed, read_feed, read_table
 from tests.support.compare import column_of, plan_of, rows_of
-from tests.support.tables import arrow_table, frame, sighting
+from tests.support.tables import arrow_table, frame, sighting, write_tables
 
 MASTER_CSV = '''global_key,scraped_at,title,note
 a,2026-01-05,"Chef, ""Head""
@@ -35,8 +41,8 @@ def master_csv(tmp_path):
 
 
 def test_broken_records_of_a_file_keep_their_text_and_spoil_no_others(spark, master_csv):
-    records = read_master_files(spark, master_csv)
-    assert column_of(records, "shape") == ["data", "malformed", "header", "malformed", "data"]
+    records = read_master_files(spark, master_csv).orderBy("record_no")
+    assert column_of(records, "shape") == ["header", "data", "malformed", "header", "malformed", "data"]
     assert column_of(records.dropna(subset="record"), "record") == MASTER_CSV.splitlines()[3:6:2]
     assert well_formed(records).count() == 2
     assert rows_of(well_formed(records).select("title", "note", "country")) == [
@@ -45,6 +51,53 @@ def test_broken_records_of_a_file_keep_their_text_and_spoil_no_others(spark, mas
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_unclosed_quote_costs_one_record(spark, tmp_path, line_end):
+    titles = {"1": '"Chef', "4": f'"Head{line_end}Cook"', "7": '"Clerk, junior"'}
+    lines = ["global_key,title", *(f"{key},{titles.get(key, 'Nurse')}" for key in "0123456789")]
+    (tmp_path / "master.csv").write_bytes(line_end.join(lines).encode())
+    rows = well_formed(read_master_files(spark, f"{tmp_path}/master.csv")).select("global_key", "title")
+    assert dict(rows.collect()) == dict.fromkeys("0235689", "Nurse") | {"4": f"Head{line_end}Cook", "7": "Clerk, junior"}
+
+
+def test_many_tasks_cut_one_file_just_as_reading_from_the_top_does(spark, tmp_path):
+    rng, field = random.Random(0), r'(?:"(?:[^"]|"")*"|[^,"\n]*)'
+    pieces = ["a,b", '"', 'a,"', '",b', '"x', "", 'a,"b"', 'y"', '""', 'p","q', "z", '"",","']
+    lines = rng.choices(pieces, k=3000)
+    expected, start = [], 0
+    while start < len(lines):
+        ends = range(start + 1, start + 60)
+        end = next((end for end in ends if re.fullmatch(f"{field},{field}", "\n".join(lines[start:end]))), start + 1)
+        expected.append((start + 1, "\n".join(lines[start:end])))
+        start = end
+
+    (tmp_path / "one.csv").write_text("\n".join(lines) + "\n")
+    with defaults(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert spark.read.text(f"{tmp_path}/one.csv").rdd.getNumPartitions() > 30
+        assert sorted(map(tuple, cut_records(spark, f"{tmp_path}/one.csv", 2).collect())) == expected
+
+
+def test_a_board_falls_back_to_the_last_good_file(warehouse, tmp_path):
+    def refresh(content):
+        if content is not None:
+            (tmp_path / "master.csv").write_text(content)
+        rows, stale = refresh_board_master(warehouse, f"{tmp_path}/master.csv")
+        return sorted(column_of(rows, "global_key")), stale
+
+    states = [None, "", MASTER_CSV, "", "<html>Locked</html>", "global_key\nc\n"]
+    assert list(map(refresh, states)) == [([], False)] * 2 + [(["a", "b"], False), *[(["a", "b"], True)] * 2, (["c"], False)]
+    assert sorted(column_of(warehouse.table(FALLBACKS).read_all(), "shown"), key=bool) == [None, 1, 1]
+
+
+def test_a_parquet_table_keeps_every_row_and_the_first_of_equally_named_columns(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "with space", posting_feed=[sighting(1, job_url="new", domain_l1="Sales")])
+    stored = arrow_table("stored_alder", [{"row_no": n, "job_url": str(n), "domain_l1": "HR"} for n in range(5)])
+    doubled = stored.append_column("domain_l1", pa.array(["Finance"] * 5)).append_column("TITLE", pa.array(range(5)))
+    pq.write_table(doubled, f"{data_dir}/stored_alder.parquet", row_group_size=2)
+    assert column_of(enrichment.backfill_taxonomy(spark, data_dir), "domain_l1") == ["HR"] * 5
+    assert sorted(column_of(ingestion.ingest_feed_rows(spark, data_dir), "domain_l1")) == ["HR"] * 5 + ["Sales"]
+
+
 def test_an_empty_file_has_no_records(spark, tmp_path):
     (tmp_path / "master.csv").touch()
     assert rows_of(well_formed(read_master_files(spark, str(tmp_path)))) == []
