@@ -16,6 +16,9 @@ _ITERATIONS = 50
 # reveals the label.
 _MIN_CORRELATION = 0.4
 
+# No voter is believed to catch more of the positives than this, or its silence alone would overrule the others.
+_MAX_RECALL = 0.8
+
 
 def _votes(ballots: np.ndarray, voters: int) -> np.ndarray:
     return (ballots[:, None] >> np.arange(voters) & 1).astype(np.uint8)
@@ -74,6 +77,8 @@ class LabelModel(NamedTuple):
         with_parent = self.counts[:, voter, self.parents]
         roots = self.parents == voter
         with_parent[:, roots] = with_parent[:, roots].sum(axis=3, keepdims=True)
+        silent, voting = with_parent[1, roots].transpose(1, 0, 2)
+        with_parent[1, roots, 0] = np.maximum(silent, voting * (1 / _MAX_RECALL - 1))
         return with_parent / with_parent.sum(axis=2, keepdims=True)
 
     def posterior(self, ballots: np.ndarray) -> np.ndarray:

@@ -13,6 +13,8 @@ from jobloom.llm.texts import Words, fold, slices
 # A stem is the first so many bytes of a word, which joins its inflections in any language.
 STEM_BYTES = (4, 5, 6, 7)
 
+NO_TERMS = np.zeros(0, np.uint64)
+
 # One document's uses of a term count up to so many times.
 _USES_PER_DOCUMENT = 4
 _MIN_DOCUMENTS = 2.5
@@ -43,10 +45,17 @@ class Terms:
         terms = np.unique_counts(self._hashes[self._exists]).values
         return terms, arrays.locate(np.sort(self._hashes[:, 0]), terms) < 0
 
-    def uses(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and term of a sorted vocabulary that occur together, as indexes, and how often they do."""
-        term = np.where(self._exists, arrays.locate(vocabulary, self._hashes.ravel()).reshape(self._hashes.shape), -1)
-        relevant = np.flatnonzero((term >= 0).any(axis=1)[self._word])
+    def _places(self, vocabulary: np.ndarray) -> np.ndarray:
+        return np.where(self._exists, arrays.locate(vocabulary, self._hashes.ravel()).reshape(self._hashes.shape), -1)
+
+    def uses(self, vocabulary: np.ndarray, hidden: np.ndarray = NO_TERMS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and term of a sorted vocabulary that occur together, as indexes, and how often they do.
+
+        Words that have one of the sorted ``hidden`` terms are left out altogether.
+        """
+        term = self._places(vocabulary)
+        counts_for_some = (term >= 0).any(axis=1) & (self._places(hidden) < 0).all(axis=1)
+        relevant = np.flatnonzero(counts_for_some[self._word])
         pairs = self._text[relevant, None] << 32 | term[self._word[relevant]]
         pairs, counts = np.unique_counts(pairs[pairs >= 0])
         return pairs >> 32, pairs & 0xFFFFFFFF, counts

@@ -4,7 +4,7 @@
 2. Every document is put to the vote. Only the count of each distinct ballot leaves the executors, and from these
    the label model estimates how accurate and how correlated the voters are.
 3. Its posterior labels a sample of the corpus. The terms that go with those soft labels are the features of a
-   logistic regression. It also sees each example with the voters' own terms hidden, and so learns beyond them.
+   logistic regression. It also sees each example with the voters' own words hidden, and so learns beyond them.
 """
 
 from collections.abc import Sequence
@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm.label_model import LabelModel
-from jobloom.llm.terms import Terms, telling_terms
+from jobloom.llm.terms import NO_TERMS, Terms, telling_terms
 from jobloom.llm.texts import map_texts, text_bytes
 from jobloom.llm.voters import Voter, mined_voters, vocabulary_of, vote, written_voters
-from jobloom.sources.scratch import checkpoint
+from jobloom.sources.scratch import cached, checkpoint
 
 # Bounds the distinct ballots, which are gathered in one place.
 MAX_VOTERS = 18
@@ -29,10 +29,10 @@ _RIDGE = 0.3
 _STEPS = 600
 
 
-def _features(vocabulary: np.ndarray, texts: list[bytes]) -> pa.ListArray:
+def _features(vocabulary: np.ndarray, texts: list[bytes], hidden: np.ndarray = NO_TERMS) -> pa.ListArray:
     """Each text's terms of the vocabulary. A use counts less in a longer text, and 1 in one of 100 words."""
     terms = Terms(texts)
-    text, term, uses = terms.uses(vocabulary)
+    text, term, uses = terms.uses(vocabulary, hidden)
     value = uses * np.sqrt(120 / (terms.word_counts[text] + 20))
     entries = pa.StructArray.from_arrays([term.astype(np.int32), value.astype(np.float32)], ["term", "value"])
     return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), entries)
@@ -45,16 +45,6 @@ class _Design:
         self.rows, self.row = len(features), features.value_parent_indices().to_numpy()
         self.term, self.value = (field.to_numpy() for field in features.flatten().flatten())
 
-    def add_masked(self, hidden: np.ndarray) -> np.ndarray:
-        """Append copies without the ``hidden`` terms of the rows that also have others, and return those rows."""
-        shown = ~hidden[self.term]
-        copied = np.intersect1d(self.row[shown], self.row[~shown])
-        again = shown & np.isin(self.row, copied)
-        self.row = np.append(self.row, self.rows + np.searchsorted(copied, self.row[again]))
-        self.term, self.value = np.append(self.term, self.term[again]), np.append(self.value, self.value[again])
-        self.rows += len(copied)
-        return copied
-
     def predict(self, weights: np.ndarray) -> np.ndarray:
         margin = np.bincount(self.row, self.value * (weights[self.term] + weights[-2]), self.rows) + weights[-1]
         return np.exp(-np.logaddexp(0, -margin))
@@ -111,6 +101,19 @@ def _fit_label_model(docs: DataFrame, labelled: DataFrame, ballot: Column, voter
     return LabelModel.fit(voters, *(column.to_numpy() for column in counts.sort_by("ballot").columns))
 
 
+def _fit_classifier(taught: DataFrame, vocabulary: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Fit on the examples and, where one has both kinds of words, on its copy without those ``known`` to a voter."""
+    whole, masked = (
+        map_texts(partial(_features, vocabulary, hidden=hidden), "array<struct<term: int, value: float>>")
+        for hidden in (NO_TERMS, known)
+    )
+    views = taught.select(F.xxhash64("text").alias("draw"), "label", whole.alias("whole"), masked.alias("masked"))
+    copy = F.when(F.size("masked").between(1, F.size("whole") - 1), F.col("masked"))
+    rows = views.select("draw", "label", F.posexplode(F.array_compact(F.array("whole", copy))).alias("view", "features"))
+    rows = rows.toArrow().sort_by([("draw", "ascending"), ("view", "ascending")])
+    return _Design(rows["features"].combine_chunks()).fit(rows["label"].to_numpy(), len(vocabulary))
+
+
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -136,11 +139,7 @@ def train_toxicity_model(
     label_model = _fit_label_model(docs, labelled, ballot, len(voters))
 
     posterior = map_texts(lambda texts: pa.array(label_model.posterior(vote(voters, texts).to_numpy())), "double")
-    taught = checkpoint(examples.withColumn("label", F.coalesce("label", posterior)))
-    vocabulary = vocabulary_of([*voters, *mined_voters(telling_terms(taught, max_terms))])
-    features = map_texts(partial(_features, vocabulary), "array<struct<term: int, value: float>>")
-    rows = taught.select(F.xxhash64("text").alias("draw"), "label", features.alias("features")).toArrow().sort_by("draw")
-    design, soft_labels = _Design(rows["features"].combine_chunks()), rows["label"].to_numpy()
-    copied = design.add_masked(np.isin(vocabulary, vocabulary_of(voters)))
-    weights = design.fit(np.append(soft_labels, soft_labels[copied]), len(vocabulary))
+    with cached(examples.withColumn("label", F.coalesce("label", posterior))) as taught:
+        vocabulary = vocabulary_of([*voters, *mined_voters(telling_terms(taught, max_terms))])
+        weights = _fit_classifier(taught, vocabulary, vocabulary_of(voters))
     return ToxicityModel(voters, label_model, vocabulary, weights)

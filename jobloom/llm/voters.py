@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jobloom.llm.terms import Terms, word_terms
+from jobloom.llm.terms import NO_TERMS, Terms, word_terms
 
 # Common abusive words of English, German, French and Spanish, by the kind of abuse.
 WORD_LISTS = {
@@ -77,7 +77,7 @@ def mined_voters(telling: pa.Table) -> list[Voter]:
 def vocabulary_of(voters: Sequence[Voter]) -> np.ndarray:
     """The sorted terms of all the lexicons."""
     lexicons = [voter.terms for voter in voters if isinstance(voter, Lexicon)]
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *lexicons]))
+    return np.unique(np.concatenate([NO_TERMS, *lexicons]))
 
 
 def vote(voters: Sequence[Voter], texts: list[bytes]) -> pa.Array:
