@@ -53,6 +53,6 @@ def refresh_board_master(warehouse: Warehouse, path: str) -> BoardMaster:
     shown = warehouse.table(LAST_GOOD).last_good()
     if problem:
         log.warning("Cannot read %s, as %s; showing %s", path, problem, shown.folder if shown else "nothing")
-        entry = [(str(path), problem, shown and shown.number)]
-        warehouse.table(FALLBACKS).publish(literal_rows(warehouse.spark, entry, "path string, reason string, shown int"))
+        entry, schema = (str(path), problem, shown and shown.number), "path string, reason string, shown int"
+        warehouse.table(FALLBACKS).publish(literal_rows(warehouse.spark, [entry], schema))
     return BoardMaster(well_formed(shown.read()), stale=bool(problem)) if shown else nothing

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from jobloom.operators import salting
 from jobloom.sources.scratch import checkpoint
 
+_NEGLIGIBLE_EDGES = 100
 
-def _with_minimum(pairs: DataFrame, group: str, member: str, skewed: bool) -> DataFrame:
-    if skewed:
-        return salting.with_group_aggregate(pairs, group, member, F.min, "minimum")
+
+def _with_minimum(pairs: DataFrame, group: str, member: str, hot: int | None) -> DataFrame:
+    if hot:
+        return salting.with_group_aggregate(pairs, group, member, F.min, "minimum", hot)
     return pairs.withColumn("minimum", F.min(member).over(Window.partitionBy(group)))
 
 
@@ -22,31 +24,36 @@ def _edges(frame: DataFrame, node: str, parent: str) -> DataFrame:
     return frame.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
 
 
-def _large_star(edges: DataFrame, skewed: bool) -> DataFrame:
+def _large_star(edges: DataFrame, hot: int | None) -> DataFrame:
     """Each node hands its larger neighbours to the least of itself and its neighbours.
 
     A node may be handed to the same parent once per neighbour. That only matters if it has very many.
     """
     both_ways = edges.select(F.stack(F.lit(2), "node", "parent", "parent", "node").alias("hub", "neighbour"))
-    larger = _with_minimum(both_ways, "hub", "neighbour", skewed).where(F.col("neighbour") > F.col("hub"))
+    larger = _with_minimum(both_ways, "hub", "neighbour", hot).where(F.col("neighbour") > F.col("hub"))
     handed = _edges(larger.withColumn("minimum", F.least("hub", "minimum")), "neighbour", "minimum")
-    return handed.distinct() if skewed else handed
+    return handed.distinct() if hot else handed
 
 
-def _small_star(edges: DataFrame, skewed: bool) -> DataFrame:
+def _small_star(edges: DataFrame, hot: int | None) -> DataFrame:
     """Each node joins itself and its smaller neighbours to the least of them."""
-    linked = _with_minimum(edges, "node", "parent", skewed)
+    linked = _with_minimum(edges, "node", "parent", hot)
     moved = F.when(F.col("parent") == F.col("minimum"), F.col("node")).otherwise(F.col("parent"))
     return _edges(linked.withColumn("moved", moved), "moved", "minimum").distinct()
 
 
 def _shape(edges: DataFrame) -> Row:
-    """Whether the graph is ``unfinished``, as a node has a parent and another edge, and ``skewed`` by a hot node."""
+    """Whether the graph is ``unfinished``, as a node has a parent and another edge, and the degree that is ``hot``.
+
+    A node is hot if it alone would double a task's share of the edges. Without such a node, ``hot`` is null.
+    """
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.least(F.floor(F.sum("edges") / tasks) + _NEGLIGIBLE_EDGES, F.lit(salting.HOT_GROUP_ROWS))
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
     degrees = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("edges"))
     return degrees.agg(
         F.bool_or((F.col("has_parent") == 1) & (F.col("edges") > 1)).alias("unfinished"),
-        F.bool_or(F.col("edges") >= salting.HOT_GROUP_ROWS).alias("skewed"),
+        F.when(F.max("edges") >= hot, hot).alias("hot"),
     ).first()
 
 
@@ -56,7 +63,7 @@ def connect(memberships: DataFrame, group: str, member: str) -> DataFrame:
     Returns each linked member as ``node`` with its component's least member as ``parent``; that least member
     has no row of its own. A group of n members makes n - 1 edges, never all pairs.
     """
-    stars = _with_minimum(memberships, group, member, skewed=True).where(F.col(member) != F.col("minimum"))
+    stars = _with_minimum(memberships, group, member, salting.HOT_GROUP_ROWS).where(F.col(member) != F.col("minimum"))
     return flatten(_edges(stars, member, "minimum"))
 
 
@@ -64,5 +71,5 @@ def flatten(edges: DataFrame) -> DataFrame:
     """Turn edges, each of a ``node`` and a smaller ``parent``, into one from every node to its component's least."""
     edges = checkpoint(edges.distinct())
     while (shape := _shape(edges)).unfinished:
-        edges = checkpoint(_small_star(_large_star(edges, shape.skewed), shape.skewed))
+        edges = checkpoint(_small_star(_large_star(edges, shape.hot), shape.hot))
     return edges

@@ -4,12 +4,20 @@ Training is one aggregation, and predicting is a projection. The model is a spar
 words of its examples, not with their labels, so a label column full of junk changes neither its form nor its bound.
 """
 
+import sys
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import clean
+from jobloom.operators.columns import conform
+
+# Executors get the scorer with the job, so they need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Words are hashed to this many features.
 FEATURES = 1 << 14
@@ -49,30 +57,41 @@ def train_domain_model(examples: DataFrame, label: str, max_examples: int = MAX_
     return chosen.groupBy("label", "feature").count()
 
 
+class _Scorer:
+    """The counts as log probabilities: a floor for each label, and a gain for each feature that it was seen with."""
+
+    def __init__(self, counts: pa.Table):
+        examples = counts.filter(pc.field("feature") == _EXAMPLE).sort_by("label")
+        words = counts.filter(pc.field("feature") != _EXAMPLE).sort_by("feature")
+        self.names = examples["label"].combine_chunks()
+        self.priors = np.log(examples["count"].to_numpy())
+        self.label, count = pc.index_in(words["label"], self.names).to_numpy(), words["count"].to_numpy()
+        self.floor = np.log(SMOOTHING / (np.bincount(self.label, count, len(self.names)) + SMOOTHING * FEATURES))
+        self.gain = np.log1p(count / SMOOTHING)
+        self.first = np.searchsorted(words["feature"].to_numpy(), np.arange(FEATURES + 1))
+
+    def judge(self, features: pa.ListArray) -> pa.StructArray:
+        feature, row = features.flatten().to_numpy(), features.value_parent_indices().to_numpy()
+        sizes, labels = self.first[feature + 1] - self.first[feature], len(self.names)
+        entry = np.repeat(self.first[feature] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        cell = np.repeat(row, sizes) * labels + self.label[entry]
+        gains = np.bincount(cell, self.gain[entry], len(features) * labels).reshape(-1, labels)
+        scores = self.priors + np.outer(features.value_lengths(), self.floor) + gains
+        confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
+        best = self.names.take(scores.argmax(axis=1))
+        return pa.StructArray.from_arrays([best, confidence], ["predicted_domain", "confidence"])
+
+
 def predict_domains(postings: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_domain`` and the model's ``confidence`` in it; both are null if it had no examples."""
-    counts = model.toArrow().sort_by([("feature", "descending"), ("label", "ascending")])
+    counts, fields = model.toArrow(), "predicted_domain string, confidence double"
     if not len(counts):
-        return postings.withColumns({"predicted_domain": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-    encoded = counts["label"].combine_chunks().dictionary_encode()
-    names, labels = encoded.dictionary, len(encoded.dictionary)
-    priors = np.log(counts["count"].to_numpy()[:labels])
-    label, feature, count = (one.to_numpy()[labels:][::-1] for one in (encoded.indices, counts["feature"], counts["count"]))
-    unseen = np.log(SMOOTHING / (np.bincount(label, count, labels) + SMOOTHING * FEATURES))
-    gain, first = np.log1p(count / SMOOTHING), np.searchsorted(feature, np.arange(FEATURES + 1))
-
-    def judge(rows):
-        words, row = rows.flatten().to_numpy(), rows.value_parent_indices().to_numpy()
-        sizes = first[words + 1] - first[words]
-        entry = np.repeat(first[words] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        gains = np.bincount(np.repeat(row, sizes) * labels + label[entry], gain[entry], len(rows) * labels)
-        scores = gains.reshape(-1, labels) + np.outer(rows.value_lengths(), unseen) + priors
-        confidence = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
-        return pa.StructArray.from_arrays([names.take(scores.argmax(axis=1)), confidence], ["predicted_domain", "confidence"])
+        return conform(postings, fields)
+    scorer = _Scorer(counts)
+    step = max(_SCORES_AT_ONCE // len(scorer.names), 1)
 
-    @F.arrow_udf("struct<predicted_domain: string, confidence: double>")
+    @F.arrow_udf(fields)
     def predict(batch: pa.Array) -> pa.Array:
-        step = max(_SCORES_AT_ONCE // labels, 1)
-        return pa.concat_arrays([judge(batch.slice(start, step)) for start in range(0, len(batch), step)])
+        return pa.concat_arrays([scorer.judge(batch.slice(start, step)) for start in range(0, len(batch), step)])
 
     return postings.withColumn("_verdict", predict(_features())).select(*postings.columns, "_verdict.*")

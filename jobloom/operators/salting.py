@@ -11,7 +11,9 @@ HOT_GROUP_ROWS = 5_000
 MAX_HOT_GROUPS = 50_000
 
 
-def mark_hot_groups(rows: DataFrame, group: str, *aggregates: Column, counted: DataFrame | None = None) -> DataFrame:
+def mark_hot_groups(
+    rows: DataFrame, group: str, *aggregates: Column, counted: DataFrame | None = None, hot_rows: int | None = None
+) -> DataFrame:
     """Add ``is_hot`` and, to the rows of hot groups, these aggregates of their group.
 
     Groups are sized by the rows of ``counted``, if that is given because it is cheaper to compute than ``rows``.
@@ -20,7 +22,7 @@ def mark_hot_groups(rows: DataFrame, group: str, *aggregates: Column, counted: D
         (rows if counted is None else counted)
         .groupBy(group)
         .agg(F.count("*").alias("_rows"), *aggregates)
-        .where(F.col("_rows") >= HOT_GROUP_ROWS)
+        .where(F.col("_rows") >= (hot_rows or HOT_GROUP_ROWS))
         .orderBy(F.desc("_rows"), group)
         .limit(MAX_HOT_GROUPS)
     )
@@ -29,7 +31,7 @@ def mark_hot_groups(rows: DataFrame, group: str, *aggregates: Column, counted: D
 
 
 def with_group_aggregate(
-    rows: DataFrame, group: str, member: str, aggregate: Callable[[str], Column], name: str
+    rows: DataFrame, group: str, member: str, aggregate: Callable[[str], Column], name: str, hot_rows: int | None = None
 ) -> DataFrame:
     """Add the aggregate of ``member`` over each row's ``group``; a member should occur once in a group.
 
@@ -39,4 +41,5 @@ def with_group_aggregate(
     is_hot = F.col("is_hot")
     window = Window.partitionBy(group, F.when(is_hot, F.col(member)))
     value = F.when(is_hot, F.col("_known")).otherwise(aggregate(member).over(window))
-    return mark_hot_groups(rows, group, aggregate(member).alias("_known")).select(*rows.columns, value.alias(name))
+    marked = mark_hot_groups(rows, group, aggregate(member).alias("_known"), hot_rows=hot_rows)
+    return marked.select(*rows.columns, value.alias(name))

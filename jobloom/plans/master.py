@@ -17,7 +17,7 @@ from jobloom.operators.master import duplicate_report
 from jobloom.operators.sightings import current_postings, unite_portals
 from jobloom.operators.taxonomy import Taxonomy
 from jobloom.schema import MASTER_COLUMNS, MASTER_CSV_COLUMNS
-from jobloom.sources.master_csv import MALFORMED, parse_records, read_master_files
+from jobloom.sources.master_csv import HEADER, MALFORMED, parse_records, read_master_files
 from jobloom.sources.snapshots import Snapshots
 from jobloom.sources.tables import read_current_postings, read_feed, read_table, table_location
 from jobloom.sources.warehouse import Warehouse, read_stored
@@ -87,7 +87,7 @@ def reload_published_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Publish the master, and read its CSV files back as a dashboard outside the warehouse gets them."""
     master = publish_master(Warehouse(spark, out_dir, data_dir), Taxonomy.read(spark, data_dir))
     records = type_master_records(read_master_files(spark, master.location("csv").path))
-    return records.select("status", *MASTER_COLUMNS, "day")
+    return records.where(F.col("status") != HEADER).select("status", *MASTER_COLUMNS, "day")
 
 
 def export_postings_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

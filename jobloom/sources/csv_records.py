@@ -25,7 +25,7 @@ _SPLIT = ["file", "split"]
 def first_line(text: Location) -> str:
     """The first line of a file, or of the first file in a folder that has one; empty if there is none."""
     names = [name for name, size in text.file_sizes() if size]
-    row = text.spark.read.text((text / min(names)).path).where("_metadata.file_block_start = 0").first() if names else None
+    row = names and text.spark.read.text((text / min(names)).path).where("_metadata.file_block_start = 0").first()
     return row.value if row else ""
 
 

@@ -88,8 +88,8 @@ def maintain_highlights(warehouse: Warehouse, feed: DataFrame, interval: Interva
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         signed = changed.selectExpr("stack(2, old, -1L, new, 1L) AS (labels, jobs)")
-        by_label = signed.select(F.explode(F.from_json("labels", "map<string, string>")).alias("panel", "label"), "jobs")
-        totals = _label_counts(warehouse)
+        cells = F.explode(F.from_json("labels", "map<string, string>")).alias("panel", "label")
+        by_label, totals = signed.select(cells, "jobs"), _label_counts(warehouse)
         with cached(by_label.groupBy("panel", "label").agg(F.sum("jobs").alias("jobs")), eager=True) as counts:
             totals.add(counts, batch_id)
         warehouse.table(LIVE_PANELS).publish(top_labels(totals.read(), _PANEL_LENGTHS), batch_id=batch_id)

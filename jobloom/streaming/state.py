@@ -20,8 +20,9 @@ def thin_out(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = (
     def thin(batches):
         for batch in batches:
             rows = batch.sort_by([(name, "descending") for name in greatest]) if greatest else batch
-            numbered = pa.table(rows.select(keys)).append_column("_row", pa.array(range(len(rows)), pa.int64()))
-            yield rows.take(numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])["_row_min"].to_numpy())
+            numbered = pa.table(rows.select(keys)).append_column("_row", pa.array(np.arange(len(rows))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield rows.take(firsts["_row_min"].to_numpy())
 
     return stream.mapInArrow(thin, stream.schema)
 
@@ -42,6 +43,6 @@ def replacements(sightings: DataFrame) -> DataFrame:
                 yield pd.DataFrame(np.array([[known and known[2], newest[2]]], object), columns=change, dtype=object)
 
     rows = sightings.select("global_key", F.unix_micros("scraped_at").alias("micros"), "feed_id", "value")
-    return thin_out(rows, ["global_key"], order).groupBy("global_key").applyInPandasWithState(
-        update, "old string, new string", "micros long, feed_id long, value string", "append", GroupStateTimeout.NoTimeout
-    )
+    postings = thin_out(rows, ["global_key"], order).groupBy("global_key")
+    schemas = "old string, new string", "micros long, feed_id long, value string"
+    return postings.applyInPandasWithState(update, *schemas, "append", GroupStateTimeout.NoTimeout)

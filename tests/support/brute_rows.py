@@ -170,7 +170,8 @@ def backfill(rows, terms, rules):
 
 
 def audit(rows, columns):
-    missing = {name: sum(str(row[name]) in PLACEHOLDERS or not str(row[name]).strip() for row in rows) for name in columns}
+    cells = {name: [str(row[name]) for row in rows] for name in columns}
+    missing = {name: sum(cell in PLACEHOLDERS or not cell.strip() for cell in cells[name]) for name in columns}
 
     def sparsity(names):
         return math.floor(10_000 * sum(map(missing.get, names)) / (len(names) * len(rows)) + 0.5) / 100
@@ -204,7 +205,8 @@ def watch_cycles(data_dir, batches):
             columns = (*POSTING_COLUMNS, *EXTRAS[: 4 if portal == "cedar" else 2])
             reports.append({"batch": number, "dataset": portal} | figures | audit(rows, columns))
         stamped = [row | {"master_built_at": number} for row in master]
-        reports.append({"batch": number, "dataset": "master"} | dict.fromkeys(figures) | audit(stamped, list(stamped[0])))
+        figures = dict.fromkeys(figures) | audit(stamped, list(stamped[0]))
+        reports.append({"batch": number, "dataset": "master"} | figures)
     return master, reports
 
 

@@ -57,7 +57,8 @@ def test_an_unclosed_quote_costs_one_record(spark, tmp_path, line_end):
     lines = ["global_key,title", *(f"{key},{titles.get(key, 'Nurse')}" for key in "0123456789")]
     (tmp_path / "master.csv").write_bytes(line_end.join(lines).encode())
     rows = well_formed(read_master_files(spark, f"{tmp_path}/master.csv")).select("global_key", "title")
-    assert dict(rows.collect()) == dict.fromkeys("0235689", "Nurse") | {"4": f"Head{line_end}Cook", "7": "Clerk, junior"}
+    quoted = {"4": f"Head{line_end}Cook", "7": "Clerk, junior"}
+    assert dict(rows.collect()) == dict.fromkeys("0235689", "Nurse") | quoted
 
 
 def test_many_tasks_cut_one_file_just_as_reading_from_the_top_does(spark, tmp_path):
@@ -85,7 +86,8 @@ def test_a_board_falls_back_to_the_last_good_file(warehouse, tmp_path):
         return sorted(column_of(rows, "global_key")), stale
 
     states = [None, "", MASTER_CSV, "", "<html>Locked</html>", "global_key\nc\n"]
-    assert list(map(refresh, states)) == [([], False)] * 2 + [(["a", "b"], False), *[(["a", "b"], True)] * 2, (["c"], False)]
+    empty, fresh, stale = ([], False), (["a", "b"], False), (["a", "b"], True)
+    assert list(map(refresh, states)) == [empty, empty, fresh, stale, stale, (["c"], False)]
     assert sorted(column_of(warehouse.table(FALLBACKS).read_all(), "shown"), key=bool) == [None, 1, 1]
 
 

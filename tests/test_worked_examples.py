@@ -1,6 +1,6 @@
 """Small cases worked out by hand, each with a tie, a gap and a value right on a boundary. All rows are made up."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -59,7 +59,8 @@ def test_dedupe_stats(check):
 
 def test_key_overlap(check):
     check(
-        [seen(1, "a"), seen(1, "a"), seen(2, "A"), seen(3, "a", portal="birch"), seen(4, "NULL"), seen(5, "a", portal="elm")],
+        [seen(1, "a"), seen(1, "a"), seen(2, "A"), seen(3, "a", portal="birch")]
+        + [seen(4, "NULL"), seen(5, "a", portal="elm")],
         [
             ("alder", "a", "common", 2, 2),
             ("alder", "A", "new", 0, 1),
@@ -78,7 +79,8 @@ def test_cross_portal_duplicates(check):
         seen(2, "b", portal="cedar", **chef | {"title": " head\tCHEF"}),
         seen(3, "c", None, "cedar", **chef),
         seen(4, "d", portal="birch", **chef | {"company": "Oák"}),
-        *(seen(5 + n, portal, portal=portal, **chef | {"location": "Non"}) for n, portal in enumerate(["alder", "birch"])),
+        seen(5, "e", **chef | {"location": "Non"}),
+        seen(6, "f", portal="birch", **chef | {"location": "Non"}),
     ]
     check(feed, [("head chef", "oak", "bacakot", 3, "alder,cedar", "b")])
 
@@ -114,7 +116,8 @@ def test_infer_country(check):
 
 
 def test_backfill_audit(check):
-    complete = {"category_primary": "IT", "domain_l1": "QA", "domain_l2": "x", "domain_l3": "NULL", "tax_confidence": 0.0}
+    complete = stored(1, category_primary="IT", domain_l1="QA", domain_l2="x", domain_l3="NULL", tax_confidence=0.0)
+    tied = stored(2, title="SQL Python", category_primary=" IT", domain_l1="Data", domain_l2=" n/A")
     names = ("category_primary", "domain_l1", "domain_l2", "domain_l3")
     expected = {
         "alder": [(2, 1, 0, 0, 0), (2, 1, 0, 0, 1), (2, 1, 1, 0, 0), (2, 1, 1, 1, 0)],
@@ -124,7 +127,7 @@ def test_backfill_audit(check):
     check(
         [],
         [(portal, name, *counts) for portal, rows in expected.items() for name, counts in zip(names, rows)],
-        stored_alder=[stored(1, **complete), stored(2, title="SQL Python", category_primary=" IT", domain_l1="Data", domain_l2=" n/A")],
+        stored_alder=[complete, tied],
         stored_cedar=[stored(1, title="HR lead", it_non_it="IT", domain_l1="hr")],
         **TAXONOMY,
     )
@@ -137,8 +140,8 @@ def test_taxonomy_drift(check):
         seen(3, "b", title="Python", domain_l1=" Data"),
         seen(4, "c", title="Sales HR", domain_l1="-"),
     ]
-    expected = [("Data", "Backend", 1, 0.5, 0.56), ("Data", "Non-IT-Other", 1, 0.5, 0.35), ("Unknown", "HR", 1, 1.0, 0.42)]
-    check(feed, expected, **TAXONOMY)
+    expected = [("Data", "Backend", 1, 0.5, 0.56), ("Data", "Non-IT-Other", 1, 0.5, 0.35)]
+    check(feed, [*expected, ("Unknown", "HR", 1, 1.0, 0.42)], **TAXONOMY)
 
 
 def test_term_usage(check):
@@ -183,7 +186,8 @@ def test_trailing_ranges(check):
 
 
 def test_facet_options(check):
-    feed = [seen(n, "a", work_mode=mode) for n, mode in enumerate(["remote", " Remote", "Remote", "hybrid", "NA", None])]
+    modes = ["remote", " Remote", "Remote", "hybrid", "NA", None]
+    feed = [seen(n, "a", work_mode=mode) for n, mode in enumerate(modes)]
     check(
         [*feed, seen(9, "a", None, work_mode="On-site")],
         [("work_mode", "hybrid", 1, 1), ("work_mode", "Remote", 2, 2), ("work_mode", "remote", 3, 1)],
@@ -231,9 +235,9 @@ def test_rising_keywords(check):
 
 
 def test_posting_lifetimes(check):
-    feed = [seen(1, "a", "2026-01-20"), seen(2, "a", cycle_id=2), seen(2, "a", cycle_id=2), seen(3, "a"), seen(4, "a", None)]
+    feed = [seen(1, "a", "2026-01-20"), seen(2, "a", cycle_id=2), seen(2, "a", cycle_id=2), seen(3, "a")]
     check(
-        [*feed, seen(5, "b", "2026-01-13"), seen(6, "c", "2026-01-12 23:59:59"), seen(7, "d", None)],
+        [*feed, seen(4, "a", None), seen(5, "b", "2026-01-13"), seen(6, "c", "2026-01-12 23:59:59"), seen(7, "d", None)],
         [
             ("a", utc(2026, 1, 5), utc(2026, 1, 20), 3, 2, 2, 15, True),
             ("b", utc(2026, 1, 13), utc(2026, 1, 13), 1, 1, 1, 0, True),
@@ -287,5 +291,5 @@ def test_publication_dates(check):
     day = date(2026, 3, 1)
     check(
         [*feed, seen(20, "0", "2026-03-09", posted_date="today"), seen(21, "0", None, posted_date="2020-01-01")],
-        [(str(n), lag if lag is None else date.fromordinal(day.toordinal() - lag), day, lag) for n, lag in enumerate(lags.values())],
+        [(str(n), None if lag is None else day - timedelta(lag), day, lag) for n, lag in enumerate(lags.values())],
     )
