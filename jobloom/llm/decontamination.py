@@ -61,7 +61,8 @@ class _Items:
         while len(waiting):
             width = int(sizes[waiting].min())
             alike = sizes[waiting] <= width * _SIZE_STEP
-            entries = sorted({(item, (sizes[item] - width) * half // 2) for item in waiting[alike] for half in range(3)})
+            spare = sizes - width
+            entries = sorted({(item, spare[item] * half // 2) for item in waiting[alike] for half in range(3)})
             prints = [self._fingerprint(self.shingles[item][offset : offset + width]) for item, offset in entries]
             self.indexes[width] = HammingIndex(np.concatenate(prints), matching.radius), *np.array(entries).T
             waiting = waiting[~alike]
@@ -179,7 +180,8 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     )
     flagged = docs.select(doc_id(), _row_key().alias("row_key")).join(summary, "row_key", "left")
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
-    return flagged.select("doc_id", contaminated, "n_items", "item_id", "similarity").fillna(0, ["n_items", "similarity"])
+    verdicts = flagged.select("doc_id", contaminated, "n_items", "item_id", "similarity")
+    return verdicts.fillna(0, ["n_items", "similarity"])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

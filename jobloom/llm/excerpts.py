@@ -157,7 +157,8 @@ def spans_by_document(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray)
     moved = bounds + np.arange(len(bounds))
     edges = np.searchsorted(starts, moved)
     origin = np.repeat(moved[:-1], np.diff(edges))
-    return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"]))
+    spans = pa.StructArray.from_arrays([starts - origin, ends - origin], ["start", "end"])
+    return pa.ListArray.from_arrays(edges, spans)
 
 
 def between(units: bytes | list[bytes], spans: list[dict]) -> list:

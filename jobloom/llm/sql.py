@@ -7,14 +7,17 @@ WORDS_WITHOUT_REPEATS = f"""
 WITH docs AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS size FROM docs),
 windows AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING) AS run
+    SELECT *, string_agg(word, ' ') OVER twenty AS run
     FROM words
+    WINDOW twenty AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ),
 starts AS (
     SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS repeated
     FROM windows
 ),
-covered AS (SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM starts)
+covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM starts
+)
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM docs LEFT JOIN covered USING (doc_id)
@@ -35,7 +38,9 @@ links AS (
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ),
-reach(doc_id, reached) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
+reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, other FROM reach JOIN links ON reached = one
+)
 SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sets JOIN reach USING (doc_id)
 GROUP BY doc_id, n_shingles

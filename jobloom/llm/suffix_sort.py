@@ -68,7 +68,8 @@ def _blind_tries(data: np.ndarray, starts: np.ndarray, order: np.ndarray, opens:
             return
         heads, node = np.flatnonzero(opens[slots]), np.cumsum(opens[slots]) - 1
         suffixes = starts[order[slots]]
-        branching = np.minimum.reduceat(_common_prefix(data, suffixes, suffixes[heads][node], known, limit), heads)[node]
+        with_head = _common_prefix(data, suffixes, suffixes[heads][node], known, limit)
+        branching = np.minimum.reduceat(with_head, heads)[node]
         edge = node << 8 | np.where(branching < limit, data[suffixes + branching], 0)
         by_edge = np.argsort(edge, kind="stable")
         order[slots] = order[slots[by_edge]]

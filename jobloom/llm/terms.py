@@ -17,7 +17,10 @@ NO_TERMS = np.zeros(0, np.uint64)
 
 # One document's uses of a term count up to so many times.
 _USES_PER_DOCUMENT = 4
+
+# What a telling term must reach. Labels may be soft, so three positive documents add up to less than three.
 _MIN_DOCUMENTS = 2.5
+_MIN_LIFT = 0.4
 _MIN_LOG_LIKELIHOOD_RATIO = 10
 
 
@@ -88,5 +91,6 @@ def telling_terms(examples: DataFrame, limit: int) -> pa.Table:
     uses, positive = F.col("uses"), F.col("positive")
     lift = (positive / uses - rate) / (1 - rate)
     evidence = F.round(_log_ratio(positive, uses * rate) + _log_ratio(uses - positive, uses * (1 - rate)), 6)
-    telling = totals.where((lift >= 0.4) & (F.col("documents") >= _MIN_DOCUMENTS) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO))
+    is_sure = (F.col("documents") >= _MIN_DOCUMENTS) & (evidence >= _MIN_LOG_LIKELIHOOD_RATIO)
+    telling = totals.where(is_sure & (lift >= _MIN_LIFT))
     return telling.orderBy(evidence.desc(), "term").limit(limit).select("term", "is_stem", lift.alias("lift")).toArrow()

@@ -88,6 +88,7 @@ def _render(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "role": F.col("role"),
         "type": F.col("kind"),
     }
+    record = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
     return events.withColumn("arguments", F.when(is_call, F.try_parse_json("content"))).select(
         "conv_id",
         (F.col("position") - 1).alias("position"),
@@ -95,9 +96,7 @@ def _render(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "kind",
         "call_id",
         F.concat("link_problems", invalid.otherwise(F.array(F.lit("unknown tool")))).alias("problems"),
-        F.to_json(F.struct(*(fields[name].alias(name) for name in sorted(fields))), {"ignoreNullFields": "true"}).alias(
-            "json"
-        ),
+        F.to_json(record, {"ignoreNullFields": "true"}).alias("json"),
     )
 
 

@@ -109,8 +109,8 @@ def _fit_classifier(taught: DataFrame, vocabulary: np.ndarray, known: np.ndarray
     )
     views = taught.select(F.xxhash64("text").alias("draw"), "label", whole.alias("whole"), masked.alias("masked"))
     copy = F.when(F.size("masked").between(1, F.size("whole") - 1), F.col("masked"))
-    rows = views.select("draw", "label", F.posexplode(F.array_compact(F.array("whole", copy))).alias("view", "features"))
-    rows = rows.toArrow().sort_by([("draw", "ascending"), ("view", "ascending")])
+    both = F.posexplode(F.array_compact(F.array("whole", copy))).alias("view", "features")
+    rows = views.select("draw", "label", both).toArrow().sort_by([("draw", "ascending"), ("view", "ascending")])
     return _Design(rows["features"].combine_chunks()).fit(rows["label"].to_numpy(), len(vocabulary))
 
 

@@ -50,7 +50,8 @@ def read_arc(archives: DataFrame) -> DataFrame:
 
     ``problem`` names the damage of a record, or stands for a stretch that holds none. Null content is empty.
     """
-    return _cut(archives, arc_records, "version int, url string, address string, date string, mime string, checksum string")
+    fields = "version int, url string, address string, date string, mime string, checksum string"
+    return _cut(archives, arc_records, fields)
 
 
 def read_warc(archives: DataFrame) -> DataFrame:

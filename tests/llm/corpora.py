@@ -51,8 +51,8 @@ def repetitive_rows(seed: int) -> list[tuple]:
 
     texts = [draw.choice([" ", "\n", " \t ", ""]).join(part() for _ in range(draw.randint(1, 5))) for _ in range(120)]
     texts += [" ".join(draw.choices("ab", [9, 1], k=draw.randint(15, 90))) for _ in range(20)]
-    texts += [texts[0]] * 30 + [None, "", " \n", "a" * 300, "a" * 50, "a" * 49, "é" * 60, "x" + "é" * 40 + "è", "\0" * 70]
-    texts += ["\0" * 51, "no break " * 45, "w" * 3000 + " end" * 30]
+    texts += [texts[0]] * 30 + [None, "", " \n", "a" * 300, "a" * 50, "a" * 49, "é" * 60, "x" + "é" * 40 + "è"]
+    texts += ["\0" * 70, "\0" * 51, "no break " * 45, "w" * 3000 + " end" * 30]
     ids = draw.sample(range(-500, 500), len(texts))
     rows = list(zip(ids, texts))
     return [*rows, rows[3], (ids[4], texts[5]), (None, texts[6]), (None, passages[0] * 2), (2**62, texts[7])]

@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ def test_sliding_fingerprints_are_weighted_majorities(width):
     features[500:], weights[500:] = features[500], 4
     bits = (features[:, None] >> np.arange(64, dtype=np.uint64) & 1).astype(int)
     windows = [slice(start, start + width) for start in range(1001 - width)]
-    expected = [sum(1 << bit for bit in np.flatnonzero(weights[at] @ (2 * bits[at] - 1) > 0).tolist()) for at in windows]
+    majorities = [np.flatnonzero(weights[at] @ (2 * bits[at] - 1) > 0).tolist() for at in windows]
+    expected = [sum(1 << bit for bit in majority) for majority in majorities]
     assert Votes(features, weights, 4 * width).fingerprints(slice(-width), slice(width, None)).tolist() == expected
 
 
@@ -53,8 +55,8 @@ def test_matches_are_those_of_all_windows(spark, radius, block_bytes, recall):
     leaks = [edited(draw, item, edits) for item in items for edits in (0, 1, 1, 2, 5)]
     texts = [f"{prose(draw, draw.randrange(200))} {leak} {prose(draw, draw.randrange(3))}" for leak in leaks]
     texts += [item.partition(" ")[2] for item in items] + [prose(draw, 100, "bb") for _ in range(20)]
-    pairs = [(d, i, doc, item) for d, doc in enumerate(map(shingles, texts)) for i, item in enumerate(map(shingles, items))]
-    best = {(d, i): best_similarity(doc, item) for d, i, doc, item in pairs if set(doc) & set(item)}
+    pairs = product(enumerate(map(shingles, texts)), enumerate(map(shingles, items)))
+    best = {(d, i): best_similarity(doc, item) for (d, doc), (i, item) in pairs if set(doc) & set(item)}
     expected = {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
     tables = documents(spark, list(enumerate(texts))), documents(spark, list(enumerate(items)), ITEMS)

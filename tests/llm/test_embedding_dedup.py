@@ -48,7 +48,7 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark, spread, shift):
 
 def test_odd_vectors(spark):
     good = [1.0, 2.0, 3.0]
-    lonely = [None, [], [0.0] * 3, [0.0] * 3, [1.0, None, 3.0], [1.0, math.nan, 3.0], [math.inf, 2.0, 3.0], [*good, 0.0]]
+    lonely = [None, [], [0.0] * 3, [0.0] * 3, [*good, 0.0], *([1.0, odd, 3.0] for odd in (None, math.nan, math.inf))]
     rows = [(1, good), (1, good), (2, [1e300, 2e300, 3.1e300]), (None, good), (3, [1.0, 2.0]), (4, [2.0, 4.1])]
     found = group_similar_embeddings(documents(spark, [*rows, *enumerate(lonely, 10)], SCHEMA)).collect()
     linked = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 1, 3, False)]
@@ -63,7 +63,8 @@ def test_the_rotation_lowers_the_quantisation_error_and_the_bits_are_balanced():
     draw = np.random.default_rng(2)
     points = draw.standard_normal((2000, 8)) * np.geomspace(1, 0.05, 8)
     rotation = learn_rotation(points, draw)
-    assert np.allclose(rotation @ rotation.T, np.eye(8)) and np.abs(points @ rotation).sum() > 1.2 * np.abs(points).sum()
+    assert np.allclose(rotation @ rotation.T, np.eye(8))
+    assert np.abs(points @ rotation).sum() > 1.2 * np.abs(points).sum()
 
     sample = directions(points + 2, 8)
     keys = Quantiser.fit(sample, buckets=64, cosine=0.995, recall=0.95).keys(sample)

@@ -45,8 +45,9 @@ def test_embedding_links_equal_brute_force(spark, sample_dir):
 
 def test_every_verbatim_benchmark_item_is_found(spark, larger_dir):
     items = [row["text"].casefold() for row in read_rows(larger_dir, "benchmark")]
-    leaked = {row["doc_id"] for row in read_rows(larger_dir, "documents") if any(map(row["text"].casefold().count, items))}
-    assert set(column_of(queries.benchmark_decontamination(spark, larger_dir).where("contaminated"), "doc_id")) == leaked
+    texts = {row["doc_id"]: row["text"].casefold() for row in read_rows(larger_dir, "documents")}
+    flagged = queries.benchmark_decontamination(spark, larger_dir).where("contaminated")
+    assert set(column_of(flagged, "doc_id")) == {doc_id for doc_id in texts if any(map(texts[doc_id].count, items))}
 
 
 @pytest.mark.parametrize(
@@ -63,7 +64,8 @@ def test_accuracy_on_the_held_out_documents(spark, larger_dir, query, table, tru
 
 
 def write_inputs(spark, folder, rows, item):
-    documents(spark, [(*row, "web", len(row[1] or "")) for row in rows], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, [(*row, "web", len(row[1] or "")) for row in rows], DOCUMENTS)
+    docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
 
 
@@ -98,7 +100,8 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_the_rest(spark, tmp_
     tokenizer, ids = Tokenizer.from_file(str(queries.tokenizer_file())), {}
     for row in pieces.select("doc_id", "piece", "ids").distinct().orderBy("piece").collect():
         ids.setdefault(row.doc_id, []).extend(row.ids)
-    assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == clean | {120: f"{own}|", None: "kalo mi"}
+    decoded = {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
+    assert decoded == clean | {120: f"{own}|", None: "kalo mi"}
 
 
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):

@@ -44,9 +44,11 @@ def chats(spark):
         result(1, 3, "first", "x" * 2_000_000),
         said(1, 4, "Thanks"),
     ]
+    tangled = [call("a", "b"), call("b", "a"), call("c", "b"), call("d", "gone", None), call("d"), call(None)]
+    invalid = [call("e", name="other"), call("f", arguments="{oops"), call("g", arguments='{"n": "2"}'), None]
     faulty = [
-        said(2, 0, None, call("a", "b"), call("b", "a"), call("c", "b"), call("d", "gone", None), call("d"), call(None)),
-        said(2, 1, None, call("e", name="other"), call("f", arguments="{oops"), call("g", arguments='{"n": "2"}'), None),
+        said(2, 0, None, *tangled),
+        said(2, 1, None, *invalid),
         *(result(2, 2, call_id) for call_id in "abcdef"),
         result(2, 3, "a", "again"),
         result(2, 4, "first"),
@@ -101,7 +103,8 @@ def test_order_equals_that_of_a_recursive_walk(spark):
             slots[n] = max([turns[n], *(s[0] for s in below)]), max([0, *(s[1] + 1 for s in below)]), turns[n]
             rows.append(said(conv_id, turns[n], None, call(str(n), *map(str, needs[n]))))
         expected[conv_id] = sorted(slots, key=slots.get)
-    assert {conv_id: [int(row.call_id) for row in chat] for conv_id, chat in transcripts(spark, rows).items()} == expected
+    found = transcripts(spark, rows)
+    assert {conv_id: [int(row.call_id) for row in chat] for conv_id, chat in found.items()} == expected
 
 
 def test_an_empty_table_and_no_python_in_the_plan(spark):

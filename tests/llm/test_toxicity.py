@@ -79,7 +79,8 @@ def test_written_voters(text, names):
 def test_the_label_model_finds_accuracies_and_does_not_count_a_copied_voter_twice():
     draw = np.random.default_rng(0)
     truth = draw.random(200_000) < 0.2
-    votes = draw.random((len(truth), 5)) < np.where(truth[:, None], [0.8, 0.7, 0.7, 0.6, 0.5], [0.01, 0.02, 0.03, 0.02, 0.1])
+    recalls, false_alarms = [0.8, 0.7, 0.7, 0.6, 0.5], [0.01, 0.02, 0.03, 0.02, 0.1]
+    votes = draw.random((len(truth), 5)) < np.where(truth[:, None], recalls, false_alarms)
     votes = np.column_stack([votes, votes[:, 4]])
     ballots, counts = np.unique_counts(votes @ (1 << np.arange(6)))
     model = LabelModel.fit(6, ballots, counts, 0 * counts, 0 * counts)

@@ -47,7 +47,8 @@ def test_both_versions_survive_the_round_trip(spark, tmp_path, monkeypatch, broa
     files = [("one.arc", VERSION_1), (None, b"".join(map(gzip.compress, VERSION_2))), ("null", None), ("empty", b"")]
     rows = convert(spark, tmp_path / "out", files)
     by_url = {row.headers.get("warc-target-uri"): row for row in rows}
-    assert {url: (row.headers["warc-type"], row.headers["warc-date"], row.payload) for url, row in by_url.items() if url} == {
+    del by_url[None]
+    assert {url: (row.headers["warc-type"], row.headers["warc-date"], row.payload) for url, row in by_url.items()} == {
         "http://a.example/late": ("revisit", "1999-12-31T23:59:59Z", b""),
         "http://a.example/a%20b": ("response", "1996-11-04T14:21:00Z", b""),
         "dns:a.example": ("response", "1996-11-04T14:21:03Z", b"a.example. 60 IN A 10.0.0.1"),
