@@ -1,7 +1,8 @@
 """Packing tokenised documents into training sequences, cutting only those that are too long for one.
 
 Pieces of one length are interchangeable. So the packing is planned on the histogram of lengths, which has at most
-a sequence's length of entries, and each piece then finds its place by its rank among those of its length.
+a sequence's length of entries, and each piece then finds its place by its rank among those of its length. The
+token ids stay out of all this, and are shuffled once to meet their places.
 """
 
 import zlib
@@ -88,21 +89,26 @@ def pack_documents(
     equal length are placed in order of id. A text of any length is tokenised whole. Other columns are ignored, and
     an empty table gives an empty result.
     """
-    pieces = checkpoint(_pieces(docs, Path(tokenizer_file).read_text("utf-8"), capacity, end_id, with_ids))
-    histogram = dict(pieces.groupBy("length").count().collect())
+    cut = _pieces(docs, Path(tokenizer_file).read_text("utf-8"), capacity, end_id, with_ids)
+    pieces = checkpoint(cut.withColumn("serial", F.monotonically_increasing_id()))
+    keys = checkpoint(pieces.drop("ids")) if with_ids else pieces
+    histogram = dict(keys.groupBy("length").count().collect())
     slots = docs.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity, groups, small_share)))
 
-    ranked = number_rows(pieces, ["length"], ["doc_id", "piece", "ids_crc32"], "rank")
-    placed = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
-    return placed.selectExpr(
-        *pieces.columns,
-        "first_sequence + (rank - first_rank) DIV times AS sequence_id",
-        "first_offset + (rank - first_rank) % times * length AS offset",
-    )
+    ranked = number_rows(keys, ["length"], ["doc_id", "piece", "ids_crc32", "serial"], "rank")
+    slotted = ranked.join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
+    places = {
+        "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV times"),
+        "offset": F.expr("first_offset + (rank - first_rank) % times * length"),
+    }
+    placed = slotted.withColumns(places)
+    if with_ids:
+        placed = placed.join(pieces.select("serial", "ids"), "serial")
+    return placed.select(*cut.columns, *places)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed pieces: its ``ids``, and the ``offsets`` at which its pieces start."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select("sequence_id", F.flatten("pieces.ids").alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.selectExpr("sequence_id", "flatten(pieces.ids) AS ids", "pieces.offset AS offsets")
