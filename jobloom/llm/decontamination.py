@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
 from jobloom.llm.simhash import HammingIndex, Votes
-from jobloom.llm.texts import Words, doc_id, fold, slices, text_bytes
+from jobloom.llm.texts import Words, doc_id, fold, slices, text_bytes, use_small_batches
 from jobloom.operators.joins import sift
 from jobloom.sources.scratch import checkpoint
 
@@ -156,6 +156,7 @@ def find_benchmark_items(
     are passed through. Texts of any length are scanned whole. Other columns are ignored, and either table may be
     empty.
     """
+    use_small_batches(docs.sparkSession)
     item_id = F.min(F.col("item_id").cast("long")).alias("item_id")
     items = checkpoint(benchmark.groupBy(text_bytes()).agg(item_id))
     blocks = items.agg(F.ceil(F.sum(F.octet_length("text") + 200) / block_bytes)).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm import arrays, minhash, shards, tiles
-from jobloom.llm.texts import Words, doc_id, slices, text_bytes
+from jobloom.llm.texts import Words, doc_id, slices, text_bytes, use_small_batches
 from jobloom.operators.components import flatten
 from jobloom.operators.joins import sift, with_summary
 from jobloom.sources.scratch import checkpoint
@@ -176,6 +176,7 @@ def group_near_duplicates(
     their texts. Texts of any length are compared whole. Other columns are ignored, and an empty table gives an
     empty result.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(doc_id(), text_bytes())
     sketches = checkpoint(_sketch(texts, similarity))
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

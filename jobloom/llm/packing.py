@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
 from jobloom.llm.packing_plan import Run, plan_bins
-from jobloom.llm.texts import doc_id, slices, text_bytes
+from jobloom.llm.texts import doc_id, slices, text_bytes, use_small_batches
 from jobloom.llm.tokens import encoder_for
 from jobloom.operators.ranking import number_rows
 from jobloom.sources.scratch import checkpoint
@@ -89,6 +89,7 @@ def pack_documents(
     equal length are placed in order of id. A text of any length is tokenised whole. Other columns are ignored, and
     an empty table gives an empty result.
     """
+    use_small_batches(docs.sparkSession)
     cut = _pieces(docs, Path(tokenizer_file).read_text("utf-8"), capacity, end_id, with_ids)
     pieces = checkpoint(cut.withColumn("serial", F.monotonically_increasing_id()))
     keys = checkpoint(pieces.drop("ids")) if with_ids else pieces

@@ -8,15 +8,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _OTHER_SIGNS = re.compile(r"[^\x00-\x7f\w]")
 _SIGNS_TO_SPACES = bytes(byte if byte >= 0x80 or chr(byte).isalnum() else 0x20 for byte in range(256))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session's owner has chosen a size.
+
+    Spark's default of 64 MB is held off the heap and again in each worker, for no gain in speed.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 2 << 20)
+
+
 def doc_id() -> Column:
     """A document's id as a long integer."""
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -34,6 +44,7 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[p
         weights = pc.binary_length(batch["text"]).to_numpy() + 256
         for start, rows in zip(*arrays.runs(arrays.bounds(weights)[:-1] // size)):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(work: Callable[[list[bytes]], pa.Array], data_type: str, text: Column | str = "text") -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.label_model import LabelModel
 from jobloom.llm.terms import NO_TERMS, Terms, telling_terms
-from jobloom.llm.texts import map_texts, text_bytes
+from jobloom.llm.texts import map_texts, text_bytes, use_small_batches
 from jobloom.llm.voters import Voter, mined_voters, vocabulary_of, vote, written_voters
 from jobloom.sources.scratch import cached, checkpoint
 
@@ -130,6 +130,7 @@ def train_toxicity_model(
     A null text is empty. Null labels and labels without a document are ignored. Equal texts are one example, with
     the mean of their labels. Other columns are ignored. An empty table gives a model that scores every text low.
     """
+    use_small_batches(docs.sparkSession)
     examples = _examples(docs, labels, max_examples)
     labelled = examples.where("label IS NOT NULL")
     voters = [*(written_voters() if voters is None else voters), *mined_voters(telling_terms(labelled, max_terms))]
