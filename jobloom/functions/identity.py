@@ -4,6 +4,7 @@ Each expression reads the raw posting columns and ``portal`` of the row it is ap
 """
 
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def _seldom_clean(name: str) -> Column:
     return trim(SERIES.raw_value(name))
 
 
+@lru_cache
 def source_name(read: Callable[[str], Column] = clean) -> Column:
     """The lower-cased source, or the portal that delivered the row if it names none."""
     return F.coalesce(F.lower(read("source")), F.col("portal"))
@@ -41,6 +43,7 @@ def portal_key(read: Callable[[str], Column] = clean) -> Column:
     return key
 
 
+@lru_cache
 def global_key() -> Column:
     """The posting's key across portals: its URL, else source and id, else source, title, company and place."""
     source = source_name(_seldom_clean)

@@ -5,6 +5,7 @@ they recognise and in whether they trim first. ``clean`` is the policy to use in
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class Policy:
     """A rule for telling missing cells from values. Null is missing under every policy.
 
     Policies apply to every cell of wide tables, so each expression is handed to Spark as one piece of SQL rather
-    than assembled call by call.
+    than assembled call by call, and is built only once.
     """
 
     values: tuple[str, ...]
@@ -37,18 +38,22 @@ class Policy:
     blank_is_missing: bool = False
     only_columns: tuple[str, ...] | None = None
 
+    @lru_cache(maxsize=1024)
     def value(self, name: str) -> Column:
         """The named column's trimmed text, or null where it is missing."""
         return F.expr(self._value(name))
 
+    @lru_cache(maxsize=1024)
     def raw_value(self, name: str) -> Column:
         """The named column's text as it is, or null where it is missing."""
         return F.expr(f"if({self._is_placeholder(name)}, NULL, {sql_text(name)})")
 
+    @lru_cache(maxsize=1024)
     def label(self, name: str) -> Column:
         """The named column's trimmed text, or ``Unknown`` where it is missing."""
         return F.expr(f"coalesce({self._value(name)}, {sql_literal(UNKNOWN)})")
 
+    @lru_cache(maxsize=1024)
     def is_missing(self, name: str) -> Column:
         """Whether the named column is null or a placeholder."""
         return F.expr(f"coalesce({self._is_placeholder(name)}, true)")

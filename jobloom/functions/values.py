@@ -5,6 +5,7 @@ Nothing here depends on the session's time zone or ANSI mode.
 
 import json
 import sys
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ def _has_shape(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?U)\A\s*+{pattern}\s*+\z")
 
 
+@lru_cache
 def parse_time(name: str) -> Column:
     """The instant in a column of ISO dates or dates and times, taken as UTC unless it names an offset."""
     text = column(name).cast("string")
@@ -49,6 +51,7 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
+@lru_cache
 def parse_number(name: str) -> Column:
     """The value of a finite decimal, given as text or as a number; anything else, NaN included, gives null."""
     return finite(F.when(_has_shape(column(name).cast("string"), _DECIMAL), trim(name)).cast("double"))

@@ -2,10 +2,11 @@
 
 import logging
 from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple, TypeVar
+from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.columns import conform, literal_rows
@@ -23,15 +24,23 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 
-class PortalTable(NamedTuple):
+def extent_aggregates() -> list[Column]:
+    """A portal table's ``rows`` and its ``last_row`` number, for its writer to put into the notes."""
+    return [F.count("*").alias("rows"), F.zeroifnull(F.max("row_no")).alias("last_row")]
+
+
+@dataclass
+class PortalTable:
     """A portal's rows, and the notes that they were published with; a seed has none."""
 
     rows: DataFrame
     notes: dict
 
-    def row_count(self) -> int:
-        """The number of rows, counted only if the notes do not have it."""
-        return self.notes["rows"] if "rows" in self.notes else self.rows.count()
+    @cached_property
+    def extent(self) -> tuple[int, int]:
+        """The number of rows and the first row number left free, counted only if the notes do not have them."""
+        known = self.notes if "last_row" in self.notes else self.rows.agg(*extent_aggregates()).first()
+        return known["rows"], known["last_row"] + 1
 
 
 class Warehouse:
@@ -105,7 +114,7 @@ class Warehouse:
         if self.seed_dir is None:
             return None
         seeds = [Location(self.spark, self.seed_dir) / f"stored_{portal.name}.{kind}" for kind in ("parquet", "csv")]
-        return next((seed for seed in seeds if seed.exists()), None)
+        return next((seed for seed in seeds if seed.path not in self.passed_over and seed.exists()), None)
 
     def _read_seed(self, seed: Location) -> DataFrame:
         """A seed table. One that does not number its rows is numbered in file order."""
