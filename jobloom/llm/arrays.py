@@ -1,5 +1,7 @@
 """Whole-array building blocks for the work inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -121,17 +123,22 @@ def pack(values: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, offsets, pa.py_buffer(values.view(np.uint8))])
 
 
-def span_codes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Number the spans so that exactly those with equal bytes get equal numbers.
+def _copy_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The spans' bytes and sizes, half a megabyte at a time, as the index of a byte takes eight."""
+    cuts = runs(np.cumsum(sizes) >> 19)[0][1:]
+    for some_starts, some_sizes in zip(np.split(starts, cuts), np.split(sizes, cuts)):
+        yield data[ranges(some_starts, some_sizes)], some_sizes
+
 
-    Spans may overlap, so they are copied a little at a time and only the distinct ones are held.
-    """
+def gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of the spans, laid end to end."""
+    return np.concatenate([copied for copied, _ in _copy_spans(data, starts, sizes)])
+
+
+def span_codes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Number the spans so that exactly those with equal bytes get equal numbers. Only distinct ones are held."""
     if not len(starts):
         return np.zeros(0, np.int64)
-    cuts = runs(np.cumsum(sizes) >> 19)[0][1:]
-    parts = [
-        pack(data[ranges(some_starts, some_sizes)], bounds(some_sizes)).dictionary_encode()
-        for some_starts, some_sizes in zip(np.split(starts, cuts), np.split(sizes, cuts))
-    ]
+    parts = [pack(copied, bounds(some)).dictionary_encode() for copied, some in _copy_spans(data, starts, sizes)]
     unified = pa.chunked_array(parts).unify_dictionaries()
     return np.concatenate([part.indices.to_numpy() for part in unified.chunks]).astype(np.int64)

@@ -113,7 +113,7 @@ class Comparison:
         starts, sizes = self.stream.byte_span(sent.first, sent.windows)
         fields = [sent.route, *self.stream.place(sent.first), sizes, sent.lead, sent.windows]
         records = np.rec.fromarrays(fields, dtype=_RECORD).view(np.ndarray)
-        return Questions(sent.route, records, self.stream.data[arrays.ranges(starts, sizes)], arrays.bounds(sizes))
+        return Questions(sent.route, records, arrays.gather(self.stream.data, starts, sizes), sizes)
 
     def repeated_windows(self, reply: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The units at which the first and the last repeated window of an excerpt start, for all that have one."""
@@ -128,13 +128,13 @@ class Comparison:
         return tuple(self.excerpts.first[found] + verdicts[end][found] for end in _VERDICT.names)
 
 
-def judge(records: bytes, text: bytes, classify: Callable[..., np.ndarray], within_documents: bool) -> np.ndarray:
+def judge(records: np.ndarray, text: np.ndarray, classify: Callable, within_documents: bool) -> np.ndarray:
     """A bucket's side of the comparison: for each excerpt, its first and last window that also occurs earlier.
 
     ``classify(data, starts, sizes, leads, windows)`` numbers the windows of the given excerpts so that equal ones
     get equal numbers. It is given one copy of each excerpt that shares its anchor with a different one.
     """
-    records, data = np.frombuffer(records, _RECORD), arrays.padded(text)
+    records, data = records.view(_RECORD), arrays.padded(text.tobytes())
     starts = arrays.bounds(records["size"])[:-1]
     copies = _Copies(arrays.span_codes(data, starts, records["size"]), records["doc"], records["start"])
     anchor = arrays.factorize(records["anchor"][copies.earliest])[1]

@@ -5,6 +5,9 @@ each bucket one row with its distinct keys for it, and gets one row of replies b
 corpus thus reaches its bucket once per shard, and no positions travel: a shard works its questions out again to
 read the replies. The text is shuffled once, and every step is a pure function of its group, so any task can be
 repeated.
+
+With very many buckets, such a row would hold a single key again. The questions then pass through relays, each of
+which joins those of some shards for some buckets, and the replies come back the same way.
 """
 
 import math
@@ -21,28 +24,88 @@ from pyspark.sql.types import StructType
 
 from jobloom.llm import arrays
 
-SHARD_BYTES = 4 << 20
-
 # How often a key occurs in the corpus. A key that is nowhere marked as indexed counts as alone.
 ALONE, REPEATED, HOT = 0, 1, 2
-HOT_OCCURRENCES = 4096
+
+_CELLS = "receiver int, asker int, records binary, text binary, buckets binary, sizes binary"
+_REPLIES = "receiver int, asker int, reply binary"
+
+
+class Spread(NamedTuple):
+    """How the work is divided; no result depends on it.
+
+    These are the text of a shard, the occurrences from which a key is hot, and the most rows that one sender makes.
+    """
+
+    shard_bytes: int = 4 << 20
+    hot: int = 4096
+    fan_out: int = 1 << 15
 
 
 class Questions(NamedTuple):
-    """Fixed-size records, in ascending order of the hashes that route them, and any text that goes with each."""
+    """Fixed-size records, in ascending order of the hashes that route them, and any texts that go with them."""
 
     routes: np.ndarray
     records: np.ndarray
     text: np.ndarray = np.zeros(0, np.uint8)
-    text_bounds: np.ndarray | None = None
+    sizes: np.ndarray = np.zeros(0, np.int32)
 
 
-class Shards:
-    """Rows with a ``doc_id`` and a binary ``text``, dealt by their hash into groups of about ``shard_bytes``."""
+def _joined(cells: pa.Table, name: str, kind: type = np.uint8) -> np.ndarray:
+    return np.frombuffer(b"".join(cells[name].to_pylist()), kind)
+
+
+def _send(asker: int, asked: Questions, span: int) -> pa.Table:
+    """One row for each receiver, which stands for ``span`` buckets. Here the routes are bucket numbers."""
+    receiver = (asked.routes // span * span + asker % span).astype(np.int32)
+    starts, counts = arrays.runs(receiver)
+    edges = arrays.bounds(counts)
+    text_edges = edges * (len(asked.sizes) > 0)
+    cells = {
+        "receiver": receiver[starts],
+        "asker": np.full(len(starts), asker, np.int32),
+        "records": arrays.pack(asked.records, edges),
+        "text": arrays.pack(asked.text, arrays.bounds(asked.sizes)[text_edges]),
+        "buckets": arrays.pack(asked.routes.astype(np.int32), edges * (span > 1)),
+        "sizes": arrays.pack(asked.sizes.astype(np.int32), text_edges * (span > 1)),
+    }
+    return pa.table(cells)
 
-    def __init__(self, docs: DataFrame, shard_bytes: int = SHARD_BYTES):
-        total = docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
-        self.count = math.ceil(total / shard_bytes)
+
+def _relay(cells: pa.Table, span: int) -> pa.Table:
+    """Send on all that a relay received, in order of bucket."""
+    cells = cells.sort_by("asker")
+    buckets, sizes = (_joined(cells, name, np.int32) for name in ("buckets", "sizes"))
+    order, records = np.argsort(buckets, kind="stable"), _joined(cells, "records")
+    asked = Questions(buckets[order], records.view(f"V{len(records) // len(order)}")[order])
+    if len(sizes):
+        text = arrays.gather(_joined(cells, "text"), arrays.bounds(sizes)[order], sizes[order])
+        asked = asked._replace(text=text, sizes=sizes[order])
+    return _send(cells["receiver"][0].as_py(), asked, span)
+
+
+def _reply(cells: pa.Table, values: np.ndarray) -> pa.Table:
+    """Share out one value per record among the rows that brought them."""
+    edges = arrays.bounds(pc.binary_length(cells["records"]).to_numpy())
+    edges //= edges[-1] // len(values)
+    return cells.select(["receiver", "asker"]).append_column("reply", arrays.pack(values, edges))
+
+
+def _relay_back(cells, replies):
+    cells, values = cells.sort_by("asker"), _joined(replies.sort_by("receiver"), "reply")
+    order = np.argsort(_joined(cells, "buckets", np.int32), kind="stable")
+    return _reply(cells, values.view(f"V{len(values) // len(order)}")[np.argsort(order)])
+
+
+class Shards:
+    """Rows with a ``doc_id`` and a binary ``text``, dealt by their hash into groups of about equal size."""
+
+    def __init__(self, docs: DataFrame, spread: Spread = Spread()):
+        wanted = (docs.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1) / spread.shard_bytes
+        hops = max(math.ceil(math.log(wanted, spread.fan_out)), 1)
+        fan_out = math.ceil(wanted ** (1 / hops))
+        self.count, *self.spans = (fan_out**power for power in range(hops, -1, -1))
+        self.hot = spread.hot
         self.rows = docs.withColumn("shard", F.abs(F.xxhash64("doc_id", "text") % self.count).cast("int"))
 
     def map(self, work: Callable[..., pa.Table], schema: StructType | str, *replies: DataFrame) -> DataFrame:
@@ -53,7 +116,7 @@ class Shards:
         steps = range(len(replies))
 
         def with_replies(rows, cells):
-            cells = cells.sort_by("bucket")
+            cells = cells.sort_by("receiver")
             shares = (cells["reply"].filter(pc.equal(cells["step"], step)) for step in steps)
             return work(rows, *(b"".join(share.to_pylist()) for share in shares))
 
@@ -61,47 +124,42 @@ class Shards:
         return shards.cogroup(cells.groupBy("asker")).applyInArrow(with_replies, schema)
 
     def ask(
-        self, question: Callable[..., Questions], answer: Callable[[bytes, bytes], np.ndarray], *replies: DataFrame
+        self, question: Callable[..., Questions], answer: Callable[..., np.ndarray], *replies: DataFrame
     ) -> DataFrame:
         """Send each shard's questions to their buckets, and return the replies for later steps.
 
-        ``answer`` gets a bucket's records and text and returns one value per record. A shard receives these in
-        the order of its questions.
+        ``answer`` gets the bytes of a bucket's records and text, and returns one value per record. A shard receives
+        these in the order of its questions.
         """
-        buckets = self.count
+        count, first_span = np.uint64(self.count), self.spans[0]
 
         def send(rows, *earlier):
             asked = question(rows, *earlier)
-            bucket = ((asked.routes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
-            starts, sizes = arrays.runs(bucket)
-            edges = arrays.bounds(sizes)
-            cells = {
-                "bucket": bucket[starts],
-                "asker": pa.repeat(rows["shard"][0], len(starts)),
-                "records": arrays.pack(asked.records, edges),
-                "text": arrays.pack(asked.text, edges * 0 if asked.text_bounds is None else asked.text_bounds[edges]),
-            }
-            return pa.table(cells)
+            buckets = (asked.routes >> 32) * count >> 32
+            return _send(rows["shard"][0].as_py(), asked._replace(routes=buckets), first_span)
 
         def reply(cells):
-            records = cells["records"].to_pylist()
-            values = answer(b"".join(records), b"".join(cells["text"].to_pylist()))
-            edges = arrays.bounds([len(cell) for cell in records])
-            edges //= edges[-1] // len(values)
-            return cells.select(["bucket", "asker"]).append_column("reply", arrays.pack(values, edges))
+            return _reply(cells, answer(_joined(cells, "records"), _joined(cells, "text")))
 
-        sent = self.map(send, "bucket int, asker int, records binary, text binary", *replies)
-        return sent.groupBy("bucket").applyInArrow(reply, "bucket int, asker int, reply binary")
+        def relay(received, span):
+            return received.applyInArrow(lambda cells: _relay(cells, span), _CELLS).groupBy("receiver")
 
-    def tally(
-        self, keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | bool]], hot: int = HOT_OCCURRENCES
-    ) -> DataFrame:
+        hops = [self.map(send, _CELLS, *replies).groupBy("receiver")]
+        for span in self.spans[1:]:
+            hops.append(relay(hops[-1], span))
+        answered = hops.pop().applyInArrow(reply, _REPLIES)
+        for received in reversed(hops):
+            answered = received.cogroup(answered.groupBy("asker")).applyInArrow(_relay_back, _REPLIES)
+        return answered
+
+    def tally(self, keys: Callable[[pa.Table], tuple[np.ndarray, np.ndarray | bool]]) -> DataFrame:
         """Count 64-bit keys over the corpus, for ``read_tally``. ``keys`` gives a shard's, and which are indexed.
 
         A key travels as four bytes: 28 bits of it, whether it is indexed, and its count rounded up to a power of
         four. So a few keys in a thousand are thought more frequent than they are, but none less, and equal keys
         get equal replies everywhere.
         """
+        hot = self.hot
 
         def question(rows):
             hashes, indexed = keys(rows)
@@ -112,7 +170,7 @@ class Shards:
             return Questions(distinct, distinct.astype(np.uint32) | powers.astype(np.uint32))
 
         def answer(records, _):
-            records = np.frombuffer(records, np.uint32)
+            records = records.view(np.uint32)
             key = np.unique(records >> 4, return_inverse=True)[1]
             count = np.bincount(key, 1 << 2 * (records & 7)) * (np.bincount(key, records & 8) > 0)
             return np.select([count < 2, count < hot], [ALONE, REPEATED], HOT).astype(np.uint8)[key]

@@ -77,7 +77,7 @@ def _extend(data, starts, sizes, leads, windows, window: int, block: int) -> np.
     Hits stay in one class for as long as their words agree, going left or going right from the block. Two windows
     are equal if their hits agree far enough on both sides. So no pairs of hits are ever formed.
     """
-    words = Words.of(arrays.pack(data[arrays.ranges(starts, sizes)], arrays.bounds(sizes)).to_pylist())
+    words = Words.of(arrays.pack(arrays.gather(data, starts, sizes), arrays.bounds(sizes)).to_pylist())
     codes = arrays.span_codes(words.data, words.starts, words.sizes)
 
     def refine(classes, distance):
@@ -97,13 +97,11 @@ def _extend(data, starts, sizes, leads, windows, window: int, block: int) -> np.
     return (before * len(starts) + left) * len(starts) + right
 
 
-def remove_repeated_words(
-    docs: DataFrame, window: int = 20, shard_bytes: int = shards.SHARD_BYTES, hot: int = shards.HOT_OCCURRENCES
-) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 20, spread: shards.Spread = shards.Spread()) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also start earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or sooner in the same one. Words are runs of anything but
-    ASCII white space and are compared exactly. ``shard_bytes`` and ``hot`` only tune how the work is spread.
+    ASCII white space and are compared exactly. Windows are judged on the input, not on what is left.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``repeats`` (the maximal removed spans, in words, end
     excluded) and ``text`` (the kept words, joined by single spaces).
@@ -117,8 +115,8 @@ def remove_repeated_words(
     sizes = {"window": window, "block": (window + 1) // 2}
     read, extend = partial(_Shard, **sizes), partial(_extend, **sizes)
 
-    corpus = shards.Shards(docs.select(doc_id(), text_bytes()), shard_bytes)
-    probed = corpus.tally(lambda rows: read(rows).keys(), hot)
+    corpus = shards.Shards(docs.select(doc_id(), text_bytes()), spread)
+    probed = corpus.tally(lambda rows: read(rows).keys())
     extended = corpus.ask(
         lambda rows, tally: read(rows).hits(tally).questions(),
         partial(excerpts.judge, classify=extend, within_documents=True),

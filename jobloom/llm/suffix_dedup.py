@@ -100,16 +100,11 @@ def _matches(data, starts, sizes, leads, suffixes, length: int) -> np.ndarray:
 
 
 def remove_repeated_bytes(
-    docs: DataFrame,
-    min_bytes: int = 50,
-    carry: Column | None = None,
-    shard_bytes: int = shards.SHARD_BYTES,
-    hot: int = shards.HOT_OCCURRENCES,
+    docs: DataFrame, min_bytes: int = 50, carry: Column | None = None, spread: shards.Spread = shards.Spread()
 ) -> DataFrame:
     """Remove every byte that lies in ``min_bytes`` consecutive bytes which a smaller ``doc_id`` also holds.
 
-    Texts are taken as UTF-8, and matches never cross documents. ``shard_bytes`` and ``hot`` only tune how the work
-    is spread.
+    Texts are taken as UTF-8, and matches never cross documents. They are judged on the input, not on what is left.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``repeats`` (the maximal removed spans, in bytes, end
     excluded), ``kept`` (the remaining bytes) and ``text`` (those without the remains of characters that were cut).
@@ -124,8 +119,8 @@ def remove_repeated_bytes(
     read = partial(_Shard, length=min_bytes)
     rows = docs.select(doc_id(), text_bytes(), (F.lit(False) if carry is None else carry).alias("carried"))
 
-    corpus = shards.Shards(rows, shard_bytes)
-    counted = corpus.tally(lambda shard: (read(shard).hashes, True), hot)
+    corpus = shards.Shards(rows, spread)
+    counted = corpus.tally(lambda shard: (read(shard).hashes, True))
     matched = corpus.ask(
         lambda shard, tally: read(shard).candidates(tally).questions(),
         partial(excerpts.judge, classify=partial(_matches, length=min_bytes), within_documents=False),

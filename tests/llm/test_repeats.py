@@ -12,12 +12,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
+from jobloom.llm.shards import Spread
 from jobloom.llm.substring_dedup import remove_repeated_words
 from jobloom.llm.suffix_dedup import remove_repeated_bytes
 from jobloom.llm.suffix_sort import sort_suffixes
 from tests.llm.corpora import documents, prose, repetitive_rows
 
-SPREADS = [{}, {"shard_bytes": 6000, "hot": 8}]
+SMALL, RELAYED = Spread(shard_bytes=6000, hot=8), Spread(shard_bytes=3000, hot=30, fan_out=4)
 
 
 def brute_force(rows, split, window, within_documents):
@@ -41,18 +42,18 @@ def brute_force(rows, split, window, within_documents):
         yield doc_id, len(units), tuple((run[0], run[-1] + 1) for run in stretches), kept
 
 
-@pytest.mark.parametrize("window, spread", [(20, SPREADS[0]), (20, SPREADS[1]), (7, SPREADS[1]), (1, SPREADS[0])])
+@pytest.mark.parametrize("window, spread", [(20, Spread()), (20, SMALL), (20, RELAYED), (7, SMALL), (1, Spread())])
 def test_repeated_words_are_those_that_brute_force_finds(spark, window, spread):
     rows = repetitive_rows(window)
-    found = remove_repeated_words(documents(spark, rows), window, **spread).collect()
+    found = remove_repeated_words(documents(spark, rows), window, spread).collect()
     expected = [(*head, b" ".join(kept).decode()) for *head, kept in brute_force(rows, bytes.split, window, True)]
     assert Counter((r.doc_id, r.n_words, tuple(map(tuple, r.repeats)), r.text) for r in found) == Counter(expected)
 
 
-@pytest.mark.parametrize("length, spread", [(50, SPREADS[0]), (50, SPREADS[1]), (13, SPREADS[1]), (1, SPREADS[0])])
+@pytest.mark.parametrize("length, spread", [(50, Spread()), (50, SMALL), (50, RELAYED), (13, SMALL), (1, Spread())])
 def test_repeated_bytes_are_those_that_brute_force_finds(spark, length, spread):
     rows = repetitive_rows(length)
-    found = remove_repeated_bytes(documents(spark, rows), length, **spread).collect()
+    found = remove_repeated_bytes(documents(spark, rows), length, spread=spread).collect()
     expected = [(*head, bytes(kept)) for *head, kept in brute_force(rows, list, length, False)]
     actual = [(r.doc_id, r.n_bytes, tuple(map(tuple, r.repeats)), bytes(r.kept)) for r in found]
     assert Counter(actual) == Counter(expected)
