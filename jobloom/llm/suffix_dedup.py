@@ -1,6 +1,6 @@
 """Removing byte strings that an earlier document also holds, found in a partitioned suffix array.
 
-A suffix belongs to the partition of its *minimizer*: of the strings half as long as a match that lie in its first
+A suffix belongs to the partition of its *minimizer*: of the short strings, two fifths of a match, in its first
 ``min_bytes``, the one that ranks lowest. Suffixes that agree on that many bytes therefore share a partition, and
 neighbouring suffixes mostly do, so they can travel as one excerpt. A first pass counts the minimizers, and the
 suffixes of those that occur once stay at home. Each partition is ordered by deep-shallow sorting, which puts
@@ -43,7 +43,7 @@ class _Shard:
     """A shard's bytes, and its suffixes of at least ``length`` bytes in runs that have one minimizer."""
 
     def __init__(self, rows: pa.Table, length: int):
-        self.length, width = length, max(length // 2, 1)
+        self.length, width = length, max(2 * length // 5, 1)
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.texts = self.rows["text"].to_pylist()
         self.data = arrays.padded(b"".join(self.texts))
