@@ -70,18 +70,19 @@ def _index(distinct: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFr
     entries = listed.select(F.struct("table", "key", "size").alias("bucket"), "digest", "code")
     sizes = entries.groupBy("bucket").count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_rows)
-    return tiles.into_tiles(with_summary(entries, sizes, "bucket"), tiles.block_of("digest", blocks), blocks)
+    sized = with_summary(entries, sizes, "bucket")
+    return tiles.into_tiles(sized, "bucket", tiles.block_of("digest", blocks), blocks).drop("count")
 
 
 def _candidates(tile: pa.Table, radius: int) -> np.ndarray:
     """Which pairs of a tile are its own to judge and have codes within the radius."""
-    table, block = tile["bucket"][0]["table"].as_py(), tile["block"].to_numpy()
-    own = ~np.eye(len(tile), dtype=bool) if tiles.is_diagonal(tile["tile"][0].as_py()) else block[:, None] != block
+    key, block = tile["tile"][0].as_py(), tile["block"].to_numpy()
+    own = ~np.eye(len(tile), dtype=bool) if key["low"] == key["high"] else block[:, None] != block
     distance = np.zeros(own.shape, np.uint16)
     for number, keys in enumerate(np.column_stack(_unpack(tile["code"], np.uint32))):
         flipped = np.bitwise_count(keys[:, None] ^ keys)
         distance += flipped
-        if number < table:
+        if number < key["bucket"]["table"]:
             own &= flipped > 0
     return own & (distance <= radius)
 
@@ -101,12 +102,12 @@ def _rerank(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
 
 
 def _search(distinct: DataFrame, index: DataFrame, radius: int, threshold: float) -> DataFrame:
-    retrieved = index.groupBy("bucket", "tile").applyInArrow(
+    retrieved = index.groupBy("tile").applyInArrow(
         lambda tile: tile.filter(_candidates(tile, radius).any(axis=1)), index.schema
     )
     return (
         retrieved.join(distinct, "digest")
-        .groupBy("bucket", "tile")
+        .groupBy("tile")
         .applyInArrow(lambda tile: _rerank(tile, radius, threshold), "digest binary, links long, node long, parent long")
     )
 

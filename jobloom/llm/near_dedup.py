@@ -115,8 +115,8 @@ def _settle(members: pa.Table, similarity: Similarity) -> pa.Table:
 
 
 def _links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    with_texts = members.select("hub", "tile", "doc_id", "component").join(texts, "doc_id")
-    return with_texts.groupBy("hub", "tile").applyInArrow(lambda tile: _settle(tile, similarity), _LINKS)
+    with_texts = members.select("tile", "doc_id", "component").join(texts, "doc_id")
+    return with_texts.groupBy("tile").applyInArrow(lambda tile: _settle(tile, similarity), _LINKS)
 
 
 def _with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def _links_across_blocks(members: DataFrame, texts: DataFrame, similarity: Simil
     in_core, strays = F.col("component") == F.col("core"), F.col("stray_blocks")
     block = F.when(in_core, strays + tiles.block_of("doc_id", "core_blocks")).otherwise(tiles.block_of("doc_id", strays))
     partners = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
-    return _links(tiles.into_tiles(members, block, partners), texts, similarity)
+    return _links(tiles.into_tiles(members, "hub", block, partners), texts, similarity)
 
 
 def group_near_duplicates(
@@ -190,7 +190,8 @@ def group_near_duplicates(
     sizes = checkpoint(stars.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("blocks")))
     every_block, own_block = F.sequence(F.lit(0), F.col("blocks") - 1), F.array(tiles.block_of("doc_id", "blocks"))
     blocks = F.when(F.col("doc_id") == F.col("hub"), every_block).otherwise(own_block)
-    members = stars.join(sizes, "hub").withColumns({"tile": F.explode(blocks), "component": F.col("doc_id")})
+    members = stars.join(sizes, "hub").withColumns({"block": F.explode(blocks), "component": F.col("doc_id")})
+    members = members.withColumn("tile", tiles.tile("hub", F.col("block"), F.col("block")))
     candidates = sift(texts, stars.select("doc_id").distinct())
     forest = flatten(copies.union(_links(members, candidates, similarity)))
 

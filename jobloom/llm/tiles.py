@@ -13,12 +13,12 @@ def block_of(member: str, blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64(member), blocks)
 
 
-def into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Repeat each member for every ``tile`` that its ``block`` makes with one of the first ``partners`` blocks."""
-    paired = members.withColumn("block", block).withColumn("tile", F.explode(F.sequence(F.lit(0), partners - 1)))
-    return paired.withColumn("tile", F.shiftleft(F.least("block", "tile"), 32) + F.greatest("block", "tile"))
+def tile(group: str, one: Column, other: Column) -> Column:
+    """The key of a tile. It is a single column, or Spark would keep rows that are dealt by their group together."""
+    return F.struct(group, F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
 
 
-def is_diagonal(tile: int) -> bool:
-    """Whether the tile pairs a block with itself."""
-    return tile >> 32 == tile & 0xFFFFFFFF
+def into_tiles(members: DataFrame, group: str, block: Column, partners: Column) -> DataFrame:
+    """Repeat each member for every ``tile`` that its ``block`` makes with one of the first ``partners`` blocks."""
+    paired = members.withColumn("block", block).withColumn("tile", F.explode(F.sequence(F.lit(0), partners - 1)))
+    return paired.withColumn("tile", tile(group, F.col("block"), F.col("tile"))).drop(group)
