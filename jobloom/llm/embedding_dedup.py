@@ -65,7 +65,7 @@ def _index(distinct: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFr
             columns = [batch["digest"], list(map(len, vectors)), list(map(bytes, keys)), list(keys.astype(np.int32))]
             yield pa.record_batch(columns, ["digest", "size", "code", "keys"])
 
-    codes = distinct.select("digest", "vector").mapInArrow(encode, "digest binary, size long, code binary, keys array<int>")
+    codes = distinct.mapInArrow(encode, "digest binary, size long, code binary, keys array<int>")
     listed = codes.select("*", F.posexplode("keys").alias("table", "key"))
     entries = listed.select(F.struct("table", "key", "size").alias("bucket"), "digest", "code")
     sizes = entries.groupBy("bucket").count().where("count > 1")
@@ -92,7 +92,8 @@ def _rerank(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
     tile = tile.sort_by("least_id")
     vectors = np.array(_unpack(tile["vector"]))
     squares = (vectors * vectors).sum(axis=1)
-    linked = np.triu(_candidates(tile, radius) & (vectors @ vectors.T / np.sqrt(np.outer(squares, squares)) >= threshold))
+    cosines = vectors @ vectors.T / np.sqrt(np.outer(squares, squares))
+    linked = np.triu(_candidates(tile, radius) & (cosines >= threshold))
     linked |= linked.T
     reached = np.arange(len(tile))
     while not np.array_equal(lower := np.where(linked, reached, reached[:, None]).min(axis=1), reached):
@@ -105,11 +106,9 @@ def _search(distinct: DataFrame, index: DataFrame, radius: int, threshold: float
     retrieved = index.groupBy("tile").applyInArrow(
         lambda tile: tile.filter(_candidates(tile, radius).any(axis=1)), index.schema
     )
-    return (
-        retrieved.join(distinct, "digest")
-        .groupBy("tile")
-        .applyInArrow(lambda tile: _rerank(tile, radius, threshold), "digest binary, links long, node long, parent long")
-    )
+    with_vectors = retrieved.join(distinct, "digest").groupBy("tile")
+    schema = "digest binary, links long, node long, parent long"
+    return with_vectors.applyInArrow(lambda tile: _rerank(tile, radius, threshold), schema)
 
 
 def group_similar_embeddings(

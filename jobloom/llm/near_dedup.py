@@ -155,7 +155,8 @@ def _links_across_blocks(members: DataFrame, texts: DataFrame, similarity: Simil
     )
     members = with_summary(members, cores.where("stray_blocks > 0"), "hub")
     in_core, strays = F.col("component") == F.col("core"), F.col("stray_blocks")
-    block = F.when(in_core, strays + tiles.block_of("doc_id", "core_blocks")).otherwise(tiles.block_of("doc_id", strays))
+    core_block = strays + tiles.block_of("doc_id", "core_blocks")
+    block = F.when(in_core, core_block).otherwise(tiles.block_of("doc_id", strays))
     partners = F.when(in_core, strays).otherwise(strays + F.col("core_blocks"))
     return _links(tiles.into_tiles(members, "hub", block, partners), texts, similarity)
 
