@@ -12,7 +12,8 @@ _OVERHEAD_BYTES_PER_KEY = 48
 
 def measure(keys: DataFrame) -> int:
     """The bytes that these keys would take in a hash table. Runs a job, so they should be cached or on disk."""
-    row_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _OVERHEAD_BYTES_PER_KEY
+    cells = [column(name).cast("string") for name in keys.columns]
+    row_bytes = F.octet_length(F.concat_ws("", *cells)) + _OVERHEAD_BYTES_PER_KEY
     return keys.agg(F.sum(row_bytes)).first()[0] or 0
 
 
@@ -26,6 +27,12 @@ def sift(rows: DataFrame, keys: DataFrame, how: str = "left_semi", key_bytes: in
     return sifted.select([column(name) for name in rows.columns])
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The rows with their key's columns of ``table``, or nulls. It is broadcast if measured to be within the bound."""
+    table = checkpoint(table)
+    return rows.join(F.broadcast(table) if measure(table) <= MAX_BROADCAST_BYTES else table, key, "left")
+
+
 def unseen(candidates: DataFrame, known: DataFrame, keys: list[str]) -> DataFrame:
     """The candidates, which should be cached, whose key is not in the much larger table ``known``."""
     return candidates.join(sift(known.select(keys), candidates.select(keys)).distinct(), keys, "left_anti")

@@ -146,3 +146,11 @@ def test_sketches_keep_their_bounds_once_they_are_full(spark):
     sightings = rows.selectExpr("1 AS day", "'alder' AS source", "value AS global_key", "string(NULL) AS company")
     (estimate,) = rows_of(estimate_daily(sightings))
     assert estimate["approx_postings"] == pytest.approx(394_402, rel=0.05) and estimate["approx_companies"] == 0
+
+
+@pytest.mark.parametrize("bound", [0, joins.MAX_BROADCAST_BYTES])
+def test_looking_up_keeps_every_row_with_and_without_a_broadcast(spark, monkeypatch, bound):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", bound)
+    rows = spark.range(3).select(F.struct("id").alias("key"))
+    table = spark.range(2, 4).select(F.struct("id").alias("key"), (-F.col("id")).alias("value"))
+    assert dict(joins.look_up(rows, table, "key").select("key.id", "value").collect()) == {0: None, 1: None, 2: -2}
