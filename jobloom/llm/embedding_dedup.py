@@ -1,114 +1,146 @@
 """Grouping embeddings that point nearly the same way.
 
 Every distinct vector gets a binary code, and each part of the code is the key of one Hamming table. The tables hold
-codes only. Vectors are fetched just for the members of a bucket whose whole codes are close, and these are ranked
-again by their cosine. A pair counts in the first table that it meets in, so tasks hand on counts and a spanning
-forest, never pairs. Equal vectors are indexed once, and a bucket too large for a task is cut into tiles.
+only the heads of the codes. Vectors stay where they are read, and are fetched just for the members of a bucket whose
+heads are close; these are ranked again by their cosine. A pair counts in the first table that it meets in, so tasks
+hand on counts and a spanning forest, never pairs. Equal vectors are indexed once, and a bucket too large for a task
+is cut into tiles.
 """
 
-import hashlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm import tiles
-from jobloom.llm.quantiser import Quantiser, directions
+from jobloom.llm import arrays, tiles
+from jobloom.llm.quantiser import HEAD_BYTES, MAX_KEY_BITS, MAX_TABLES, Quantiser, directions
+from jobloom.llm.texts import use_small_batches
 from jobloom.operators.components import flatten
-from jobloom.operators.joins import with_summary
-from jobloom.sources.scratch import checkpoint
+from jobloom.operators.joins import look_up, sift, with_summary
+from jobloom.sources.scratch import cached, checkpoint
 
 BUCKET_ROWS = 256
 
 
 def _prepare(embeddings: DataFrame) -> DataFrame:
-    """Each row's vector as bytes, and their digest; both are null if the row can link with nothing."""
-
-    def usable(vec_id, embedding):
-        vector = embedding.values.to_numpy(zero_copy_only=False) if embedding.is_valid else np.zeros(0)
-        if not (vec_id.is_valid and vector.any() and np.isfinite(vector).all()):
-            return None
-        # Scaling by a power of two is exact, and keeps the squares from overflowing.
-        return (np.ldexp(vector, -np.frexp(np.abs(vector).max())[1]) + 0.0).tobytes()
-
-    def prepare(batches):
-        for batch in batches:
-            vectors = list(map(usable, *batch.columns))
-            digests = [vector and hashlib.sha256(vector).digest()[:16] for vector in vectors]
-            columns = [batch["vec_id"], pa.array(digests, pa.binary()), pa.array(vectors, pa.binary())]
-            yield pa.record_batch(columns, ["vec_id", "digest", "vector"])
-
-    rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return rows.mapInArrow(prepare, "vec_id long, digest binary, vector binary")
+    """Each row's ``vector`` and a ``digest`` of 128 bits, which is null if the row can link with nothing."""
+    [(_, stored)] = embeddings.select("embedding").dtypes
+    vec_id = F.col("vec_id").cast("long")
+    vector = F.col("embedding").cast(stored if stored == "array<float>" else "array<double>")
+    # To Spark, NaN is greater than infinity.
+    finite = F.forall(vector, lambda value: F.abs(value) < float("inf"))
+    usable = vec_id.isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")))
+    return embeddings.select(vec_id.alias("vec_id"), vector.alias("vector"), F.when(usable, digest).alias("digest"))
+
+
+def _vectors(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    """The vectors in double precision. Scaling by a power of two is exact, and keeps the squares from overflowing."""
+    sizes, values = pc.list_value_length(rows["vector"]).to_numpy(), pc.list_flatten(rows["vector"]).to_numpy()
+    edges = arrays.bounds(sizes)
+    exponents = np.frexp(np.maximum.reduceat(np.abs(values), edges[:-1]))[1]
+    return np.split(np.ldexp(values.astype(np.float64), -np.repeat(exponents, sizes)), edges[1:])[:-1]
+
+
+def _codes(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["code"].to_numpy(zero_copy_only=False)), np.uint8).reshape(len(rows), -1)
+
+
+def _fit(usable: DataFrame, threshold: float, recall: float, sample_rows: int, bucket_rows: int) -> Quantiser:
+    with cached(usable.select("digest").distinct()) as digests:
+        buckets = digests.count() / bucket_rows
+        chosen = usable.join(F.broadcast(digests.orderBy("digest").limit(sample_rows)), "digest")
+        drawn = chosen.dropDuplicates(["digest"]).select("digest.high", "vector").toArrow().sort_by("high")
+    sample = _vectors(drawn) if drawn else [np.ones(2)]
+    [(dimensions, _)] = Counter(map(len, sample)).most_common(1)
+    return Quantiser.fit(directions(sample, dimensions), buckets, threshold, recall)
 
 
-def _unpack(cells: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> list[np.ndarray]:
-    return [np.frombuffer(cell, kind) for cell in cells.to_pylist()]
+def _encode(usable: DataFrame, quantiser: Quantiser) -> DataFrame:
+    """The rows with the ``size`` and ``code`` of their vector in its place."""
 
+    def encode(batches):
+        for batch in batches:
+            codes = quantiser.codes(directions(_vectors(batch), len(quantiser.mean)))
+            cells = arrays.pack(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
+            yield batch.drop_columns("vector").append_column("code", cells)
 
-def _fit(distinct: DataFrame, threshold: float, recall: float, sample_rows: int, bucket_rows: int) -> Quantiser:
-    chosen = distinct.select("digest").orderBy("digest").limit(sample_rows)
-    sample = _unpack(distinct.join(F.broadcast(chosen), "digest").toArrow().sort_by("digest")["vector"]) or [np.ones(2)]
-    [(dimensions, _)] = Counter(map(len, sample)).most_common(1)
-    return Quantiser.fit(directions(sample, dimensions), distinct.count() / bucket_rows, threshold, recall)
+    sized = usable.withColumn("size", F.size("vector").cast("long"))
+    return sized.mapInArrow(encode, sized.drop("vector").schema.add("code", "binary"))
 
 
 def _index(distinct: DataFrame, quantiser: Quantiser, block_rows: int) -> DataFrame:
-    """Every code in its ``bucket`` of every table, once for each ``tile`` that it takes part in."""
+    """The head of every code in its bucket of every table, once for each ``tile`` that it takes part in.
 
-    def encode(batches):
+    A bucket is one number, made of the size of its vectors, its table and its key.
+    """
+
+    def list_buckets(batches):
         for batch in batches:
-            vectors = _unpack(batch["vector"])
-            keys = quantiser.keys(directions(vectors, len(quantiser.mean)))
-            columns = [batch["digest"], list(map(len, vectors)), list(map(bytes, keys)), list(keys.astype(np.int32))]
-            yield pa.record_batch(columns, ["digest", "size", "code", "keys"])
-
-    codes = distinct.mapInArrow(encode, "digest binary, size long, code binary, keys array<int>")
-    listed = codes.select("*", F.posexplode("keys").alias("table", "key"))
-    entries = listed.select(F.struct("table", "key", "size").alias("bucket"), "digest", "code")
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
-    sized = with_summary(entries, sizes, "bucket")
-    return tiles.into_tiles(sized, "bucket", tiles.block_of("digest", blocks), blocks).drop("count")
-
-
-def _candidates(tile: pa.Table, radius: int) -> np.ndarray:
-    """Which pairs of a tile are its own to judge and have codes within the radius."""
-    key, block = tile["tile"][0].as_py(), tile["block"].to_numpy()
-    own = ~np.eye(len(tile), dtype=bool) if key["low"] == key["high"] else block[:, None] != block
-    distance = np.zeros(own.shape, np.uint16)
-    for number, keys in enumerate(np.column_stack(_unpack(tile["code"], np.uint32))):
-        flipped = np.bitwise_count(keys[:, None] ^ keys)
-        distance += flipped
-        if number < key["bucket"]["table"]:
-            own &= flipped > 0
-    return own & (distance <= radius)
-
-
-def _rerank(tile: pa.Table, radius: int, threshold: float) -> pa.Table:
+            tables = batch["size"].to_numpy()[:, None] * MAX_TABLES + np.arange(quantiser.tables)
+            buckets = tables << MAX_KEY_BITS | quantiser.split(_codes(batch))
+            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * quantiser.tables, buckets.ravel())
+            yield batch.drop_columns("size").append_column("buckets", lists)
+
+    codes = distinct.select("serial", "code", "size")
+    listed = codes.mapInArrow(list_buckets, "serial long, code binary, buckets array<long>")
+    head = F.substring("code", 1, HEAD_BYTES).alias("code")
+    entries = listed.select("serial", head, F.explode("buckets").alias("bucket"))
+    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")).where("blocks > 1")
+    blocks = F.coalesce("blocks", F.lit(1))
+    sized = look_up(entries, crowded, "bucket")
+    return tiles.into_tiles(sized, "bucket", tiles.block_of("serial", blocks), blocks).drop("blocks")
+
+
+def _candidates(tile: pa.Table, quantiser: Quantiser) -> tuple[np.ndarray, np.ndarray]:
+    """The tile's own pairs of rows that have close heads and, as far as their codes tell, share no earlier table."""
+    key, block, codes = tile["tile"][0].as_py(), tile["block"].to_numpy(), _codes(tile)
+    one, other = np.divmod(np.flatnonzero(quantiser.close(codes)), len(tile))
+    own = one < other if key["low"] == key["high"] else block[one] < block[other]
+    one, other = one[own], other[own]
+    table = (key["bucket"] >> MAX_KEY_BITS) % MAX_TABLES
+    for keys in quantiser.split(codes).T[:table]:
+        apart = keys[one] != keys[other]
+        one, other = one[apart], other[apart]
+    return one, other
+
+
+def _rerank(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
     """For each vector with a link in the tile, how many rows it links with and the least id that it reaches."""
     tile = tile.sort_by("least_id")
-    vectors = np.array(_unpack(tile["vector"]))
+    vectors, (one, other) = np.array(_vectors(tile)), _candidates(tile, quantiser)
     squares = (vectors * vectors).sum(axis=1)
-    cosines = vectors @ vectors.T / np.sqrt(np.outer(squares, squares))
-    linked = np.triu(_candidates(tile, radius) & (cosines >= threshold))
+    linked = np.zeros((len(tile), len(tile)), bool)
+    linked[one, other] = (vectors @ vectors.T)[one, other] / np.sqrt(squares[one] * squares[other]) >= threshold
     linked |= linked.T
     reached = np.arange(len(tile))
     while not np.array_equal(lower := np.where(linked, reached, reached[:, None]).min(axis=1), reached):
         reached = lower[lower]
-    columns = [tile["digest"], linked @ tile["copies"].to_numpy(), tile["least_id"], tile["least_id"].take(reached)]
-    return pa.table(columns, ["digest", "links", "node", "parent"]).filter(linked.any(axis=1))
+    columns = [tile["serial"], linked @ tile["copies"].to_numpy(), tile["least_id"], tile["least_id"].take(reached)]
+    return pa.table(columns, ["serial", "links", "node", "parent"]).filter(linked.any(axis=1))
 
 
-def _search(distinct: DataFrame, index: DataFrame, radius: int, threshold: float) -> DataFrame:
-    retrieved = index.groupBy("tile").applyInArrow(
-        lambda tile: tile.filter(_candidates(tile, radius).any(axis=1)), index.schema
-    )
-    with_vectors = retrieved.join(distinct, "digest").groupBy("tile")
-    schema = "digest binary, links long, node long, parent long"
-    return with_vectors.applyInArrow(lambda tile: _rerank(tile, radius, threshold), schema)
+def _fetch(usable: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Give distinct vectors their numbers back. Each is read from its least row, so copies make no hot key."""
+    key = ["digest", "least_id"]
+    rows = sift(usable.withColumnRenamed("vec_id", "least_id"), wanted.select(key))
+    return rows.dropDuplicates(key).join(wanted, key).drop("digest", "size")
+
+
+def _search(
+    usable: DataFrame, distinct: DataFrame, index: DataFrame, quantiser: Quantiser, threshold: float
+) -> DataFrame:
+    def retrieve(tile):
+        return tile.drop_columns("code").take(np.union1d(*_candidates(tile, quantiser)))
+
+    retrieved = checkpoint(index.groupBy("tile").applyInArrow(retrieve, index.drop("code").schema))
+    wanted = checkpoint(sift(distinct, retrieved.select("serial")))
+    with_vectors = retrieved.join(_fetch(usable, wanted), "serial").groupBy("tile")
+    schema = "serial long, links long, node long, parent long"
+    return with_vectors.applyInArrow(lambda tile: _rerank(tile, quantiser, threshold), schema)
 
 
 def group_similar_embeddings(
@@ -132,18 +164,21 @@ def group_similar_embeddings(
     with a null id, which is kept. Vectors of different sizes never link. A repeated row counts once, and rows with
     the same id share a component. Other columns are ignored, and an empty table gives an empty result.
     """
-    rows = checkpoint(_prepare(embeddings))
-    usable = rows.dropna(subset="digest")
-    classes = [F.min("vec_id").alias("least_id"), F.count_distinct("vec_id").alias("copies")]
-    distinct = checkpoint(usable.groupBy("digest").agg(*classes, F.first("vector").alias("vector")))
-
-    quantiser = _fit(distinct, threshold, recall, sample_rows, bucket_rows)
-    found = checkpoint(_search(distinct, _index(distinct, quantiser, 2 * bucket_rows), quantiser.radius, threshold))
+    use_small_batches(embeddings.sparkSession)
+    rows = _prepare(embeddings)
+    usable = rows.where("digest IS NOT NULL")
+    quantiser = _fit(usable, threshold, recall, sample_rows, bucket_rows)
+    coded = checkpoint(_encode(usable, quantiser))
+    classes = coded.groupBy("digest", "size").agg(
+        F.min("vec_id").alias("least_id"), F.count_distinct("vec_id").alias("copies"), F.min("code").alias("code")
+    )
+    distinct = checkpoint(classes.withColumn("serial", F.monotonically_increasing_id()))
+    found = checkpoint(_search(usable, distinct, _index(distinct, quantiser, 2 * bucket_rows), quantiser, threshold))
 
-    links = found.groupBy("digest").agg(F.sum("links").alias("links"))
+    links = found.groupBy("serial").agg(F.sum("links").alias("links"))
     n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    by_digest = distinct.join(links, "digest", "left").select("digest", "least_id", n_links)
-    counted = with_summary(usable.select("vec_id", "digest"), by_digest, "digest").drop("digest")
+    by_digest = distinct.join(links, "serial", "left").select("digest", "least_id", n_links)
+    counted = with_summary(coded.select("vec_id", "digest"), by_digest, "digest").drop("digest")
     edges = found.select("node", "parent").union(counted.select("vec_id", "least_id"))
     forest = flatten(edges.where("parent < node")).withColumnRenamed("node", "vec_id")
 

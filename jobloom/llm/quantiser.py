@@ -7,8 +7,11 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_TABLES = 256
+MAX_KEY_BITS = 26
+
+# Hamming distances are taken over the head of a code, which keeps this size however many tables there are.
+HEAD_BYTES = 16
 
-_MAX_KEY_BITS = 26
 _ROTATION_BITS = 64
 _ITERATIONS = 20
 _TRIAL_PAIRS = 4096
@@ -45,7 +48,7 @@ def _trial_pairs(sample: np.ndarray, cosine: float, random: np.random.Generator)
 
 
 class Quantiser(NamedTuple):
-    """Hyperplanes through the mean, ``bits`` for each of the ``tables``, and the radius of neighbours' codes."""
+    """Hyperplanes through the mean, ``bits`` for each of the ``tables``, and the radius of neighbours' heads."""
 
     mean: np.ndarray
     planes: np.ndarray
@@ -53,10 +56,25 @@ class Quantiser(NamedTuple):
     tables: int
     radius: int = 0
 
+    def codes(self, rows: np.ndarray) -> np.ndarray:
+        """The code of each row of length 1, as bytes: the keys of all tables, and no less than a head."""
+        planes = self.planes[:, : max(self.bits * self.tables, 8 * HEAD_BYTES)]
+        return np.packbits((rows - self.mean) @ planes > 0, axis=1)
+
+    def split(self, codes: np.ndarray) -> np.ndarray:
+        """One key per table for each code. A head gives the keys of the first tables only."""
+        tables = min(self.tables, 8 * codes.shape[1] // max(self.bits, 1))
+        signs = np.unpackbits(codes, axis=1)[:, : tables * self.bits]
+        return signs.reshape(len(codes), tables, self.bits) @ (1 << np.arange(self.bits))
+
     def keys(self, rows: np.ndarray) -> np.ndarray:
-        """The code of each row of length 1, as one key per table."""
-        signs = (rows - self.mean) @ self.planes[:, : self.bits * self.tables] > 0
-        return (signs.reshape(len(rows), self.tables, self.bits) @ (1 << np.arange(self.bits))).astype(np.uint32)
+        """One key per table for each row of length 1."""
+        return self.split(self.codes(rows))
+
+    def close(self, codes: np.ndarray) -> np.ndarray:
+        """For every two codes, whether their heads are within the radius."""
+        words = np.ascontiguousarray(codes[:, :HEAD_BYTES]).view(np.uint64).T
+        return sum(np.bitwise_count(word[:, None] ^ word) for word in words) <= self.radius
 
     @classmethod
     def fit(cls, sample: np.ndarray, buckets: float, cosine: float, recall: float) -> "Quantiser":
@@ -70,15 +88,15 @@ class Quantiser(NamedTuple):
         ones, partners = _trial_pairs(sample, cosine, random)
 
         planes = np.zeros((len(mean), 0))
-        bits, tables = min(math.ceil(math.log2(max(buckets, 16))), _MAX_KEY_BITS), 8
+        bits, tables = min(math.ceil(math.log2(max(buckets, 16))), MAX_KEY_BITS), 8
         while True:
-            while planes.shape[1] < bits * tables:
+            while planes.shape[1] < max(bits * tables, 8 * HEAD_BYTES):
                 planes = np.hstack([planes, components @ learn_rotation(projected, random)])
             trial = cls(mean, planes, bits, tables)
-            differences = trial.keys(ones) ^ trial.keys(partners)
-            found = np.logical_or.accumulate(differences == 0, axis=1).mean(axis=0)
+            found = np.logical_or.accumulate(trial.keys(ones) == trial.keys(partners), axis=1).mean(axis=0)
             if found[-1] >= recall:
                 tables = int(np.argmax(found >= recall)) + 1
-                distances = np.bitwise_count(differences[:, :tables]).sum(axis=1)
-                return trial._replace(tables=tables, radius=math.ceil(np.quantile(distances, 0.998)))
+                flipped = np.bitwise_count(trial.codes(ones) ^ trial.codes(partners))
+                radius = math.ceil(np.quantile(flipped[:, :HEAD_BYTES].sum(axis=1), 0.998))
+                return trial._replace(tables=tables, radius=radius)
             bits, tables = (bits, 2 * tables) if tables < MAX_TABLES else (bits - 1, tables)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from jobloom.llm.embedding_dedup import group_similar_embeddings
-from jobloom.llm.quantiser import Quantiser, directions, learn_rotation
+from jobloom.llm.quantiser import HEAD_BYTES, Quantiser, directions, learn_rotation
 from tests.llm.corpora import documents, least_reachable
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -55,6 +55,14 @@ def test_odd_vectors(spark):
     assert Counter(map(tuple, found)) == Counter([*linked, *((i, 0, i, True) for i in [None, *range(10, 18)])])
 
 
+def test_a_pair_counts_once_when_the_codes_are_longer_than_their_heads(spark):
+    vectors = clusters(3, 0.1, [5] * 300)
+    quantiser = Quantiser.fit(directions(vectors, 32), buckets=len(vectors) / 2, cosine=0.9, recall=0.9999)
+    assert quantiser.bits * quantiser.tables > 8 * HEAD_BYTES + 2 * quantiser.bits
+    found = run(spark, vectors, bucket_rows=2, recall=0.9999)
+    assert [row.n_links for row in found] == all_links(vectors).sum(axis=1).tolist()
+
+
 def test_an_empty_table(spark):
     assert group_similar_embeddings(documents(spark, [], SCHEMA)).collect() == []
 
