@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -104,6 +105,38 @@ def test_each_stage_of_the_pipeline_takes_effect_and_spares_the_rest(spark, tmp_
     assert decoded == clean | {120: f"{own}|", None: "kalo mi"}
 
 
+def odd_documents():
+    draw = random.Random(1)
+    twice, long, nameless = prose(draw, 60), prose(draw, 40_000), prose(draw, 60)
+    rows = [(1, twice, "aa"), (1, twice, "aa"), (2, long, "aa"), (None, nameless, None), (3, "", "aa")]
+    return [*((*row, None, len(row[1])) for row in rows), (4, None, None, "web", None)]
+
+
+@pytest.mark.parametrize(
+    "stage, textless",
+    [
+        (corpus_pipeline.keep_known_languages, []),
+        (corpus_pipeline.keep_one_of_near_duplicates, [(3, "", "aa", None, 0), (4, None, None, "web", None)]),
+        (corpus_pipeline.cut_repeated_passages, [(3, "", "aa", None, 0), (4, "", None, "web", 0)]),
+        (corpus_pipeline.drop_benchmark_leaks, [(3, "", "aa", None, 0), (4, None, None, "web", None)]),
+    ],
+)
+def test_a_filtering_stage_on_nulls_repeats_and_clashing_columns(spark, sample_dir, stage, textless):
+    rows = odd_documents()
+    docs = documents(spark, rows, DOCUMENTS)
+    kept = stage(spark, docs, sample_dir)
+    further = ("other",) * (len(docs.columns) - 5)
+    assert kept.dtypes == docs.dtypes
+    assert Counter(map(tuple, kept.collect())) == Counter(row + further for row in [*rows[:4], *textless])
+
+
+def test_the_packing_stage_on_nulls_repeats_and_clashing_columns(spark, sample_dir):
+    pieces = corpus_pipeline.pack_into_sequences(spark, documents(spark, odd_documents(), DOCUMENTS), sample_dir)
+    firsts = pieces.where("piece = 0").collect()
+    assert Counter(row.doc_id for row in firsts) == {1: 2, 2: 1, 3: 1, 4: 1, None: 1}
+    assert [row.ids for row in firsts if row.doc_id in (3, 4)] == [[0], [0]]
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     write_inputs(spark, tmp_path, [], "an item")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
