@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.placeholders import OVERVIEW, UNKNOWN, clean
@@ -15,6 +15,17 @@ from jobloom.sources.scratch import checkpoint
 # How many comparison values a chart shows until the user chooses.
 PRESELECTED = 8
 
+# So many options are sorted by one task at little cost, even if they are all of one list.
+FEW_OPTIONS = 100_000
+
+
+def _numbered(options: DataFrame, lists: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add each option's ``option_no`` in its list. Only if there are many is a list spread over several tasks."""
+    options = checkpoint(options)
+    if options.count() > FEW_OPTIONS:
+        return number_rows(options, [lists], order, "option_no")
+    return options.withColumn("option_no", F.row_number().over(Window.partitionBy(lists).orderBy(*order)).cast("long"))
+
 
 def _cells(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     return rows.select(stacked({name: column(name) for name in facets}, "facet", "value"))
@@ -24,14 +35,14 @@ def list_options(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     """The clean values of each facet with their row counts, numbered in case-insensitive order."""
     cells = _cells(rows, facets).withColumn("value", clean("value")).dropna()
     counts = cells.groupBy("facet", "value").agg(F.count("*").alias("row_count"))
-    numbered = number_rows(counts, ["facet"], [F.lower("value"), "value"], "option_no")
+    numbered = _numbered(counts, "facet", [F.lower("value"), "value"])
     return numbered.select("facet", "value", "option_no", "row_count")
 
 
 def list_options_with_unknown(rows: DataFrame, facets: Sequence[str]) -> DataFrame:
     """The values of each facet in code point order, with gaps offered last as ``Unknown``."""
     values = _cells(rows, facets).withColumn("value", OVERVIEW.label("value")).distinct()
-    return number_rows(values, ["facet"], [F.col("value") == UNKNOWN, "value"], "option_no")
+    return _numbered(values, "facet", [F.col("value") == UNKNOWN, "value"])
 
 
 def cascade(rows: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -46,7 +57,7 @@ def cascade(rows: DataFrame, selections: Mapping[str, Sequence[str]]) -> DataFra
         offers.append(F.struct(F.lit(tier).alias("tier"), value.alias("value"), selected.alias("selected")))
         reachable &= selected
     offered = rows.select(F.inline(F.array(*offers))).dropna(subset="value").distinct()
-    numbered = number_rows(offered, ["tier"], [F.lower("value"), "value"], "option_no")
+    numbered = _numbered(offered, "tier", [F.lower("value"), "value"])
     return numbered.select("tier", "value", "option_no", "selected")
 
 

@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import deliveries, joins, salting
+from jobloom.operators import deliveries, facets, joins, salting
 from jobloom.operators.columns import conform, drop_duplicate_columns, lead_with, literal_rows, union_all
 from jobloom.operators.components import connect
 from jobloom.operators.history import changed_fields
@@ -154,3 +154,12 @@ def test_looking_up_keeps_every_row_with_and_without_a_broadcast(spark, monkeypa
     rows = spark.range(3).select(F.struct("id").alias("key"))
     table = spark.range(2, 4).select(F.struct("id").alias("key"), (-F.col("id")).alias("value"))
     assert dict(joins.look_up(rows, table, "key").select("key.id", "value").collect()) == {0: None, 1: None, 2: -2}
+
+
+@pytest.mark.parametrize("bound", [0, facets.FEW_OPTIONS])
+def test_options_are_numbered_alike_in_one_task_and_in_many(spark, monkeypatch, many_partitions, bound):
+    monkeypatch.setattr(facets, "FEW_OPTIONS", bound)
+    rows = literal_rows(spark, [("b", "z"), ("B", None), (" a", "N/A"), ("b", "z")], "x string, y string")
+    options = facets.list_options(rows, ["x", "y"]).orderBy("facet", "option_no")
+    assert options.collect() == [("x", "a", 1, 1), ("x", "B", 2, 1), ("x", "b", 3, 2), ("y", "z", 1, 2)]
+    assert dict(options.dtypes)["option_no"] == "bigint"
