@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column
@@ -23,9 +23,14 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(maxsize=1024)
+def _named(name: str) -> Column:
+    return F.col(_quoted(name))
+
+
 def column(value: Column | str) -> Column:
     """The column itself, or the top-level column of that name, even if the name holds dots."""
-    return F.col(_quoted(value)) if isinstance(value, str) else value
+    return _named(value) if isinstance(value, str) else value
 
 
 def sql_literal(text: str) -> str:

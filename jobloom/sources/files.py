@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from functools import cached_property
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -26,22 +27,22 @@ class Location:
         return self.path.rsplit("/", 1)[-1]
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def children(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return [status.getPath().getName() for status in system.listStatus(path)] if system.exists(path) else []
 
     def uri(self) -> str:
         """The path in full, with its scheme."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toString()
 
     def file_sizes(self) -> Iterator[tuple[str, int]]:
         """The files at or below this path that Spark would read, by relative name, a folder at a time."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return
         if (own := system.getFileStatus(path)).isFile():
@@ -64,7 +65,7 @@ class Location:
         """The row groups of this Parquet file; none if its footer is unreadable, which a scan will then report."""
         reader_class = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
         try:
-            reader = reader_class.open(self.spark._jsc.hadoopConfiguration(), self._resolve()[1])
+            reader = reader_class.open(self.spark._jsc.hadoopConfiguration(), self._resolved[1])
         except Py4JJavaError:
             return 0
         try:
@@ -73,21 +74,21 @@ class Location:
             reader.close()
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
 
     def move_to(self, target: "Location") -> None:
-        system, path = self._resolve()
-        if not system.rename(path, target._resolve()[1]):
+        system, path = self._resolved
+        if not system.rename(path, target._resolved[1]):
             raise OSError(f"Could not move {self} to {target}")
 
     def remove(self) -> None:
         """Delete this path with all it holds. Only for folders that the caller made in the same run."""
-        system, path = self._resolve()
+        system, path = self._resolved
         system.delete(path, True)
 
     def read_json(self) -> dict:
-        system, path = self._resolve()
+        system, path = self._resolved
         stream = system.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -97,7 +98,7 @@ class Location:
     def write_json(self, content: dict) -> None:
         """Create a small file that appears complete or not at all."""
         pending = Location(self.spark, f"{self.path}.{uuid4().hex}.pending")
-        system, path = pending._resolve()
+        system, path = pending._resolved
         stream = system.create(path, False)
         try:
             stream.write(json.dumps(content, indent=1).encode())
@@ -105,6 +106,7 @@ class Location:
             stream.close()
         pending.move_to(self)
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
