@@ -66,12 +66,14 @@ def optimise_configurations(sizes: np.ndarray, demands: np.ndarray, capacity: in
     This is the revised simplex method. It stops once the number of bins is within a ten-thousandth of a lower
     bound, and is feasible at every step.
     """
-    basis = np.diag(capacity // sizes).astype(float)
+    basis, inverse = np.diag(capacity // sizes).astype(float), np.diag(1 / (capacity // sizes))
     # Unequal traces added to the demands keep pivots from tying, and so the method from cycling.
     demands = demands + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes))
     lower_bound = sizes @ demands / capacity
     for _ in range(_PRICING_ROUNDS):
-        inverse = np.linalg.inv(basis.T)
+        # A Newton step removes the pivots' rounding errors. Inverting anew would too, but OpenBLAS's threaded
+        # factorisation can deadlock in a process that has forked, as one does to start Spark.
+        inverse += inverse @ (np.eye(len(sizes)) - basis.T @ inverse)
         bins, prices = np.maximum(inverse @ demands, 0), inverse.sum(axis=0)
         offers = _best_configurations(sizes, prices, capacity)
         lower_bound = max(lower_bound, bins.sum() / (offers @ prices).max())
