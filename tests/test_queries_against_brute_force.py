@@ -37,6 +37,10 @@ def test_watch_small_batches(spark, sample_dir, tmp_path):
     for report in rows_of(Warehouse(spark, str(tmp_path)).table(BATCH_REPORTS).read_all()):
         sizes[report["batch"]] += report["rows_saved"] + report["rows_rejected"]
     assert sizes[1] >= 0.95 * len(feed) and sorted(+sizes) == list(range(1, 10))
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert [version.number for version in warehouse.table("master").versions()] == [9, 8]
+    assert all(len(list(portal.iterdir())) <= 2 for portal in (tmp_path / "portals").iterdir())
+    assert len(list(warehouse.quarantine("keyless").versions())) == 9
 
 
 def test_link_posting_identities(spark, data_dir):
