@@ -14,20 +14,20 @@ import numpy as np
 from jobloom.llm import arrays
 
 ORDER = 4
+SYMBOLS = 1 << 16
 
 _SPACE = 0x20
-_SYMBOLS = 1 << 16
 
 
 def _symbol(point: int) -> int:
     """Letters and their marks stand for themselves. Those beyond 16 bits share the unused surrogate codes."""
     if unicodedata.category(chr(point))[0] not in "LM":
         return _SPACE
-    return point if point < _SYMBOLS else 0xD800 + point % 0x800
+    return point if point < SYMBOLS else 0xD800 + point % 0x800
 
 
 def _last(grams: np.ndarray, characters: int) -> np.ndarray:
-    return grams & np.uint64(_SYMBOLS**characters - 1)
+    return grams & np.uint64(SYMBOLS**characters - 1)
 
 
 def character_grams(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def code_lengths(models: Sequence[CharacterModel], grams: np.ndarray, counts: np
     bits = np.zeros((len(counts), len(models)))
     starts = arrays.bounds(counts[counts > 0])[:-1]
     for column, model in enumerate(models):
-        probability = np.full(len(distinct), 1 / _SYMBOLS)
+        probability = np.full(len(distinct), 1 / SYMBOLS)
         for (endings, ending), (contexts, context) in levels:
             probability *= model.leftover.get(contexts, 1.0)[context]
             probability += model.discounted.get(endings, 0.0)[ending]

@@ -91,6 +91,19 @@ def test_a_tight_budget_bounds_the_models(spark):
     assert tuple(one.lang for one in verdicts(spark, small, texts)) == languages
 
 
+def test_models_too_large_to_ship_give_the_same_verdicts(spark):
+    docs = documents(spark, [*labelled_rows(0, 50), (None, "한국어 𠀀𠀁 글자", "ko")], LABELLED)
+    texts = [*(row[1] for row in labelled_rows(1, 10)), "the quick brown fox", "한국 𠀀", "a", "a", None, "", "12"]
+    unseen = documents(spark, list(enumerate(texts)))
+    shipped, joined = train_language_identifier(docs, 0.3), train_language_identifier(docs, 0.3, max_shipped=300)
+    assert (joined.languages, joined.limits) == (shipped.languages, shipped.limits)
+    assert joined.models.common.count() * len(joined.languages) <= 300 < joined.models.discounted.count()
+    found = joined.with_verdicts(unseen).orderBy("doc_id").select("verdict.*").collect()
+    for one, expected in zip(found, verdicts(spark, shipped, texts), strict=True):
+        assert (one.lang, one.rejected) == (expected.lang, expected.rejected)
+        assert (one.score, one.surprise or -1) == pytest.approx((expected.score, expected.surprise or -1), rel=1e-9)
+
+
 def test_ties_go_to_the_first_name_and_nothing_is_learned_from_nothing(spark):
     tied = train_language_identifier(documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")], LABELLED))
     assert verdicts(spark, tied, ["same"])[0][:2] == ("yy", 0.5)
