@@ -4,6 +4,8 @@ Spark's stateful operators, unlike its aggregations, do not combine rows before
 first thins out every Arrow batch to one row per key.
 """
 
+import json
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -13,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# A call into Python costs as much as hundreds of rows do, so keys share so many entries of the state store.
+STATE_BUCKETS = 1 << 15
+
 
 def thin_out(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
     """Of the rows that share their keys and an Arrow batch, keep one: that with the ``greatest`` of these columns."""
@@ -30,19 +35,27 @@ def thin_out(stream: DataFrame, keys: Sequence[str], greatest: Sequence[str] = (
 def replacements(sightings: DataFrame) -> DataFrame:
     """For each ``global_key`` whose newest ``value``, a string, changes in a batch: the ``old`` and the ``new`` one.
 
-    The newest is that of the latest ``scraped_at``, then the highest ``feed_id``. A new key has no old value.
+    The newest is that of the latest ``scraped_at``, then the highest ``feed_id``. A new key has no old value. Keys
+    are kept in buckets by their hash, any number in each, and a batch opens only the buckets of its own keys.
     """
     order, change = ["micros", "feed_id"], pd.Index(["old", "new"])
 
-    def update(key, chunks, state):
-        known = state.getOption
-        newest = max(tuple(row) for chunk in chunks for row in chunk.to_numpy()[:, 1:])
-        if known is None or newest[:2] > known[:2]:
-            state.update(newest)
-            if known is None or newest[2] != known[2]:
-                yield pd.DataFrame(np.array([[known and known[2], newest[2]]], object), columns=change, dtype=object)
+    def update(bucket, chunks, state):
+        arrived = {}
+        for chunk in chunks:
+            for key, *sighting, _ in chunk.to_numpy().tolist():
+                if key not in arrived or sighting > arrived[key]:
+                    arrived[key] = sighting
+        known = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        newer = {key: one for key, one in arrived.items() if key not in known or one[:2] > known[key][:2]}
+        values = [(known[key][2] if key in known else None, one[2]) for key, one in newer.items()]
+        if newer:
+            state.update((zlib.compress(json.dumps(known | newer).encode(), 1),))
+        if changes := [(old, new) for old, new in values if old != new]:
+            yield pd.DataFrame(np.array(changes, object), columns=change, dtype=object)
 
     rows = sightings.select("global_key", F.unix_micros("scraped_at").alias("micros"), "feed_id", "value")
-    postings = thin_out(rows, ["global_key"], order).groupBy("global_key")
-    schemas = "old string, new string", "micros long, feed_id long, value string"
-    return postings.applyInPandasWithState(update, *schemas, "append", GroupStateTimeout.NoTimeout)
+    bucket = F.pmod(F.xxhash64("global_key"), F.lit(STATE_BUCKETS))
+    buckets = thin_out(rows, ["global_key"], order).withColumn("bucket", bucket).groupBy("bucket")
+    schemas = "old string, new string", "postings binary"
+    return buckets.applyInPandasWithState(update, *schemas, "append", GroupStateTimeout.NoTimeout)
