@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
 from jobloom.llm.simhash import HammingIndex, Votes
-from jobloom.llm.texts import Words, doc_id, fold, slices, text_bytes, use_small_batches
+from jobloom.llm.texts import Words, doc_id, fold, slices, text_bytes
 from jobloom.operators.joins import sift
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import checkpoint
 
 BLOCK_BYTES = 1 << 20

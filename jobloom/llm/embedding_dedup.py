@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import arrays, tiles
 from jobloom.llm.quantiser import HEAD_BYTES, MAX_KEY_BITS, MAX_TABLES, Quantiser, directions
-from jobloom.llm.texts import use_small_batches
 from jobloom.operators.components import flatten
 from jobloom.operators.joins import look_up, sift, with_summary
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import cached, checkpoint
 
 BUCKET_ROWS = 256

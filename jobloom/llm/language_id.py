@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from jobloom.llm import arrays
 from jobloom.llm.kneser_ney import CharacterModel, character_grams, code_lengths
 from jobloom.llm.model_tables import ModelTables
-from jobloom.llm.texts import map_texts, slices, text_bytes, use_small_batches
+from jobloom.llm.texts import map_texts, slices, text_bytes
 from jobloom.operators.joins import with_summary
 from jobloom.operators.ranking import running_total
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import checkpoint
 
 UNDETERMINED = "und"

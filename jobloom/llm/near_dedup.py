@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.llm import arrays, minhash, shards, tiles
-from jobloom.llm.texts import Words, doc_id, slices, text_bytes, use_small_batches
+from jobloom.llm.texts import Words, doc_id, slices, text_bytes
 from jobloom.operators.components import flatten
 from jobloom.operators.joins import sift, with_summary
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import checkpoint
 
 BLOCK_SHINGLES = 500_000

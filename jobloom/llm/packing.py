@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from jobloom.llm import arrays
 from jobloom.llm.packing_plan import Run, plan_bins
-from jobloom.llm.texts import doc_id, slices, text_bytes, use_small_batches
+from jobloom.llm.texts import doc_id, slices, text_bytes
 from jobloom.llm.tokens import encoder_for
 from jobloom.operators.ranking import number_rows
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import checkpoint
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from jobloom.llm.label_model import LabelModel
 from jobloom.llm.terms import NO_TERMS, Terms, telling_terms
-from jobloom.llm.texts import map_texts, text_bytes, use_small_batches
+from jobloom.llm.texts import map_texts, text_bytes
 from jobloom.llm.voters import Voter, mined_voters, vocabulary_of, vote, written_voters
+from jobloom.session import use_small_batches
 from jobloom.sources.scratch import cached, checkpoint
 
 # Bounds the distinct ballots, which are gathered in one place.

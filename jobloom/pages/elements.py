@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from jobloom.pages import markup
 from jobloom.pages.markup import Pick, pick_elements
+from jobloom.session import use_small_batches
 
 # Executors get the element finder with the job, so they need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
@@ -26,9 +27,10 @@ def _element_list(pick: Pick) -> ArrayType:
 def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Picks | None = None) -> DataFrame:
     """Replace ``html`` by one array column per pick of the row's portal; ``others`` serves unlisted portals.
 
-    Pages are read where they are scanned, in Arrow batches, and each once however many picks it has. Every other
-    column of ``pages`` passes through Python too, so select only those that are needed.
+    Pages are read where they are scanned, in small Arrow batches, and each once however many picks it has. Every
+    other column of ``pages`` passes through Python too, so select only those that are needed.
     """
+    use_small_batches(pages.sparkSession)
     by_portal, others = dict(by_portal), others or {}
     types = {name: _element_list(pick) for picks in (*by_portal.values(), others) for name, pick in picks.items()}
     arrow_types = {name: to_arrow_type(data_type) for name, data_type in types.items()}
