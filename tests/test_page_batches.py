@@ -15,6 +15,7 @@ PAGE = "<h1>Cook</h1><p>Soup</p><!--" + "x" * 100_000 + "-->"
         ("parse_birch_postings", "birch"),
         ("parse_alder_postings", "alder"),
         ("stream_page_postings", "cedar"),
+        ("description_skills", "birch"),
     ],
 )
 def test_pages_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch, name, portal):
