@@ -6,14 +6,16 @@ import corpus_pipeline
 from jobloom.llm.language_id import train_language_identifier
 from tests.llm.corpora import documents
 from tests.llm.test_language_id import LABELLED, labelled_rows
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 def test_the_same_documents_stay_however_large_the_models_are(spark, monkeypatch):
     known = labelled_rows(0, 40)
     rows = [*known, known[0], (None, known[1][1], None), (900, None, "aa"), (901, "съешь ещё этих булок " * 5, None)]
     docs = documents(spark, [(*row, "kept") for row in rows], f"{LABELLED}, verdict string")
-    expected = rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""))
+    shipped = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert plan_of(shipped).count("each_slice(") == 1
+    expected = rows_of(shipped)
     in_tables = partial(train_language_identifier, max_shipped=1)
     monkeypatch.setattr(corpus_pipeline, "train_language_identifier", in_tables)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
