@@ -1,8 +1,11 @@
 """Turning a table's ``html`` column into columns of picked elements, and reading those with Spark functions."""
 
+import sys
 from collections.abc import Iterator, Mapping
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +16,14 @@ from jobloom.pages import markup
 from jobloom.pages.markup import Pick, pick_elements
 from jobloom.session import use_small_batches
 
-# Executors get the element finder with the job, so they need no copy of this package.
+# Executors get this module and the element finder with the job, so they need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(markup)
 
+# As Python objects, pages and their elements take several times their size, and even an empty page takes some room.
+_PIECE_BYTES = 1 << 20
+_ROW_BYTES = 256
+
 Picks = dict[str, Pick]
 
 
@@ -24,6 +32,14 @@ def _element_list(pick: Pick) -> ArrayType:
     return ArrayType(StructType(own + [StructField(name, _element_list(inner)) for name, inner in pick.inside.items()]))
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches, of whatever size the session sends, into runs of whole pages with about a megabyte of HTML."""
+    for batch in batches:
+        weights = pc.binary_length(batch["html"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        _, starts, lengths = np.unique(weights.cumsum() // _PIECE_BYTES, return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, lengths)
+
+
 def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Picks | None = None) -> DataFrame:
     """Replace ``html`` by one array column per pick of the row's portal; ``others`` serves unlisted portals.
 
@@ -39,7 +55,7 @@ def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Pick
     )
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             rows = zip(batch["html"].to_pylist(), batch["portal"].to_pylist())
             found = [pick_elements(source, by_portal.get(portal, others)) for source, portal in rows]
             batch = batch.drop_columns("html")

@@ -3,8 +3,10 @@
 import pytest
 from pyspark import AccumulatorParam
 
+from jobloom.pages.elements import first_text, read_elements
+from jobloom.pages.markup import first
 from jobloom.plans.catalog import named_queries
-from tests.support.tables import utc, write_tables
+from tests.support.tables import frame, utc, write_tables
 
 PAGE = "<h1>Cook</h1><p>Soup</p><!--" + "x" * 100_000 + "-->"
 
@@ -39,3 +41,48 @@ def test_pages_reach_python_a_few_megabytes_at_a_time(spark, tmp_path, monkeypat
     data_dir = write_tables(tmp_path, detail_pages=pages, role_terms=[], role_rules=[], search_targets=[])
     named_queries()[name](spark.newSession(), data_dir).collect()
     assert len(PAGE) < largest.value < 3 << 20
+
+
+@pytest.fixture
+def large_batches(spark):
+    """A session whose owner has asked for large Arrow batches."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64m")
+    return session
+
+
+@pytest.mark.parametrize(
+    ("name", "portal"),
+    [
+        ("parse_alder_postings", "alder"),
+    ],
+)
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time(large_batches, tmp_path, monkeypatch, name, portal):
+    class Greatest(AccumulatorParam):
+        zero, addInPlace = staticmethod(int), staticmethod(max)
+
+    most_pages, frames = large_batches.sparkContext.accumulator(0, Greatest()), type(large_batches.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def counted(parsed):
+        for batch in parsed:
+            most_pages.add(batch.num_rows)
+            yield batch
+
+    def counting(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: counted(work(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", counting)
+    page = {"portal": portal, "fetched_at": utc(2026, 1, 1), "html": PAGE}
+    pages = [page | {"page_id": page_id, "url": f"/{page_id}"} for page_id in range(150)]
+    data_dir = write_tables(tmp_path, detail_pages=pages)
+    assert len(named_queries()[name](large_batches, data_dir).collect()) == len(pages)
+    assert 0 < most_pages.value * len(PAGE) < 2 << 20
+
+
+def test_every_page_of_a_large_batch_is_read_whole_and_keeps_its_row(large_batches):
+    titles = {page_id: f"{page_id}" + "x" * size for page_id, size in enumerate([3_000_000, 0, 400_000, 700_000] * 3)}
+    titles |= dict.fromkeys([*range(100, 5_000), 5])
+    pages = [{"page_id": page_id, "html": title and f"<h1>{title}</h1>"} for page_id, title in titles.items()]
+    read = read_elements(frame(large_batches, "detail_pages", pages).coalesce(1), {}, others={"title": first("h1")})
+    assert read.select("page_id", first_text("title")).collect() == list(titles.items())
