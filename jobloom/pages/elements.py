@@ -2,10 +2,10 @@
 
 import sys
 from collections.abc import Iterator, Mapping
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +35,32 @@ def _element_list(pick: Pick) -> ArrayType:
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches, of whatever size the session sends, into runs of whole pages with about a megabyte of HTML."""
     for batch in batches:
-        weights = pc.binary_length(batch["html"]).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
+        weights = np.array([len(page.as_py() or b"") for page in batch["html"]], np.int64) + _ROW_BYTES
         _, starts, lengths = np.unique(weights.cumsum() // _PIECE_BYTES, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, lengths)
 
 
+def _offsets(values: list) -> pa.Buffer:
+    return pa.py_buffer(np.fromiter(accumulate(map(len, values), initial=0), np.int32))
+
+
+def _to_arrow(values: list, arrow_type: pa.DataType) -> pa.Array:
+    """Lists of elements, elements or their texts as an Arrow array; only a text can be null.
+
+    ``pa.array`` gives the same, but loads pandas to do so, which costs each worker more memory than its pages do.
+    """
+    if pa.types.is_list(arrow_type):
+        elements = _to_arrow(list(chain.from_iterable(values)), arrow_type.value_type)
+        return pa.Array.from_buffers(arrow_type, len(values), [None, _offsets(values)], children=[elements])
+    if pa.types.is_struct(arrow_type):
+        parts = [_to_arrow([element[field.name] for element in values], field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(parts, fields=list(arrow_type))
+    texts = [(text or "").encode() for text in values]
+    present = np.packbits(np.array([text is not None for text in values], bool), bitorder="little")
+    buffers = [pa.py_buffer(present), _offsets(texts), pa.py_buffer(b"".join(texts))]
+    return pa.Array.from_buffers(arrow_type, len(values), buffers)
+
+
 def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Picks | None = None) -> DataFrame:
     """Replace ``html`` by one array column per pick of the row's portal; ``others`` serves unlisted portals.
 
@@ -60,7 +81,7 @@ def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Pick
             found = [pick_elements(source, by_portal.get(portal, others)) for source, portal in rows]
             batch = batch.drop_columns("html")
             for name, arrow_type in arrow_types.items():
-                batch = batch.append_column(name, pa.array([page.get(name, []) for page in found], arrow_type))
+                batch = batch.append_column(name, _to_arrow([page.get(name, []) for page in found], arrow_type))
             yield batch
 
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(read_batches, schema)

@@ -1,10 +1,12 @@
 """However many pages a task has, Python holds few at a time. The pages are made up for the tests."""
 
+import sys
+
 import pytest
 from pyspark import AccumulatorParam
 
 from jobloom.pages.elements import first_text, read_elements
-from jobloom.pages.markup import first
+from jobloom.pages.markup import every, first
 from jobloom.plans.catalog import named_queries
 from tests.support.tables import frame, utc, write_tables
 
@@ -88,3 +90,37 @@ def test_every_page_of_a_large_batch_is_read_whole_and_keeps_its_row(large_batch
     pages = [{"page_id": page_id, "html": title and f"<h1>{title}</h1>"} for page_id, title in titles.items()]
     read = read_elements(frame(large_batches, "detail_pages", pages).coalesce(1), {}, others={"title": first("h1")})
     assert read.select("page_id", first_text("title")).collect() == list(titles.items())
+
+
+@pytest.mark.parametrize(("name", "portal"), [("stream_page_postings", "cedar")])
+def test_workers_read_pages_without_loading_large_libraries(spark, tmp_path, monkeypatch, name, portal):
+    class Union(AccumulatorParam):
+        zero, addInPlace = staticmethod(set), staticmethod(set.union)
+
+    loaded, frames = spark.sparkContext.accumulator(set(), Union()), type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def watched(parsed):
+        yield from parsed
+        loaded.add(sys.modules.keys() & {"pandas", "pyarrow", "pyarrow.compute"})
+
+    def watching(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: watched(work(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watching)
+    # Spark starts new workers for a new environment, so what other tests have loaded does not count.
+    monkeypatch.setitem(spark.sparkContext.environment, "WORKERS_FOR", name)
+    page = {"page_id": 1, "portal": portal, "url": "/7", "fetched_at": utc(2026, 1, 1), "html": PAGE}
+    assert len(named_queries()[name](spark, write_tables(tmp_path, detail_pages=[page])).collect()) == 1
+    assert loaded.value == {"pyarrow"}
+
+
+def test_nested_elements_keep_their_null_empty_and_non_ascii_texts(spark):
+    items = '<li><a href="/é">කෝකියා 🍲</a><a href=""></a><a>Cook</a></li><li></li>'
+    sources = [None, items * 5, "", "<p>Soup</p>", items]
+    pages = frame(spark, "detail_pages", [{"page_id": page_id, "html": html} for page_id, html in enumerate(sources)])
+    picks = {"items": every("li", text=False, inside={"links": every("a", attribute="href")}), "title": first("h1")}
+    links = [("කෝකියා 🍲", "/é"), (None, ""), ("Cook", None)]
+    found = [(None, None, links), (None, None, [])]
+    read = read_elements(pages.coalesce(1), {}, others=picks).select("page_id", "items", "title")
+    assert read.collect() == [(0, [], []), (1, found * 5, []), (2, [], []), (3, [], []), (4, found, [])]
