@@ -75,14 +75,17 @@ def read_elements(pages: DataFrame, by_portal: Mapping[str, Picks], others: Pick
         [field for field in pages.schema if field.name != "html"] + [StructField(*item) for item in types.items()]
     )
 
+    def read_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(piece["html"], piece["portal"].to_pylist())
+        found = [pick_elements(source.as_py(), by_portal.get(portal, others)) for source, portal in rows]
+        piece = piece.drop_columns("html")
+        for name, arrow_type in arrow_types.items():
+            piece = piece.append_column(name, _to_arrow([page.get(name, []) for page in found], arrow_type))
+        return piece
+
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _pieces(batches):
-            rows = zip(batch["html"].to_pylist(), batch["portal"].to_pylist())
-            found = [pick_elements(source, by_portal.get(portal, others)) for source, portal in rows]
-            batch = batch.drop_columns("html")
-            for name, arrow_type in arrow_types.items():
-                batch = batch.append_column(name, _to_arrow([page.get(name, []) for page in found], arrow_type))
-            yield batch
+        # One call for each piece, so that its Python objects are gone before the next piece is parsed.
+        return map(read_piece, _pieces(batches))
 
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(read_batches, schema)
 

@@ -1,5 +1,6 @@
 """However many pages a task has, Python holds few at a time. The pages are made up for the tests."""
 
+import gc
 import sys
 
 import pytest
@@ -92,7 +93,7 @@ def test_every_page_of_a_large_batch_is_read_whole_and_keeps_its_row(large_batch
     assert read.select("page_id", first_text("title")).collect() == list(titles.items())
 
 
-@pytest.mark.parametrize(("name", "portal"), [("stream_page_postings", "cedar")])
+@pytest.mark.parametrize(("name", "portal"), [("stream_page_postings", "cedar"), ("description_skills", "birch")])
 def test_workers_read_pages_without_loading_large_libraries(spark, tmp_path, monkeypatch, name, portal):
     class Union(AccumulatorParam):
         zero, addInPlace = staticmethod(set), staticmethod(set.union)
@@ -115,6 +116,29 @@ def test_workers_read_pages_without_loading_large_libraries(spark, tmp_path, mon
     assert loaded.value == {"pyarrow"}
 
 
+def test_parsed_elements_are_released_before_more_pages_are_read(spark, tmp_path, monkeypatch):
+    pieces, held = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    frames = type(spark.range(0))
+    map_in_arrow = frames.mapInArrow
+
+    def watched(parsed):
+        for piece in parsed:
+            pieces.add(1)
+            held.add(sum(type(value) is dict and {"cells", "lines"} <= value.keys() for value in gc.get_objects()))
+            yield piece
+
+    def watching(rows, work, schema):
+        return map_in_arrow(rows, lambda batches: watched(work(batches)), schema)
+
+    monkeypatch.setattr(frames, "mapInArrow", watching)
+    html = '<div class="overview"><table><tr><td>Education</td><td>Diploma</td></tr></table></div>' + PAGE
+    pages = [{"page_id": page_id, "portal": "birch", "html": html} for page_id in range(30)]
+    skills = named_queries()["description_skills"](spark, write_tables(tmp_path, detail_pages=pages))
+    assert sorted(skills.collect()) == [(page_id, "Diploma", "overview") for page_id in range(30)]
+    assert pieces.value > 1
+    assert held.value == 0
+
+
 def test_nested_elements_keep_their_null_empty_and_non_ascii_texts(spark):
     items = '<li><a href="/é">කෝකියා 🍲</a><a href=""></a><a>Cook</a></li><li></li>'
     sources = [None, items * 5, "", "<p>Soup</p>", items]
